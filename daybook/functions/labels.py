@@ -1,30 +1,46 @@
-"""Label maps of metric samples. A label whose value is null or empty counts as absent."""
+"""Label maps of metric samples. A label whose value is null or empty counts as absent.
+
+These run once per sample, so they avoid Spark's lambda functions, which are interpreted and
+several times slower than generated code.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to this many labels are spelled out one by one; samples with more take the slower way.
+_USUAL_LABELS = 10
+
 
-def label(name: Column | str, labels: Column | str = "labels") -> Column:
-    """The value of one label, or null if it is absent."""
-    value = F.try_element_at(labels, F.lit(name))
+def label(name: Column | str) -> Column:
+    """The value of one of a sample's ``labels``, or null if it is absent."""
+    value = F.try_element_at("labels", F.lit(name))
     return F.when(value != "", value)
 
 
-def label_pairs(labels: Column | str = "labels") -> Column:
-    """``name=value`` texts sorted by name. Absent labels leave nulls, which joining and hashing skip."""
-    return F.transform(
-        F.sort_array(F.map_entries(labels)),
-        lambda entry: F.when(entry["value"] != "", F.concat_ws("=", entry["key"], entry["value"])),
-    )
+def sorted_labels() -> Column:
+    return F.sort_array(F.map_entries("labels"))
+
+
+def label_pairs(entries: str) -> Column:
+    """``name=value`` for each of the ``entries``. Absent labels leave nulls, which joining and hashing skip."""
+
+    def pair(entry: str) -> str:
+        return f"if({entry}.value != '', concat({entry}.key, '=', {entry}.value), null)"
+
+    spelled_out = ", ".join(pair(f"get({entries}, {at})") for at in range(_USUAL_LABELS))
+    return F.expr(f"if(size({entries}) <= {_USUAL_LABELS}, array({spelled_out}), transform({entries}, e -> {pair('e')}))")
 
 
-def label_set(labels: Column | str = "labels") -> Column:
-    """The labels as one text, the same in whatever order they were scraped."""
-    return F.array_join(label_pairs(labels), ",")
+def labels_with(*settings: tuple[Column, Column]) -> Column:
+    """A sample's ``labels`` with each ``(name, value)`` added or replaced. The names must differ."""
 
+    def entry(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("key"), value.alias("value"))
 
-def with_labels(labels: Column | str, overrides: Column) -> Column:
-    """``labels`` with the entries of the map ``overrides`` added or replaced."""
-    return F.map_concat(F.map_filter(labels, lambda name, _: ~F.map_contains_key(overrides, name)), overrides)
+    entries = F.map_entries("labels")
+    for name, value in settings:
+        others = F.array_remove(entries, entry(name, F.try_element_at("labels", name)))
+        entries = F.concat(others, F.array(entry(name, value)))
+    return F.map_from_entries(entries)

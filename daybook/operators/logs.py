@@ -144,6 +144,26 @@ def task_attempts(lines: DataFrame) -> DataFrame:
     return attempts.withColumn("duration_seconds", seconds_between("started_at", "ended_at"))
 
 
+def task_reliability(attempts: DataFrame) -> DataFrame:
+    """Per task, how its runs ended, how many a retry saved, and how long its failed attempts took.
+
+    A run ends as its highest-numbered attempt does.
+    """
+    has_failed = F.col("outcome") == "failed"
+    runs = attempts.groupBy("task_id", "run_id").agg(
+        F.max_by("outcome", "attempt").alias("ending"),
+        F.bool_or(has_failed).alias("had_failure"),
+        F.sum(F.when(has_failed, F.col("duration_seconds"))).alias("failed_seconds"),
+    )
+    ending = F.col("ending")
+    return runs.groupBy("task_id").agg(
+        F.count("*").alias("run_count"),
+        *(F.count_if(ending == word).alias(f"{word}_runs") for word in ("succeeded", "failed", "unfinished")),
+        F.count_if((ending == "succeeded") & F.col("had_failure")).alias("saved_by_retry"),
+        F.sum("failed_seconds").alias("failed_seconds"),
+    )
+
+
 def error_signatures(lines: DataFrame, top: int = 10) -> DataFrame:
     """Each day's most frequent kinds of error, a kind being the message with its numbers masked.
 

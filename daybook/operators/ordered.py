@@ -134,7 +134,8 @@ def running(
         "_range", F.struct(*(scan.over(earlier_ranges).alias(name) for name, scan in scans.items())).alias("_carried")
     )
     in_range = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    scanned = ranged.withColumns({name: scan.over(in_range) for name, scan in scans.items()})
+    one_task_per_range = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
+    scanned = one_task_per_range.withColumns({name: scan.over(in_range) for name, scan in scans.items()})
     zero = F.lit(0)
     return (
         scanned.join(F.broadcast(carried), "_range")

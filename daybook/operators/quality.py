@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from daybook.functions.times import DayMatch, days_from, utc_day, within_days
 from daybook.operators.frames import day_rows, union_sources
+from daybook.operators.panels import CHECKS_PASSED, NULL_VALUES
+from daybook.schemas import STAGED_CUSTOMER
 
 
 def _result(name: str, passed: Column, records: Column) -> Column:
@@ -46,3 +48,21 @@ def recheck_history(customers: DataFrame, check_log: DataFrame, first_day: date,
     )
     checked = quality_checks(customers, first_day, last_day)
     return checked.join(logged, ["check_date", "check_name"], "left").fillna(0, ["logged_runs", "logged_failures"])
+
+
+def quality_samples(customers: DataFrame) -> DataFrame:
+    """The gauges behind the dashboard's quality panels, sampled at the end of each day's load.
+
+    Each check is 1 if it passes and 0 if not, and each field has its number of null values.
+    """
+
+    def gauge(metric: str, label_name: str, label_value: Column, value: Column) -> Column:
+        labels = F.create_map(F.lit(label_name), label_value)
+        return F.struct(F.lit(metric).alias("metric"), labels.alias("labels"), value.cast("double").alias("value"))
+
+    checks = (check_customer_count(), check_null_emails())
+    gauges = [gauge(CHECKS_PASSED, "check_name", check["check_name"], check["passed"]) for check in checks] + [
+        gauge(NULL_VALUES, "field", F.lit(name), F.count("*") - F.count(name)) for name in STAGED_CUSTOMER.names[1:]
+    ]
+    loads = customers.dropna(subset=["load_date"]).groupBy(utc_day("load_date"))
+    return loads.agg(F.max("load_date").alias("ts"), F.array(*gauges).alias("gauges")).select("ts", F.inline("gauges"))

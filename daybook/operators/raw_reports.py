@@ -53,22 +53,23 @@ def late_rows_report(raw: DataFrame, run_starts_after: timedelta) -> DataFrame:
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """The ids with several distinct raw versions, and the columns in which those disagree.
 
-    A column is in conflict if its least and greatest values differ, so an id's versions are never
-    gathered. Wrapping a value in a struct makes null take part in that comparison.
+    Each field is replaced by its 64-bit fingerprint, so no text is shuffled. A column is in conflict
+    if its least and greatest fingerprints differ, so an id's versions are never gathered.
     """
     details = CUSTOMER.names[1:]
-    versions = drop_null_keys(raw).groupBy(*CUSTOMER.names).count()
-    by_update = versions.groupBy("id", "updated_at").agg(
+    recency = F.coalesce(F.unix_micros("updated_at"), F.lit(-(2**63))).alias("recency")
+    versions = drop_null_keys(raw).groupBy("id", recency, *(F.xxhash64(name).alias(name) for name in details)).count()
+    by_update = versions.groupBy("id", "recency").agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("version_count"),
-        *(F.min(F.struct(name)).alias(f"least_{name}") for name in details),
-        *(F.max(F.struct(name)).alias(f"greatest_{name}") for name in details),
+        *(F.min(name).alias(f"least_{name}") for name in details),
+        *(F.max(name).alias(f"greatest_{name}") for name in details),
     )
     conflicts = {name: F.min(f"least_{name}") != F.max(f"greatest_{name}") for name in details}
     by_id = by_update.groupBy("id").agg(
         F.sum("row_count").alias("row_count"),
         F.sum("version_count").alias("version_count"),
-        F.max_by("version_count", F.struct("updated_at")).alias("tied_versions"),
+        F.max_by("version_count", "recency").alias("tied_versions"),
         names_where(conflicts).alias("conflicting_columns"),
     )
     return by_id.where("version_count > 1")

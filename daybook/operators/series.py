@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.amounts import is_finite
-from daybook.functions.labels import label, label_pairs, with_labels
+from daybook.functions.labels import label, label_pairs, labels_with, sorted_labels
 from daybook.functions.times import (
     HOUR,
     MICROSECOND,
@@ -81,9 +81,10 @@ def selector(metric: str, **matchers: str | Sequence[str]) -> Column:
 
 
 def with_series(samples: DataFrame) -> DataFrame:
-    """Add the ``SERIES`` columns."""
+    """Add the ``SERIES`` columns, which are the same in whatever order the labels were scraped."""
+    paired = samples.withColumn("_pairs", sorted_labels()).withColumn("_pairs", label_pairs("_pairs"))
     identity = {"labels_hash": F.xxhash64("_pairs"), "label_set": F.array_join("_pairs", ",")}
-    return samples.withColumn("_pairs", label_pairs()).withColumns(identity).drop("_pairs")
+    return paired.withColumns(identity).drop("_pairs")
 
 
 def series_points(samples: DataFrame, **attributes: Column) -> DataFrame:
@@ -171,17 +172,19 @@ def label_values(samples: DataFrame, lookups: Sequence[tuple[str, str]]) -> Data
 def relabel(samples: DataFrame, rules: Sequence[RelabelRule] = SCRAPE_RULES) -> DataFrame:
     """Apply the first rule that fits a sample's incoming labels. Without one they stay as they are."""
 
-    def override(rule: RelabelRule) -> Column:
+    def derived(rule: RelabelRule) -> Column:
         source, whole = label(rule.source), rf"(?s)\A(?:{rule.pattern})\z"
-        derived = F.create_map(F.lit(rule.target), F.regexp_replace(source, whole, rule.replacement))
-        return F.when((label("job") == rule.job) & source.rlike(whole), derived)
+        value = F.regexp_replace(source, whole, rule.replacement)
+        fits = (label("job") == rule.job) & source.rlike(whole)
+        return F.when(fits, F.struct(F.lit(rule.target).alias("name"), value.alias("value")))
 
-    chosen = samples.withColumn("_override", F.coalesce(*map(override, rules), F.create_map().cast("map<string,string>")))
-    return chosen.withColumn("labels", with_labels("labels", F.col("_override"))).drop("_override")
+    setting = F.col("_setting")
+    relabelled = F.when(setting.isNull(), F.col("labels")).otherwise(labels_with((setting["name"], setting["value"])))
+    chosen = samples.withColumn("_setting", F.coalesce(*map(derived, rules)))
+    return chosen.withColumn("labels", relabelled).drop("_setting")
 
 
 def add_default_labels(samples: DataFrame, defaults: Mapping[str, str] = DEFAULT_LABELS) -> DataFrame:
     """Fill in the labels that a sample lacks. A value that is there always wins."""
-    entries = (part for name, value in defaults.items() for part in (F.lit(name), F.coalesce(label(name), F.lit(value))))
-    chosen = samples.withColumn("_override", F.create_map(*entries).cast("map<string,string>"))
-    return chosen.withColumn("labels", with_labels("labels", F.col("_override"))).drop("_override")
+    settings = ((F.lit(name), F.coalesce(label(name), F.lit(value))) for name, value in defaults.items())
+    return samples.withColumn("labels", labels_with(*settings))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 
 from daybook.functions.times import utc_day
 from daybook.operators.logs import index_entries
+from daybook.operators.panels import dashboard
+from daybook.operators.quality import quality_samples
+from daybook.operators.series import DASHBOARD_RANGE, Grid, add_default_labels
 from daybook.operators.series_reports import downsample
 from daybook.storage.zones import write_zone
 
@@ -15,7 +20,19 @@ def write_log_index(log_lines: DataFrame, index_dir: str) -> DataFrame:
     return write_zone(index_entries(log_lines), index_dir, partition_by="index_name")
 
 
+def refresh_dashboard(
+    metric_samples: DataFrame, panels_dir: str, until: datetime, length: timedelta = DASHBOARD_RANGE
+) -> DataFrame:
+    """Replace the stored dashboard panels by those of the range that ends at ``until``."""
+    return write_zone(dashboard(metric_samples, Grid.ending(until, length)), panels_dir)
+
+
 def downsample_metrics(metric_samples: DataFrame, summaries_dir: str) -> DataFrame:
     """Replace the five-minute summaries for long-range dashboards, with one partition per day."""
     summaries = downsample(metric_samples).withColumn("day", utc_day("period_start"))
     return write_zone(summaries, summaries_dir, partition_by="day").drop("day")
+
+
+def export_quality_metrics(dwh_customers: DataFrame, samples_dir: str) -> DataFrame:
+    """Store each load day's check results and null counts as samples that the dashboard can draw."""
+    return write_zone(add_default_labels(quality_samples(dwh_customers)), samples_dir)

@@ -36,6 +36,11 @@ def task_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.task_attempts(read_input(spark, data_dir, "log_lines"))
 
 
+def task_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each task fails for good, and how often a retry saves it."""
+    return logs.task_reliability(task_attempts(spark, data_dir))
+
+
 def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most frequent kinds of error."""
     return logs.error_signatures(read_input(spark, data_dir, "log_lines"))

@@ -66,6 +66,18 @@ SELECT task_id, run_id, try_cast(number AS INT) AS attempt,
 FROM reports WHERE word <> '' GROUP BY 1, 2, 3
 """
 
+TASK_RELIABILITY = f"""
+SELECT task_id, count(DISTINCT run_id) AS run_count,
+       count(DISTINCT run_id) FILTER (ending = 'succeeded') AS succeeded_runs,
+       count(DISTINCT run_id) FILTER (ending = 'failed') AS failed_runs,
+       count(DISTINCT run_id) FILTER (ending = 'unfinished') AS unfinished_runs,
+       count(DISTINCT run_id) FILTER (ending = 'succeeded' AND outcome = 'failed') AS saved_by_retry,
+       sum(duration_seconds) FILTER (outcome = 'failed') AS failed_seconds
+FROM (SELECT *, first(outcome) OVER (PARTITION BY task_id, run_id ORDER BY attempt DESC) AS ending
+      FROM ({TASK_ATTEMPTS}))
+GROUP BY task_id
+"""
+
 ERROR_SIGNATURES = f"""
 SELECT log_date, row_number() OVER (PARTITION BY log_date ORDER BY line_count DESC, signature)::INT AS day_rank,
        * EXCLUDE (log_date)

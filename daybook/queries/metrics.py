@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.functions.labels import label_set
 from daybook.operators import anomalies, panels, series, series_reports
 from daybook.plans import monitoring
 from daybook.queries.calendar import DASHBOARD_TIME
@@ -23,7 +22,7 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_label_set(samples: DataFrame) -> DataFrame:
-    return samples.select("metric", label_set().alias("label_set"), "ts", "value")
+    return series.with_series(samples).select("metric", "label_set", "ts", "value")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +96,12 @@ def downsample_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.downsample_metrics(_samples(spark, data_dir), new_run_folder(spark, "summaries"))
 
 
+def export_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples that put the warehouse's quality on the dashboard, for each load day."""
+    customers = read_input(spark, data_dir, "dwh_customers")
+    return _with_label_set(monitoring.export_quality_metrics(customers, new_run_folder(spark, "samples")))
+
+
 def stream_cpu_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """CPU use per instance every five minutes, from the samples as a stream."""
     return streams.stream_cpu_usage(stream_input(spark, data_dir, "metric_samples"), new_run_folder(spark, "cpu"))

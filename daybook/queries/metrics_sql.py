@@ -137,3 +137,17 @@ FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, ts - INTERVAL 1 MICROSECOND) + IN
       FROM ({_LINKED}))
 WHERE {_HAS_IDLE_RATE} AND (next_ts IS NULL OR next_ts > step_time) GROUP BY ALL
 """
+
+EXPORT_QUALITY_METRICS = """
+WITH nulls AS (
+    SELECT max(load_date) AS ts, sum((COLUMNS(* EXCLUDE (customer_id, load_date)) IS NULL)::INT) AS "\\0"
+    FROM dwh_customers WHERE load_date IS NOT NULL GROUP BY load_date::DATE)
+SELECT 'dq_checks_null_values' AS metric,
+       'environment=production,field=' || field || ',team=data_engineering' AS label_set, ts, n::DOUBLE AS value
+FROM (UNPIVOT nulls ON COLUMNS(* EXCLUDE (ts)) INTO NAME field VALUE n)
+UNION ALL
+SELECT 'dq_checks_passed',
+       'check_name=' || unnest(['customer_count', 'null_emails']) || ',environment=production,team=data_engineering',
+       ts, unnest([1, (email = 0)::INT])
+FROM nulls
+"""

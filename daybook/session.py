@@ -18,6 +18,10 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default, INT96, has no column statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Spark removes its own checkpoints once no DataFrame needs them, which a long stream relies on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8

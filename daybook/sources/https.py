@@ -7,7 +7,7 @@ import time
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
 from http.client import HTTPException
@@ -36,13 +36,17 @@ Transport = Callable[[Mapping[str, Any], Mapping[str, str], float], tuple[int, s
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How hard the API is pressed: at most ``tasks * requests_per_task`` requests are open at once."""
+    """How hard the API is pressed: at most ``tasks * requests_per_task`` requests are open at once.
+
+    ``authorization`` is sent in the header of that name, but not passed on after a redirect.
+    """
 
     tasks: int = 8
     requests_per_task: int = 8
     timeout_seconds: float = 30.0
     max_attempts: int = 3
     first_pause_seconds: float = 1.0
+    authorization: str | None = field(default=None, repr=False)
 
 
 def https_get(request: Mapping[str, Any], headers: Mapping[str, str], timeout: float) -> tuple[int, str]:
@@ -57,8 +61,12 @@ def https_get(request: Mapping[str, Any], headers: Mapping[str, str], timeout: f
         urllib.request.UnknownHandler,
     ):
         opener.add_handler(handler())
+    get = urllib.request.Request(request["url"])
+    for name, value in headers.items():
+        add = get.add_unredirected_header if name == "Authorization" else get.add_header
+        add(name, value)
     try:
-        response = opener.open(urllib.request.Request(request["url"], headers=dict(headers)), timeout=timeout)
+        response = opener.open(get, timeout=timeout)
     except HTTPError as refusal:
         response = refusal
     with response:
@@ -87,6 +95,8 @@ def fetch_pages(requests: DataFrame, policy: FetchPolicy = FetchPolicy(), transp
 
 def _fetch(request: Mapping[str, Any], policy: FetchPolicy, transport: Transport) -> dict[str, Any]:
     headers = {"Accept": "application/json", "filename": quote(request["file_name"], safe=" /")}
+    if policy.authorization:
+        headers["Authorization"] = policy.authorization
     for attempt in range(1, policy.max_attempts + 1):
         try:
             (status, body), error = transport(request, headers, policy.timeout_seconds), None

@@ -30,11 +30,16 @@ from daybook.storage.folders import Folder
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Partition values must be non-null dates, numbers or plain words."""
+    """A stored table. Partition values must be non-null dates, numbers or plain words.
+
+    ``gather`` is for tables whose writes scatter over many partitions: it spends a shuffle to avoid
+    a small file per task and partition.
+    """
 
     name: str
     schema: StructType
     partition_by: str | None = None
+    gather: bool = False
 
 
 @dataclass(frozen=True)
@@ -112,6 +117,23 @@ class TableStore:
         adopted = {table.name: [Folder(self.spark, path).uri] for table, path in paths.items()}
         self._publish({**self._folders, **adopted}, self.marks)
 
+    def retired_folders(self) -> list[str]:
+        """Folders of earlier or abandoned writes, which a retention policy may expire.
+
+        Writes that are still under way are not among them, nor is adopted data.
+        """
+        in_use = {folder for folders in self._folders.values() for folder in folders}
+        partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
+        retired = []
+        for table_name in self._folders:
+            for write in Folder(self.spark, f"{self.root}/{table_name}").names("write=v*"):
+                folder = f"{table_name}/{write}"
+                if folder in partly_in_use:
+                    retired += [f"{folder}/{name}" for name in Folder(self.spark, f"{self.root}/{folder}").names("*=*")]
+                elif int(write.removeprefix("write=v").partition("-")[0]) <= self.version:
+                    retired.append(folder)
+        return [f"{self.root}/{folder}" for folder in retired if folder not in in_use]
+
     def _write(self, change: Change) -> list[str]:
         if change.rows is None:
             return []
@@ -122,8 +144,10 @@ class TableStore:
         if not table.partition_by:
             rows.write.parquet(path)
             return [folder]
-        # Rebalancing gathers each partition into few files, yet splits a large one over many tasks.
-        rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by).parquet(path)
+        if table.gather:
+            # Unlike repartitioning, rebalancing splits a large partition over many tasks.
+            rows = rows.hint("rebalance", table.partition_by)
+        rows.write.partitionBy(table.partition_by).parquet(path)
         return [f"{folder}/{name}" for name in Folder(self.spark, path).names(f"{table.partition_by}=*")]
 
     def _publish(self, folders: dict[str, list[str]], marks: Mapping[str, Any]) -> None:

@@ -14,10 +14,10 @@ CUSTOMERS = Table("dwh_customers", schemas.WAREHOUSE_CUSTOMER)
 CUSTOMERS_BACKUP = Table("customers_backup", schemas.WAREHOUSE_CUSTOMER)
 METRICS = Table("customer_metrics", schemas.WAREHOUSE_METRIC)
 QUALITY_CHECKS = Table("dq_checks", schemas.QUALITY_CHECK)
-TRANSACTIONS = Table("transactions", schema_of(schemas.TRANSACTION, partition_name=TEXT), "partition_name")
+TRANSACTIONS = Table("transactions", schema_of(schemas.TRANSACTION, partition_name=TEXT), "partition_name", gather=True)
 
 CUSTOMER_REJECTS = Table(
-    "customer_rejects", schema_of(schemas.ENRICHED_CUSTOMER, reason=TEXT, run_date=DATE), "run_date"
+    "customer_rejects", schema_of(schemas.ENRICHED_CUSTOMER, reason=TEXT, run_date=DATE), "run_date", gather=True
 )
 METRIC_REJECTS = Table(
     "metric_rejects",

@@ -132,8 +132,12 @@ def stream_upsert_customers(
     """
 
     def intake(_: TableStore, batch: DataFrame) -> tuple[DataFrame, list[Change]]:
-        fitting, rejects = split_by_limits(enrich_customers(clean_rows(batch)), CUSTOMER_LIMITS)
-        return checkpointed(latest_versions(fitting)), [append(STREAM_REJECTS, rejects)]
+        # One pass keeps each id's best fitting version, and each unfit version as a group of its own.
+        unfit = F.when(CUSTOMER_LIMITS.reason() != "", F.struct(*CUSTOMER.names))
+        judged = enrich_customers(clean_rows(batch)).withColumn("unfit", unfit)
+        kept = checkpointed(latest_versions(judged, per=["unfit"]).drop("unfit"))
+        fitting, rejects = split_by_limits(enrich_customers(kept), CUSTOMER_LIMITS)
+        return fitting.select(*CUSTOMER.names), [append(STREAM_REJECTS, rejects)]
 
     fold = partial(_fold_warehouse, load_time=load_time)
     return _follow(raw_customers, warehouse_dir, RECENT_WINNERS, intake, fold, fold_every, every).read(CUSTOMERS)

@@ -22,11 +22,13 @@ COUNTED_LINES = Table(
     "counted_lines",
     schema_of(host=TEXT, log_file=TEXT, line_no=LONG, text_hash=LONG, logged_at=TIME, log_level=TEXT, day=DATE),
     "day",
+    gather=True,
 )
 ERROR_RATES = Table(
     "error_rates",
     schema_of(host=TEXT, period_start=TIME, line_count=LONG, error_count=LONG, error_share=DOUBLE, day=DATE),
     "day",
+    gather=True,
 )
 
 

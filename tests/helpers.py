@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from daybook.schemas import INPUT_TABLES
+from daybook.storage.folders import Folder
 
 
 def arrow_table(schema: StructType | str, rows: Iterable[Mapping]) -> pa.Table:
@@ -33,6 +38,20 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+@contextmanager
+def stopping_at_commit(number: int) -> Iterator[None]:
+    """Make the job in this block die just before it publishes its ``number``-th commit."""
+    publish, commits = Folder.publish_text, count(1)
+
+    def publish_or_die(folder: Folder, name: str, text: str) -> None:
+        if next(commits) == number:
+            raise ConnectionError("stopped for the test")
+        publish(folder, name, text)
+
+    with mock.patch.object(Folder, "publish_text", publish_or_die), pytest.raises(Exception, match="stopped for"):
+        yield
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
@@ -43,7 +62,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
     return exact, [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
 
 
@@ -51,7 +70,11 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The result's rows in a fixed order, with times in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     table = table.select(list(columns)) if columns else table
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    in_utc = (
+        column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
+        for column in table.columns
+    )
+    return sorted(zip(*(column.to_pylist() for column in in_utc)), key=_sort_key)
 
 
 def _same_value(left: object, right: object) -> bool:
