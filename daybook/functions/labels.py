@@ -30,7 +30,9 @@ def label_pairs(entries: str) -> Column:
         return f"if({entry}.value != '', concat({entry}.key, '=', {entry}.value), null)"
 
     spelled_out = ", ".join(pair(f"get({entries}, {at})") for at in range(_USUAL_LABELS))
-    return F.expr(f"if(size({entries}) <= {_USUAL_LABELS}, array({spelled_out}), transform({entries}, e -> {pair('e')}))")
+    return F.expr(
+        f"if(size({entries}) <= {_USUAL_LABELS}, array({spelled_out}), transform({entries}, e -> {pair('e')}))"
+    )
 
 
 def labels_with(*settings: tuple[Column, Column]) -> Column:

@@ -127,7 +127,8 @@ def errors_before_alerts(alerts: DataFrame, lines: DataFrame, lookback: timedelt
     # At one instant, a span opens before the errors and closes after them: both ends are included.
     opens, logs_error, closes = -1, 0, 1
     alert_key = [*IDENTITY, "received_at"]
-    ends = alerts.where(_is_firing()).select(*alert_key).distinct().withColumn("side", F.explode(F.lit([opens, closes])))
+    firing = alerts.where(_is_firing()).select(*alert_key).distinct()
+    ends = firing.withColumn("side", F.explode(F.lit([opens, closes])))
     side = F.col("side")
     moment = F.when(side == opens, shifted("received_at", -lookback)).otherwise(F.col("received_at"))
     errors = error_events(lines).select(

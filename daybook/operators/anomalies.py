@@ -2,38 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.amounts import signed_log
 from daybook.functions.labels import label
 from daybook.functions.times import DAY, MINUTE, period_start, shifted
 from daybook.operators.frames import union_sources
 from daybook.operators.keyed import with_group_measures
 from daybook.operators.ordered import fold_runs
-from daybook.operators.panels import TASK_DURATION, cpu_percent, is_idle_cpu, is_memory, memory_percent
-from daybook.operators.series import LOOKBACK, is_reset, selector, series_points, with_previous_point
+from daybook.operators.panels import IDLE_CPU, MEMORY, TASK_DURATION, cpu_percent, memory_percent
+from daybook.operators.series import LOOKBACK, Selector, is_reset, select_samples, series_points, with_previous_point
 from daybook.session import checkpointed
 
 SIGNAL_KEY = ("instance", "signal", "task_id")
 
+# Even a perfectly steady signal is taken to vary by five percent, so that a ripple is no anomaly.
+_LEAST_SPREAD = 0.05
 
-class _Scale(NamedTuple):
-    """How a signal's values become strain, and the least spread of strain that is assumed."""
 
-    strain: Callable[[Column], Column]
-    least_spread: float
-
-
-# Memory is judged by how many times its headroom shrank, and a duration by how many times it grew.
-_SCALES = {
-    "cpu_percent": _Scale(lambda percent: percent, 2.0),
-    "memory_percent": _Scale(lambda percent: -F.log(F.greatest(100 - percent, F.lit(0.1))), 0.05),
-    "task_seconds": _Scale(lambda seconds: F.log1p(F.greatest(seconds, F.lit(0.0))), 0.05),
-}
+def _strain() -> Column:
+    """A common, logarithmic scale: how many times a duration grew or a resource's headroom shrank."""
+    value = F.col("value")
+    headroom = F.greatest(100 - value, F.lit(0.1))
+    return F.when(F.col("signal") == "task_seconds", signed_log(value)).otherwise(-F.log(headroom))
 
 
 def instance_signals(samples: DataFrame, period: timedelta = MINUTE) -> DataFrame:
@@ -41,15 +35,15 @@ def instance_signals(samples: DataFrame, period: timedelta = MINUTE) -> DataFram
     start = period_start("ts", period).alias("period_start")
     instance = label("instance")
 
-    counters = with_previous_point(series_points(samples.where(is_idle_cpu()), instance=instance))
+    counters = with_previous_point(series_points(select_samples(samples, IDLE_CPU), instance=instance))
     is_usable = ~is_reset() & (F.col("previous.ts") > shifted("ts", -LOOKBACK))
     cpu = counters.where(is_usable).groupBy("instance", start).agg(cpu_percent().alias("value"))
 
-    gauges = series_points(samples.where(is_memory()), instance=instance)
+    gauges = series_points(select_samples(samples, MEMORY), instance=instance)
     pairs = gauges.groupBy("labels_hash", "instance", start).agg(memory_percent().alias("value"))
     memory = pairs.groupBy("instance", "period_start").agg(F.max("value").alias("value"))
 
-    tasks = series_points(samples.where(selector(TASK_DURATION)), instance=instance, task_id=label("task_id"))
+    tasks = series_points(select_samples(samples, Selector(TASK_DURATION)), instance=instance, task_id=label("task_id"))
     durations = tasks.groupBy("instance", "task_id", start).agg(F.avg("value").alias("value"))
 
     signals = {"cpu_percent": cpu, "memory_percent": memory, "task_seconds": durations}
@@ -65,12 +59,7 @@ def detect_metric_anomalies(
     A score is the distance above the signal's own median, in standard deviations. These are
     estimated from the calmer half of its history, so that incidents don't widen their own yardstick.
     """
-
-    def per_signal(choose: Callable[[_Scale], Column | float]) -> Column:
-        return F.coalesce(*(F.when(F.col("signal") == name, choose(scale)) for name, scale in _SCALES.items()))
-
-    strain = per_signal(lambda scale: scale.strain(F.col("value")))
-    signals = checkpointed(instance_signals(samples, period).withColumn("strain", strain))
+    signals = checkpointed(instance_signals(samples, period).withColumn("strain", _strain()))
     with_usual = with_group_measures(
         signals,
         SIGNAL_KEY,
@@ -79,7 +68,7 @@ def detect_metric_anomalies(
         calm_and_usual=F.percentile_approx("strain", [0.1587, 0.5]),
     )
     calm, usual = F.col("calm_and_usual")[0], F.col("calm_and_usual")[1]
-    spread = F.greatest(usual - calm, per_signal(lambda scale: scale.least_spread))
+    spread = F.greatest(usual - calm, F.lit(_LEAST_SPREAD))
     unusual = with_usual.withColumns(
         {
             "peak_score": (F.col("strain") - usual) / spread,

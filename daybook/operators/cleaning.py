@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.customers import normalize_phone, normalize_status, validate_email
-from daybook.operators.keyed import dedupe_by_key
+from daybook.operators.keyed import dedupe_by_key, split_by_ids
 from daybook.schemas import CUSTOMER
 
 # Which version of a customer survives: the greatest in these columns, compared in turn.
@@ -35,12 +36,19 @@ def clean_customers(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return latest_versions(clean_rows(raw), per)
 
 
-def contested_winners(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """For each id in ``arrived``, the survivor among its stored and its arrived cleaned versions."""
-    return latest_versions(stored.join(arrived.select("id"), "id", "left_semi").unionByName(arrived))
+class Contest(NamedTuple):
+    """Stored customers against arrived versions. An old version that arrives late wins nothing."""
 
+    untouched: DataFrame
+    challenged: DataFrame
+    winners: DataFrame
 
-def merge_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Bring cleaned customers up to date. An old version that arrives late overwrites nothing."""
-    untouched = stored.join(arrived.select("id"), "id", "left_anti")
-    return untouched.unionByName(contested_winners(stored, arrived))
+    @classmethod
+    def between(cls, stored: DataFrame, arrived: DataFrame) -> Contest:
+        """Both sides are cleaned. ``arrived`` is read several times, so it should be stored too."""
+        challenged, untouched = split_by_ids(stored, arrived.select("id"))
+        return cls(untouched, challenged, latest_versions(challenged.unionByName(arrived)))
+
+    def outcome(self) -> DataFrame:
+        """Every customer's surviving version."""
+        return self.untouched.unionByName(self.winners)

@@ -24,6 +24,12 @@ def with_computed_once(rows: DataFrame, name: str, expensive: Column) -> DataFra
     return rows.withColumn(name, F.explode(F.array(expensive)))
 
 
+def case_of(name: str, choices: Mapping[str, Column | float]) -> Column:
+    """The choice for the value of the column ``name``; null if there is none."""
+    subject = F.col(name)
+    return F.coalesce(*(F.when(subject == value, choice) for value, choice in choices.items()))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The array of those names whose condition holds, in the mapping's order."""
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

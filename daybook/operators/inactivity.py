@@ -43,7 +43,9 @@ def customer_features(customers: DataFrame, transactions: DataFrame, as_of: date
         F.max("transaction_date").alias("last_purchase"),
     )
     signals = _signals(as_of).values()
-    features = [F.coalesce(signal, F.lit(0.0)) for signal in signals] + [signal.isNull().cast("double") for signal in signals]
+    features = [F.coalesce(signal, F.lit(0.0)) for signal in signals] + [
+        signal.isNull().cast("double") for signal in signals
+    ]
     is_inactive = F.when(F.col("status").isin(*KNOWN_STATUSES), F.col("status") == "inactive")
     split = (
         F.when(is_inactive.isNull(), "unlabelled")
@@ -67,7 +69,9 @@ def _fitted_probability(training: DataFrame) -> Column:
     size, inactive = training.agg(F.count("*"), F.count_if("is_inactive")).first()
     if inactive in (0, size):
         return F.lit((inactive + 1) / (size + 2))
-    examples = training.select(array_to_vector("features").alias("features"), F.col("is_inactive").cast("double").alias("label"))
+    examples = training.select(
+        array_to_vector("features").alias("features"), F.col("is_inactive").cast("double").alias("label")
+    )
     # The penalty weighs as much as a few customers, so it steadies small tables and fades on large ones.
     model = LogisticRegression(regParam=5 / size, tol=1e-5).fit(examples)
     terms = (F.col("features")[at] * weight for at, weight in enumerate(model.coefficients.toArray().tolist()))

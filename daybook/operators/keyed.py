@@ -69,3 +69,12 @@ def with_group_measures(rows: DataFrame, keys: Sequence[str], **measures: Column
 def broadcast_if_few(keys: DataFrame, row_count: int) -> DataFrame:
     """Broadcast keys that were counted and found few; leave more to a shuffle join."""
     return F.broadcast(keys) if row_count <= MAX_BROADCAST_KEYS else keys.hint("merge")
+
+
+def split_by_ids(stored: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that have one of the numeric ``ids``, and all others.
+
+    ``ids`` is counted first. If they are few, the stored table is only scanned, never shuffled.
+    """
+    wanted = broadcast_if_few(ids, ids.count())
+    return stored.join(wanted, ids.columns, "left_semi"), stored.join(wanted, ids.columns, "left_anti")

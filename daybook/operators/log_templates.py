@@ -30,10 +30,11 @@ def generalise_shapes(shapes: DataFrame, min_variants: int) -> DataFrame:
     """
     split = shapes.select(F.xxhash64("shape").alias("shape_id"), "shape", F.split("shape", " ").alias("words"))
     placed_hashes = F.transform("words", lambda word, place: F.xxhash64(place, word))
+    all_words = F.aggregate(placed_hashes, F.lit(0).cast("long"), lambda left, right: left.bitwiseXOR(right))
     summed = split.select(
         "shape_id",
         "words",
-        F.aggregate(placed_hashes, F.lit(0).cast("long"), lambda left, right: left.bitwiseXOR(right)).alias("all_words"),
+        all_words.alias("all_words"),
         F.size(F.array_remove("words", WILDCARD)).alias("fixed_words"),
     )
     words = summed.select("shape_id", "all_words", "fixed_words", F.posexplode("words").alias("place", "word"))
@@ -46,7 +47,9 @@ def generalise_shapes(shapes: DataFrame, min_variants: int) -> DataFrame:
         .groupBy("shape_id")
         .agg(F.collect_list("place").alias("places"))
     )
-    masked = F.transform("words", lambda word, place: F.when(F.array_contains("places", place), WILDCARD).otherwise(word))
+    masked = F.transform(
+        "words", lambda word, place: F.when(F.array_contains("places", place), WILDCARD).otherwise(word)
+    )
     return split.join(varying, "shape_id", "left").select("shape", F.array_join(masked, " ").alias("template"))
 
 

@@ -128,9 +128,7 @@ def task_attempts(lines: DataFrame) -> DataFrame:
         F.col("logged_at").isNotNull() & F.col("message").rlike(_ATTEMPT_PATTERN)
     )
     word, task, run, attempt = (F.regexp_extract("message", _ATTEMPT_PATTERN, group) for group in (1, 2, 3, 4))
-    named = reports.select(
-        task.alias("task_id"), run.alias("run_id"), attempt.cast("int").alias("attempt"), word.alias("word"), "logged_at"
-    )
+    named = reports.withColumns({"word": word, "task_id": task, "run_id": run, "attempt": attempt.try_cast("int")})
 
     def time_of(reported: str) -> Column:
         return F.when(F.col("word") == reported, F.col("logged_at"))

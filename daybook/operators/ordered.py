@@ -57,7 +57,7 @@ def fold_runs(
 ) -> DataFrame:
     """One row per run of consecutive rows of a key.
 
-    A row extends the run before it if ``continues(earlier state, its state)``, by default if the
+    A row extends the run before it if ``continues(preceding state, own state)``, by default if the
     states are equal. A run has the keys, its first row's ``state``, ``run_start`` (its first
     position), ``next_run_start`` (null for a key's last run), ``row_count`` and the ``measures``.
 
@@ -69,7 +69,7 @@ def fold_runs(
     def merged(pieces: DataFrame, scope: Sequence[str], may_continue: Column) -> DataFrame:
         in_order = Window.partitionBy(*scope).orderBy("position")
         has_earlier = F.lag("position").over(in_order).isNotNull()
-        extends = has_earlier & may_continue & continues(F.lag("state").over(in_order), F.col("state"))
+        extends = has_earlier & may_continue & continues(F.lag("_last_state").over(in_order), F.col("state"))
         linked = pieces.withColumns(
             {
                 "_starts": (~extends).cast("long"),
@@ -82,6 +82,7 @@ def fold_runs(
             .groupBy(*scope, "_run")
             .agg(
                 F.min_by("state", "position").alias("state"),
+                F.max_by("_last_state", "position").alias("_last_state"),
                 F.min("position").alias("run_start"),
                 F.max_by("next_run_start", "position").alias("next_run_start"),
                 F.sum("row_count").alias("row_count"),
@@ -94,6 +95,7 @@ def fold_runs(
         *measures,
         slice_of.alias("_slice"),
         state.alias("state"),
+        state.alias("_last_state"),
         position.alias("position"),
         F.lit(None).alias("next_run_start"),
         F.lit(1).alias("row_count"),
@@ -103,7 +105,7 @@ def fold_runs(
     at_edge = opens_slice | F.col("next_run_start").isNull()
     inner_runs = pieces.where(~at_edge).drop("_slice")
     edge_pieces = pieces.where(at_edge).withColumnRenamed("run_start", "position")
-    return inner_runs.unionByName(merged(edge_pieces, keys, may_continue=opens_slice)).drop("_run")
+    return inner_runs.unionByName(merged(edge_pieces, keys, may_continue=opens_slice)).drop("_run", "_last_state")
 
 
 def running(

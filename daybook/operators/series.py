@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -74,10 +74,22 @@ class Grid:
         return cls(end - length, end)
 
 
-def selector(metric: str, **matchers: str | Sequence[str]) -> Column:
-    """Whether a sample is of ``metric`` and each named label has the given value, or one of them."""
-    tests = (label(name).isin([wanted] if isinstance(wanted, str) else list(wanted)) for name, wanted in matchers.items())
-    return reduce(and_, tests, F.col("metric") == metric)
+class Selector:
+    """The samples of some metrics in which each named label has the given value, or one of them."""
+
+    def __init__(self, *metrics: str, **labels: str | list[str]):
+        self.metrics = metrics
+        self.labels = labels
+
+    def matches(self) -> Column:
+        label_tests = (label(name).isin(wanted) for name, wanted in self.labels.items())
+        return reduce(and_, label_tests, F.col("metric").isin(*self.metrics))
+
+
+def select_samples(samples: DataFrame, *selectors: Selector) -> DataFrame:
+    """The samples that any selector matches. The names are tested apart, so that the scan can skip by them."""
+    metrics = sorted({metric for selector in selectors for metric in selector.metrics})
+    return samples.where(F.col("metric").isin(metrics) & reduce(or_, map(Selector.matches, selectors)))
 
 
 def with_series(samples: DataFrame) -> DataFrame:

@@ -45,21 +45,20 @@ def _band_tops(values: DataFrame, band_count: int) -> list:
 def best_cuts(weights: np.ndarray, points: np.ndarray, band_count: int) -> list[int]:
     """Where to cut ascending weighted points into bands of least total squared deviation.
 
-    That is the split whose band means lie farthest from the overall mean, found by dynamic
-    programming. With too few points, each is a band.
+    The cuts are found by dynamic programming. With too few points, each is a band.
     """
-    centred = points - np.average(points, weights=weights)
-    weight_before, sum_before = (np.concatenate([[0], np.cumsum(terms)]) for terms in (weights, weights * centred))
-    band_weight = weight_before - weight_before[:, None]
-    band_sum = sum_before - sum_before[:, None]
-    gain = np.divide(band_sum**2, band_weight, out=np.full_like(band_sum, -np.inf), where=band_weight > 0)
+    # cost[i, j] is that of the band from point i to point j. Measuring from its first point keeps
+    # the digits that tell the points of a tight cluster apart.
+    distance, weight = points - points[:, None], np.triu(np.tile(weights, (len(points), 1)))
+    size, total, squares = (np.cumsum(weight * distance**power, axis=1) for power in range(3))
+    cost = squares - np.divide(total**2, size, out=np.full_like(size, -np.inf), where=size > 0)
 
-    best, starts = gain[0], []
+    least, starts = cost[0], []
     for _ in range(min(band_count, len(points)) - 1):
-        extended = best[:, None] + gain
-        starts.append(extended.argmax(axis=0))
-        best = extended.max(axis=0)
+        with_another_band = least[:-1, None] + cost[1:]
+        starts.append(with_another_band.argmin(axis=0) + 1)
+        least = with_another_band.min(axis=0)
     cuts = [len(points)]
-    for start_of_band_ending in reversed(starts):
-        cuts.insert(0, int(start_of_band_ending[cuts[0]]))
+    for start_by_last_point in reversed(starts):
+        cuts.insert(0, int(start_by_last_point[cuts[0] - 1]))
     return cuts[:-1]

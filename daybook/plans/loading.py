@@ -154,7 +154,9 @@ def _load_time(run_date: Column, load_delay: timedelta) -> Column:
     return shifted(day_start(run_date), load_delay)
 
 
-def _build_day_zones(database_rows: DataFrame, api_responses: DataFrame, lake: TableStore, days: Sequence[date]) -> DataFrame:
+def _build_day_zones(
+    database_rows: DataFrame, api_responses: DataFrame, lake: TableStore, days: Sequence[date]
+) -> DataFrame:
     """Replace consecutive ``days`` in the cleaned and enriched zones, and return their enriched rows."""
     fetched = extract_window(api_responses, days[0], days[-1], by="fetched_at")
     extracted = union_sources(database_rows, api_records(fetched, "run_date"))

@@ -46,14 +46,18 @@ def import_zone(enriched_zone: DataFrame, lake_dir: str) -> None:
     TableStore(enriched_zone.sparkSession, lake_dir).commit(replace(ENRICHED_ZONE, enriched_zone))
 
 
-def backup_zone_day(spark: SparkSession, lake_dir: str, backup_dir: str, day: date, zone: Table = ENRICHED_ZONE) -> DataFrame:
+def backup_zone_day(
+    spark: SparkSession, lake_dir: str, backup_dir: str, day: date, zone: Table = ENRICHED_ZONE
+) -> DataFrame:
     """Make one day of a zone's backup an exact copy of the zone. Other days stay as they are."""
     backup = TableStore(spark, backup_dir)
     backup.commit(replace(zone, TableStore(spark, lake_dir).read(zone, [day]), [day]))
     return backup.read(zone)
 
 
-def restore_zone_day(spark: SparkSession, lake_dir: str, backup_dir: str, bad_day: date, zone: Table = ENRICHED_ZONE) -> DataFrame:
+def restore_zone_day(
+    spark: SparkSession, lake_dir: str, backup_dir: str, bad_day: date, zone: Table = ENRICHED_ZONE
+) -> DataFrame:
     """Drop a bad day from a zone and lay the backup of the day before over that day."""
     lake, backup, day_before = TableStore(spark, lake_dir), TableStore(spark, backup_dir), bad_day - DAY
     restored = restore_zone_rows(lake.read(zone, [day_before]), backup.read(zone, [day_before]))
@@ -66,7 +70,9 @@ def restore_warehouse(spark: SparkSession, warehouse_dir: str, bad_day: date) ->
     warehouse = TableStore(spark, warehouse_dir)
     customers, metrics = delete_days(warehouse.read(CUSTOMERS), warehouse.read(METRICS), [bad_day])
     restored = restore_customers(customers, warehouse.read(CUSTOMERS_BACKUP), bad_day)
-    warehouse.commit(replace(CUSTOMERS, restored), replace(METRICS, metrics), marks=_without_finished(warehouse, [bad_day]))
+    warehouse.commit(
+        replace(CUSTOMERS, restored), replace(METRICS, metrics), marks=_without_finished(warehouse, [bad_day])
+    )
     return warehouse.read(CUSTOMERS)
 
 
@@ -74,7 +80,9 @@ def rollback_day(spark: SparkSession, warehouse_dir: str, lake_dir: str, day: da
     """Delete a day from the warehouse and the lake, and report the rows that remain per day."""
     warehouse, lake = TableStore(spark, warehouse_dir), TableStore(spark, lake_dir)
     _roll_back(warehouse, lake, [day], BY_HAND)
-    remaining = union_sources(_dated_rows(warehouse, CUSTOMERS), _dated_rows(warehouse, METRICS), _dated_rows(lake, ENRICHED_ZONE))
+    remaining = union_sources(
+        _dated_rows(warehouse, CUSTOMERS), _dated_rows(warehouse, METRICS), _dated_rows(lake, ENRICHED_ZONE)
+    )
     return remaining.groupBy("target", "data_day").agg(
         F.count("*").alias("row_count"), F.max("updated_at").alias("last_updated_at")
     )
@@ -100,16 +108,24 @@ def rollback_on_alerts(alerts: DataFrame, warehouse_dir: str, lake_dir: str) ->
         warehouse.commit(new_requests(warehouse, requests))
         _roll_back(warehouse, lake, days, BY_ALERT)
 
-    counts = {"customers_deleted": CUSTOMERS, "metrics_deleted": METRICS, "zone_rows_deleted": ENRICHED_ZONE}
+    columns = {
+        CUSTOMERS.name: "customers_deleted",
+        METRICS.name: "metrics_deleted",
+        ENRICHED_ZONE.name: "zone_rows_deleted",
+    }
     deletions = warehouse.read(DELETIONS).unionByName(lake.read(DELETIONS)).where(by_alert)
-    deleted = deletions.groupBy("rollback_date").agg(
-        *(F.sum(F.when(F.col("target") == table.name, F.col("row_count"))).alias(name) for name, table in counts.items())
-    )
-    return requests.drop("request_body").join(deleted, "rollback_date", "left").fillna(0, list(counts))
+    deleted = deletions.groupBy("rollback_date").pivot("target", list(columns)).sum("row_count")
+    report = requests.drop("request_body").join(deleted, "rollback_date", "left")
+    return report.fillna(0).withColumnsRenamed(columns)
 
 
 def rehearse_rollback(
-    raw_customers: DataFrame, api_responses: DataFrame, export_dir: str, lake_dir: str, warehouse_dir: str, run_day: date
+    raw_customers: DataFrame,
+    api_responses: DataFrame,
+    export_dir: str,
+    lake_dir: str,
+    warehouse_dir: str,
+    run_day: date,
 ) -> DataFrame:
     """Back up, load a day, restore, and show whose earlier state came back.
 

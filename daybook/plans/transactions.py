@@ -34,15 +34,21 @@ def partition_days(warehouse: TableStore) -> tuple[date, ...]:
     return tuple(map(date.fromisoformat, warehouse.marks.get(_PARTITION_DAYS, [])))
 
 
-def partition_transactions(customer_transactions: DataFrame, warehouse_dir: str, first_day: date, run_day: date) -> DataFrame:
+def partition_transactions(
+    customer_transactions: DataFrame, warehouse_dir: str, first_day: date, run_day: date
+) -> DataFrame:
     """Replace the table by the feed as it is, with daily partitions up to a week after the run day."""
     warehouse = TableStore(customer_transactions.sparkSession, warehouse_dir)
     days = first_day, last_partition_day(run_day)
-    warehouse.commit(replace(TRANSACTIONS, assign_partition(customer_transactions, *days)), marks=partition_days_mark(*days))
+    warehouse.commit(
+        replace(TRANSACTIONS, assign_partition(customer_transactions, *days)), marks=partition_days_mark(*days)
+    )
     return warehouse.read(TRANSACTIONS)
 
 
-def load_transactions(customer_transactions: DataFrame, warehouse_dir: str, first_day: date, run_day: date) -> DataFrame:
+def load_transactions(
+    customer_transactions: DataFrame, warehouse_dir: str, first_day: date, run_day: date
+) -> DataFrame:
     """Replace the table by the feed's valid, distinct and numbered rows, and store the rejects."""
     warehouse = TableStore(customer_transactions.sparkSession, warehouse_dir)
     days = first_day, last_partition_day(run_day)

@@ -7,9 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.aggregation import refresh_metrics, rolling_customer_metrics
-from daybook.operators.cleaning import clean_customers, contested_winners
+from daybook.operators.cleaning import Contest, clean_customers
 from daybook.operators.enrichment import enrich_customers
-from daybook.operators.keyed import replace_by_key
 from daybook.session import checkpointed
 from daybook.storage.zones import read_raw, read_zone, write_zone
 
@@ -57,9 +56,9 @@ def refresh_zones(raw_customers: DataFrame, zones_dir: str, refreshed_dir: str)
     """
     spark = raw_customers.sparkSession
     previous, refreshed = Zones.under(zones_dir), Zones.under(refreshed_dir)
-    stored = read_zone(spark, previous.cleaned)
-    winners = checkpointed(contested_winners(stored, clean_customers(raw_customers)))
-    write_zone(replace_by_key(stored, winners, ["id"]), refreshed.cleaned)
+    arrived = checkpointed(clean_customers(raw_customers))
+    contest = Contest.between(read_zone(spark, previous.cleaned), arrived)
+    write_zone(contest.outcome(), refreshed.cleaned)
     enriched = enrich_zone(spark, refreshed.cleaned, refreshed.enriched)
-    moved = winners.unionByName(stored.join(winners.select("id"), "id", "left_semi"))
+    moved = arrived.unionByName(contest.challenged)
     return write_zone(refresh_metrics(read_zone(spark, previous.aggregated), enriched, moved), refreshed.aggregated)

@@ -65,9 +65,13 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned customers, kept current from the raw rows as a stream."""
-    return streams.stream_clean_customers(stream_input(spark, data_dir, "raw_customers"), new_run_folder(spark, "cleaned"))
+    return streams.stream_clean_customers(
+        stream_input(spark, data_dir, "raw_customers"), new_run_folder(spark, "cleaned")
+    )
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily metrics, kept current from the raw rows as a stream."""
-    return streams.stream_daily_metrics(stream_input(spark, data_dir, "raw_customers"), new_run_folder(spark, "metrics"))
+    return streams.stream_daily_metrics(
+        stream_input(spark, data_dir, "raw_customers"), new_run_folder(spark, "metrics")
+    )

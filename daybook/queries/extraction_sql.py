@@ -15,7 +15,8 @@ fields[7] AS status, try_cast(fields[8] AS DOUBLE) AS value
 
 _RESPONSES = """
 SELECT *, coalesce(http_status = 200 AND json_type(doc) = 'ARRAY'
-                   AND len(list_filter(json_extract(doc, '$[*]'), lambda e: json_type(e) IS DISTINCT FROM 'OBJECT')) = 0,
+                   AND len(list_filter(json_extract(doc, '$[*]'),
+                                       lambda e: json_type(e) IS DISTINCT FROM 'OBJECT')) = 0,
                    false) AS accepted
 FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM api_responses)
 """

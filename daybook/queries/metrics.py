@@ -38,7 +38,7 @@ def sample_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The task duration, records processed and null value panels."""
-    return panels.select_series(_samples(spark, data_dir), GRID, panels.plain_selections())
+    return panels.select_series(_samples(spark, data_dir), GRID)
 
 
 def run_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:

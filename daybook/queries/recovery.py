@@ -65,7 +65,9 @@ def load_then_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose state comes back when the next daily run is loaded and undone."""
     export_dir, lake_dir = new_run_folder(spark, "exports"), new_run_folder(spark, "lake")
     warehouse_dir = new_warehouse(spark, data_dir)
-    return recovery.rehearse_rollback(*daily_sources(spark, data_dir), export_dir, lake_dir, warehouse_dir, NEXT_RUN_DAY)
+    return recovery.rehearse_rollback(
+        *daily_sources(spark, data_dir), export_dir, lake_dir, warehouse_dir, NEXT_RUN_DAY
+    )
 
 
 def rollback_impact(spark: SparkSession, data_dir: str) -> DataFrame:

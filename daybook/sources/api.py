@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from http import HTTPStatus
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +10,12 @@ from daybook.operators.frames import with_computed_once
 from daybook.schemas import CUSTOMER, TEXT
 from daybook.sources.feed import CUSTOMER_AS_TEXT, Feed
 
+HTTP_OK = 200
+
 
 def _with_records(responses: DataFrame) -> DataFrame:
     """Add ``records``, which is null unless the request succeeded and its whole body is readable."""
-    body = F.when(F.col("http_status") == HTTPStatus.OK.value, F.col("body"))
+    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
     return with_computed_once(responses, "records", json_objects(body, CUSTOMER_AS_TEXT))
 
 
@@ -28,7 +28,7 @@ def api_records(responses: DataFrame, *keep: str) -> DataFrame:
 def unusable_responses(responses: DataFrame) -> DataFrame:
     """The responses that give no records because they failed, in the quarantine's columns."""
     status = F.col("http_status")
-    reason = F.when(status.isNull(), "no_answer").when(status != HTTPStatus.OK.value, "http_error").otherwise("bad_body")
+    reason = F.when(status.isNull(), "no_answer").when(status != HTTP_OK, "http_error").otherwise("bad_body")
     failed = _with_records(responses).where(F.col("records").isNull())
     return failed.select(
         F.lit("api").alias("feed"),
@@ -44,7 +44,9 @@ def unusable_responses(responses: DataFrame) -> DataFrame:
 
 def api_feed(responses: DataFrame) -> Feed:
     """Each accepted response as a delivery under its file name. A failed one replaces nothing."""
-    named = responses.withColumnsRenamed({"file_name": "source_name", "fetched_at": "arrived_at", "request_id": "delivery_id"})
+    named = responses.withColumnsRenamed(
+        {"file_name": "source_name", "fetched_at": "arrived_at", "request_id": "delivery_id"}
+    )
     accepted = _with_records(named).dropna(subset=["records"]).select("source_name", "arrived_at", "delivery_id")
     records = api_records(named, "source_name", "delivery_id").drop("record_no")
     return Feed("api", accepted, records.withColumn("data_type", F.lit(None).cast(TEXT)))

@@ -73,7 +73,9 @@ def https_get(request: Mapping[str, Any], headers: Mapping[str, str], timeout: f
         return response.status, response.read().decode("utf-8", errors="replace")
 
 
-def fetch_pages(requests: DataFrame, policy: FetchPolicy = FetchPolicy(), transport: Transport = https_get) -> DataFrame:
+def fetch_pages(
+    requests: DataFrame, policy: FetchPolicy = FetchPolicy(), transport: Transport = https_get
+) -> DataFrame:
     """One response row per request, which has a ``request_id``, a ``url`` and a ``file_name``.
 
     A failure is a row too: it has the last status, or no status and the ``error``. Every action on

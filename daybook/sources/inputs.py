@@ -25,7 +25,9 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, input_path(data_dir, name), INPUT_TABLES[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files in a folder, as they appear. A single file is a stream that has ended."""
     if Folder(spark, path).is_file():
         # Spark follows folders and patterns only, so name the file by a pattern.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.schemas import CUSTOMER
+from daybook.storage.zones import require_replaceable
 
 # Standard CSV quoting, with nothing trimmed. Null is an empty field and empty text is "".
 _CSV_OPTIONS = {
@@ -32,8 +33,10 @@ def export_path(export_dir: str, day: date) -> str:
 
 def export_csv(customers: DataFrame, export_dir: str, day: date) -> None:
     """Replace one day's export. Every file has a header, even that of an empty day."""
+    path = export_path(export_dir, day)
+    require_replaceable(path, customers)
     writer = customers.to(CUSTOMER).write.options(**_CSV_OPTIONS, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(export_path(export_dir, day), mode="overwrite")
+    writer.csv(path, mode="overwrite")
 
 
 def read_exports(spark: SparkSession, export_dir: str, days: Sequence[date]) -> DataFrame:

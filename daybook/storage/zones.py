@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.schemas import CUSTOMER
@@ -9,6 +11,9 @@ from daybook.storage.folders import Folder
 from daybook.storage.store import TableStore
 from daybook.storage.tables import RAW_ZONE
 
+# What Spark leaves in an output folder: part files, partition folders and its own markers.
+_OUTPUT_ENTRY = re.compile(r"part-\d+-.*|\w+=.*|_SUCCESS|_temporary|__magic.*|\.spark-staging-.*|\..*\.crc")
+
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """The eight customer columns of a raw zone; a column that a file lacks is null.
@@ -28,7 +33,7 @@ def read_zone(spark: SparkSession, path: str) -> DataFrame:
 
 def write_zone(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the zone at ``path`` by ``rows`` and return it as written."""
-    require_outside_inputs(rows, path)
+    require_replaceable(path, rows)
     if partition_by:
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
     else:
@@ -37,8 +42,10 @@ def write_zone(rows: DataFrame, path: str, partition_by: str | None = None) -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def require_outside_inputs(rows: DataFrame, path: str) -> None:
-    """Refuse an output path that holds input files: Spark would clear it before reading them."""
+def require_replaceable(path: str, rows: DataFrame) -> None:
+    """Refuse to write ``rows`` over anything but an earlier output that they are not computed from."""
     target = Folder(rows.sparkSession, path)
     if any(map(target.contains, rows.inputFiles())):
         raise ValueError(f"{path} holds this job's input and cannot also be its output")
+    if target.is_file() or not all(map(_OUTPUT_ENTRY.fullmatch, target.names())):
+        raise ValueError(f"{path} holds files that no job wrote")

@@ -15,7 +15,9 @@ from daybook.streaming.batches import run_into_store
 
 ALERT_GROUPS = Table(
     "alert_groups",
-    schema_of(receiver=TEXT, alertname=TEXT, member_count=LONG, firing_members=LONG, is_firing=BOOLEAN, last_received_at=TIME),
+    schema_of(
+        receiver=TEXT, alertname=TEXT, member_count=LONG, firing_members=LONG, is_firing=BOOLEAN, last_received_at=TIME
+    ),
 )
 
 

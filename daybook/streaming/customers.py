@@ -9,16 +9,16 @@ The ``current_...`` readers combine both, so they are exact after every batch.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
-from functools import partial
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.aggregation import daily_metrics
-from daybook.operators.cleaning import clean_customers, clean_rows, contested_winners, latest_versions, merge_versions
+from daybook.operators.cleaning import Contest, clean_customers, clean_rows, latest_versions
 from daybook.operators.constraints import split_by_limits
 from daybook.operators.enrichment import enrich_customers
+from daybook.operators.keyed import split_by_ids
 from daybook.operators.warehouse import CUSTOMER_LIMITS, conform_customers, upsert_customers
 from daybook.schemas import CUSTOMER, DAILY_METRIC, ENRICHED_CUSTOMER, LONG, TEXT, schema_of
 from daybook.session import checkpointed
@@ -44,39 +44,16 @@ _Intake = Callable[[TableStore, DataFrame], tuple[DataFrame, list[Change]]]
 _Fold = Callable[[TableStore, DataFrame], list[Change]]
 
 
-def _follow(
-    stream: DataFrame, store_dir: str, recent: Table, intake: _Intake, fold: _Fold, fold_every: int, every: timedelta | None
-) -> TableStore:
-    def handle(store: TableStore, batch: DataFrame, batch_id: int) -> list[Change]:
-        versions, changes = intake(store, batch)
-        if batch_id % fold_every:
-            return [*changes, append(recent, versions)]
-        return [*changes, *fold(store, store.read(recent).unionByName(versions)), clear(recent)]
-
-    store = run_into_store(stream.select(*CUSTOMER.names), store_dir, recent.name, handle, every)
-    if store.has(recent):
-        store.commit(*fold(store, store.read(recent)), clear(recent))
-    return store
-
-
-def _fold_cleaned(store: TableStore, versions: DataFrame) -> list[Change]:
-    return [replace(CLEANED, merge_versions(store.read(CLEANED), versions))]
-
-
-def current_cleaned(store: TableStore) -> DataFrame:
-    """The cleaned customers as of the last batch."""
-    return merge_versions(store.read(CLEANED), store.read(RECENTLY_CLEANED))
-
-
 def stream_clean_customers(
     raw_customers: DataFrame, store_dir: str, fold_every: int = FOLD_EVERY, every: timedelta | None = None
 ) -> DataFrame:
     """Keep one cleaned row per customer. An old version that arrives late overwrites nothing."""
 
     def intake(_: TableStore, batch: DataFrame) -> tuple[DataFrame, list[Change]]:
-        return clean_customers(batch), []
+        return checkpointed(clean_customers(batch)), []
 
-    return current_cleaned(_follow(raw_customers, store_dir, RECENTLY_CLEANED, intake, _fold_cleaned, fold_every, every))
+    store = _follow(raw_customers, store_dir, RECENTLY_CLEANED, intake, _fold_cleaned, fold_every, every)
+    return store.read(CLEANED)
 
 
 def stream_daily_metrics(
@@ -84,38 +61,17 @@ def stream_daily_metrics(
 ) -> DataFrame:
     """Keep the cleaned customers and, with each batch, their metrics by day, segment and tier.
 
-    Subtracting a replaced version could not take back a NaN or a huge value. The sums are made anew
-    from three columns of the stored customers, which are only read.
+    Subtracting a replaced version could not take back a NaN or a huge value, so each batch scans
+    the stored customers and makes the sums anew.
     """
 
     def intake(store: TableStore, batch: DataFrame) -> tuple[DataFrame, list[Change]]:
         versions = checkpointed(clean_customers(batch))
-        customers = merge_versions(store.read(CLEANED), store.read(RECENTLY_CLEANED).unionByName(versions))
-        return versions, [replace(DAILY_METRICS, daily_metrics(enrich_customers(customers)))]
-
-    return _follow(raw_customers, store_dir, RECENTLY_CLEANED, intake, _fold_cleaned, fold_every, every).read(DAILY_METRICS)
+        contest = Contest.between(store.read(CLEANED), store.read(RECENTLY_CLEANED).unionByName(versions))
+        return versions, [replace(DAILY_METRICS, daily_metrics(enrich_customers(contest.outcome())))]
 
-
-def _upserted(warehouse: TableStore, versions: DataFrame, load_time: datetime) -> DataFrame:
-    winners = contested_winners(warehouse.read(WINNERS), versions)
-    loaded = conform_customers(enrich_customers(winners)).withColumn("load_date", F.lit(load_time))
-    # A customer that the stream inserted is inserted again, so that its creation time follows the winner.
-    provisional = warehouse.read(INSERTED).join(versions, F.col("customer_id") == F.col("id"), "left_semi")
-    return upsert_customers(warehouse.read(CUSTOMERS).join(provisional, "customer_id", "left_anti"), loaded)
-
-
-def _fold_warehouse(warehouse: TableStore, versions: DataFrame, load_time: datetime | None) -> list[Change]:
-    ids = versions.select(F.col("id").alias("customer_id")).distinct()
-    return [
-        replace(CUSTOMERS, _upserted(warehouse, versions, load_time or datetime.now().astimezone())),
-        replace(WINNERS, merge_versions(warehouse.read(WINNERS), versions)),
-        append(INSERTED, ids.join(warehouse.read(CUSTOMERS), "customer_id", "left_anti")),
-    ]
-
-
-def current_customers(warehouse: TableStore, load_time: datetime) -> DataFrame:
-    """The customer table as of the last batch, with ``load_time`` on rows not yet folded into it."""
-    return _upserted(warehouse, warehouse.read(RECENT_WINNERS), load_time)
+    store = _follow(raw_customers, store_dir, RECENTLY_CLEANED, intake, _fold_cleaned, fold_every, every)
+    return store.read(DAILY_METRICS)
 
 
 def stream_upsert_customers(
@@ -139,5 +95,59 @@ def stream_upsert_customers(
         fitting, rejects = split_by_limits(enrich_customers(kept), CUSTOMER_LIMITS)
         return fitting.select(*CUSTOMER.names), [append(STREAM_REJECTS, rejects)]
 
-    fold = partial(_fold_warehouse, load_time=load_time)
+    def fold(warehouse: TableStore, versions: DataFrame) -> list[Change]:
+        contest = Contest.between(warehouse.read(WINNERS), versions)
+        customers, new_ids = _upserted(warehouse, versions, contest.winners, load_time or datetime.now(timezone.utc))
+        return [replace(CUSTOMERS, customers), replace(WINNERS, contest.outcome()), append(INSERTED, new_ids)]
+
     return _follow(raw_customers, warehouse_dir, RECENT_WINNERS, intake, fold, fold_every, every).read(CUSTOMERS)
+
+
+def current_cleaned(store: TableStore) -> DataFrame:
+    """The cleaned customers as of the last batch of a stream that is still running."""
+    return Contest.between(store.read(CLEANED), store.read(RECENTLY_CLEANED)).outcome()
+
+
+def current_customers(warehouse: TableStore, load_time: datetime) -> DataFrame:
+    """The customer table as of the last batch, with ``load_time`` on rows not yet folded into it."""
+    versions = warehouse.read(RECENT_WINNERS)
+    winners = Contest.between(warehouse.read(WINNERS), versions).winners
+    return _upserted(warehouse, versions, winners, load_time)[0]
+
+
+def _follow(
+    stream: DataFrame,
+    store_dir: str,
+    recent: Table,
+    intake: _Intake,
+    fold: _Fold,
+    fold_every: int,
+    every: timedelta | None,
+) -> TableStore:
+    def handle(store: TableStore, batch: DataFrame, batch_id: int) -> list[Change]:
+        versions, changes = intake(store, batch)
+        if batch_id % fold_every:
+            return [*changes, append(recent, versions)]
+        return [*changes, *fold(store, store.read(recent).unionByName(versions)), clear(recent)]
+
+    store = run_into_store(stream.select(*CUSTOMER.names), store_dir, recent.name, handle, every)
+    if store.has(recent):
+        store.commit(*fold(store, store.read(recent)), clear(recent))
+    return store
+
+
+def _fold_cleaned(store: TableStore, versions: DataFrame) -> list[Change]:
+    return [replace(CLEANED, Contest.between(store.read(CLEANED), versions).outcome())]
+
+
+def _upserted(
+    warehouse: TableStore, versions: DataFrame, winners: DataFrame, load_time: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """The customer table with the winners among ``versions`` put in, and the ids that are new to it."""
+    ids = versions.select(F.col("id").alias("customer_id"))
+    matched, untouched = split_by_ids(warehouse.read(CUSTOMERS), ids)
+    # A customer that the stream inserted is inserted again, so that its creation time follows the winner.
+    established = matched.join(warehouse.read(INSERTED), "customer_id", "left_anti")
+    loaded = conform_customers(enrich_customers(winners)).withColumn("load_date", F.lit(load_time))
+    new_ids = ids.distinct().join(matched, "customer_id", "left_anti")
+    return untouched.unionByName(upsert_customers(established, loaded)), new_ids

@@ -57,7 +57,9 @@ def stream_folder(
     stream carries only paths, a bounded number per batch; the files are read by splittable readers.
     """
     reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-    files = reader.load(incoming_dir, pathGlobFilter=ACCEPTED_NAMES, recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH)
+    files = reader.load(
+        incoming_dir, pathGlobFilter=ACCEPTED_NAMES, recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH
+    )
 
     def pick_up(batch: DataFrame) -> Pickup | None:
         literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in batch.collect()]

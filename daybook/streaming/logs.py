@@ -40,7 +40,9 @@ def stream_logs(log_lines: DataFrame, index_dir: str, every: timedelta | None =
     return log_lines.sparkSession.read.schema(entries.schema).parquet(index_dir)
 
 
-def stream_log_folder(spark: SparkSession, log_dir: str, host: str, index_dir: str, every: timedelta | None = None) -> DataFrame:
+def stream_log_folder(
+    spark: SparkSession, log_dir: str, host: str, index_dir: str, every: timedelta | None = None
+) -> DataFrame:
     """Index the finished (rotated) text logs that one host leaves in a folder. Lines get no number."""
     texts = spark.readStream.options(pathGlobFilter=f"*{LOG_ENDING}", maxFilesPerTrigger=FILES_PER_BATCH).text(log_dir)
     lines = texts.select(

@@ -6,7 +6,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from daybook.schemas import INPUT_TABLES
 from daybook.session import build_session
+from tests.awkward_data import Tables
+from tests.helpers import MANY_TASKS, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -36,12 +39,16 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    tables = Tables(seed=1)
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **{name: getattr(tables, name)() for name in INPUT_TABLES})
+
+
 @pytest.fixture
 def many_tasks(spark: SparkSession) -> Iterator[None]:
-    """Keep tiny shuffles in separate partitions and joins unbroadcast, as they are on large data."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
+    for name, value in MANY_TASKS.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in MANY_TASKS:
         spark.conf.unset(name)

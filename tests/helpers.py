@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -13,23 +14,40 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from daybook.schemas import INPUT_TABLES
+from daybook.schemas import INPUT_TABLES, schema_of
 from daybook.storage.folders import Folder
 
+# Keeps tiny shuffles in separate partitions and joins unbroadcast, as they are on large data.
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def arrow_table(schema: StructType | str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows given as dicts; a column that a row leaves out is null. A text names an input table."""
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_TABLES[schema] if isinstance(schema, str) else schema))
+    return pa.Table.from_pylist(
+        list(rows), to_arrow_schema(INPUT_TABLES[schema] if isinstance(schema, str) else schema)
+    )
 
 
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], kind: DataType, values: Iterable) -> list:
+    """A column function's result for each value, in order."""
+    inputs = frame(spark, schema_of(given=kind), ({"given": value} for value in values))
+    return inputs.select(function(inputs["given"]).alias("result")).toArrow()["result"].to_pylist()
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
+
+
 def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write every input table to ``folder``; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -39,14 +57,16 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 
 @contextmanager
-def stopping_at_commit(number: int) -> Iterator[None]:
-    """Make the job in this block die just before it publishes its ``number``-th commit."""
+def stopping_at_commit(number: int, published: bool = False) -> Iterator[None]:
+    """Make the job in this block die just before, or just after, it publishes its ``number``-th commit."""
     publish, commits = Folder.publish_text, count(1)
 
     def publish_or_die(folder: Folder, name: str, text: str) -> None:
-        if next(commits) == number:
-            raise ConnectionError("stopped for the test")
-        publish(folder, name, text)
+        dies = next(commits) == number
+        if published or not dies:
+            publish(folder, name, text)
+        if dies:
+            raise RuntimeError("stopped for the test")
 
     with mock.patch.object(Folder, "publish_text", publish_or_die), pytest.raises(Exception, match="stopped for"):
         yield
@@ -93,7 +113,9 @@ def assert_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Table | I
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """Compare column names, types and rows, and return how many rows there were."""
     expected = run_sql(data_dir, sql)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_rows(result, expected)
+    return expected.num_rows

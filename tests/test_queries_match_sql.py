@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from daybook.queries.catalog import Query, all_queries
-from daybook.schemas import INPUT_TABLES
-from tests.awkward_data import Tables
-from tests.helpers import assert_matches_sql, write_inputs
+from tests.helpers import MANY_TASKS, assert_matches_sql, write_inputs
 
 
 def statement_of(query: Query) -> str | None:
@@ -18,14 +17,8 @@ def statement_of(query: Query) -> str | None:
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
-EXACT = [pytest.param(query, id=name) for name, query in all_queries().items() if statement_of(query)]
-ESTIMATED = [pytest.param(query, id=name) for name, query in all_queries().items() if not statement_of(query)]
-
-
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    tables = Tables(seed=1)
-    return write_inputs(tmp_path_factory.mktemp("awkward"), **{name: getattr(tables, name)() for name in INPUT_TABLES})
+EXACT = {name: query for name, query in all_queries().items() if statement_of(query)}
+ESTIMATED = {name: query for name, query in all_queries().items() if name not in EXACT}
 
 
 @pytest.fixture(scope="module")
@@ -33,23 +26,32 @@ def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("query", EXACT)
-def test_sample_data(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, statement_of(query))
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """The selected comparisons on one set of tables. Tiny jobs mostly wait, so several run at once."""
+    data_dir, session = request.getfixturevalue(f"{request.param}_dir"), spark.newSession()
+    if request.param == "awkward":
+        for setting in MANY_TASKS.items():
+            session.conf.set(*setting)
 
+    def compare(query: Query) -> None:
+        row_count = assert_matches_sql(query(session, data_dir), data_dir, statement_of(query))
+        assert row_count or request.param == "empty", "the tables give this query nothing to find"
 
-@pytest.mark.parametrize("query", EXACT)
-def test_awkward_data(spark, many_tasks, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement_of(query))
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [case["name"] for case in selected if case["comparisons"] == request.param]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, EXACT[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", EXACT)
-def test_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, statement_of(query))
+@pytest.mark.parametrize("name", EXACT)
+def test_query_gives_the_rows_and_types_of_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("query", ESTIMATED)
-def test_estimates_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, query):
-    on_awkward, on_empty = query(spark, awkward_dir), query(spark, empty_dir)
+@pytest.mark.parametrize("name", ESTIMATED)
+def test_estimates_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
+    on_awkward, on_empty = ESTIMATED[name](spark, awkward_dir), ESTIMATED[name](spark, empty_dir)
     assert on_awkward.toArrow().column_names == on_empty.columns
     assert on_empty.isEmpty()
