@@ -44,6 +44,7 @@ BATCH_JOBS = (
     zones.refresh_zones,
     loading.adopt_warehouse,
     loading.daily_load,
+    loading.daily_load_from_database,
     loading.backfill,
     loading.fill_staging_table,
     loading.load_customers,
@@ -64,6 +65,7 @@ BATCH_JOBS = (
     monitoring.refresh_dashboard,
     monitoring.downsample_metrics,
     monitoring.export_quality_metrics,
+    upkeep.compact_table,
     upkeep.retired_folders,
 )
 STREAMING_JOBS = (

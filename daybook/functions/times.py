@@ -43,6 +43,11 @@ def shifted(moment: Column | str, by: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(moment) + by // MICROSECOND)
 
 
+def period_number(moment: Column | str, length: timedelta) -> Column:
+    """How many whole periods lie between the start of 1970 and ``moment``."""
+    return floor_div(F.unix_micros(moment), length // MICROSECOND)
+
+
 def period_start(moment: Column | str, length: timedelta) -> Column:
     """The last period boundary at or before ``moment``. Periods are aligned to UTC midnight."""
     micros = F.unix_micros(moment)
@@ -55,7 +60,7 @@ def period_end(moment: Column | str, length: timedelta) -> Column:
 
 
 def utc_day(moment: Column | str) -> Column:
-    return F.date_from_unix_date(floor_div(F.unix_micros(moment), DAY // MICROSECOND).cast("int"))
+    return F.date_from_unix_date(period_number(moment, DAY).cast("int"))
 
 
 def day_start(day: Column | str) -> Column:

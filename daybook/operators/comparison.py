@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.amounts import to_money
 from daybook.functions.times import utc_day
-from daybook.operators.frames import names_where
+from daybook.operators.frames import all_of, any_of, names_where
 
 # The columns that a load may change, apart from its times.
 _TEXT_DETAILS = ("email", "phone", "status", "tier_name", "customer_segment")
@@ -29,7 +29,7 @@ def load_change_set(stored: DataFrame, staged: DataFrame) -> DataFrame:
     values = {name: (F.col(f"old.{name}"), F.col(f"new.{name}")) for name in _DETAILS}
     changed = {name: is_stored & ~old.eqNullSafe(new) for name, (old, new) in values.items()}
     lost = [(old.isNotNull() & new.isNull()).cast("int") for old, new in values.values()]
-    kind = F.when(~is_stored, "insert").when(F.greatest(*changed.values()), "update").otherwise("unchanged")
+    kind = F.when(~is_stored, "insert").when(any_of(changed.values()), "update").otherwise("unchanged")
     return paired.select(
         "customer_id",
         kind.alias("change_kind"),
@@ -80,7 +80,7 @@ def reconcile_zone(zone: DataFrame, customers: DataFrame) -> DataFrame:
     same_texts = [F.col(f"zone.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in _TEXT_DETAILS]
     run_date, load_day = F.col("zone.run_date"), F.col("stored.run_date")
     finding = F.when(load_day.isNull() | (load_day < run_date), "not_loaded").when(
-        (load_day == run_date) & ~F.least(same_value, *same_texts), "differs"
+        (load_day == run_date) & ~all_of([same_value, *same_texts]), "differs"
     )
     zone_findings = (
         zone.alias("zone")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,14 @@ def with_computed_once(rows: DataFrame, name: str, expensive: Column) -> DataFra
     return rows.withColumn(name, F.explode(F.array(expensive)))
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(and_, conditions)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
+
+
 def case_of(name: str, choices: Mapping[str, Column | float]) -> Column:
     """The choice for the value of the column ``name``; null if there is none."""
     subject = F.col(name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -74,5 +75,7 @@ def _fitted_probability(training: DataFrame) -> Column:
     )
     # The penalty weighs as much as a few customers, so it steadies small tables and fades on large ones.
     model = LogisticRegression(regParam=5 / size, tol=1e-5).fit(examples)
-    terms = (F.col("features")[at] * weight for at, weight in enumerate(model.coefficients.toArray().tolist()))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    # Tasks add up in any order; dropping the last digits makes a rerun give the very same scores.
+    intercept, *weights = np.round([model.intercept, *model.coefficients], 6).tolist()
+    terms = (F.col("features")[at] * weight for at, weight in enumerate(weights))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))

@@ -31,13 +31,18 @@ def replace_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str])
     return incoming.unionByName(stored.join(incoming.select(*keys), list(keys), "left_anti"))
 
 
-def unseen_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+def unseen_rows(arrived: DataFrame, arrived_count: int, stored: DataFrame) -> DataFrame:
     """The distinct arrived rows that are not stored yet, null being equal to null.
 
-    ``subtract`` would join before it removes repeats, and so send all copies of a row to one task.
+    If few arrived, only the stored rows that hash like one of them are shuffled. ``subtract`` would
+    join before it removes repeats, and so send all copies of a row to one task.
     """
+    columns = arrived.columns
+    if arrived_count <= MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(arrived.select(F.xxhash64(*columns).alias("_hash")))
+        stored = stored.join(hashes, F.xxhash64(*columns) == F.col("_hash"), "left_semi")
     both = arrived.withColumn("_is_stored", F.lit(False)).unionByName(stored.withColumn("_is_stored", F.lit(True)))
-    rows = both.groupBy(*arrived.columns).agg(F.max("_is_stored").alias("_is_stored"))
+    rows = both.groupBy(*columns).agg(F.max("_is_stored").alias("_is_stored"))
     return rows.where(~F.col("_is_stored")).drop("_is_stored")
 
 

@@ -66,8 +66,8 @@ def fold_runs(
     """
     measures = measures or {}
 
-    def merged(pieces: DataFrame, scope: Sequence[str], may_continue: Column) -> DataFrame:
-        in_order = Window.partitionBy(*scope).orderBy("position")
+    def merged(pieces: DataFrame, may_continue: Column) -> DataFrame:
+        in_order = Window.partitionBy(*keys, "_slice").orderBy("position")
         has_earlier = F.lag("position").over(in_order).isNotNull()
         extends = has_earlier & may_continue & continues(F.lag("_last_state").over(in_order), F.col("state"))
         linked = pieces.withColumns(
@@ -79,7 +79,7 @@ def fold_runs(
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
             linked.withColumn("_run", F.sum("_starts").over(so_far))
-            .groupBy(*scope, "_run")
+            .groupBy(*keys, "_slice", "_run")
             .agg(
                 F.min_by("state", "position").alias("state"),
                 F.max_by("_last_state", "position").alias("_last_state"),
@@ -100,12 +100,14 @@ def fold_runs(
         F.lit(None).alias("next_run_start"),
         F.lit(1).alias("row_count"),
     )
-    pieces = merged(single_rows, [*keys, "_slice"], may_continue=F.lit(True))
+    pieces = merged(single_rows, may_continue=F.lit(True))
+
+    # A key's first and last pieces of all slices meet; the pieces between them are final and stay apart.
     opens_slice = F.col("_run") == 1
-    at_edge = opens_slice | F.col("next_run_start").isNull()
-    inner_runs = pieces.where(~at_edge).drop("_slice")
-    edge_pieces = pieces.where(at_edge).withColumnRenamed("run_start", "position")
-    return inner_runs.unionByName(merged(edge_pieces, keys, may_continue=opens_slice)).drop("_run", "_last_state")
+    is_inner = ~opens_slice & F.col("next_run_start").isNotNull()
+    regrouped = pieces.withColumn("_slice", F.when(is_inner, F.col("_slice")))
+    runs = merged(regrouped.withColumnRenamed("run_start", "position"), may_continue=opens_slice)
+    return runs.drop("_slice", "_run", "_last_state")
 
 
 def running(

@@ -8,8 +8,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import reduce
-from operator import and_, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +24,7 @@ from daybook.functions.times import (
     period_start,
     seconds_between,
 )
+from daybook.operators.frames import all_of, any_of
 from daybook.operators.ordered import with_previous
 
 SCRAPE_INTERVAL = 15 * SECOND
@@ -83,13 +82,13 @@ class Selector:
 
     def matches(self) -> Column:
         label_tests = (label(name).isin(wanted) for name, wanted in self.labels.items())
-        return reduce(and_, label_tests, F.col("metric").isin(*self.metrics))
+        return all_of([F.col("metric").isin(*self.metrics), *label_tests])
 
 
 def select_samples(samples: DataFrame, *selectors: Selector) -> DataFrame:
     """The samples that any selector matches. The names are tested apart, so that the scan can skip by them."""
     metrics = sorted({metric for selector in selectors for metric in selector.metrics})
-    return samples.where(F.col("metric").isin(metrics) & reduce(or_, map(Selector.matches, selectors)))
+    return samples.where(F.col("metric").isin(metrics) & any_of(selector.matches() for selector in selectors))
 
 
 def with_series(samples: DataFrame) -> DataFrame:

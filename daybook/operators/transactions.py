@@ -34,12 +34,12 @@ def assign_partition(transactions: DataFrame, first_day: date, last_day: date) -
 
 def transaction_violations(transactions: DataFrame) -> DataFrame:
     """The rows that the table would refuse, with a flag per rule. A missing id is numbered later."""
-    breaches = TRANSACTION_LIMITS.breaches()
+    violations = TRANSACTION_LIMITS.violations()
     flagged = flag_duplicate_keys(transactions, TRANSACTION_KEY).select(
         *transactions.columns,
-        breaches["transaction_date", "missing"].alias("null_key"),
+        violations["transaction_date"].isNotNull().alias("null_key"),
         "duplicate_key",
-        breaches["category", "too_long"].alias("category_too_long"),
+        violations["category"].isNotNull().alias("category_too_long"),
     )
     return flagged.where("null_key OR duplicate_key OR category_too_long")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.frames import union_sources
@@ -17,6 +17,8 @@ from daybook.storage.tables import LANDED_DELIVERIES, RAW_ZONE
 
 SHARDS_PER_FEED = 8
 
+_DELIVERY_KEY = ["feed", "delivery_id"]
+
 
 def land_raw(
     lake: TableStore, feeds: Sequence[Feed], rules: Sequence[RouteRule] = (), shards: int = SHARDS_PER_FEED
@@ -27,26 +29,28 @@ def land_raw(
     ``shards`` partitions. New names are appended. Only a shard that holds a replaced name is
     rewritten, and the more shards there are, the less that costs; their number may change freely.
     """
-
-    def all_feeds(part: str) -> DataFrame:
-        named = union_sources(*(getattr(feed, part).withColumn("feed", F.lit(feed.name)) for feed in feeds))
-        return named.withColumn("shard", _shard(shards))
-
-    news = checkpointed(_newer_deliveries(all_feeds("deliveries"), lake.read(LANDED_DELIVERIES)))
+    landed = lake.read(LANDED_DELIVERIES)
+    deliveries = union_sources(*(_placed(feed.deliveries, feed, shards) for feed in feeds))
+    news = checkpointed(_newer_deliveries(deliveries, landed))
     new_count, stale_shards = news.agg(F.count("*"), F.collect_set("replaced.shard")).first()
     if not new_count:
         return []
 
-    delivery = ["feed", "delivery_id"]
-    wanted = broadcast_if_few(news.select(*delivery), new_count)
-    outdated = broadcast_if_few(news.dropna(subset=["replaced"]).select("feed", "replaced.delivery_id"), new_count)
-    arriving = route_content(all_feeds("records").join(wanted, delivery, "left_semi"), rules).drop("data_type")
-    staying = lake.read(RAW_ZONE, stale_shards).join(outdated, delivery, "left_anti")
-    return [replace(RAW_ZONE, arriving.unionByName(staying), stale_shards), append(LANDED_DELIVERIES, news)]
+    records = union_sources(*(_placed(feed.records, feed, shards) for feed in feeds))
+    wanted = broadcast_if_few(news.select(*_DELIVERY_KEY), new_count)
+    rows = route_content(records.join(wanted, _DELIVERY_KEY, "left_semi"), rules).drop("data_type")
+    if stale_shards:
+        # A shard in which every name is replaced, like that of the database extract, needn't be read.
+        bystanders = landed.where(F.col("shard").isin(stale_shards)).join(news, ["feed", "source_name"], "left_anti")
+        shared_shards = bystanders.agg(F.collect_set("shard")).first()[0]
+        outdated = broadcast_if_few(news.dropna(subset=["replaced"]).select("feed", "replaced.delivery_id"), new_count)
+        rows = rows.unionByName(lake.read(RAW_ZONE, shared_shards).join(outdated, _DELIVERY_KEY, "left_anti"))
+    return [replace(RAW_ZONE, rows, stale_shards), append(LANDED_DELIVERIES, news)]
 
 
-def _shard(shards: int) -> Column:
-    return F.concat_ws("-", "feed", F.pmod(F.xxhash64("source_name"), F.lit(shards)))
+def _placed(rows: DataFrame, feed: Feed, shards: int) -> DataFrame:
+    shard = F.concat_ws("-", F.lit(feed.name), F.pmod(F.xxhash64("source_name"), F.lit(shards)))
+    return rows.withColumns({"feed": F.lit(feed.name), "shard": shard})
 
 
 def _newer_deliveries(arrived: DataFrame, landed: DataFrame) -> DataFrame:

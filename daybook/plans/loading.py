@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.times import HOUR, day_start, days_from, shifted, utc_day
+from daybook.functions.times import DAY, HOUR, day_start, days_from, midnight, shifted, utc_day
 from daybook.operators.cleaning import clean_customers
 from daybook.operators.enrichment import enrich_customers
 from daybook.operators.frames import union_sources
@@ -26,7 +26,7 @@ from daybook.operators.warehouse import (
 from daybook.plans.extraction import export_days
 from daybook.session import checkpointed
 from daybook.sources.api import api_records
-from daybook.sources.database import JdbcTable, write_jdbc_staging
+from daybook.sources.database import JdbcTable, read_jdbc_since, write_jdbc_staging
 from daybook.sources.inputs import input_path
 from daybook.storage.folders import Folder
 from daybook.storage.store import Change, TableStore, append, replace
@@ -102,10 +102,11 @@ def daily_load(
     attempt at the same day left, so a stopped run is simply started again.
     """
     spark = raw_customers.sparkSession
+    lake, warehouse = TableStore(spark, lake_dir), TableStore(spark, warehouse_dir)
     exported = export_days(raw_customers, export_dir, run_day, run_day).withColumnRenamed("ds", "run_date")
-    enriched = _build_day_zones(exported, api_responses, TableStore(spark, lake_dir), [run_day])
+    _build_day_zones(exported, api_responses, lake, [run_day])
 
-    warehouse = TableStore(spark, warehouse_dir)
+    enriched = lake.read(ENRICHED_ZONE, [run_day])
     warehouse.commit(*_customer_changes(warehouse, enriched, run_day, _load_time(F.lit(run_day), load_delay)))
     customers = warehouse.read(CUSTOMERS)
     warehouse.commit(
@@ -116,6 +117,14 @@ def daily_load(
     return customers
 
 
+def daily_load_from_database(
+    source: JdbcTable, api_responses: DataFrame, export_dir: str, lake_dir: str, warehouse_dir: str, run_day: date
+) -> DataFrame:
+    """Run one day straight from the source database, which is asked for that day's rows only."""
+    changed = read_jdbc_since(api_responses.sparkSession, source, midnight(run_day - DAY), midnight(run_day))
+    return daily_load(changed, api_responses, export_dir, lake_dir, warehouse_dir, run_day)
+
+
 def backfill(
     raw_customers: DataFrame,
     api_responses: DataFrame,
@@ -133,36 +142,40 @@ def backfill(
     """
     spark = raw_customers.sparkSession
     lake, warehouse = TableStore(spark, lake_dir), TableStore(spark, warehouse_dir)
-    for days in _unfinished_stretches(warehouse, days_from(first_day, last_day), days_per_commit):
-        first, last = days[0], days[-1]
-        enriched = _build_day_zones(extract_window(raw_customers, first, last), api_responses, lake, days)
-        staged, rejects = stage_customers(enriched, keep=["run_date"])
-        loaded = staged.withColumn("load_date", _load_time(F.col("run_date"), load_delay))
-        held = checkpointed(replay_loads(warehouse.read(CUSTOMERS), loaded, first, last))
-        held_on_load_day = held.where(utc_day("load_date").between(F.col("held_from"), F.col("held_until")))
-        warehouse.commit(
-            replace(CUSTOMERS, held.where(F.col("held_until") == last)),
-            replace(CUSTOMER_REJECTS, rejects, days),
-            *_metric_changes(warehouse, replayed_metrics(held), days),
-            append(QUALITY_CHECKS, quality_checks(held_on_load_day, first, last)),
-            marks=_with_finished(warehouse, days),
-        )
+    for days in _unfinished_stretches(warehouse, days_from(first_day, last_day)):
+        _build_day_zones(extract_window(raw_customers, days[0], days[-1]), api_responses, lake, days)
+        for start in range(0, len(days), days_per_commit):
+            _load_together(lake, warehouse, days[start : start + days_per_commit], load_delay)
     return warehouse.read(METRICS)
 
 
+def _load_together(lake: TableStore, warehouse: TableStore, days: Sequence[date], load_delay: timedelta) -> None:
+    first_day, last_day = days[0], days[-1]
+    staged, rejects = stage_customers(lake.read(ENRICHED_ZONE, days), keep=["run_date"])
+    loaded = staged.withColumn("load_date", _load_time(F.col("run_date"), load_delay))
+    held = checkpointed(replay_loads(warehouse.read(CUSTOMERS), loaded, first_day, last_day))
+    held_on_load_day = held.where(utc_day("load_date").between(F.col("held_from"), F.col("held_until")))
+    warehouse.commit(
+        replace(CUSTOMERS, held.where(F.col("held_until") == last_day)),
+        replace(CUSTOMER_REJECTS, rejects, days),
+        *_metric_changes(warehouse, replayed_metrics(held), days),
+        append(QUALITY_CHECKS, quality_checks(held_on_load_day, first_day, last_day)),
+        marks=_with_finished(warehouse, days),
+    )
+
+
 def _load_time(run_date: Column, load_delay: timedelta) -> Column:
     return shifted(day_start(run_date), load_delay)
 
 
 def _build_day_zones(
     database_rows: DataFrame, api_responses: DataFrame, lake: TableStore, days: Sequence[date]
-) -> DataFrame:
-    """Replace consecutive ``days`` in the cleaned and enriched zones, and return their enriched rows."""
+) -> None:
+    """Replace consecutive ``days`` in the cleaned and enriched zones."""
     fetched = extract_window(api_responses, days[0], days[-1], by="fetched_at")
     extracted = union_sources(database_rows, api_records(fetched, "run_date"))
     lake.commit(replace(CLEANED_ZONE, clean_customers(extracted, per=["run_date"]), days))
     lake.commit(replace(ENRICHED_ZONE, enrich_customers(lake.read(CLEANED_ZONE, days)), days))
-    return lake.read(ENRICHED_ZONE, days)
 
 
 def _customer_changes(warehouse: TableStore, enriched: DataFrame, run_day: date, load_time: Column) -> list[Change]:
@@ -182,9 +195,6 @@ def _with_finished(warehouse: TableStore, days: Sequence[date]) -> dict[str, lis
     return {FINISHED_DAYS: sorted({*warehouse.marks.get(FINISHED_DAYS, []), *map(str, days)})}
 
 
-def _unfinished_stretches(warehouse: TableStore, days: Sequence[date], longest: int) -> Iterator[list[date]]:
+def _unfinished_stretches(warehouse: TableStore, days: Sequence[date]) -> list[list[date]]:
     finished = set(warehouse.marks.get(FINISHED_DAYS, []))
-    for is_finished, group in groupby(days, lambda day: str(day) in finished):
-        stretch = [] if is_finished else list(group)
-        for start in range(0, len(stretch), longest):
-            yield stretch[start : start + longest]
+    return [list(stretch) for is_open, stretch in groupby(days, lambda day: str(day) not in finished) if is_open]

@@ -2,9 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from daybook.storage.store import TableStore
+from daybook.storage import tables
+from daybook.storage.store import Table, TableStore, replace
+
+_TABLES = {table.name: table for table in vars(tables).values() if isinstance(table, Table)}
+
+
+def _table_named(name: str) -> Table:
+    if name not in _TABLES:
+        raise ValueError(f"There is no table {name}; choose from {', '.join(sorted(_TABLES))}")
+    return _TABLES[name]
+
+
+def compact_table(spark: SparkSession, store_dir: str, table: str, partition: str | None = None) -> DataFrame:
+    """Rewrite a table, or one partition, that many small appends have left in many small files."""
+    store, stored = TableStore(spark, store_dir), _table_named(table)
+    if partition and not stored.partition_by:
+        raise ValueError(f"{table} has no partitions")
+    partitions = [partition] if partition else None
+    store.commit(replace(stored, store.read(stored, partitions).hint("rebalance"), partitions))
+    return store.read(stored, partitions)
 
 
 def retired_folders(spark: SparkSession, store_dir: str) -> list[str]:

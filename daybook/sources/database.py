@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from daybook.operators.frames import one_row
 from daybook.schemas import CUSTOMER, TEXT
-from daybook.session import checkpointed, runs_on_one_machine
+from daybook.session import runs_on_one_machine
 from daybook.sources.feed import Feed
 
 JDBC_SETTINGS = "spark.daybook.jdbc."
@@ -72,9 +72,9 @@ def write_jdbc_staging(rows: DataFrame, target: JdbcTable, key: str) -> DataFram
     """Replace a table's content by ``rows``, which have a numeric ``key``, and return it as read back.
 
     If an executor is lost just after its insert was committed, Spark repeats that insert. The table
-    is therefore counted afterwards, and filled again if it doesn't match.
+    is therefore counted afterwards, and filled again if it doesn't match. ``rows`` is read more
+    than once, by as few tasks as there are connections, so it should be stored data.
     """
-    rows = checkpointed(rows)
     expected, low, high = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
     for _ in range(_WRITE_ATTEMPTS):
         rows.write.format("jdbc").options(**target.settings(), truncate=True).save(mode="overwrite")

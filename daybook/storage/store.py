@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,10 +77,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits = Folder(spark, f"{self.root}/_commits")
-        if version is None:
-            version = max((int(name.removesuffix(".json")) for name in self._commits.names("*.json")), default=0)
-        self.version = version
-        state = json.loads(self._commits.read_text(_commit_name(version))) if version else {}
+        self.version = self._latest_version() if version is None else version
+        state = json.loads(self._commits.read_text(_commit_name(self.version))) if self.version else {}
         self._folders: dict[str, list[str]] = state.get("tables", {})
         self.marks: Mapping[str, Any] = state.get("marks", {})
 
@@ -91,9 +91,9 @@ class TableStore:
         if partitions is not None:
             wanted = set(map(str, partitions))
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        reader = self.spark.read.schema(table.schema)
         if not folders:
-            return reader.parquet().limit(0)
+            return self.spark.range(0).limit(0).select().to(table.schema)
+        reader = self.spark.read.schema(table.schema)
         if table.partition_by:
             reader = reader.option("basePath", f"{self.root}/{table.name}")
         paths = [folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders]
@@ -134,6 +134,15 @@ class TableStore:
                     retired.append(folder)
         return [f"{self.root}/{folder}" for folder in retired if folder not in in_use]
 
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so bisection finds the last without listing a stream's many."""
+
+        def is_missing(version: int) -> bool:
+            return not self._commits.has(_commit_name(version))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
     def _write(self, change: Change) -> list[str]:
         if change.rows is None:
             return []

@@ -1,11 +1,11 @@
-"""The stored tables of the warehouse and the lake."""
+"""The stored tables of the warehouse, the lake and the streams."""
 
 from __future__ import annotations
 
 from pyspark.sql.types import DecimalType
 
 from daybook import schemas
-from daybook.schemas import DATE, INT, LONG, TEXT, TIME, schema_of
+from daybook.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, TIME, schema_of
 from daybook.storage.store import Table
 
 # Warehouse
@@ -54,3 +54,44 @@ ENRICHED_ZONE = Table("enriched_zone", schema_of(schemas.ENRICHED_CUSTOMER, run_
 # Warehouse and lake: how many rows each rollback took out of which table.
 
 DELETIONS = Table("deletions", schema_of(rollback_date=DATE, target=TEXT, cause=TEXT, row_count=LONG))
+
+# Customer streams. A "recent" table holds the versions that are not yet folded into its large table.
+
+CLEANED = Table("cleaned_customers", schemas.CUSTOMER)
+RECENTLY_CLEANED = Table("cleaned_customers_recent", schemas.CUSTOMER)
+DAILY_METRICS = Table("daily_metrics", schemas.DAILY_METRIC)
+
+# The upsert stream remembers each customer's winning version, and which customers it inserted itself.
+
+WINNERS = Table("stream_winners", schemas.CUSTOMER)
+RECENT_WINNERS = Table("stream_winners_recent", schemas.CUSTOMER)
+INSERTED = Table("stream_inserted", schema_of(customer_id=LONG))
+STREAM_REJECTS = Table("stream_rejects", schema_of(schemas.ENRICHED_CUSTOMER, reason=TEXT))
+
+# Monitoring streams. Their days and hours are counted from 1970.
+
+COUNTED_LINES = Table(
+    "counted_lines",
+    schema_of(host=TEXT, log_file=TEXT, line_no=LONG, text_hash=LONG, logged_at=TIME, log_level=TEXT, day=LONG),
+    "day",
+    gather=True,
+)
+ERROR_RATES = Table(
+    "error_rates",
+    schema_of(host=TEXT, period_start=TIME, line_count=LONG, error_count=LONG, error_share=DOUBLE, day=LONG),
+    "day",
+    gather=True,
+)
+
+_SERIES = schema_of(labels_hash=LONG, metric=TEXT, label_set=TEXT, instance=TEXT)
+LAST_IDLE_POINTS = Table(
+    "last_idle_points", schema_of(_SERIES, step_time=TIME, ts=TIME, value=DOUBLE, hour=LONG), "hour"
+)
+CPU_USAGE = Table("cpu_usage", schema_of(instance=TEXT, step_time=TIME, cpu_percent=DOUBLE, hour=LONG), "hour")
+
+ALERT_GROUPS = Table(
+    "alert_groups",
+    schema_of(
+        receiver=TEXT, alertname=TEXT, member_count=LONG, firing_members=LONG, is_firing=BOOLEAN, last_received_at=TIME
+    ),
+)

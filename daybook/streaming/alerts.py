@@ -8,18 +8,10 @@ from pyspark.sql import DataFrame
 
 from daybook.operators.alerts import group_members, member_states, parse_alerts, rollback_days
 from daybook.plans.recovery import new_requests
-from daybook.schemas import BOOLEAN, LONG, TEXT, TIME, schema_of
-from daybook.storage.store import Change, Table, TableStore, replace
-from daybook.storage.tables import ROLLBACK_REQUESTS
+from daybook.storage.store import Change, TableStore, replace
+from daybook.storage.tables import ALERT_GROUPS, ROLLBACK_REQUESTS
 from daybook.streaming.batches import run_into_store
 
-ALERT_GROUPS = Table(
-    "alert_groups",
-    schema_of(
-        receiver=TEXT, alertname=TEXT, member_count=LONG, firing_members=LONG, is_firing=BOOLEAN, last_received_at=TIME
-    ),
-)
-
 
 def stream_alert_groups(alerts: DataFrame, store_dir: str, every: timedelta | None = None) -> DataFrame:
     """Keep a table of which alert groups fire now. A late alert never overrides a newer one."""

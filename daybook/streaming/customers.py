@@ -20,24 +20,23 @@ from daybook.operators.constraints import split_by_limits
 from daybook.operators.enrichment import enrich_customers
 from daybook.operators.keyed import split_by_ids
 from daybook.operators.warehouse import CUSTOMER_LIMITS, conform_customers, upsert_customers
-from daybook.schemas import CUSTOMER, DAILY_METRIC, ENRICHED_CUSTOMER, LONG, TEXT, schema_of
+from daybook.schemas import CUSTOMER
 from daybook.session import checkpointed
 from daybook.storage.store import Change, Table, TableStore, append, clear, replace
-from daybook.storage.tables import CUSTOMERS
+from daybook.storage.tables import (
+    CLEANED,
+    CUSTOMERS,
+    DAILY_METRICS,
+    INSERTED,
+    RECENT_WINNERS,
+    RECENTLY_CLEANED,
+    STREAM_REJECTS,
+    WINNERS,
+)
 from daybook.streaming.batches import run_into_store
 
 FOLD_EVERY = 10
 
-CLEANED = Table("cleaned_customers", CUSTOMER)
-RECENTLY_CLEANED = Table("cleaned_customers_recent", CUSTOMER)
-DAILY_METRICS = Table("daily_metrics", DAILY_METRIC)
-
-# The upsert stream remembers each customer's winning version, and which customers it inserted itself.
-WINNERS = Table("stream_winners", CUSTOMER)
-RECENT_WINNERS = Table("stream_winners_recent", CUSTOMER)
-INSERTED = Table("stream_inserted", schema_of(customer_id=LONG))
-STREAM_REJECTS = Table("stream_rejects", schema_of(ENRICHED_CUSTOMER, reason=TEXT))
-
 # Gives a batch's cleaned versions, and any changes that must be stored with them.
 _Intake = Callable[[TableStore, DataFrame], tuple[DataFrame, list[Change]]]
 # Gives the changes that bring the large tables up to date with some versions.
@@ -67,7 +66,7 @@ def stream_daily_metrics(
 
     def intake(store: TableStore, batch: DataFrame) -> tuple[DataFrame, list[Change]]:
         versions = checkpointed(clean_customers(batch))
-        contest = Contest.between(store.read(CLEANED), store.read(RECENTLY_CLEANED).unionByName(versions))
+        contest = _contest(store, CLEANED, store.read(RECENTLY_CLEANED).unionByName(versions))
         return versions, [replace(DAILY_METRICS, daily_metrics(enrich_customers(contest.outcome())))]
 
     store = _follow(raw_customers, store_dir, RECENTLY_CLEANED, intake, _fold_cleaned, fold_every, every)
@@ -89,14 +88,14 @@ def stream_upsert_customers(
 
     def intake(_: TableStore, batch: DataFrame) -> tuple[DataFrame, list[Change]]:
         # One pass keeps each id's best fitting version, and each unfit version as a group of its own.
-        unfit = F.when(CUSTOMER_LIMITS.reason() != "", F.struct(*CUSTOMER.names))
+        unfit = F.when(~CUSTOMER_LIMITS.fits(), F.struct(*CUSTOMER.names))
         judged = enrich_customers(clean_rows(batch)).withColumn("unfit", unfit)
         kept = checkpointed(latest_versions(judged, per=["unfit"]).drop("unfit"))
         fitting, rejects = split_by_limits(enrich_customers(kept), CUSTOMER_LIMITS)
         return fitting.select(*CUSTOMER.names), [append(STREAM_REJECTS, rejects)]
 
     def fold(warehouse: TableStore, versions: DataFrame) -> list[Change]:
-        contest = Contest.between(warehouse.read(WINNERS), versions)
+        contest = _contest(warehouse, WINNERS, versions)
         customers, new_ids = _upserted(warehouse, versions, contest.winners, load_time or datetime.now(timezone.utc))
         return [replace(CUSTOMERS, customers), replace(WINNERS, contest.outcome()), append(INSERTED, new_ids)]
 
@@ -105,13 +104,13 @@ def stream_upsert_customers(
 
 def current_cleaned(store: TableStore) -> DataFrame:
     """The cleaned customers as of the last batch of a stream that is still running."""
-    return Contest.between(store.read(CLEANED), store.read(RECENTLY_CLEANED)).outcome()
+    return _contest(store, CLEANED, store.read(RECENTLY_CLEANED)).outcome()
 
 
 def current_customers(warehouse: TableStore, load_time: datetime) -> DataFrame:
     """The customer table as of the last batch, with ``load_time`` on rows not yet folded into it."""
     versions = warehouse.read(RECENT_WINNERS)
-    winners = Contest.between(warehouse.read(WINNERS), versions).winners
+    winners = _contest(warehouse, WINNERS, versions).winners
     return _upserted(warehouse, versions, winners, load_time)[0]
 
 
@@ -136,8 +135,14 @@ def _follow(
     return store
 
 
+def _contest(store: TableStore, settled: Table, versions: DataFrame) -> Contest:
+    """The first batch, often a large backlog, has one version per id already and wins unopposed."""
+    stored = store.read(settled)
+    return Contest.between(stored, versions) if store.has(settled) else Contest(stored, stored, winners=versions)
+
+
 def _fold_cleaned(store: TableStore, versions: DataFrame) -> list[Change]:
-    return [replace(CLEANED, Contest.between(store.read(CLEANED), versions).outcome())]
+    return [replace(CLEANED, _contest(store, CLEANED, versions).outcome())]
 
 
 def _upserted(

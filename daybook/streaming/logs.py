@@ -7,30 +7,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.times import utc_day
+from daybook.functions.times import DAY, period_number
 from daybook.operators.keyed import unseen_rows
-from daybook.operators.logs import LINE_KEY, index_entries, log_events, sliding_line_counts, total_line_counts
-from daybook.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema_of
+from daybook.operators.logs import index_entries, log_events, sliding_line_counts, total_line_counts
+from daybook.schemas import LONG
 from daybook.session import checkpointed
 from daybook.sources.inputs import FILES_PER_BATCH
-from daybook.storage.store import Change, Table, TableStore, append, replace
+from daybook.storage.store import Change, TableStore, append, replace
+from daybook.storage.tables import COUNTED_LINES, ERROR_RATES
 from daybook.streaming.batches import run, run_into_store, touched
 
 LOG_ENDING = ".log"
 
-COUNTED_LINES = Table(
-    "counted_lines",
-    schema_of(host=TEXT, log_file=TEXT, line_no=LONG, text_hash=LONG, logged_at=TIME, log_level=TEXT, day=DATE),
-    "day",
-    gather=True,
-)
-ERROR_RATES = Table(
-    "error_rates",
-    schema_of(host=TEXT, period_start=TIME, line_count=LONG, error_count=LONG, error_share=DOUBLE, day=DATE),
-    "day",
-    gather=True,
-)
-
 
 def stream_logs(log_lines: DataFrame, index_dir: str, every: timedelta | None = None) -> DataFrame:
     """Append the lines of ``.log`` files to the index of their own day, however late they come."""
@@ -64,15 +52,18 @@ def stream_error_rates(log_lines: DataFrame, store_dir: str, every: timedelta |
 
     def handle(store: TableStore, batch: DataFrame, _: int) -> list[Change]:
         arrived = checkpointed(batch)
-        unseen = checkpointed(unseen_rows(arrived, store.read(COUNTED_LINES, touched(arrived, "day"))))
-        period_day = utc_day("period_start")
-        added = sliding_line_counts(unseen).withColumn("day", period_day)
-        days = touched(added, "day")
-        rates = total_line_counts(added.unionByName(store.read(ERROR_RATES, days))).withColumn("day", period_day)
-        return [append(COUNTED_LINES, unseen), replace(ERROR_RATES, rates, days)]
+        line_days = touched(arrived, "day")
+        unseen = checkpointed(unseen_rows(arrived, line_days.total(), store.read(COUNTED_LINES, line_days)))
+        # A period that starts just before midnight also counts the next day's first lines.
+        period_days = {*line_days, *(day - 1 for day in line_days)}
+        stored = store.read(ERROR_RATES, period_days).drop("day")
+        rates = total_line_counts(sliding_line_counts(unseen).unionByName(stored))
+        return [
+            append(COUNTED_LINES, unseen),
+            replace(ERROR_RATES, rates.withColumn("day", period_number("period_start", DAY)), period_days),
+        ]
 
     timed = log_events(log_lines).dropna(subset=["logged_at"])
-    fingerprints = timed.select(
-        *LINE_KEY, F.xxhash64("raw").alias("text_hash"), "logged_at", "log_level", utc_day("logged_at").alias("day")
-    )
+    derived = {"text_hash": F.xxhash64("raw"), "day": period_number("logged_at", DAY)}
+    fingerprints = timed.withColumns(derived).select(*COUNTED_LINES.schema.names)
     return run_into_store(fingerprints, store_dir, ERROR_RATES.name, handle, every).read(ERROR_RATES).drop("day")

@@ -26,8 +26,9 @@ def stream_transactions(
 
     def handle(warehouse: TableStore, batch: DataFrame, _: int) -> list[Change]:
         arrived = assign_partition(batch, *partition_days(warehouse))
-        stored = warehouse.read(TRANSACTIONS, touched(arrived, "partition_name"))
-        return [append(TRANSACTIONS, unseen_rows(arrived, stored))]
+        partitions = touched(arrived, "partition_name")
+        stored = warehouse.read(TRANSACTIONS, partitions)
+        return [append(TRANSACTIONS, unseen_rows(arrived, partitions.total(), stored))]
 
     warehouse = TableStore(customer_transactions.sparkSession, warehouse_dir)
     if not partition_days(warehouse):

@@ -155,7 +155,7 @@ def test_held_out_statuses_do_not_reach_the_model(spark, awkward_dir):
         dict(rows_of(predict_inactive_customers(rows, transactions, CURRENT_RUN_DAY), "customer_id", "p_inactive"))
         for rows in (customers, altered)
     )
-    assert after == pytest.approx(before, abs=1e-6)
+    assert after == before
 
 
 def test_everyone_is_scored_even_if_training_has_one_label(spark):

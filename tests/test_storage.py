@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from daybook import session
 from daybook.functions.times import utc
 from daybook.plans.extraction import export_days
+from daybook.plans.upkeep import compact_table
 from daybook.schemas import CUSTOMER, LONG, TEXT, schema_of
 from daybook.storage.csv_exports import read_exports
 from daybook.storage.store import Table, TableStore, append, clear, replace
+from daybook.storage.tables import QUALITY_CHECKS
 from daybook.storage.zones import read_zone, write_zone
 from tests.helpers import assert_rows, frame, rows_of
 
@@ -62,6 +64,21 @@ def test_replacing_a_partition_by_nothing_empties_only_that_partition(spark, sto
     assert rows_of(store.read(SPLIT)) == [("even", 2)]
 
 
+def test_gathering_keeps_small_partitions_whole_and_splits_a_large_one(spark, tmp_path):
+    scaled_down = spark.newSession()
+    scaled_down.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    # With enough shuffle partitions, the small partition doesn't share one with the large.
+    scaled_down.conf.set("spark.sql.shuffle.partitions", "101")
+    rows = scaled_down.range(100_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS n", "if(id % 1000 = 0, 'small', 'large') AS part"
+    )
+    gathered = Table("gathered", SPLIT.schema, "part", gather=True)
+    store = TableStore(scaled_down, str(tmp_path))
+    store.commit(replace(gathered, rows))
+    assert len(store.read(gathered, ["small"]).inputFiles()) == 1
+    assert len(store.read(gathered, ["large"]).inputFiles()) == 8
+
+
 def test_retired_folders_are_listed_but_kept(spark, store):
     under_way = Path(store.root, "plain", "write=v9-00000000")
     under_way.mkdir()
@@ -71,6 +88,22 @@ def test_retired_folders_are_listed_but_kept(spark, store):
     assert old_partition.match("split/write=v1-*/part=odd") and old_partition.exists()
 
 
+def test_the_latest_of_many_commits_is_opened(spark, tmp_path):
+    for version in range(18):
+        store = TableStore(spark, str(tmp_path))
+        assert store.version == store.marks.get("commits", 0) == version
+        store.commit(marks={"commits": version + 1})
+
+
+def test_compaction_keeps_the_rows_in_fewer_files(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.commit(*(append(QUALITY_CHECKS, frame(spark, "dq_checks", [{"records_checked": n}])) for n in (1, 1, 2)))
+    compacted = compact_table(spark, store.root, "dq_checks")
+    assert (rows_of(compacted, "records_checked"), len(compacted.inputFiles())) == ([(1,), (1,), (2,)], 1)
+    with pytest.raises(ValueError, match="no partitions"):
+        compact_table(spark, store.root, "dq_checks", "2024-03-01")
+
+
 def test_adopted_data_is_never_touched(spark, tmp_path):
     numbers(spark, 1).write.parquet(str(tmp_path / "given"))
     files = sorted((tmp_path / "given").iterdir())

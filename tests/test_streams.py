@@ -24,6 +24,7 @@ from daybook.queries.warehouse import new_warehouse
 from daybook.schemas import CUSTOMER, INPUT_TABLES
 from daybook.sources.inputs import stream_parquet
 from daybook.storage.store import TableStore
+from daybook.storage.tables import CUSTOMERS, STREAM_REJECTS
 from daybook.streaming import customers
 from daybook.streaming.alerts import stream_alert_groups, stream_rollback_days
 from daybook.streaming.incoming import stream_deliveries, stream_folder
@@ -95,11 +96,11 @@ def test_customers_are_current_between_folds_without_a_rewrite(spark, tmp_path_f
     with stopping_at_commit(1, published=True):
         arrive(2)
     warehouse = TableStore(spark, warehouse_dir)
-    assert warehouse.read(customers.CUSTOMERS).inputFiles() == files
+    assert warehouse.read(CUSTOMERS).inputFiles() == files
     assert rows_of(customers.current_customers(warehouse, CURRENT_LOAD_TIME), "created_at") == [(utc(2024, 1, 2),)]
 
     assert rows_of(arrive(3, value=1e9), "created_at") == [(utc(2024, 1, 2),)]
-    assert rows_of(TableStore(spark, warehouse_dir).read(customers.STREAM_REJECTS), "value") == [(1e9,)]
+    assert rows_of(TableStore(spark, warehouse_dir).read(STREAM_REJECTS), "value") == [(1e9,)]
 
 
 def test_cleaned_customers_are_current_between_folds(spark, awkward_dir, tmp_path_factory):

@@ -116,7 +116,7 @@ def test_a_stopped_backfill_goes_on_and_equals_daily_loads_in_order(spark, awkwa
     def catch_up():
         backfill(*sources, f"{backfilled_dir}-lake", backfilled_dir, RUN_DAY, last_day, days_per_commit=3)
 
-    with stopping_at_commit(6):
+    with stopping_at_commit(4):
         catch_up()
     assert TableStore(spark, backfilled_dir).marks["finished_days"] == ["2024-03-02", "2024-03-03", "2024-03-04"]
     catch_up()
