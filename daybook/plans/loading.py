@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
-from itertools import groupby
+from itertools import dropwhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,17 +135,19 @@ def backfill(
     days_per_commit: int = 7,
     load_delay: timedelta = LOAD_DELAY,
 ) -> DataFrame:
-    """Load the unfinished days of a range, leaving the tables as daily runs in order would.
+    """Load a range from its first unfinished day on, leaving the tables as daily runs in order would.
 
-    Up to ``days_per_commit`` days are worked out together, so the customer table is shuffled and
-    rewritten once for all of them. A stop loses at most that many days of work. No CSV is exported.
+    Finished days after an unfinished one are loaded again, lest old data overwrite new. Up to
+    ``days_per_commit`` days are worked out together, so the customer table is shuffled and rewritten
+    once for all of them, and a stop loses no more than those. No CSV is exported.
     """
     spark = raw_customers.sparkSession
     lake, warehouse = TableStore(spark, lake_dir), TableStore(spark, warehouse_dir)
-    for days in _unfinished_stretches(warehouse, days_from(first_day, last_day)):
-        _build_day_zones(extract_window(raw_customers, days[0], days[-1]), api_responses, lake, days)
-        for start in range(0, len(days), days_per_commit):
-            _load_together(lake, warehouse, days[start : start + days_per_commit], load_delay)
+    finished = warehouse.marks.get(FINISHED_DAYS, [])
+    if days := list(dropwhile(lambda day: str(day) in finished, days_from(first_day, last_day))):
+        _build_day_zones(extract_window(raw_customers, days[0], last_day), api_responses, lake, days)
+    for start in range(0, len(days), days_per_commit):
+        _load_together(lake, warehouse, days[start : start + days_per_commit], load_delay)
     return warehouse.read(METRICS)
 
 
@@ -193,8 +195,3 @@ def _metric_changes(warehouse: TableStore, computed: DataFrame, days: Sequence[d
 
 def _with_finished(warehouse: TableStore, days: Sequence[date]) -> dict[str, list[str]]:
     return {FINISHED_DAYS: sorted({*warehouse.marks.get(FINISHED_DAYS, []), *map(str, days)})}
-
-
-def _unfinished_stretches(warehouse: TableStore, days: Sequence[date]) -> list[list[date]]:
-    finished = set(warehouse.marks.get(FINISHED_DAYS, []))
-    return [list(stretch) for is_open, stretch in groupby(days, lambda day: str(day) not in finished) if is_open]

@@ -36,7 +36,7 @@ BY_ALERT = "alert"
 
 def backup_customers(spark: SparkSession, warehouse_dir: str, day: date) -> DataFrame:
     """Append a copy of the customers loaded on ``day`` to the backup table."""
-    warehouse = TableStore(spark, warehouse_dir)
+    warehouse = TableStore.existing(spark, warehouse_dir)
     warehouse.commit(append(CUSTOMERS_BACKUP, loaded_on(warehouse.read(CUSTOMERS), day)))
     return warehouse.read(CUSTOMERS_BACKUP)
 
@@ -51,7 +51,7 @@ def backup_zone_day(
 ) -> DataFrame:
     """Make one day of a zone's backup an exact copy of the zone. Other days stay as they are."""
     backup = TableStore(spark, backup_dir)
-    backup.commit(replace(zone, TableStore(spark, lake_dir).read(zone, [day]), [day]))
+    backup.commit(replace(zone, TableStore.existing(spark, lake_dir).read(zone, [day]), [day]))
     return backup.read(zone)
 
 
@@ -59,7 +59,8 @@ def restore_zone_day(
     spark: SparkSession, lake_dir: str, backup_dir: str, bad_day: date, zone: Table = ENRICHED_ZONE
 ) -> DataFrame:
     """Drop a bad day from a zone and lay the backup of the day before over that day."""
-    lake, backup, day_before = TableStore(spark, lake_dir), TableStore(spark, backup_dir), bad_day - DAY
+    lake, backup = TableStore.existing(spark, lake_dir), TableStore.existing(spark, backup_dir)
+    day_before = bad_day - DAY
     restored = restore_zone_rows(lake.read(zone, [day_before]), backup.read(zone, [day_before]))
     lake.commit(replace(zone, restored, [day_before, bad_day]))
     return lake.read(zone)
@@ -67,7 +68,7 @@ def restore_zone_day(
 
 def restore_warehouse(spark: SparkSession, warehouse_dir: str, bad_day: date) -> DataFrame:
     """Delete a bad day's customers and metrics, and bring back the previous day's customers, at once."""
-    warehouse = TableStore(spark, warehouse_dir)
+    warehouse = TableStore.existing(spark, warehouse_dir)
     customers, metrics = delete_days(warehouse.read(CUSTOMERS), warehouse.read(METRICS), [bad_day])
     restored = restore_customers(customers, warehouse.read(CUSTOMERS_BACKUP), bad_day)
     warehouse.commit(
@@ -78,7 +79,7 @@ def restore_warehouse(spark: SparkSession, warehouse_dir: str, bad_day: date) ->
 
 def rollback_day(spark: SparkSession, warehouse_dir: str, lake_dir: str, day: date) -> DataFrame:
     """Delete a day from the warehouse and the lake, and report the rows that remain per day."""
-    warehouse, lake = TableStore(spark, warehouse_dir), TableStore(spark, lake_dir)
+    warehouse, lake = TableStore.existing(spark, warehouse_dir), TableStore.existing(spark, lake_dir)
     _roll_back(warehouse, lake, [day], BY_HAND)
     remaining = union_sources(
         _dated_rows(warehouse, CUSTOMERS), _dated_rows(warehouse, METRICS), _dated_rows(lake, ENRICHED_ZONE)
@@ -100,7 +101,7 @@ def rollback_on_alerts(alerts: DataFrame, warehouse_dir: str, lake_dir: str) ->
     the report.
     """
     spark = alerts.sparkSession
-    warehouse, lake = TableStore(spark, warehouse_dir), TableStore(spark, lake_dir)
+    warehouse, lake = TableStore.existing(spark, warehouse_dir), TableStore.existing(spark, lake_dir)
     requests = checkpointed(rollback_days(parse_alerts(alerts)))
     by_alert = F.col("cause") == BY_ALERT
     pending = requests.join(warehouse.read(ROLLBACK_NOTICES).where(by_alert), "rollback_date", "left_anti")
@@ -132,7 +133,7 @@ def rehearse_rollback(
     A restore may lose customers, so point this at a rehearsal warehouse made by ``adopt_warehouse``.
     """
     spark = raw_customers.sparkSession
-    before = TableStore(spark, warehouse_dir).read(CUSTOMERS)
+    before = TableStore.existing(spark, warehouse_dir).read(CUSTOMERS)
     backup_customers(spark, warehouse_dir, run_day - DAY)
     daily_load(raw_customers, api_responses, export_dir, lake_dir, warehouse_dir, run_day)
     return compare_customers(before, restore_warehouse(spark, warehouse_dir, run_day))

@@ -82,6 +82,14 @@ class TableStore:
         self._folders: dict[str, list[str]] = state.get("tables", {})
         self.marks: Mapping[str, Any] = state.get("marks", {})
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> TableStore:
+        """For jobs that would seem to succeed on the empty store behind a mistyped path."""
+        store = cls(spark, root)
+        if not store.version:
+            raise FileNotFoundError(f"Nothing has been stored in {root}")
+        return store
+
     def has(self, table: Table) -> bool:
         return bool(self._folders.get(table.name))
 

@@ -13,7 +13,7 @@ from daybook.operators import keyed
 from daybook.operators.components import connected_components
 from daybook.operators.ordered import as_of_join, fold_runs, number_rows, with_previous
 from daybook.schemas import LONG, schema_of
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, plan_of
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -103,6 +103,19 @@ def test_group_measures_are_the_same_for_hot_and_other_groups(spark, monkeypatch
     assert largest_task_share(measured.where("size > 0")) < 0.3
 
 
+@pytest.mark.parametrize("limit", [2, 100])
+def test_keys_are_broadcast_only_up_to_the_limit(spark, monkeypatch, limit):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", limit)
+    stored = points_frame(spark, [(1, None, 5), (2, 0, 0), (3, 0, 0)])
+    arrived = points_frame(spark, [(1, None, 5), (1, 5, None), (1, 5, None), (4, 0, 0)])
+    matched, others = keyed.split_by_ids(stored, arrived.select("key"))
+    unseen = keyed.unseen_rows(arrived, 4, stored)
+    assert_rows(matched, [(1, None, 5)])
+    assert_rows(others, [(2, 0, 0), (3, 0, 0)])
+    assert_rows(unseen, [(1, 5, None), (4, 0, 0)])
+    assert {"BroadcastExchange" in plan_of(rows) for rows in (matched, others, unseen)} == {limit >= 4}
+
+
 def test_components_of_long_chains_hubs_and_random_edges(spark):
     chance = random.Random(3)
     shuffled = chance.sample(range(1000, 1200), 200)

@@ -88,6 +88,14 @@ def test_alerts_roll_a_day_back_once_and_report_the_same_after_retries(spark, wa
     assert rows_of(requests) == [(BAD_DAY, '{"conf":{"date":"2024-03-03"}}')]
 
 
+def test_a_mistyped_folder_is_an_error_and_changes_nothing(spark, warehouse_dir, lake_dir):
+    with pytest.raises(FileNotFoundError):
+        recovery.rollback_day(spark, warehouse_dir, f"{lake_dir}-typo", BAD_DAY)
+    with pytest.raises(FileNotFoundError):
+        recovery.restore_zone_day(spark, lake_dir, f"{lake_dir}-typo", BAD_DAY)
+    assert sizes(spark, warehouse_dir, lake_dir) == (4, 2, 6, 0)
+
+
 def test_restore_reaches_back_one_day_and_skips_live_customers(spark, warehouse_dir):
     for _ in range(2):
         restored = recovery.restore_warehouse(spark, warehouse_dir, BAD_DAY)

@@ -126,3 +126,11 @@ def test_a_stopped_backfill_goes_on_and_equals_daily_loads_in_order(spark, awkwa
         assert_rows(TableStore(spark, backfilled_dir).read(table), TableStore(spark, daily_dir).read(table))
     lakes = [TableStore(spark, f"{folder}-lake") for folder in (backfilled_dir, daily_dir)]
     assert_rows(*(lake.read(ENRICHED_ZONE) for lake in lakes))
+
+
+def test_filling_a_gap_does_not_leave_old_data_over_new(spark, tmp_path):
+    versions = [{"id": 1, "updated_at": utc(2024, 3, day)} for day in (2, 3)]
+    sources = frame(spark, "raw_customers", versions), frame(spark, "api_responses", [])
+    for first_day in (date(2024, 3, 3), RUN_DAY):
+        backfill(*sources, f"{tmp_path}/lake", f"{tmp_path}/warehouse", first_day, date(2024, 3, 3))
+    assert rows_of(TableStore(spark, f"{tmp_path}/warehouse").read(CUSTOMERS), "updated_at") == [(utc(2024, 3, 3),)]
