@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.parsing import json_object
-from daybook.functions.times import HOUR, MINUTE, period_start, seconds_between, shifted, utc_day
+from daybook.functions.times import MINUTE, seconds_between, shifted, utc_day
 from daybook.operators.frames import union_sources, with_computed_once
 from daybook.operators.logs import error_events
-from daybook.operators.ordered import fold_runs, running
+from daybook.operators.ordered import fold_runs, running, time_slices
 from daybook.schemas import TEXT, schema_of
 
 FIRING = "firing"
@@ -102,13 +102,10 @@ def rollback_days(alerts: DataFrame) -> DataFrame:
     return days.withColumn("request_body", request_body(F.col("rollback_date")))
 
 
-def alert_episodes(alerts: DataFrame, slice_length: timedelta = HOUR) -> DataFrame:
-    """Each stretch from an identity's first firing alert to its resolution, if there was one.
-
-    A noisy identity is processed in slices of ``slice_length``, which has no bearing on the result.
-    """
+def alert_episodes(alerts: DataFrame) -> DataFrame:
+    """Each stretch from an identity's first firing alert to its resolution, if there was one."""
     changes = _state_changes(alerts).select(*IDENTITY, "received_at", "status").distinct()
-    runs = fold_runs(changes, IDENTITY, _arrival_order(), period_start("received_at", slice_length), F.col("status"))
+    runs = fold_runs(changes, IDENTITY, _arrival_order(), time_slices(changes, "received_at"), F.col("status"))
     episodes = runs.where(F.col("state") == FIRING).select(
         *IDENTITY,
         F.col("run_start.received_at").alias("started_at"),

@@ -15,7 +15,7 @@ from daybook.functions.customers import KNOWN_STATUSES
 from daybook.functions.times import utc_day
 from daybook.session import checkpointed
 
-# Every fifth id is held out, so that the model can be judged on customers that it hasn't seen.
+# Every fifth id is held out, so that the model can be measured on customers that it hasn't seen.
 HOLDOUT_EVERY = 5
 
 _LEAST_PROBABILITY = 1e-6

@@ -17,7 +17,7 @@ from daybook.functions.times import (
     utc_day,
 )
 from daybook.operators.frames import with_computed_once
-from daybook.operators.ordered import fold_runs
+from daybook.operators.ordered import fold_runs, growing_slices
 
 # The severity words that a line may carry, in lower case, upper case or capitalised.
 LOG_LEVELS = "trace debug info notice warn warning err error crit critical alert fatal severe emerg emergency".split()
@@ -98,18 +98,15 @@ def error_events(lines: DataFrame) -> DataFrame:
     return log_events(first_reads(candidates).where(raw.isNotNull())).where(F.col("log_level") == ERROR_LEVEL)
 
 
-def multiline_events(lines: DataFrame, lines_per_slice: int = 2_000) -> DataFrame:
-    """Join each unparsed line, such as a stack frame, to the event before it in its file.
-
-    A long file is processed in slices of line numbers, which has no bearing on the result.
-    """
+def multiline_events(lines: DataFrame) -> DataFrame:
+    """Join each unparsed line, such as a stack frame, to the event before it in its file."""
     events = log_events(first_reads(lines)).withColumnRenamed("raw", "event_text")
     texts_in_order = F.sort_array(F.collect_list(F.struct("position", "event_text")))["event_text"]
     folded = fold_runs(
         events,
         keys=["host", "log_file"],
         position=F.col("line_no"),
-        slice_of=F.floor(F.col("line_no") / lines_per_slice),
+        slice_of=growing_slices("line_no"),
         state=F.col("log_level").isNotNull(),
         continues=lambda _, is_parsed: ~is_parsed,
         measures={

@@ -3,8 +3,8 @@
 ``Window.partitionBy(key)`` sends all rows of a key to one task, and one account, host or series may
 hold a third of a table. Two ways around that are used here, and both give exact results:
 
-* *Slices.* Where a key has at most one row per position, its rows are cut into slices (an hour,
-  a block of line numbers). Slices are processed apart, and only their edges meet afterwards.
+* *Slices.* Where a key has at most one row per position, its rows are cut into slices of time or
+  of line numbers. Slices are processed apart, and only their edges meet afterwards.
 * *Ranges.* Where rows may pile up anywhere, Spark's range partitioning cuts them into equal parts,
   and each part starts from a one-row summary of the parts before it.
 """
@@ -16,10 +16,22 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.times import DAY, HOUR, period_number
 from daybook.operators.frames import union_sources
 from daybook.session import checkpointed
 
 
+def time_slices(rows: DataFrame, moment: str) -> Column:
+    """Slices of at most an hour, and so short that one key's day is spread over all shuffle partitions."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return period_number(moment, min(HOUR, DAY // partitions))
+
+
+def growing_slices(counter: str) -> Column:
+    """Slices of a counter from 1 to any n. Both their number and their size grow only as the root of n."""
+    return F.floor(F.sqrt(F.greatest(counter, F.lit(0))) / 8)
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], position: str, slice_of: Column, columns: Sequence[str]
 ) -> DataFrame:

@@ -40,7 +40,7 @@ def quality_checks(customers: DataFrame, first_day: date, last_day: date, match:
 
 
 def recheck_history(customers: DataFrame, check_log: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Today's verdict on each past load day, beside how often that check was logged and failed."""
+    """Today's result for each past load day, beside how often that check was logged and failed."""
     logged = (
         check_log.where(F.col("check_date").between(first_day, last_day))
         .groupBy("check_date", "check_name")

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.customers import normalize_phone, normalize_status, validate_email, value_segment
-from daybook.functions.times import DAY, HOUR, period_end, period_start, run_day_of, shifted, utc_day
+from daybook.functions.times import DAY, period_end, run_day_of, shifted, utc_day
 from daybook.operators.cleaning import VERSION_ORDER, clean_rows, drop_null_keys
 from daybook.operators.frames import names_where
 from daybook.operators.keyed import dedupe_by_key
-from daybook.operators.ordered import fold_runs
+from daybook.operators.ordered import fold_runs, time_slices
 from daybook.schemas import CUSTOMER
 
 
@@ -75,16 +75,15 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     return by_id.where("version_count > 1")
 
 
-def customer_history(raw: DataFrame, slice_length: timedelta = HOUR) -> DataFrame:
+def customer_history(raw: DataFrame) -> DataFrame:
     """The periods in which each customer had one status and one value segment.
 
-    A busy account's timeline is processed in slices of ``slice_length``, which has no bearing on
-    the result.
+    Of the versions that share a time, the one that cleaning prefers counts.
     """
     dated = clean_rows(raw).dropna(subset=["updated_at"]).select(*CUSTOMER.names)
     versions = dedupe_by_key(dated, ["id", "updated_at"], VERSION_ORDER[1:])
     standing = F.struct("status", value_segment(F.col("value")).alias("customer_segment"))
-    periods = fold_runs(versions, ["id"], F.col("updated_at"), period_start("updated_at", slice_length), standing)
+    periods = fold_runs(versions, ["id"], F.col("updated_at"), time_slices(versions, "updated_at"), standing)
     return periods.select(
         "id",
         F.col("run_start").alias("valid_from"),

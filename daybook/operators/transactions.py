@@ -44,7 +44,7 @@ def transaction_violations(transactions: DataFrame) -> DataFrame:
     return flagged.where("null_key OR duplicate_key OR category_too_long")
 
 
-def judge_transactions(transactions: DataFrame) -> DataFrame:
+def validate_transactions(transactions: DataFrame) -> DataFrame:
     """Each distinct transaction with the ``reason`` for rejecting it, which is null if it may load.
 
     Rows that disagree under one key are all rejected, since nothing tells which is right.

@@ -25,18 +25,24 @@ def land_raw(
 ) -> list[Change]:
     """The changes that land ``feeds``; none if everything in them is already landed or outdated.
 
-    A folder per name would mean millions of tiny files, so each feed's names are hashed into
-    ``shards`` partitions. New names are appended. Only a shard that holds a replaced name is
-    rewritten, and the more shards there are, the less that costs; their number may change freely.
+    A folder per name would mean millions of tiny files, so each landing hashes a feed's names into
+    ``shards`` new partitions. Replacing a name later rewrites only the one shard of the one landing
+    that holds it, however large the zone has grown.
     """
+
+    def placed(rows: DataFrame, feed: Feed) -> DataFrame:
+        number = F.pmod(F.xxhash64("source_name"), F.lit(shards))
+        shard = F.concat_ws("-", F.lit(feed.name), F.lit(lake.version), number)
+        return rows.withColumns({"feed": F.lit(feed.name), "shard": shard})
+
     landed = lake.read(LANDED_DELIVERIES)
-    deliveries = union_sources(*(_placed(feed.deliveries, feed, shards) for feed in feeds))
+    deliveries = union_sources(*(placed(feed.deliveries, feed) for feed in feeds))
     news = checkpointed(_newer_deliveries(deliveries, landed))
     new_count, stale_shards = news.agg(F.count("*"), F.collect_set("replaced.shard")).first()
     if not new_count:
         return []
 
-    records = union_sources(*(_placed(feed.records, feed, shards) for feed in feeds))
+    records = union_sources(*(placed(feed.records, feed) for feed in feeds))
     wanted = broadcast_if_few(news.select(*_DELIVERY_KEY), new_count)
     rows = route_content(records.join(wanted, _DELIVERY_KEY, "left_semi"), rules).drop("data_type")
     if stale_shards:
@@ -48,11 +54,6 @@ def land_raw(
     return [replace(RAW_ZONE, rows, stale_shards), append(LANDED_DELIVERIES, news)]
 
 
-def _placed(rows: DataFrame, feed: Feed, shards: int) -> DataFrame:
-    shard = F.concat_ws("-", F.lit(feed.name), F.pmod(F.xxhash64("source_name"), F.lit(shards)))
-    return rows.withColumns({"feed": F.lit(feed.name), "shard": shard})
-
-
 def _newer_deliveries(arrived: DataFrame, landed: DataFrame) -> DataFrame:
     """Each name's last delivery if it isn't landed yet, with the landed one that it has ``replaced``."""
     recency = F.struct("arrived_at", "delivery_id")

@@ -14,8 +14,8 @@ from daybook.operators.transactions import (
     assign_partition,
     assign_transaction_ids,
     greatest_id,
-    judge_transactions,
     last_partition_day,
+    validate_transactions,
 )
 from daybook.session import checkpointed
 from daybook.storage.store import TableStore, replace
@@ -52,12 +52,12 @@ def load_transactions(
     """Replace the table by the feed's valid, distinct and numbered rows, and store the rejects."""
     warehouse = TableStore(customer_transactions.sparkSession, warehouse_dir)
     days = first_day, last_partition_day(run_day)
-    judged = checkpointed(judge_transactions(customer_transactions))
+    validated = checkpointed(validate_transactions(customer_transactions))
     is_valid = F.col("reason").isNull()
-    numbered = assign_transaction_ids(judged.where(is_valid), after=greatest_id(customer_transactions))
+    numbered = assign_transaction_ids(validated.where(is_valid), after=greatest_id(customer_transactions))
     warehouse.commit(
         replace(TRANSACTIONS, assign_partition(numbered, *days)),
-        replace(TRANSACTION_REJECTS, judged.where(~is_valid)),
+        replace(TRANSACTION_REJECTS, validated.where(~is_valid)),
         marks=partition_days_mark(*days),
     )
     return warehouse.read(TRANSACTIONS)

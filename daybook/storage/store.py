@@ -5,7 +5,7 @@ Overwriting in place can do neither safely. So Spark writes every change to a ne
 small JSON file, published last, lists the folders that now make up each table::
 
     <root>/_commits/0000000007.json
-    <root>/customers/write=v7-5d41402a/part-....parquet
+    <root>/dwh_customers/write=v7-5d41402a/part-....parquet
     <root>/transactions/write=v3-9e107d9d/partition_name=2024-03-01/part-....parquet
 
 A job that stops before publishing has changed nothing. No file is ever altered or deleted here, so

@@ -89,8 +89,8 @@ def stream_upsert_customers(
     def intake(_: TableStore, batch: DataFrame) -> tuple[DataFrame, list[Change]]:
         # One pass keeps each id's best fitting version, and each unfit version as a group of its own.
         unfit = F.when(~CUSTOMER_LIMITS.fits(), F.struct(*CUSTOMER.names))
-        judged = enrich_customers(clean_rows(batch)).withColumn("unfit", unfit)
-        kept = checkpointed(latest_versions(judged, per=["unfit"]).drop("unfit"))
+        marked = enrich_customers(clean_rows(batch)).withColumn("unfit", unfit)
+        kept = checkpointed(latest_versions(marked, per=["unfit"]).drop("unfit"))
         fitting, rejects = split_by_limits(enrich_customers(kept), CUSTOMER_LIMITS)
         return fitting.select(*CUSTOMER.names), [append(STREAM_REJECTS, rejects)]
 

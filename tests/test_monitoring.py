@@ -60,11 +60,11 @@ def test_lines_are_parsed_tagged_and_timed(spark):
 
 
 def test_a_stack_trace_stays_whole_across_many_slices(spark):
-    trace = ["2024-01-02 03:04:05 ERROR - boom", *(f"  frame {n}" for n in range(20)), ""]
-    events = multiline_events(lines(spark, "banner", "", *trace, trace[0]), lines_per_slice=3)
+    trace = ["2024-01-02 03:04:05 ERROR - boom", *(f"  frame {n}" for n in range(2000)), ""]
+    events = multiline_events(lines(spark, "banner", "", *trace, trace[0]))
     assert_rows(
         events.select("first_line_no", "log_level", "line_count", "event_text"),
-        [(1, None, 2, "banner\n"), (3, "ERROR", 22, "\n".join(trace)), (25, "ERROR", 1, trace[0])],
+        [(1, None, 2, "banner\n"), (3, "ERROR", 2002, "\n".join(trace)), (2005, "ERROR", 1, trace[0])],
     )
 
 
