@@ -44,9 +44,8 @@ def customer_features(customers: DataFrame, transactions: DataFrame, as_of: date
         F.max("transaction_date").alias("last_purchase"),
     )
     signals = _signals(as_of).values()
-    features = [F.coalesce(signal, F.lit(0.0)) for signal in signals] + [
-        signal.isNull().cast("double") for signal in signals
-    ]
+    features = [F.coalesce(signal, F.lit(0.0)) for signal in signals]
+    features += [signal.isNull().cast("double") for signal in signals]
     is_inactive = F.when(F.col("status").isin(*KNOWN_STATUSES), F.col("status") == "inactive")
     split = (
         F.when(is_inactive.isNull(), "unlabelled")

@@ -86,6 +86,11 @@ def ignored_deliveries(deliveries: DataFrame) -> DataFrame:
     return _quarantined(deliveries.where(~_has_ending(CSV, JSON, PARQUET)), "ignored_name", "body", "parquet_rows")
 
 
+def own_file_name() -> Column:
+    """The name of the file that a row was read from. Spark gives it percent-encoded, with "+" as it is."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
 def read_incoming(spark: SparkSession, paths: str | Sequence[str]) -> Pickup:
     """Read a folder of mixed files, or the given files, and leave them in place.
 
@@ -95,10 +100,9 @@ def read_incoming(spark: SparkSession, paths: str | Sequence[str]) -> Pickup:
     paths = [paths] if isinstance(paths, str) else list(paths)
 
     def load(reader: DataFrameReader, names: str, *content: Column | str) -> DataFrame:
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        modified = F.col("_metadata.file_modification_time")
+        name, modified = own_file_name(), F.col("_metadata.file_modification_time")
         return reader.load(paths, pathGlobFilter=names).select(
-            F.xxhash64(name, modified, "_metadata.file_size").alias("delivery_id"),
+            F.xxhash64("_metadata.file_path", modified).alias("delivery_id"),
             name.alias("file_name"),
             modified.alias("arrived_at"),
             F.lit(None).cast(TEXT).alias("data_type"),

@@ -45,7 +45,8 @@ def write_zone(rows: DataFrame, path: str, partition_by: str | None = None) -> D
 def require_replaceable(path: str, rows: DataFrame) -> None:
     """Refuse to write ``rows`` over anything but an earlier output that they are not computed from."""
     target = Folder(rows.sparkSession, path)
-    if any(map(target.contains, rows.inputFiles())):
+    entries = target.names()
+    if entries and any(map(target.contains, rows.inputFiles())):
         raise ValueError(f"{path} holds this job's input and cannot also be its output")
-    if target.is_file() or not all(map(_OUTPUT_ENTRY.fullmatch, target.names())):
+    if target.is_file() or not all(map(_OUTPUT_ENTRY.fullmatch, entries)):
         raise ValueError(f"{path} holds files that no job wrote")

@@ -19,7 +19,7 @@ from daybook.operators.cleaning import Contest, clean_customers, clean_rows, lat
 from daybook.operators.constraints import split_by_limits
 from daybook.operators.enrichment import enrich_customers
 from daybook.operators.keyed import split_by_ids
-from daybook.operators.warehouse import CUSTOMER_LIMITS, conform_customers, upsert_customers
+from daybook.operators.warehouse import CUSTOMER_LIMITS, conform_customers, keep_creation_times
 from daybook.schemas import CUSTOMER
 from daybook.session import checkpointed
 from daybook.storage.store import Change, Table, TableStore, append, clear, replace
@@ -155,4 +155,4 @@ def _upserted(
     established = matched.join(warehouse.read(INSERTED), "customer_id", "left_anti")
     loaded = conform_customers(enrich_customers(winners)).withColumn("load_date", F.lit(load_time))
     new_ids = ids.distinct().join(matched, "customer_id", "left_anti")
-    return untouched.unionByName(upsert_customers(established, loaded)), new_ids
+    return untouched.unionByName(keep_creation_times(loaded, established)), new_ids

@@ -12,7 +12,7 @@ from daybook.operators.routing import RouteRule
 from daybook.plans.landing import SHARDS_PER_FEED, land_raw
 from daybook.schemas import CUSTOMER
 from daybook.sources.files import ACCEPTED_NAMES, Pickup, pick_up_deliveries, read_incoming
-from daybook.sources.inputs import FILES_PER_BATCH
+from daybook.sources.inputs import file_stream
 from daybook.storage.store import Change, TableStore
 from daybook.storage.tables import RAW_ZONE
 from daybook.streaming.batches import run_into_store
@@ -56,10 +56,8 @@ def stream_folder(
     Spark takes each path once, so a name is sent again by putting it in another subfolder. The
     stream carries only paths, a bounded number per batch; the files are read by splittable readers.
     """
-    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-    files = reader.load(
-        incoming_dir, pathGlobFilter=ACCEPTED_NAMES, recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH
-    )
+    reader = file_stream(spark).format("binaryFile").schema(_FILE_LISTING)
+    files = reader.load(incoming_dir, pathGlobFilter=ACCEPTED_NAMES, recursiveFileLookup=True)
 
     def pick_up(batch: DataFrame) -> Pickup | None:
         literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in batch.collect()]

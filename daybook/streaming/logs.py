@@ -12,7 +12,8 @@ from daybook.operators.keyed import unseen_rows
 from daybook.operators.logs import index_entries, log_events, sliding_line_counts, total_line_counts
 from daybook.schemas import LONG
 from daybook.session import checkpointed
-from daybook.sources.inputs import FILES_PER_BATCH
+from daybook.sources.files import own_file_name
+from daybook.sources.inputs import file_stream
 from daybook.storage.store import Change, TableStore, append, replace
 from daybook.storage.tables import COUNTED_LINES, ERROR_RATES
 from daybook.streaming.batches import run, run_into_store, touched
@@ -32,10 +33,10 @@ def stream_log_folder(
     spark: SparkSession, log_dir: str, host: str, index_dir: str, every: timedelta | None = None
 ) -> DataFrame:
     """Index the finished (rotated) text logs that one host leaves in a folder. Lines get no number."""
-    texts = spark.readStream.options(pathGlobFilter=f"*{LOG_ENDING}", maxFilesPerTrigger=FILES_PER_BATCH).text(log_dir)
+    texts = file_stream(spark).text(log_dir, pathGlobFilter=f"*{LOG_ENDING}")
     lines = texts.select(
         F.lit(host).alias("host"),
-        F.col("_metadata.file_name").alias("log_file"),
+        own_file_name().alias("log_file"),
         F.lit(None).cast(LONG).alias("line_no"),
         F.col("_metadata.file_modification_time").alias("ingested_at"),
         F.col("value").alias("raw"),

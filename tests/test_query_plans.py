@@ -13,10 +13,11 @@ from daybook.operators.logs import index_entries
 from daybook.operators.quality import quality_checks
 from daybook.operators.routing import extract_window
 from daybook.operators.series_reports import idle_points, last_two_points
+from daybook.operators.warehouse import upsert_customers
 from daybook.queries import alerts, logs, metrics, transactions
 from daybook.sources.api import api_records
 from daybook.sources.inputs import read_input
-from tests.helpers import plan_of
+from tests.helpers import frame, plan_of
 
 DAY = date(2024, 3, 2)
 
@@ -31,6 +32,12 @@ def test_cleaning_and_enriching_share_one_shuffle_of_already_reduced_rows(spark,
     assert steps[steps.index("Exchange") - 1].endswith("Aggregate")
 
 
+def test_a_modest_upsert_leaves_the_stored_rows_where_they_are(spark, many_tasks, sample_dir):
+    loaded = frame(spark, "dwh_customers", [{"customer_id": 7}])
+    upserted = upsert_customers(read_input(spark, sample_dir, "dwh_customers"), loaded)
+    assert re.findall(r"(\w+) LeftAnti", plan_of(upserted)) == ["BroadcastHashJoin"]
+
+
 def test_day_filters_reach_the_scan(spark, sample_dir):
     window = plan_of(extract_window(read_input(spark, sample_dir, "raw_customers"), DAY, DAY))
     assert "GreaterThan(updated_at" in window and "LessThanOrEqual(updated_at" in window

@@ -25,7 +25,7 @@ from daybook.schemas import CUSTOMER, INPUT_TABLES
 from daybook.sources.inputs import stream_parquet
 from daybook.storage.store import TableStore
 from daybook.storage.tables import CUSTOMERS, STREAM_REJECTS
-from daybook.streaming import customers
+from daybook.streaming import batches, customers
 from daybook.streaming.alerts import stream_alert_groups, stream_rollback_days
 from daybook.streaming.incoming import stream_deliveries, stream_folder
 from daybook.streaming.logs import stream_error_rates, stream_log_folder, stream_logs
@@ -84,6 +84,16 @@ def test_log_stream_goes_on_with_the_lines_not_yet_indexed(spark, awkward_dir, t
     assert_matches_sql(index, awkward_dir, logs_sql.STREAM_LOGS)
 
 
+def test_a_stream_with_a_new_checkpoint_replays_and_skips_nothing(spark, awkward_dir, tmp_path_factory, monkeypatch):
+    changes_dir, store_dir = tmp_path_factory.mktemp("changes"), str(tmp_path_factory.mktemp("store"))
+    deliver(awkward_dir, "raw_customers", changes_dir, 0)
+    customers.stream_clean_customers(stream_parquet(spark, str(changes_dir), CUSTOMER), store_dir)
+    monkeypatch.setattr(batches, "CHECKPOINTS", "_other_checkpoints")
+    deliver(awkward_dir, "raw_customers", changes_dir, 1, 2, 3)
+    cleaned = customers.stream_clean_customers(stream_parquet(spark, str(changes_dir), CUSTOMER), store_dir)
+    assert_matches_sql(cleaned, awkward_dir, customers_sql.STREAM_CLEAN_CUSTOMERS)
+
+
 def test_customers_are_current_between_folds_without_a_rewrite(spark, tmp_path_factory):
     changes_dir, warehouse_dir = tmp_path_factory.mktemp("changes"), str(tmp_path_factory.mktemp("warehouse"))
 
@@ -128,14 +138,16 @@ def test_folder_stream_lands_new_files_and_a_name_sent_again_replaces_the_earlie
     assert landed() == [("a [1].json", 1), ("b.csv", 2)]
     arrive("tuesday/a [1].json", '{"id":4}\n', 4)
     assert landed() == [("a [1].json", 4), ("b.csv", 2)]
+    arrive("tuesday/copied with its old date.json", '{"id":5}\n', -90 * 86_400)
+    assert landed()[-1] == ("copied with its old date.json", 5)
 
 
 def test_text_logs_are_indexed_from_a_folder(spark, tmp_path):
     (tmp_path / "logs").mkdir()
     # The log lines are made up for the test.
-    (tmp_path / "logs/task.log").write_text("2024-01-02 03:04:05,250 ERROR - boom\n")
+    (tmp_path / "logs/my task.log").write_text("2024-01-02 03:04:05,250 ERROR - boom\n")
     (tmp_path / "logs/task.txt").write_text("2024-01-02 03:04:05,250 ERROR - ignored\n")
     index = stream_log_folder(spark, f"{tmp_path}/logs", "edge", f"{tmp_path}/index")
     assert rows_of(index, "host", "log_file", "message", "index_name") == [
-        ("edge", "task.log", "boom", "etl-logs-2024.01.02")
+        ("edge", "my task.log", "boom", "etl-logs-2024.01.02")
     ]
