@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.operators.frames import one_row
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -24,6 +27,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def prefix_scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each non-negative number combined with all before it, by doubling steps; appending would be quadratic."""
+
+    def widen(scanned: Column, level: Column) -> Column:
+        reach = F.pow(2, level).cast("int")
+        return F.transform(
+            scanned, lambda own, place: combine(own, F.coalesce(F.get(scanned, place - reach), F.lit(0)))
+        )
+
+    return let(values, lambda bound: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1))), bound, widen))
+
+
 def quoted(name: str) -> Column:
     """The column of exactly this name, dots included."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -53,3 +68,8 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def literal_table(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
+    """A few constant rows, made without a Python worker."""
+    return one_row(spark, F.inline(F.from_json(F.lit(json.dumps(records)), f"array<struct<{schema}>>")))

@@ -4,11 +4,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import mixing, near_duplicates, neighbours, packing, substrings, tokens
+from daybook.llm import (
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    substrings,
+    tokens,
+    toxicity,
+)
 from daybook.llm.columns import text_or_empty, words_of
+from daybook.llm.training import in_fold
 from daybook.sources.inputs import input_path
 
 SEQUENCE_TOKENS = 2048
@@ -24,6 +37,12 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares, comma-joined, and the strictest one's category."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.withColumn("licenses", F.array_join("licenses", ","))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those that it keeps."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -39,6 +58,19 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending sentences, by a model that never saw one label in five."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), in_fold(5, 0)
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+        _listed(F.col("toxic_sentences"), "start", "end").alias("sentences"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
@@ -48,6 +80,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.fit_span_model(pii.builtin_examples(spark)))
+    certain = F.filter("spans", lambda span: span["is_certain"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count_of, ("email", "ip", "card", "phone")),
+        F.sha2(_listed(certain, "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind", "start", "end").alias("spans"),
+    )
+
+
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 0.85."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), threshold=0.85)
@@ -57,3 +106,30 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
     pieces = tokens.token_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(), SEQUENCE_TOKENS)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, and whether the weighed rules keep it."""
+    return quality.assess_quality(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "good_probability",
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw one document in four."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"), in_fold(4, 2)
+    return language.identify_languages(docs, language.fit_languages(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
+def _listed(spans: Column, *fields: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields))), ",")
