@@ -9,7 +9,7 @@ longer throws it out. The estimate needs only the number of documents with each
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,12 +26,15 @@ MAX_RULES = 12
 _PRIOR_ACCURACY, _PRIOR_DOCUMENTS = 0.8, 5
 _MAX_ROUNDS = 200
 
+# The rest of a word from its first character that is no small letter. Characters are counted in
+# these tails alone, which hold all that is counted in a fraction of the text.
+_TAIL = r"[^a-z\s\p{Ll}\p{Lo}\p{M}]\S*"
 _COUNTED = {
     "n_symbols": r"[#*$%&|<>]",
     "n_capitals": r"\p{Lu}",
     "n_exclamations": "!",
     "n_non_letters": r"[^\x20\x09-\x0D\p{L}\p{M}]",
-    "n_sentence_ends": r"[.?。？](?<=[\p{L}\p{N}][.?。？])(?:(?<=[。？])|$|\n| \p{L})",
+    "n_sentence_ends": r"[.?](?!\S)|[。？]",
 }
 
 
@@ -159,41 +162,58 @@ def quality_signals(docs: DataFrame) -> DataFrame:
     """
     text = text_or_empty()
 
-    def signals(words: Column, lines: Column) -> Column:
+    def signals(parts: Column) -> Column:
+        words, lines, tails = parts["words"], parts["lines"], parts["tails"]
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_bare_words": F.size(words) - F.regexp_count(text, F.lit(_COUNTED["n_non_letters"] + r"\S*")),
+            "n_bare_words": F.size(words) - F.regexp_count(tails, F.lit(_COUNTED["n_non_letters"] + r"\S*")),
             "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
-            **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _COUNTED.items()},
+            **{name: F.regexp_count(tails, F.lit(pattern)) for name, pattern in _COUNTED.items()},
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return with_fields(docs, let(words_of(text), lambda words: let(filled_lines, lambda lines: signals(words, lines))))
+    parts = F.struct(
+        words_of(text).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.array_join(F.regexp_extract_all(text, F.lit(_TAIL), 0), " ").alias("tails"),
+    )
+    return with_fields(docs, let(parts, signals))
 
 
 def _repeated_words(words: Column) -> Column:
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + place] for place in range(REPEAT_WINDOW)))
+    """Windows are sifted by a hash of some of their words, and those with a twin are compared in full."""
 
-    def repeated_starts(in_order: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(F.get(in_order, place - 1)["window"], F.get(in_order, place + 1)["window"])
+    def hashed(start: Column) -> Column:
+        sampled = (words[start], *(words[start + place] for place in range(1, REPEAT_WINDOW, 3)))
+        return F.shiftleft(F.xxhash64(*sampled), 32).bitwiseOR(start)
 
-        return F.sort_array(F.filter(in_order, has_twin)["start"])
+    def spelled_out(hashed_start: Column) -> Column:
+        start = hashed_start.bitwiseAND(0xFFFFFFFF).cast("int")
+        window = F.concat_ws(" ", *(words[start + place] for place in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         own = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(own, F.lit(0), lambda total, more: total + more)
 
-    def among(windows: Column) -> Column:
-        entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(entries), repeated_starts), covered))
+    all_starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    suspects = _with_twins(F.transform(all_starts, hashed), lambda entry: F.shiftright(entry, 32))
+    repeated = _with_twins(F.transform(suspects, spelled_out), lambda entry: entry["window"])
+    return F.when(F.size(words) > REPEAT_WINDOW, let(F.sort_array(repeated["start"]), covered)).otherwise(0)
+
+
+def _with_twins(entries: Column, key_of: Callable[[Column], Column]) -> Column:
+    """The entries that share their key with another. The key must lead their order."""
+
+    def among(in_order: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            before, after = (key_of(F.get(in_order, place + step)) for step in (-1, 1))
+            return (key_of(entry) == before) | (key_of(entry) == after)
+
+        return F.filter(in_order, has_twin)
 
-    all_windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
-    return F.when(F.size(words) > REPEAT_WINDOW, let(all_windows, among)).otherwise(0)
+    return let(F.sort_array(entries), among)
