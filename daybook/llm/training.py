@@ -60,8 +60,9 @@ def fit_on_sample(
         yield pa.record_batch({"saved": [saved.getvalue()]})
 
     in_order = sample.repartition(1).sortWithinPartitions("draw", "label")
-    [(saved,)] = in_order.mapInArrow(train, "saved binary").collect()
-    return dict(np.load(io.BytesIO(saved)))
+    fitted = in_order.mapInArrow(train, "saved binary").collect()
+    # Spark starts no task for a sample that it knows to be empty.
+    return dict(np.load(io.BytesIO(fitted[0].saved))) if fitted else fit(pa.array([], pa.large_string()), [])
 
 
 def with_predictions(
