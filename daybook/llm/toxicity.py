@@ -1,9 +1,11 @@
 """Toxicity by multiple-instance learning: labels on documents, scores on sentences.
 
 A document is toxic if any of its sentences is. A sentence's probability is a logistic function of
-its words and their character n-grams, and a document's is their noisy-or, ``1 - prod(1 - p)``.
-Maximising the likelihood of the document labels through that product teaches the model which
-sentences to blame. Weights are never negative, so harmless words around an insult cannot dilute it.
+its words and their character n-grams, and a document's is their noisy-or, ``1 - prod(1 - p)``, with
+one more factor, the *leak*, for toxicity that no known word explains. Maximising the likelihood of
+the document labels through that product teaches the model which sentences to blame. Weights are
+never negative, so harmless words cannot dilute an insult, and a harmless sentence is held so near
+zero that length alone doesn't make a document toxic.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ MAX_FEATURES = 5_000
 _LEAST_EVIDENCE = 5.0
 _L1_PENALTY = 0.3
 _STEPS = 600
-_LEAST_BIAS = -16.0
+# The logit of a sentence without any known feature.
+_HARMLESS = -14.0
 
 _IN_WORD = np.array([byte > 0x7F or chr(byte) in string.ascii_letters + string.digits for byte in range(256)])
 _ENDS_SENTENCE = np.array([byte in b".!?\n" for byte in range(256)])
@@ -34,18 +37,19 @@ _ENDS_SENTENCE = np.array([byte in b".!?\n" for byte in range(256)])
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted feature hashes with their weights, and the logit of a sentence that has none of them."""
+    """Sorted feature hashes with their weights, and the logit of the leak."""
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
+    leak: float
 
     def predict(self, texts: pa.LargeStringArray) -> dict[str, pa.Array]:
         sentences = _Sentences(texts)
         weights = np.append(self.weights, 0.0)[sentences.columns_in(self.features)]
         of_words = np.bincount(arrays.owners_of(sentences.feature_bounds), weights)[sentences.words]
-        logits = self.bias + np.bincount(sentences.of_word, of_words)
-        scores = -np.expm1(-np.bincount(sentences.documents, np.logaddexp(0, logits), len(texts)))
+        logits = _HARMLESS + np.bincount(sentences.of_word, of_words)
+        hazards = np.bincount(sentences.documents, np.logaddexp(0, logits), len(texts))
+        scores = np.where(hazards > 0, -np.expm1(-hazards - np.logaddexp(0, self.leak)), 0.0)
 
         worst = np.full(len(texts), -np.inf)
         np.maximum.at(worst, sentences.documents, logits)
@@ -54,7 +58,7 @@ class ToxicityModel:
         starts, ends = sentences.spans(blamed)
         located = pa.StructArray.from_arrays([starts, ends, _sigmoid(logits[blamed])], ["start", "end", "score"])
         bounds = np.searchsorted(sentences.documents[blamed], np.arange(len(texts) + 1))
-        return {"toxicity": pa.array(np.abs(scores)), "toxic_sentences": pa.ListArray.from_arrays(bounds, located)}
+        return {"toxicity": pa.array(scores), "toxic_sentences": pa.ListArray.from_arrays(bounds, located)}
 
 
 def fit_toxicity(
@@ -72,7 +76,7 @@ def fit_toxicity(
     )
     examples = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     fitted = fit_on_sample(examples.select("label", readable_text()), sample_bytes, _fit)
-    return ToxicityModel(fitted["features"], fitted["weights"], float(fitted["bias"]))
+    return ToxicityModel(fitted["features"], fitted["weights"], float(fitted["leak"]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -128,7 +132,7 @@ def _word_features(words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
 def _fit(texts: pa.LargeStringArray, labels: list[int]) -> Parameters:
     toxic = np.array(labels, bool)
     if not toxic.any():
-        return {"features": np.empty(0, np.uint64), "weights": np.empty(0), "bias": np.array(_LEAST_BIAS)}
+        return {"features": np.empty(0, np.uint64), "weights": np.empty(0), "leak": np.array(_HARMLESS)}
     features = _leaning_features(texts.filter(toxic), texts.filter(~toxic))
     rows, columns, documents = [], [], []
     texts_done = sentences_done = 0
@@ -142,8 +146,8 @@ def _fit(texts: pa.LargeStringArray, labels: list[int]) -> Parameters:
         columns.append(places[offered][arrays.ranges(bounds[sentences.words], counts)])
         documents.append(texts_done + sentences.documents)
         texts_done, sentences_done = texts_done + len(part), sentences_done + len(sentences.documents)
-    weights, bias = _fit_noisy_or(*map(np.concatenate, (rows, columns, documents)), toxic, len(features))
-    return {"features": features[weights > 0], "weights": weights[weights > 0], "bias": np.array(bias)}
+    weights, leak = _fit_noisy_or(*map(np.concatenate, (rows, columns, documents)), toxic, len(features))
+    return {"features": features[weights > 0], "weights": weights[weights > 0], "leak": np.array(leak)}
 
 
 def _document_counts(texts: pa.LargeStringArray) -> pa.Table:
@@ -177,21 +181,25 @@ def _leaning_features(toxic_texts: pa.LargeStringArray, clean_texts: pa.LargeStr
 def _fit_noisy_or(
     rows: np.ndarray, columns: np.ndarray, documents: np.ndarray, toxic: np.ndarray, feature_count: int
 ) -> tuple[np.ndarray, float]:
-    """Projected Adam on the penalised likelihood. Sentence ``rows[i]`` has the feature ``columns[i]``."""
+    """Weights and leak, by projected Adam. Sentence ``rows[i]`` has the feature ``columns[i]``.
+
+    No gradient would reach a weight from the harmless logit, so sentences start at the usual rate of
+    toxicity and are lowered to it over the first half of the steps.
+    """
     featured, rows = np.unique(rows, return_inverse=True)
-    # A document's sentences without features are alike, so one instance stands for all of them.
-    plain = np.bincount(documents, minlength=len(toxic)) - np.bincount(documents[featured], minlength=len(toxic))
-    bags, repeats = np.append(documents[featured], np.arange(len(toxic))), np.append(np.ones(len(featured)), plain)
+    bags = documents[featured]
+    plain = np.bincount(documents, minlength=len(toxic)) - np.bincount(bags, minlength=len(toxic))
+    usual = np.log(toxic.sum() / (len(documents) + toxic.sum()))
 
-    least = np.append(np.zeros(feature_count), _LEAST_BIAS)
-    values = np.append(np.zeros(feature_count), np.log(toxic.sum() / (len(documents) + toxic.sum())))
+    least, values = np.append(np.zeros(feature_count), _HARMLESS), np.append(np.zeros(feature_count), usual)
     momentum, scale = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
-        logits = values[-1] + np.bincount(rows, values[columns], len(bags))
-        hazards = np.bincount(bags, repeats * np.logaddexp(0, logits))
-        by_hazard = np.where(toxic, -1 / np.expm1(hazards.clip(1e-9, 50)), 1.0)
-        by_logit = by_hazard[bags] * repeats * _sigmoid(logits)
-        gradient = np.append(np.bincount(columns, by_logit[rows], feature_count) + _L1_PENALTY, by_logit.sum())
+        bias, leak = np.interp(step, [0, _STEPS / 2], [usual, _HARMLESS]), values[-1]
+        logits = bias + np.bincount(rows, values[columns])
+        hazards = np.bincount(bags, np.logaddexp(0, logits), len(toxic)) + plain * np.logaddexp(0, bias)
+        by_hazard = np.where(toxic, -1 / np.expm1(np.minimum(hazards + np.logaddexp(0, leak), 50)), 1.0)
+        by_weight = np.bincount(columns, (by_hazard[bags] * _sigmoid(logits))[rows], feature_count)
+        gradient = np.append(by_weight + _L1_PENALTY, by_hazard.sum() * _sigmoid(leak))
         momentum += (gradient - momentum) / min(step, 5)
         scale += (gradient**2 - scale) / min(step, 20)
         values = np.maximum(values - 0.5 * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-9), least)
