@@ -17,6 +17,7 @@ from daybook.queries.catalog import all_queries
 from daybook.schemas import INPUT_TABLES
 from daybook.session import build_session
 from daybook.sources.database import JdbcTable, configured_table
+from daybook.sources.https import FetchPolicy, configured_policy
 from daybook.sources.inputs import stream_parquet
 from daybook.storage.zones import read_zone, write_zone
 from daybook.streaming.alerts import stream_alert_groups, stream_rollback_days
@@ -36,6 +37,7 @@ BATCH_JOBS = (
     extraction.ingest_folder,
     extraction.quarantine_feeds,
     extraction.extract_and_land,
+    extraction.land_sources,
     extraction.sources_to_metrics,
     zones.clean_zone,
     zones.enrich_zone,
@@ -52,6 +54,7 @@ BATCH_JOBS = (
     loading.append_checks,
     transactions.partition_transactions,
     transactions.load_transactions,
+    transactions.append_transactions,
     transactions.drain_default_partition,
     recovery.import_zone,
     recovery.backup_customers,
@@ -62,8 +65,10 @@ BATCH_JOBS = (
     recovery.restore_zone_day,
     recovery.rehearse_rollback,
     monitoring.write_log_index,
+    monitoring.append_log_index,
     monitoring.refresh_dashboard,
     monitoring.downsample_metrics,
+    monitoring.extend_summaries,
     monitoring.export_quality_metrics,
     upkeep.compact_table,
     upkeep.retired_folders,
@@ -161,6 +166,8 @@ def _job_arguments(spark: SparkSession, job: Callable, given: dict[str, Any]) ->
     for name, kind in _parameter_types(job).items():
         if kind is SparkSession:
             arguments[name] = spark
+        elif kind is FetchPolicy:
+            arguments[name] = configured_policy(spark)
         elif kind is JdbcTable:
             arguments[name] = configured_table(spark, given[name])
         elif kind is DataFrame and job in STREAMING_JOBS:

@@ -88,6 +88,13 @@ _READERS: dict[DataType, Callable[[Column], Column]] = {
 }
 
 
+def read_as(text: Column, kind: DataType) -> Column:
+    return _READERS[kind](text)
+
+
 def typed_fields(record: Column, schema: StructType) -> list[Column]:
-    """Read each text field of ``record`` as its type. An unfit field is null and spoils no other."""
-    return [_READERS[field.dataType](record[field.name]).alias(field.name) for field in schema]
+    """Read each text field of ``record`` as its type. An unfit field is null and spoils no other.
+
+    Anything fits a text field: a JSON number, object or array there is kept as its JSON text.
+    """
+    return [read_as(record[field.name], field.dataType).alias(field.name) for field in schema]

@@ -11,7 +11,7 @@ from daybook.functions.parsing import json_object
 from daybook.functions.times import MINUTE, seconds_between, shifted, utc_day
 from daybook.operators.frames import union_sources, with_computed_once
 from daybook.operators.logs import error_events
-from daybook.operators.ordered import fold_runs, running, time_slices
+from daybook.operators.ordered import running, state_runs
 from daybook.schemas import TEXT, schema_of
 
 FIRING = "firing"
@@ -69,7 +69,7 @@ def _arrival_order() -> Column:
 
 
 def member_states(alerts: DataFrame) -> DataFrame:
-    """The latest status of each identity. On a stream, the state is one small row per identity."""
+    """The latest status of each identity."""
     latest = _state_changes(alerts).groupBy(*IDENTITY).agg(F.max(_arrival_order()).alias("latest"))
     return latest.select(*IDENTITY, "latest.*")
 
@@ -80,6 +80,21 @@ def group_members(members: DataFrame) -> DataFrame:
     return groups.withColumnsRenamed({"alert_count": "member_count", "firing_count": "firing_members"})
 
 
+def regroup_members(groups: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Update the result of ``group_members`` for some members' states ``before`` and ``after`` new alerts."""
+    counts = ("member_count", "firing_members")
+    withdrawn = group_members(before).withColumns({name: -F.col(name) for name in counts})
+    return (
+        union_sources(groups, withdrawn, group_members(after))
+        .groupBy("receiver", "alertname")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            (F.sum("firing_members") > 0).alias("is_firing"),
+            F.max("last_received_at").alias("last_received_at"),
+        )
+    )
+
+
 def request_body(day: Column) -> Column:
     """The JSON body that asks the scheduler to roll ``day`` back."""
     return F.to_json(F.struct(F.struct(day.cast("string").alias("date")).alias("conf")))
@@ -95,17 +110,22 @@ def rollback_requests(notifications: DataFrame) -> DataFrame:
     )
 
 
+def rollback_triggers(alerts: DataFrame) -> DataFrame:
+    """The firing alerts that the automation receives."""
+    return alerts.where((_receiver() == AUTOMATION) & _is_firing())
+
+
 def rollback_days(alerts: DataFrame) -> DataFrame:
-    """One request per day on which the automation received firing alerts, with their number."""
-    triggers = route_alerts(alerts).where((F.col("receiver") == AUTOMATION) & _is_firing())
-    days = triggers.groupBy(utc_day("received_at").alias("rollback_date")).agg(F.count("*").alias("alert_count"))
+    """One request per day that has ``rollback_triggers``, with their number."""
+    by_day = rollback_triggers(alerts).groupBy(utc_day("received_at").alias("rollback_date"))
+    days = by_day.agg(F.count("*").alias("alert_count"))
     return days.withColumn("request_body", request_body(F.col("rollback_date")))
 
 
 def alert_episodes(alerts: DataFrame) -> DataFrame:
     """Each stretch from an identity's first firing alert to its resolution, if there was one."""
     changes = _state_changes(alerts).select(*IDENTITY, "received_at", "status").distinct()
-    runs = fold_runs(changes, IDENTITY, _arrival_order(), time_slices(changes, "received_at"), F.col("status"))
+    runs = state_runs(changes, IDENTITY, _arrival_order(), F.col("status"))
     episodes = runs.where(F.col("state") == FIRING).select(
         *IDENTITY,
         F.col("run_start.received_at").alias("started_at"),

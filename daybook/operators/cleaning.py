@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.customers import normalize_phone, normalize_status, validate_email
+from daybook.operators.frames import union_sources
 from daybook.operators.keyed import dedupe_by_key, split_by_ids
 from daybook.schemas import CUSTOMER
 
@@ -36,6 +37,12 @@ def clean_customers(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return latest_versions(clean_rows(raw), per)
 
 
+def winning_arrivals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The arrived versions that no stored version of their id beats. Both sides are cleaned."""
+    both = union_sources(stored.select(*CUSTOMER.names), arrived.withColumn("has_arrived", F.lit(True)))
+    return dedupe_by_key(both, ["id"], VERSION_ORDER).where("has_arrived").drop("has_arrived")
+
+
 class Contest(NamedTuple):
     """Stored customers against arrived versions. An old version that arrives late wins nothing."""
 

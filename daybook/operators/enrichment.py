@@ -19,13 +19,22 @@ class Tier(NamedTuple):
 
 # The price tiers, each with its discount as a fraction.
 TIERS = (Tier(1, "premium", 0.2), Tier(2, "standard", 0.1), Tier(3, "basic", 0.0))
+MAX_TIERS = 100
+
+
+def read_tiers(table: DataFrame) -> list[Tier]:
+    """The tiers of a small table with the columns of ``Tier`` and one row per ``tier_id``."""
+    tiers = [Tier(*row) for row in table.select(*Tier._fields).limit(MAX_TIERS + 1).collect()]
+    if not 0 < len({tier.tier_id for tier in tiers}) == len(tiers) <= MAX_TIERS:
+        raise ValueError(f"A tier table has from 1 to {MAX_TIERS} rows with distinct ids")
+    return tiers
 
 
 def join_tiers(customers: DataFrame, tiers: Sequence[Tier] = TIERS) -> DataFrame:
     """Add the columns of the tier numbered 1 plus the remainder of the id by the number of tiers.
 
     The remainder keeps the id's sign, so most negative ids match no tier and get nulls. The tiers
-    are a short list in code, so the lookup is an expression and needs no join.
+    are a short list, so the lookup is an expression and needs no join.
     """
     wanted = F.col("id") % len(tiers) + 1
     matches = [wanted == tier.tier_id for tier in tiers]

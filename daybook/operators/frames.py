@@ -9,6 +9,7 @@ from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def union_sources(*frames: DataFrame) -> DataFrame:
@@ -44,6 +45,10 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).limit(0).select().to(schema)
+
+
 def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*columns)
 

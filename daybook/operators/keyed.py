@@ -38,7 +38,7 @@ def unseen_rows(arrived: DataFrame, arrived_count: int, stored: DataFrame) -> Da
     join before it removes repeats, and so send all copies of a row to one task.
     """
     columns = arrived.columns
-    if arrived_count <= MAX_BROADCAST_KEYS:
+    if are_few(arrived_count):
         hashes = F.broadcast(arrived.select(F.xxhash64(*columns).alias("_hash")))
         stored = stored.join(hashes, F.xxhash64(*columns) == F.col("_hash"), "left_semi")
     both = arrived.withColumn("_is_stored", F.lit(False)).unionByName(stored.withColumn("_is_stored", F.lit(True)))
@@ -71,9 +71,13 @@ def with_group_measures(rows: DataFrame, keys: Sequence[str], **measures: Column
     return in_hot_groups.unionByName(in_other_groups)
 
 
+def are_few(row_count: int) -> bool:
+    return row_count <= MAX_BROADCAST_KEYS
+
+
 def broadcast_if_few(keys: DataFrame, row_count: int) -> DataFrame:
     """Broadcast keys that were counted and found few; leave more to a shuffle join."""
-    return F.broadcast(keys) if row_count <= MAX_BROADCAST_KEYS else keys.hint("merge")
+    return F.broadcast(keys) if are_few(row_count) else keys.hint("merge")
 
 
 def split_by_ids(stored: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:

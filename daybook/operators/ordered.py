@@ -16,17 +16,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.times import DAY, HOUR, period_number
 from daybook.operators.frames import union_sources
 from daybook.session import checkpointed
 
 
-def time_slices(rows: DataFrame, moment: str) -> Column:
-    """Slices of at most an hour, and so short that one key's day is spread over all shuffle partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return period_number(moment, min(HOUR, DAY // partitions))
-
-
 def growing_slices(counter: str) -> Column:
     """Slices of a counter from 1 to any n. Both their number and their size grow only as the root of n."""
     return F.floor(F.sqrt(F.greatest(counter, F.lit(0))) / 8)
@@ -122,21 +115,70 @@ def fold_runs(
     return runs.drop("_slice", "_run", "_last_state")
 
 
-def running(
-    rows: DataFrame, order: Sequence[str], totals: Sequence[str] = (), latest: Sequence[str] = ()
-) -> DataFrame:
-    """Scan the whole frame in ascending ``order``, nulls first, up to and including each row.
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_range``, which cuts the rows into about equal parts in ascending ``order``.
 
-    Each ``totals`` column becomes its running sum, and each ``latest`` column its last non-null
-    value. The ranged rows are checkpointed, because their sampled bounds must not change between
-    summarising the ranges and scanning them, nor when an executor is lost.
+    The rows are checkpointed, because their sampled bounds must not change between summarising the
+    ranges and scanning them, nor when an executor is lost.
     """
     # The partition that a row came from breaks ties, which also splits a mass of equal rows.
-    ranged = checkpointed(
+    return checkpointed(
         rows.withColumn("_range", F.spark_partition_id())
         .repartitionByRange(*order, "_range")
         .withColumn("_range", F.spark_partition_id())
     )
+
+
+def _one_task_per_range(ranged: DataFrame) -> DataFrame:
+    return ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
+
+
+def state_runs(rows: DataFrame, keys: Sequence[str], position: Column, state: Column) -> DataFrame:
+    """The runs of equal ``state``, as ``fold_runs`` gives them, however densely a key's rows lie in time.
+
+    Each range learns the last row before it and the first run after it. Those are one row per shuffle
+    partition, which bounds the windows over all ranges and the broadcasts.
+    """
+    ranged = _in_ranges(
+        rows.select(F.struct(*keys).alias("key"), position.alias("position"), state.alias("state")), ["key", "position"]
+    )
+    own = F.struct("key", "state")
+    across, within = Window.orderBy("_range"), Window.partitionBy("_range").orderBy("key", "position")
+    ends = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.max_by(own, F.struct("key", "position")).alias("end"))
+    before = ends.select(
+        "_range",
+        F.lag("end").over(across).alias("row_before"),
+        (F.sum("size").over(across) - F.col("size")).alias("rows_before"),
+        (F.sum("size").over(Window.partitionBy()) + 1).alias("beyond_all"),
+    )
+    numbered = _one_task_per_range(ranged).join(F.broadcast(before), "_range").withColumns(
+        {
+            "number": F.col("rows_before") + F.row_number().over(within),
+            "previous": F.coalesce(F.lag(own).over(within), "row_before"),
+        }
+    )
+    starts, start = numbered.where(~own.eqNullSafe(F.col("previous"))), F.struct("number", "key", "position")
+    firsts = starts.groupBy("_range").agg(F.min(start).alias("first"))
+    after = firsts.select("_range", F.lead("first").over(across).alias("run_after"))
+    runs = starts.join(F.broadcast(after), "_range").withColumn("next", F.coalesce(F.lead(start).over(within), "run_after"))
+    return runs.select(
+        "key.*",
+        "state",
+        F.col("position").alias("run_start"),
+        F.when(F.col("next.key") == F.col("key"), F.col("next.position")).alias("next_run_start"),
+        (F.coalesce("next.number", "beyond_all") - F.col("number")).alias("row_count"),
+    )
+
+
+def running(
+    rows: DataFrame, order: Sequence[str], totals: Sequence[str] = (), latest: Sequence[str] = ()
+) -> DataFrame:
+    """Scan the whole frame in ascending ``order``, nulls first, up to and including each row.
+
+    Each ``totals`` column becomes its running sum, and each ``latest`` column its last non-null
+    value.
+    """
+    ranged = _in_ranges(rows, order)
     position = F.struct(*order)
     summaries = ranged.groupBy("_range").agg(
         *(F.sum(name).alias(name) for name in totals),
@@ -150,8 +192,7 @@ def running(
         "_range", F.struct(*(scan.over(earlier_ranges).alias(name) for name, scan in scans.items())).alias("_carried")
     )
     in_range = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    one_task_per_range = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
-    scanned = one_task_per_range.withColumns({name: scan.over(in_range) for name, scan in scans.items()})
+    scanned = _one_task_per_range(ranged).withColumns({name: scan.over(in_range) for name, scan in scans.items()})
     zero = F.lit(0)
     return (
         scanned.join(F.broadcast(carried), "_range")

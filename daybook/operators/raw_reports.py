@@ -12,7 +12,7 @@ from daybook.functions.times import DAY, period_end, run_day_of, shifted, utc_da
 from daybook.operators.cleaning import VERSION_ORDER, clean_rows, drop_null_keys
 from daybook.operators.frames import names_where
 from daybook.operators.keyed import dedupe_by_key
-from daybook.operators.ordered import fold_runs, time_slices
+from daybook.operators.ordered import state_runs
 from daybook.schemas import CUSTOMER
 
 
@@ -53,17 +53,17 @@ def late_rows_report(raw: DataFrame, run_starts_after: timedelta) -> DataFrame:
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """The ids with several distinct raw versions, and the columns in which those disagree.
 
-    Each field is replaced by its 64-bit fingerprint, so no text is shuffled. A column is in conflict
-    if its least and greatest fingerprints differ, so an id's versions are never gathered.
+    A column is in conflict if its least and greatest values differ, so an id's versions are never
+    gathered. Each value is wrapped in a struct, which makes null a value like any other.
     """
     details = CUSTOMER.names[1:]
     recency = F.coalesce(F.unix_micros("updated_at"), F.lit(-(2**63))).alias("recency")
-    versions = drop_null_keys(raw).groupBy("id", recency, *(F.xxhash64(name).alias(name) for name in details)).count()
+    versions = drop_null_keys(raw).groupBy("id", recency, *details).count()
     by_update = versions.groupBy("id", "recency").agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("version_count"),
-        *(F.min(name).alias(f"least_{name}") for name in details),
-        *(F.max(name).alias(f"greatest_{name}") for name in details),
+        *(F.min(F.struct(name)).alias(f"least_{name}") for name in details),
+        *(F.max(F.struct(name)).alias(f"greatest_{name}") for name in details),
     )
     conflicts = {name: F.min(f"least_{name}") != F.max(f"greatest_{name}") for name in details}
     by_id = by_update.groupBy("id").agg(
@@ -83,7 +83,7 @@ def customer_history(raw: DataFrame) -> DataFrame:
     dated = clean_rows(raw).dropna(subset=["updated_at"]).select(*CUSTOMER.names)
     versions = dedupe_by_key(dated, ["id", "updated_at"], VERSION_ORDER[1:])
     standing = F.struct("status", value_segment(F.col("value")).alias("customer_segment"))
-    periods = fold_runs(versions, ["id"], F.col("updated_at"), time_slices(versions, "updated_at"), standing)
+    periods = state_runs(versions, ["id"], F.col("updated_at"), standing)
     return periods.select(
         "id",
         F.col("run_start").alias("valid_from"),

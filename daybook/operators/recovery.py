@@ -21,15 +21,18 @@ def _without(rows: DataFrame, unwanted: Column) -> DataFrame:
     return rows.where(~unwanted.eqNullSafe(True))
 
 
+def without_loads(rows: DataFrame, days: Collection[date], match: DayMatch = "day") -> DataFrame:
+    """The rows whose ``load_date`` is on none of ``days``."""
+    if match == "exact":
+        return _without(rows, F.col("load_date").isin([midnight(day) for day in days]))
+    return _without(rows, utc_day("load_date").isin(*days))
+
+
 def delete_days(
     customers: DataFrame, metrics: DataFrame, days: Collection[date], match: DayMatch = "day"
 ) -> tuple[DataFrame, DataFrame]:
     """Customers and metrics without the loads of ``days``. Rows without a date stay."""
-    if match == "exact":
-        in_bad_load = F.col("load_date").isin([midnight(day) for day in days])
-    else:
-        in_bad_load = utc_day("load_date").isin(*days)
-    return _without(customers, in_bad_load), _without(metrics, F.col("metric_date").isin(*days))
+    return without_loads(customers, days, match), _without(metrics, F.col("metric_date").isin(*days))
 
 
 def restore_customers(remaining: DataFrame, backup: DataFrame, bad_day: date, match: DayMatch = "day") -> DataFrame:

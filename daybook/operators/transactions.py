@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -55,6 +56,24 @@ def validate_transactions(transactions: DataFrame) -> DataFrame:
     return keyed.select(*transactions.columns, reason.alias("reason")).unionByName(unfit)
 
 
+def unloaded_transactions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrived rows that equal no stored one. A row without an id is compared on its other columns."""
+
+    def absent(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        known = stored.select(F.struct(*columns).alias("_known")).distinct()
+        return rows.join(known, F.struct(*columns) == F.col("_known"), "left_anti")
+
+    has_id = F.col("transaction_id").isNotNull()
+    return absent(arrived.where(has_id), TRANSACTION.names).union(absent(arrived.where(~has_id), NUMBERING_ORDER))
+
+
+def reject_stored_keys(validated: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give a ``reason`` also to the rows whose key the table already holds."""
+    taken = stored.select(*TRANSACTION_KEY).distinct().withColumn("_taken", F.lit("transaction_id:already_stored"))
+    marked = validated.join(taken, list(TRANSACTION_KEY), "left")
+    return marked.withColumn("reason", F.coalesce("reason", "_taken")).select(*validated.columns)
+
+
 def greatest_id(transactions: DataFrame) -> int:
     """The greatest id in use, or 0 if there is none."""
     return transactions.agg(F.coalesce(F.max("transaction_id"), F.lit(0))).first()[0]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,58 +13,68 @@ from daybook.operators.keyed import broadcast_if_few
 from daybook.operators.routing import RouteRule, route_content
 from daybook.session import checkpointed
 from daybook.sources.feed import Feed
+from daybook.sources.files import FILE_FEED, feed_deliveries
+from daybook.sources.incoming_folder import delivery_id, delivery_rows, list_deliveries
+from daybook.storage.folders import ListedFile
 from daybook.storage.store import Change, TableStore, append, replace
 from daybook.storage.tables import LANDED_DELIVERIES, RAW_ZONE
 
-SHARDS_PER_FEED = 8
+SHARD_BYTES = 512 << 20
 
 _DELIVERY_KEY = ["feed", "delivery_id"]
 
 
+def unlanded_files(lake: TableStore, incoming_dir: str) -> list[ListedFile]:
+    """The last file of each name under a folder, unless the lake has landed it or a later one."""
+    files = list_deliveries(lake.spark, incoming_dir)
+    listed = feed_deliveries(delivery_rows(lake.spark, files)).withColumn("feed", F.lit(FILE_FEED))
+    pending = {row.delivery_id for row in _newer_deliveries(listed, lake.read(LANDED_DELIVERIES)).collect()}
+    return [file for file in files if delivery_id(file) in pending]
+
+
 def land_raw(
-    lake: TableStore, feeds: Sequence[Feed], rules: Sequence[RouteRule] = (), shards: int = SHARDS_PER_FEED
+    lake: TableStore, feeds: Sequence[Feed], rules: Sequence[RouteRule] = (), shard_bytes: int = SHARD_BYTES
 ) -> list[Change]:
     """The changes that land ``feeds``; none if everything in them is already landed or outdated.
 
     A folder per name would mean millions of tiny files, so each landing hashes a feed's names into
-    ``shards`` new partitions. Replacing a name later rewrites only the one shard of the one landing
-    that holds it, however large the zone has grown.
+    new partitions of about ``shard_bytes`` of deliveries. Replacing a name later rewrites only the
+    shard that holds it, however large its landing was and the zone has grown.
     """
-
-    def placed(rows: DataFrame, feed: Feed) -> DataFrame:
-        number = F.pmod(F.xxhash64("source_name"), F.lit(shards))
-        shard = F.concat_ws("-", F.lit(feed.name), F.lit(lake.version), number)
-        return rows.withColumns({"feed": F.lit(feed.name), "shard": shard})
-
     landed = lake.read(LANDED_DELIVERIES)
-    deliveries = union_sources(*(placed(feed.deliveries, feed) for feed in feeds))
+    deliveries = union_sources(*(feed.deliveries.withColumn("feed", F.lit(feed.name)) for feed in feeds))
     news = checkpointed(_newer_deliveries(deliveries, landed))
-    new_count, stale_shards = news.agg(F.count("*"), F.collect_set("replaced.shard")).first()
+    new_count, new_bytes, stale_shards = news.agg(F.count("*"), F.sum("size"), F.collect_set("replaced.shard")).first()
     if not new_count:
         return []
 
-    records = union_sources(*(placed(feed.records, feed) for feed in feeds))
+    shards = math.ceil((new_bytes or 1) / shard_bytes)
+    shard = F.concat_ws("-", "feed", F.lit(lake.version), F.pmod(F.xxhash64("source_name"), F.lit(shards)))
+    records = union_sources(*(feed.records.withColumn("feed", F.lit(feed.name)) for feed in feeds))
     wanted = broadcast_if_few(news.select(*_DELIVERY_KEY), new_count)
     rows = route_content(records.join(wanted, _DELIVERY_KEY, "left_semi"), rules).drop("data_type")
+    rows = rows.withColumn("shard", shard)
+    if shards > 1:
+        rows = rows.hint("rebalance", "shard")
     if stale_shards:
         # A shard in which every name is replaced, like that of the database extract, needn't be read.
         bystanders = landed.where(F.col("shard").isin(stale_shards)).join(news, ["feed", "source_name"], "left_anti")
         shared_shards = bystanders.agg(F.collect_set("shard")).first()[0]
         outdated = broadcast_if_few(news.dropna(subset=["replaced"]).select("feed", "replaced.delivery_id"), new_count)
         rows = rows.unionByName(lake.read(RAW_ZONE, shared_shards).join(outdated, _DELIVERY_KEY, "left_anti"))
-    return [replace(RAW_ZONE, rows, stale_shards), append(LANDED_DELIVERIES, news)]
+    return [replace(RAW_ZONE, rows, stale_shards), append(LANDED_DELIVERIES, news.withColumn("shard", shard))]
 
 
 def _newer_deliveries(arrived: DataFrame, landed: DataFrame) -> DataFrame:
     """Each name's last delivery if it isn't landed yet, with the landed one that it has ``replaced``."""
     recency = F.struct("arrived_at", "delivery_id")
-    both = union_sources(arrived, landed.withColumn("is_landed", F.lit(True)))
+    both = union_sources(arrived, landed.withColumns({"is_landed": F.lit(True), "size": F.lit(0)}))
     landed_recency = F.when(F.col("is_landed"), recency)
     latest = both.groupBy("feed", "source_name").agg(
         F.max(recency).alias("newest"),
-        F.max_by("shard", recency).alias("shard"),
+        F.max_by("size", recency).alias("size"),
         F.max(landed_recency).alias("newest_landed"),
         F.max_by(F.struct("delivery_id", "shard"), landed_recency).alias("replaced"),
     )
     pending = latest.where(~F.col("newest").eqNullSafe(F.col("newest_landed")))
-    return pending.select("feed", "source_name", "newest.*", "shard", "replaced")
+    return pending.select("feed", "source_name", "newest.*", "size", "replaced")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
 from itertools import dropwhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,13 +22,16 @@ from daybook.operators.warehouse import (
     stage_customers,
     upsert_customers,
     upsert_metrics,
+    upserted_rows,
     warehouse_metrics,
 )
-from daybook.plans.extraction import export_days
-from daybook.session import checkpointed
+from daybook.plans.transactions import advance_partitions
+from daybook.schemas import CUSTOMER
+from daybook.session import checkpointed, run_together
 from daybook.sources.api import api_records
 from daybook.sources.database import JdbcTable, read_jdbc_since, write_jdbc_staging
 from daybook.sources.inputs import input_path
+from daybook.storage.csv_exports import export_csv
 from daybook.storage.folders import Folder
 from daybook.storage.store import Change, TableStore, append, replace
 from daybook.storage.tables import (
@@ -40,6 +44,7 @@ from daybook.storage.tables import (
     METRICS,
     QUALITY_CHECKS,
 )
+from daybook.storage.upserts import is_due_for_rewrite, upsert
 from daybook.storage.zones import write_zone
 
 # How long after its day's midnight (UTC) a daily run loads.
@@ -98,16 +103,19 @@ def daily_load(
 ) -> DataFrame:
     """Run one day: extract, clean, enrich, upsert customers and metrics, and check the load.
 
-    The source table is read once, into the day's CSV export. Each step replaces what an earlier
+    The source table is read once; the CSV export and the cleaning both start from that extract. If
+    the warehouse has transactions, their daily partitions advance. Each step replaces what an earlier
     attempt at the same day left, so a stopped run is simply started again.
     """
     spark = raw_customers.sparkSession
     lake, warehouse = TableStore(spark, lake_dir), TableStore(spark, warehouse_dir)
-    exported = export_days(raw_customers, export_dir, run_day, run_day).withColumnRenamed("ds", "run_date")
-    _build_day_zones(exported, api_responses, lake, [run_day])
+    extract = checkpointed(extract_window(raw_customers.select(*CUSTOMER.names), run_day, run_day))
+    export = partial(export_csv, extract, export_dir, run_day)
+    run_together(spark, [export, partial(_build_day_zones, extract, api_responses, lake, [run_day])])
 
     enriched = lake.read(ENRICHED_ZONE, [run_day])
     warehouse.commit(*_customer_changes(warehouse, enriched, run_day, _load_time(F.lit(run_day), load_delay)))
+    advance_partitions(warehouse, run_day)
     customers = warehouse.read(CUSTOMERS)
     warehouse.commit(
         *_metric_changes(warehouse, warehouse_metrics(customers, run_day), [run_day]),
@@ -182,10 +190,12 @@ def _build_day_zones(
 
 def _customer_changes(warehouse: TableStore, enriched: DataFrame, run_day: date, load_time: Column) -> list[Change]:
     staged, rejects = stage_customers(enriched)
-    return [
-        replace(CUSTOMERS, upsert_customers(warehouse.read(CUSTOMERS), staged.withColumn("load_date", load_time))),
-        replace(CUSTOMER_REJECTS, rejects.withColumn("run_date", F.lit(run_day)), [run_day]),
-    ]
+    stored, loaded = warehouse.read(CUSTOMERS), staged.withColumn("load_date", load_time)
+    if is_due_for_rewrite(warehouse, CUSTOMERS):
+        customers = replace(CUSTOMERS, upsert_customers(stored, loaded))
+    else:
+        customers = upsert(warehouse, CUSTOMERS, upserted_rows(stored, loaded))
+    return [customers, replace(CUSTOMER_REJECTS, rejects.withColumn("run_date", F.lit(run_day)), [run_day])]
 
 
 def _metric_changes(warehouse: TableStore, computed: DataFrame, days: Sequence[date]) -> list[Change]:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from daybook.functions.times import utc_day
+from daybook.functions.times import on_day, utc_day
 from daybook.operators.logs import index_entries
 from daybook.operators.panels import dashboard
 from daybook.operators.quality import quality_samples
 from daybook.operators.series import DASHBOARD_RANGE, Grid, add_default_labels
 from daybook.operators.series_reports import downsample
+from daybook.session import checkpointed
+from daybook.storage.folders import Folder
 from daybook.storage.zones import write_zone
 
 
@@ -20,6 +23,23 @@ def write_log_index(log_lines: DataFrame, index_dir: str) -> DataFrame:
     return write_zone(index_entries(log_lines), index_dir, partition_by="index_name")
 
 
+def append_log_index(log_lines: DataFrame, index_dir: str) -> DataFrame:
+    """Add lines to the log index, each under its own day, and leave all that it holds.
+
+    An entry is not added as often as its day already has it, so a retry adds nothing.
+    """
+    spark, entries = log_lines.sparkSession, checkpointed(index_entries(log_lines))
+
+    def index() -> DataFrame:
+        return spark.read.schema(entries.schema).parquet(index_dir)
+
+    if Folder(spark, index_dir).names():
+        days = entries.agg(F.collect_set("index_name")).first()[0]
+        entries = checkpointed(entries.exceptAll(index().where(F.col("index_name").isin(days))))
+    entries.hint("rebalance", "index_name").write.partitionBy("index_name").parquet(index_dir, mode="append")
+    return index()
+
+
 def refresh_dashboard(
     metric_samples: DataFrame, panels_dir: str, until: datetime, length: timedelta = DASHBOARD_RANGE
 ) -> DataFrame:
@@ -33,6 +53,11 @@ def downsample_metrics(metric_samples: DataFrame, summaries_dir: str) -> DataFra
     return write_zone(summaries, summaries_dir, partition_by="day").drop("day")
 
 
+def extend_summaries(metric_samples: DataFrame, summaries_dir: str, day: date) -> DataFrame:
+    """Add or replace the five-minute summaries of one day, and leave those of all other days."""
+    return write_zone(downsample(metric_samples.where(on_day(F.col("ts"), day))), f"{summaries_dir}/day={day}")
+
+
 def export_quality_metrics(dwh_customers: DataFrame, samples_dir: str) -> DataFrame:
     """Store each load day's check results and null counts as samples that the dashboard can draw."""
     return write_zone(add_default_labels(quality_samples(dwh_customers)), samples_dir)

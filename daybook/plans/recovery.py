@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.times import DAY, utc_day
-from daybook.operators.alerts import parse_alerts, rollback_days
+from daybook.operators.alerts import parse_alerts, rollback_days, rollback_triggers
 from daybook.operators.comparison import compare_customers
 from daybook.operators.frames import day_rows, union_sources
-from daybook.operators.recovery import delete_days, loaded_on, restore_customers, restore_zone_rows
+from daybook.operators.recovery import delete_days, loaded_on, restore_customers, restore_zone_rows, without_loads
 from daybook.plans.loading import FINISHED_DAYS, daily_load
 from daybook.session import checkpointed
 from daybook.storage.store import Change, Table, TableStore, append, clear, replace
@@ -24,9 +24,11 @@ from daybook.storage.tables import (
     CUSTOMERS_BACKUP,
     DELETIONS,
     ENRICHED_ZONE,
+    HANDLED_TRIGGERS,
     METRICS,
     ROLLBACK_NOTICES,
     ROLLBACK_REQUESTS,
+    WINNERS,
 )
 
 # Why a day was rolled back.
@@ -72,7 +74,10 @@ def restore_warehouse(spark: SparkSession, warehouse_dir: str, bad_day: date) ->
     customers, metrics = delete_days(warehouse.read(CUSTOMERS), warehouse.read(METRICS), [bad_day])
     restored = restore_customers(customers, warehouse.read(CUSTOMERS_BACKUP), bad_day)
     warehouse.commit(
-        replace(CUSTOMERS, restored), replace(METRICS, metrics), marks=_without_finished(warehouse, [bad_day])
+        replace(CUSTOMERS, restored),
+        replace(METRICS, metrics),
+        *_forgetting_winners(warehouse, [bad_day]),
+        marks=_without_finished(warehouse, [bad_day]),
     )
     return warehouse.read(CUSTOMERS)
 
@@ -97,24 +102,26 @@ def new_requests(warehouse: TableStore, requests: DataFrame) -> Change:
 def rollback_on_alerts(alerts: DataFrame, warehouse_dir: str, lake_dir: str) -> DataFrame:
     """Roll back every day on which a critical alert fired, and report what each day lost.
 
-    Alerts roll a day back only once. Seeing them again neither undoes the day's reload nor changes
-    the report.
+    Each alert is acted on once: seeing it again neither undoes the day's reload nor changes the
+    report. A new alert rolls its day back again, and the report then has the counts of that rollback.
     """
     spark = alerts.sparkSession
     warehouse, lake = TableStore.existing(spark, warehouse_dir), TableStore.existing(spark, lake_dir)
-    requests = checkpointed(rollback_days(parse_alerts(alerts)))
-    by_alert = F.col("cause") == BY_ALERT
-    pending = requests.join(warehouse.read(ROLLBACK_NOTICES).where(by_alert), "rollback_date", "left_anti")
-    if days := [request.rollback_date for request in pending.collect()]:
+    triggers = checkpointed(rollback_triggers(parse_alerts(alerts)))
+    requests = rollback_days(triggers)
+    unhandled = triggers.select(*HANDLED_TRIGGERS.schema.names).distinct().subtract(warehouse.read(HANDLED_TRIGGERS))
+    if days := unhandled.agg(F.collect_set(utc_day("received_at"))).first()[0]:
         warehouse.commit(new_requests(warehouse, requests))
-        _roll_back(warehouse, lake, days, BY_ALERT)
+        _roll_back(warehouse, lake, days, BY_ALERT, append(HANDLED_TRIGGERS, unhandled))
 
     columns = {
         CUSTOMERS.name: "customers_deleted",
         METRICS.name: "metrics_deleted",
         ENRICHED_ZONE.name: "zone_rows_deleted",
     }
-    deletions = warehouse.read(DELETIONS).unionByName(lake.read(DELETIONS)).where(by_alert)
+    notices = warehouse.read(ROLLBACK_NOTICES).where(F.col("cause") == BY_ALERT)
+    latest = notices.groupBy("rollback_date", "cause").agg(F.max("rollback_no").alias("rollback_no"))
+    deletions = warehouse.read(DELETIONS).unionByName(lake.read(DELETIONS)).join(latest, latest.columns)
     deleted = deletions.groupBy("rollback_date").pivot("target", list(columns)).sum("row_count")
     report = requests.drop("request_body").join(deleted, "rollback_date", "left")
     return report.fillna(0).withColumnsRenamed(columns)
@@ -139,24 +146,36 @@ def rehearse_rollback(
     return compare_customers(before, restore_warehouse(spark, warehouse_dir, run_day))
 
 
-def _roll_back(warehouse: TableStore, lake: TableStore, days: Sequence[date], cause: str) -> None:
-    """Three commits: warehouse, lake, notice. Repeating one that already happened deletes nothing."""
+def _roll_back(warehouse: TableStore, lake: TableStore, days: Sequence[date], cause: str, *on_completion: Change) -> None:
+    """Three commits: warehouse, lake, notice. Repeating one that already happened deletes nothing.
+
+    Rollbacks are counted as they complete, so all attempts at one have the same number.
+    """
+    counter = f"completed_rollbacks:{cause}"
+    number = warehouse.marks.get(counter, 0) + 1
+    identity = {"cause": F.lit(cause), "rollback_no": F.lit(number)}
 
     def logged(*targets: DataFrame) -> Change:
         doomed = union_sources(*targets).where(F.col("data_day").isin(*days))
         counts = doomed.groupBy(F.col("data_day").alias("rollback_date"), "target").agg(F.count("*").alias("row_count"))
-        return append(DELETIONS, counts.withColumn("cause", F.lit(cause)))
+        return append(DELETIONS, counts.withColumns(identity))
 
     customers, metrics = delete_days(warehouse.read(CUSTOMERS), warehouse.read(METRICS), days)
     warehouse.commit(
         replace(CUSTOMERS, customers),
         replace(METRICS, metrics),
+        *_forgetting_winners(warehouse, days),
         logged(_dated_rows(warehouse, CUSTOMERS), _dated_rows(warehouse, METRICS)),
         marks=_without_finished(warehouse, days),
     )
     lake.commit(clear(ENRICHED_ZONE, days), logged(_dated_rows(lake, ENRICHED_ZONE)))
-    notice = {"cause": F.lit(cause), "completed_at": F.current_timestamp()}
-    warehouse.commit(append(ROLLBACK_NOTICES, day_rows(warehouse.spark, days, "rollback_date").withColumns(notice)))
+    notices = day_rows(warehouse.spark, days, "rollback_date").withColumn("completed_at", F.current_timestamp())
+    warehouse.commit(append(ROLLBACK_NOTICES, notices.withColumns(identity)), *on_completion, marks={counter: number})
+
+
+def _forgetting_winners(warehouse: TableStore, days: Sequence[date]) -> list[Change]:
+    """The upsert stream must not remember a deleted version, or that would beat the good one sent again."""
+    return [replace(WINNERS, without_loads(warehouse.read(WINNERS), days))] if warehouse.has(WINNERS) else []
 
 
 def _dated_rows(store: TableStore, table: Table) -> DataFrame:

@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.times import days_from
-from daybook.operators.frames import day_rows, one_row, union_sources
+from daybook.operators.frames import any_of, day_rows, one_row, union_sources
+from daybook.operators.keyed import unseen_rows
 from daybook.operators.transactions import (
     DEFAULT_PARTITION,
     assign_partition,
     assign_transaction_ids,
     greatest_id,
     last_partition_day,
+    reject_stored_keys,
+    unloaded_transactions,
     validate_transactions,
 )
+from daybook.schemas import TRANSACTION
 from daybook.session import checkpointed
-from daybook.storage.store import TableStore, replace
+from daybook.storage.store import TableStore, append, replace
 from daybook.storage.tables import TRANSACTION_REJECTS, TRANSACTIONS
 
 # The mark under which a warehouse keeps the first and last day that have a partition.
@@ -63,6 +67,62 @@ def load_transactions(
     return warehouse.read(TRANSACTIONS)
 
 
+def append_transactions(
+    customer_transactions: DataFrame, warehouse_dir: str, first_day: date, run_day: date
+) -> DataFrame:
+    """Add a further feed to the table, numbering on from the greatest id that it has ever seen.
+
+    A row that is stored already, or that has no id and otherwise equals a stored one, is passed
+    over, so a retry adds nothing. Any other row under a stored key is rejected. Rows are compared
+    with the feed's own days only. ``first_day`` lays out a new table.
+    """
+    warehouse = TableStore(customer_transactions.sparkSession, warehouse_dir)
+    advance_partitions(warehouse, run_day)
+    days = partition_days(warehouse) or (first_day, last_partition_day(run_day))
+    feed = checkpointed(assign_partition(customer_transactions.select(*TRANSACTION.names).distinct(), *days))
+    stored = stored_alongside(warehouse, feed)
+    validated = checkpointed(reject_stored_keys(validate_transactions(unloaded_transactions(feed, stored)), stored))
+
+    after = greatest_id(union_sources(feed, warehouse.read(TRANSACTIONS), warehouse.read(TRANSACTION_REJECTS)))
+    valid, rejects = validated.where("reason IS NULL"), validated.where("reason IS NOT NULL").drop("partition_name")
+    warehouse.commit(
+        append(TRANSACTIONS, assign_transaction_ids(valid, after)),
+        append(TRANSACTION_REJECTS, unseen_rows(rejects, rejects.count(), warehouse.read(TRANSACTION_REJECTS))),
+        marks=partition_days_mark(*days),
+    )
+    return warehouse.read(TRANSACTIONS)
+
+
+def stored_alongside(warehouse: TableStore, arrived: DataFrame) -> DataFrame:
+    """The stored transactions that could share a time with an arrived one, which has its ``partition_name``.
+
+    The times reach the scan, so that of the ever-growing default partition little is read.
+    """
+    moment = F.col("transaction_date")
+    spans = arrived.groupBy(F.col("partition_name") == DEFAULT_PARTITION).agg(
+        F.collect_set("partition_name").alias("names"),
+        F.unix_micros(F.min(moment)).alias("earliest"),
+        F.unix_micros(F.max(moment)).alias("latest"),
+        F.bool_or(moment.isNull()).alias("has_undated"),
+    )
+    names, conditions = [], [F.lit(False)]
+    for span in spans.collect():
+        names += span.names
+        if span.earliest is not None:
+            conditions.append(moment.between(*(F.timestamp_micros(F.lit(end)) for end in (span.earliest, span.latest))))
+        if span.has_undated:
+            conditions.append(moment.isNull())
+    return warehouse.read(TRANSACTIONS, names).where(any_of(conditions))
+
+
+def advance_partitions(warehouse: TableStore, run_day: date) -> None:
+    """Extend the daily partitions, if there are any, and move their rows out of the default one."""
+    if (days := partition_days(warehouse)) and days[1] < last_partition_day(run_day):
+        days = days[0], last_partition_day(run_day)
+        waiting = assign_partition(warehouse.read(TRANSACTIONS, [DEFAULT_PARTITION]), *days)
+        warehouse.commit(replace(TRANSACTIONS, waiting, [DEFAULT_PARTITION]), marks=partition_days_mark(*days))
+
+
 def drain_default_partition(spark: SparkSession, warehouse_dir: str, run_day: date) -> DataFrame:
     """Extend the daily partitions for a new run day and move their rows out of the default one.
 
@@ -71,11 +131,9 @@ def drain_default_partition(spark: SparkSession, warehouse_dir: str, run_day: da
     warehouse = TableStore(spark, warehouse_dir)
     if not partition_days(warehouse):
         raise ValueError(f"{warehouse_dir} has no partitioned transactions")
-    first_day, last_day = partition_days(warehouse)
-    days = first_day, max(last_day, last_partition_day(run_day))
     before = warehouse.read(TRANSACTIONS).select("partition_name", F.lit(True).alias("was_there"))
-    waiting = assign_partition(warehouse.read(TRANSACTIONS, [DEFAULT_PARTITION]), *days)
-    warehouse.commit(replace(TRANSACTIONS, waiting, [DEFAULT_PARTITION]), marks=partition_days_mark(*days))
+    advance_partitions(warehouse, run_day)
+    days = partition_days(warehouse)
 
     after = warehouse.read(TRANSACTIONS).select("partition_name", "amount", F.lit(True).alias("is_there"))
     daily_names = day_rows(spark, days_from(*days), "day").select(F.col("day").cast("string").alias("partition_name"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.aggregation import refresh_metrics, rolling_customer_metrics
 from daybook.operators.cleaning import Contest, clean_customers
-from daybook.operators.enrichment import enrich_customers
+from daybook.operators.enrichment import TIERS, enrich_customers, read_tiers
 from daybook.session import checkpointed
 from daybook.storage.zones import read_raw, read_zone, write_zone
 
@@ -28,9 +28,13 @@ def clean_zone(spark: SparkSession, raw_dir: str, cleaned_dir: str) -> DataFrame
     return write_zone(clean_customers(read_raw(spark, raw_dir)), cleaned_dir)
 
 
-def enrich_zone(spark: SparkSession, cleaned_dir: str, enriched_dir: str) -> DataFrame:
-    """Replace the enriched zone by the cleaned customers with tier, segment and display name."""
-    return write_zone(enrich_customers(read_zone(spark, cleaned_dir)), enriched_dir)
+def enrich_zone(spark: SparkSession, cleaned_dir: str, enriched_dir: str, tiers_dir: str | None = None) -> DataFrame:
+    """Replace the enriched zone by the cleaned customers with tier, segment and display name.
+
+    ``tiers_dir`` is a Parquet table of tiers to use in place of the standard three.
+    """
+    tiers = read_tiers(read_zone(spark, tiers_dir)) if tiers_dir else TIERS
+    return write_zone(enrich_customers(read_zone(spark, cleaned_dir), tiers), enriched_dir)
 
 
 def aggregate_zone(spark: SparkSession, enriched_dir: str, aggregated_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.operators import log_templates, logs
-from daybook.plans.monitoring import write_log_index
+from daybook.plans import monitoring
+from daybook.queries.calendar import LAST_EXTRACTION
 from daybook.session import new_run_folder
 from daybook.sources.inputs import read_input, stream_input
 from daybook.streaming import logs as streams
@@ -13,7 +15,14 @@ from daybook.streaming import logs as streams
 
 def index_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line, parsed and tagged, under its day's index."""
-    return write_log_index(read_input(spark, data_dir, "log_lines"), new_run_folder(spark, "log-index"))
+    return monitoring.write_log_index(read_input(spark, data_dir, "log_lines"), new_run_folder(spark, "log-index"))
+
+
+def append_log_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily indexes after one run at the last extraction and another over all that was shipped."""
+    lines, index_dir = read_input(spark, data_dir, "log_lines"), new_run_folder(spark, "log-index")
+    monitoring.append_log_index(lines.where(F.col("ingested_at") < F.lit(LAST_EXTRACTION)), index_dir)
+    return monitoring.append_log_index(lines, index_dir)
 
 
 def stream_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,8 @@ SELECT host, log_file, line_no, raw, event_time, log_level, message,
 FROM ({_ALL_EVENTS})
 """
 
+APPEND_LOG_INDEX = INDEX_LOGS
+
 STREAM_LOGS = f"FROM ({INDEX_LOGS}) WHERE ends_with(log_file, '.log')"
 
 STREAM_ERROR_RATES = f"""

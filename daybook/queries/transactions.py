@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.functions.times import DAY
 from daybook.operators import forecast
 from daybook.operators import transactions as operators
 from daybook.plans import transactions as jobs
-from daybook.queries.calendar import CURRENT_RUN_DAY, FIRST_PARTITION_DAY
+from daybook.queries.calendar import CURRENT_RUN_DAY, FIRST_PARTITION_DAY, LAST_EXTRACTION, LAST_LOADED_DAY
 from daybook.session import new_run_folder
 from daybook.sources.inputs import read_input, stream_input
 from daybook.streaming import transactions as streams
@@ -30,6 +31,14 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_transactions(_feed(spark, data_dir), warehouse_dir, FIRST_PARTITION_DAY, CURRENT_RUN_DAY)
 
 
+def append_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table after loading the transactions dated before the last extraction, and then the whole feed."""
+    feed, warehouse_dir = _feed(spark, data_dir), new_run_folder(spark, "warehouse")
+    earlier = feed.where(F.col("transaction_date") < F.lit(LAST_EXTRACTION))
+    jobs.append_transactions(earlier, warehouse_dir, FIRST_PARTITION_DAY, LAST_LOADED_DAY)
+    return jobs.append_transactions(feed, warehouse_dir, FIRST_PARTITION_DAY, CURRENT_RUN_DAY)
+
+
 def drain_default_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's size before and after the daily partitions advance by a week."""
     warehouse_dir = new_run_folder(spark, "warehouse")

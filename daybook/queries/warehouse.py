@@ -44,10 +44,9 @@ def customer_constraint_violations(spark: SparkSession, data_dir: str) -> DataFr
 
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relational staging table, filled with the enriched customers that fit."""
-    staging = configured_table(spark, "staged_customers")
-    return loading.fill_staging_table(
-        checkpointed(_enriched(spark, data_dir)), staging, new_run_folder(spark, "rejects")
-    )
+    enriched, staging = checkpointed(_enriched(spark, data_dir)), configured_table(spark, "staged_customers")
+    # The result is stored, since the next run fills the same table.
+    return checkpointed(loading.fill_staging_table(enriched, staging, new_run_folder(spark, "rejects")))
 
 
 def load_warehouse_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybook.functions.parsing import json_objects, typed_fields
 from daybook.operators.frames import with_computed_once
 from daybook.schemas import CUSTOMER, TEXT
+from daybook.session import checkpointed
 from daybook.sources.feed import CUSTOMER_AS_TEXT, Feed
 
 HTTP_OK = 200
@@ -15,10 +16,17 @@ HTTP_OK = 200
 
 def _with_records(responses: DataFrame) -> DataFrame:
     """Add ``records``, which is null unless the request succeeded and its whole body is readable."""
+    if "records" in responses.columns:
+        return responses
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
     return with_computed_once(responses, "records", json_objects(body, CUSTOMER_AS_TEXT))
 
 
+def parsed_once(responses: DataFrame) -> DataFrame:
+    """Responses with their parsed records stored, for several readers. Only unreadable bodies are kept."""
+    return checkpointed(_with_records(responses).withColumn("body", F.when(F.col("records").isNull(), F.col("body"))))
+
+
 def api_records(responses: DataFrame, *keep: str) -> DataFrame:
     """One typed row per customer object, with the ``keep`` columns and ``record_no``, counted from 1."""
     objects = _with_records(responses).select(*keep, F.posexplode("records").alias("index", "record"))
@@ -44,9 +52,9 @@ def unusable_responses(responses: DataFrame) -> DataFrame:
 
 def api_feed(responses: DataFrame) -> Feed:
     """Each accepted response as a delivery under its file name. A failed one replaces nothing."""
-    named = responses.withColumnsRenamed(
+    named = parsed_once(responses.withColumn("size", F.octet_length("body"))).withColumnsRenamed(
         {"file_name": "source_name", "fetched_at": "arrived_at", "request_id": "delivery_id"}
     )
-    accepted = _with_records(named).dropna(subset=["records"]).select("source_name", "arrived_at", "delivery_id")
+    accepted = named.dropna(subset=["records"]).select("source_name", "arrived_at", "delivery_id", "size")
     records = api_records(named, "source_name", "delivery_id").drop("record_no")
     return Feed("api", accepted, records.withColumn("data_type", F.lit(None).cast(TEXT)))

@@ -15,8 +15,9 @@ CUSTOMER_AS_TEXT = schema_of(**dict.fromkeys(CUSTOMER.names, TEXT))
 class Feed(NamedTuple):
     """Accepted deliveries from one source, ready to be landed.
 
-    ``deliveries`` has ``source_name``, ``arrived_at`` and a unique ``delivery_id``. It is apart from
-    the records because a delivery without any still replaces an earlier one of its name.
+    ``deliveries`` has ``source_name``, ``arrived_at``, a unique ``delivery_id`` and, if known, its
+    ``size`` in bytes. It is apart from the records because a delivery without any still replaces an
+    earlier one of its name.
     ``records`` has ``source_name``, ``delivery_id``, ``data_type`` and the customer columns.
     """
 

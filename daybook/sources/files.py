@@ -1,26 +1,27 @@
 """Customer records from delivered CSV, JSON and Parquet files.
 
-Deliveries come as a table with each file's content in a row, or as real files in a folder. Both
-are reduced to lines, so one parser decides what is readable.
+Deliveries come as a table with each file's content in a row, or as real files in a folder
+(``incoming_folder``). Both are reduced to lines, so one parser decides what is readable.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.parsing import csv_record, json_object, typed_fields
 from daybook.operators.frames import union_sources, with_computed_once
-from daybook.schemas import CUSTOMER, TEXT
+from daybook.schemas import CUSTOMER, LONG, TEXT
 from daybook.sources.feed import CUSTOMER_AS_TEXT, Feed
 
 CSV, JSON, PARQUET = ".csv", ".json", ".parquet"
-ACCEPTED_NAMES = f"*{{{CSV},{JSON},{PARQUET}}}"
+FILE_FEED = "file"
 
+# About the size of a record that comes as a struct, not as text.
+_RECORD_BYTES = 150
 _DELIVERY = ("delivery_id", "file_name", "arrived_at", "data_type")
 
 
@@ -29,37 +30,53 @@ def _has_ending(*endings: str) -> Column:
 
 
 class Pickup(NamedTuple):
-    """Accepted ``deliveries``, the data ``lines`` of their text files and their ``parquet_records``."""
+    """Accepted ``deliveries``, the parsed data ``lines`` of their text files and their ``parquet_records``.
+
+    A delivery has its ``size`` in bytes and, if its file could not be opened, the ``fault``.
+    """
 
     deliveries: DataFrame
     lines: DataFrame
     parquet_records: DataFrame
 
-    def _parsed_lines(self) -> DataFrame:
-        line = F.col("line")
-        record = F.when(F.col("file_name").endswith(CSV), csv_record(line, CUSTOMER.names)).otherwise(
-            json_object(line, CUSTOMER_AS_TEXT)
-        )
-        return with_computed_once(self.lines.where(line != ""), "record", record)
-
     def records(self) -> DataFrame:
         """One typed row per readable record, with the columns that describe its delivery."""
-        readable = self._parsed_lines().dropna(subset=["record"])
-        return readable.select(*_DELIVERY, *typed_fields(F.col("record"), CUSTOMER)).unionByName(self.parquet_records)
-
-    def unreadable_lines(self) -> DataFrame:
-        """The lines that are no record, in the quarantine's columns."""
-        return _quarantined(self._parsed_lines().where(F.col("record").isNull()), "bad_line", "line", "line_no")
+        readable = self.lines.dropna(subset=["record"]).select(*_DELIVERY, *typed_fields(F.col("record"), CUSTOMER))
+        return readable.unionByName(self.parquet_records.select(*readable.columns))
+
+    def unreadable(self) -> DataFrame:
+        """The lines that are no record and the files that could not be opened, in the quarantine's columns."""
+        return union_sources(
+            _quarantined(self.lines.where(F.col("record").isNull()), "bad_line", "line", "line_no"),
+            _quarantined(self.deliveries.dropna(subset=["fault"]), "bad_file", "fault"),
+        )
 
     def feed(self) -> Feed:
-        names = {"file_name": "source_name"}
-        records = self.records().drop("arrived_at").withColumnsRenamed(names)
-        return Feed("file", self.deliveries.drop("data_type").withColumnsRenamed(names), records)
+        records = self.records().drop("arrived_at").withColumnRenamed("file_name", "source_name")
+        return Feed(FILE_FEED, feed_deliveries(self.deliveries), records)
+
+
+def feed_deliveries(deliveries: DataFrame) -> DataFrame:
+    return deliveries.select(F.col("file_name").alias("source_name"), "arrived_at", "delivery_id", "size")
+
+
+def parse_lines(lines: DataFrame, file_name: Column) -> DataFrame:
+    """Add the ``record`` in each ``line``, whose text is then kept only if there is none."""
+    line = F.col("line")
+    record = F.when(file_name.endswith(CSV), csv_record(line, CUSTOMER.names))
+    parsed = with_computed_once(lines, "record", record.otherwise(json_object(line, CUSTOMER_AS_TEXT)))
+    return parsed.withColumn("line", F.when(F.col("record").isNull(), line))
+
+
+def data_lines(parsed: DataFrame) -> DataFrame:
+    """All but empty lines and the first line of each CSV file, whatever that holds."""
+    is_header = F.col("file_name").endswith(CSV) & (F.col("line_no") == 1)
+    return parsed.where(~is_header & ~F.col("line").eqNullSafe(""))
 
 
 def _quarantined(items: DataFrame, reason: str, content: str, *details: str) -> DataFrame:
     return items.select(
-        F.lit("file").alias("feed"),
+        F.lit(FILE_FEED).alias("feed"),
         F.col("delivery_id").alias("source_id"),
         "file_name",
         F.lit(reason).alias("reason"),
@@ -72,11 +89,12 @@ def pick_up_deliveries(deliveries: DataFrame) -> Pickup:
     """Read a table of deliveries. Names with other endings, other letter case too, are ignored."""
     texts = deliveries.where(_has_ending(CSV, JSON))
     lines = texts.select(*_DELIVERY, F.posexplode(F.split("body", r"\r?\n")).alias("index", "line"))
-    is_header = F.col("file_name").endswith(CSV) & (F.col("index") == 0)
     elements = deliveries.where(_has_ending(PARQUET)).select(*_DELIVERY, F.explode("parquet_rows").alias("record"))
+    size = F.coalesce(F.octet_length("body"), F.array_size("parquet_rows.id").cast(LONG) * _RECORD_BYTES).alias("size")
+    no_fault = F.lit(None).cast(TEXT).alias("fault")
     return Pickup(
-        deliveries.where(_has_ending(CSV, JSON, PARQUET)).select(*_DELIVERY),
-        lines.where(~is_header).withColumn("line_no", F.col("index") + 1),
+        deliveries.where(_has_ending(CSV, JSON, PARQUET)).select(*_DELIVERY, size, no_fault),
+        data_lines(parse_lines(lines.withColumn("line_no", F.col("index") + 1), F.col("file_name"))),
         elements.dropna(subset=["record"]).select(*_DELIVERY, "record.*"),
     )
 
@@ -86,38 +104,6 @@ def ignored_deliveries(deliveries: DataFrame) -> DataFrame:
     return _quarantined(deliveries.where(~_has_ending(CSV, JSON, PARQUET)), "ignored_name", "body", "parquet_rows")
 
 
-def own_file_name() -> Column:
-    """The name of the file that a row was read from. Spark gives it percent-encoded, with "+" as it is."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-
-
-def read_incoming(spark: SparkSession, paths: str | Sequence[str]) -> Pickup:
-    """Read a folder of mixed files, or the given files, and leave them in place.
-
-    A large file is split over many tasks, which is why lines have no number here. A file arrived
-    when it was last modified. Spark passes over files of zero bytes and lines of only spaces in CSV.
-    """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-
-    def load(reader: DataFrameReader, names: str, *content: Column | str) -> DataFrame:
-        name, modified = own_file_name(), F.col("_metadata.file_modification_time")
-        return reader.load(paths, pathGlobFilter=names).select(
-            F.xxhash64("_metadata.file_path", modified).alias("delivery_id"),
-            name.alias("file_name"),
-            modified.alias("arrived_at"),
-            F.lit(None).cast(TEXT).alias("data_type"),
-            *content,
-        )
-
-    # With no quote and a separator that never occurs, the CSV reader only skips each file's header.
-    after_header = spark.read.format("csv").schema("value string").options(header=True, quote="", sep="\x1e\x00\x1f")
-    line = F.regexp_replace("value", r"\r\z", "").alias("line")
-    lines = union_sources(
-        load(after_header.option("lineSep", "\n"), f"*{CSV}", line),
-        load(spark.read.format("text").option("lineSep", "\n"), f"*{JSON}", line),
-    )
-    return Pickup(
-        load(spark.read.format("binaryFile"), ACCEPTED_NAMES),
-        lines.withColumn("line_no", F.lit(None).cast("int")),
-        load(spark.read.format("parquet").schema(CUSTOMER), f"*{PARQUET}", *CUSTOMER.names),
-    )
+def percent_decoded(name: str) -> Column:
+    """A file's name or path from ``_metadata``, which has it percent-encoded but with "+" as it is."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -7,7 +7,7 @@ import time
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 from functools import partial
 from http.client import HTTPException
@@ -17,7 +17,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from daybook.schemas import INPUT_TABLES, INT, TEXT, schema_of
@@ -25,6 +25,7 @@ from daybook.schemas import INPUT_TABLES, INT, TEXT, schema_of
 # The task code below travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+FETCH_SETTINGS = "spark.daybook.fetch."
 RESPONSE = schema_of(INPUT_TABLES["api_responses"], attempts=INT, error=TEXT)
 
 # The statuses with which a server asks to be tried again.
@@ -49,6 +50,20 @@ class FetchPolicy:
     authorization: str | None = field(default=None, repr=False)
 
 
+def configured_policy(spark: SparkSession) -> FetchPolicy:
+    """The policy that the session's ``spark.daybook.fetch.*`` settings describe.
+
+    The header's value is set as ``authorization_secret``, a name that Spark masks in its logs.
+    """
+    usual = asdict(FetchPolicy())
+    numbers = {
+        name: type(value)(spark.conf.get(f"{FETCH_SETTINGS}{name}", str(value)))
+        for name, value in usual.items()
+        if name != "authorization"
+    }
+    return FetchPolicy(**numbers, authorization=spark.conf.get(f"{FETCH_SETTINGS}authorization_secret", None))
+
+
 def https_get(request: Mapping[str, Any], headers: Mapping[str, str], timeout: float) -> tuple[int, str]:
     """GET the request's ``url`` with certificate checks. No other scheme is opened, even on a redirect."""
     opener = urllib.request.OpenerDirector()

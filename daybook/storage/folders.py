@@ -3,19 +3,39 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timedelta, timezone
 from functools import cached_property
+from typing import Any, NamedTuple
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
 
+class ListedFile(NamedTuple):
+    """``path`` is the ``uri`` without its scheme and host. Neither is percent-encoded."""
+
+    uri: str
+    path: str
+    name: str
+    modified_at: datetime
+    size: int
+
+
+def _listed(status: Any) -> ListedFile:
+    place = status.getPath()
+    modified_at = datetime.fromtimestamp(0, timezone.utc) + timedelta(milliseconds=status.getModificationTime())
+    return ListedFile(place.toString(), place.toUri().getPath(), place.getName(), modified_at, status.getLen())
+
+
 class Folder:
     """One folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path_type = self._hadoop.Path
         self._path = self._path_type(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path.getFileSystem(self._settings)
 
     @cached_property
     def uri(self) -> str:
@@ -35,6 +55,26 @@ class Folder:
         entries = self._files.globStatus(self._path_type(self._path, pattern)) or []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def files(self) -> list[ListedFile]:
+        """Every file at any depth, hidden and empty ones too."""
+        found, waiting = [], [self._path]
+        while waiting:
+            for status in self._files.listStatus(waiting.pop()):
+                if status.isDirectory():
+                    waiting.append(status.getPath())
+                else:
+                    found.append(_listed(status))
+        return sorted(found)
+
+    def size(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
+    def copy_in(self, file: ListedFile, name: str) -> ListedFile:
+        source, target = self._path_type(file.uri), self._path_type(f"{self.uri}/{name}")
+        source_files = source.getFileSystem(self._settings)
+        self._hadoop.FileUtil.copy(source_files, source, self._files, target, False, self._settings)
+        return _listed(self._files.getFileStatus(target))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_type(self._path, name))
 

@@ -26,6 +26,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from daybook.operators.frames import no_rows
+from daybook.operators.keyed import dedupe_by_key, replace_by_key
+from daybook.schemas import LONG, schema_of
 from daybook.session import run_together
 from daybook.storage.folders import Folder
 
@@ -35,13 +38,21 @@ class Table:
     """A stored table. Partition values must be non-null dates, numbers or plain words.
 
     ``gather`` is for tables whose writes scatter over many partitions: it spends a shuffle to avoid
-    a small file per task and partition.
+    a small file per task and partition. ``sort_by`` orders a partition's files, so that filters on
+    those columns skip most of them. An unpartitioned table may have a unique ``key``; its ``recent``
+    rows then take the place of older ones for every reader (see ``upserts``).
     """
 
     name: str
     schema: StructType
     partition_by: str | None = None
     gather: bool = False
+    sort_by: tuple[str, ...] = ()
+    key: str | None = None
+
+    @property
+    def recent(self) -> Table:
+        return Table(f"{self.name}_recent", schema_of(self.schema, written_in=LONG))
 
 
 @dataclass(frozen=True)
@@ -70,7 +81,8 @@ class TableStore:
     """The tables under ``root`` as of the latest commit, or of an earlier ``version``.
 
     One job writes to a store at a time. A commit raises ``FileExistsError`` if another was
-    published since the store was opened, because its rows were computed from stale tables.
+    published since the store was opened, because its rows were computed from stale tables. Two
+    commits at the same instant are told apart only where a rename never overwrites, as on HDFS.
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
@@ -100,12 +112,21 @@ class TableStore:
             wanted = set(map(str, partitions))
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         if not folders:
-            return self.spark.range(0).limit(0).select().to(table.schema)
+            return no_rows(self.spark, table.schema)
         reader = self.spark.read.schema(table.schema)
         if table.partition_by:
             reader = reader.option("basePath", f"{self.root}/{table.name}")
-        paths = [folder if ":/" in folder else f"{self.root}/{folder}" for folder in folders]
-        return reader.parquet(*paths).to(table.schema)
+        rows = reader.parquet(*map(self._path_of, folders)).to(table.schema)
+        if not self.has(table.recent):
+            return rows
+        recent = self.read(table.recent)
+        if len(self._folders[table.recent.name]) > 1:
+            recent = dedupe_by_key(recent, [table.key], ["written_in"])
+        return replace_by_key(rows, recent.drop("written_in"), [table.key])
+
+    def write_sizes(self, table: Table) -> list[int]:
+        """The bytes in each of the folders that make up a table."""
+        return [Folder(self.spark, self._path_of(folder)).size() for folder in self._folders.get(table.name, [])]
 
     def commit(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> None:
         """Write all changes, then publish them together with ``marks``, a job's notes on its progress."""
@@ -115,6 +136,8 @@ class TableStore:
             earlier = [] if change.retired is None else folders.get(change.table.name, [])
             kept = [folder for folder in earlier if _partition_of(folder) not in change.retired]
             folders[change.table.name] = kept + added
+            if change.retired is None and self.has(change.table.recent):
+                folders[change.table.recent.name] = []
         self._publish(folders, {**self.marks, **(marks or {})})
 
     def adopt(self, paths: Mapping[Table, str]) -> None:
@@ -151,6 +174,9 @@ class TableStore:
         beyond = next(2**power for power in count() if is_missing(2**power))
         return bisect_left(range(1, beyond), True, key=is_missing)
 
+    def _path_of(self, folder: str) -> str:
+        return folder if ":/" in folder else f"{self.root}/{folder}"
+
     def _write(self, change: Change) -> list[str]:
         if change.rows is None:
             return []
@@ -160,11 +186,13 @@ class TableStore:
         rows = change.rows.selectExpr(*table.schema.names).to(table.schema)
         if not table.partition_by:
             rows.write.parquet(path)
-            return [folder]
+            # A stream's empty appends must not pile up. Spark leaves a single file for no rows.
+            may_be_empty = change.retired is not None and len(Folder(self.spark, path).names("part-*")) <= 1
+            return [] if may_be_empty and self.spark.read.schema(table.schema).parquet(path).isEmpty() else [folder]
         if table.gather:
             # Unlike repartitioning, rebalancing splits a large partition over many tasks.
             rows = rows.hint("rebalance", table.partition_by)
-        rows.write.partitionBy(table.partition_by).parquet(path)
+        rows.sortWithinPartitions(table.partition_by, *table.sort_by).write.partitionBy(table.partition_by).parquet(path)
         return [f"{folder}/{name}" for name in Folder(self.spark, path).names(f"{table.partition_by}=*")]
 
     def _publish(self, folders: dict[str, list[str]], marks: Mapping[str, Any]) -> None:

@@ -10,11 +10,17 @@ from daybook.storage.store import Table
 
 # Warehouse
 
-CUSTOMERS = Table("dwh_customers", schemas.WAREHOUSE_CUSTOMER)
+CUSTOMERS = Table("dwh_customers", schemas.WAREHOUSE_CUSTOMER, key="customer_id")
 CUSTOMERS_BACKUP = Table("customers_backup", schemas.WAREHOUSE_CUSTOMER)
 METRICS = Table("customer_metrics", schemas.WAREHOUSE_METRIC)
 QUALITY_CHECKS = Table("dq_checks", schemas.QUALITY_CHECK)
-TRANSACTIONS = Table("transactions", schema_of(schemas.TRANSACTION, partition_name=TEXT), "partition_name", gather=True)
+TRANSACTIONS = Table(
+    "transactions",
+    schema_of(schemas.TRANSACTION, partition_name=TEXT),
+    "partition_name",
+    gather=True,
+    sort_by=("transaction_date",),
+)
 
 CUSTOMER_REJECTS = Table(
     "customer_rejects", schema_of(schemas.ENRICHED_CUSTOMER, reason=TEXT, run_date=DATE), "run_date", gather=True
@@ -35,7 +41,10 @@ METRIC_REJECTS = Table(
 TRANSACTION_REJECTS = Table("transaction_rejects", schema_of(schemas.TRANSACTION, reason=TEXT))
 
 ROLLBACK_REQUESTS = Table("rollback_requests", schema_of(rollback_date=DATE, request_body=TEXT))
-ROLLBACK_NOTICES = Table("rollback_notices", schema_of(rollback_date=DATE, cause=TEXT, completed_at=TIME))
+ROLLBACK_NOTICES = Table(
+    "rollback_notices", schema_of(rollback_date=DATE, cause=TEXT, completed_at=TIME, rollback_no=INT)
+)
+HANDLED_TRIGGERS = Table("handled_triggers", schema_of(received_at=TIME, alertname=TEXT, instance=TEXT))
 
 # Lake
 
@@ -47,32 +56,45 @@ RAW_ZONE = Table(
 LANDED_DELIVERIES = Table(
     "landed_deliveries", schema_of(feed=TEXT, source_name=TEXT, arrived_at=TIME, delivery_id=LONG, shard=TEXT)
 )
+FILE_QUARANTINE = Table(
+    "file_quarantine", schema_of(source_id=LONG, file_name=TEXT, reason=TEXT, content=TEXT, line_no=INT)
+)
 DATABASE_EXTRACTS = Table("database_extracts", schema_of(schema_of(run_no=INT), schemas.CUSTOMER), "run_no")
 CLEANED_ZONE = Table("cleaned_zone", schema_of(schemas.CUSTOMER, run_date=DATE), "run_date")
 ENRICHED_ZONE = Table("enriched_zone", schema_of(schemas.ENRICHED_CUSTOMER, run_date=DATE), "run_date")
 
 # Warehouse and lake: how many rows each rollback took out of which table.
 
-DELETIONS = Table("deletions", schema_of(rollback_date=DATE, target=TEXT, cause=TEXT, row_count=LONG))
+DELETIONS = Table("deletions", schema_of(rollback_date=DATE, target=TEXT, cause=TEXT, row_count=LONG, rollback_no=INT))
 
-# Customer streams. A "recent" table holds the versions that are not yet folded into its large table.
+# Customer streams. The terms are what each customer adds to the metrics of its creation day.
 
-CLEANED = Table("cleaned_customers", schemas.CUSTOMER)
-RECENTLY_CLEANED = Table("cleaned_customers_recent", schemas.CUSTOMER)
+CLEANED = Table("cleaned_customers", schemas.CUSTOMER, key="id")
+METRIC_TERMS = Table(
+    "metric_terms",
+    schema_of(
+        id=LONG,
+        metric_date=TEXT,
+        created_at=TIME,
+        customer_segment=TEXT,
+        tier_name=TEXT,
+        discounted_value=DOUBLE,
+        discount=DOUBLE,
+    ),
+    key="id",
+)
 DAILY_METRICS = Table("daily_metrics", schemas.DAILY_METRIC)
 
-# The upsert stream remembers each customer's winning version, and which customers it inserted itself.
+# The upsert stream remembers each customer's winning version, and whether another job had loaded the customer.
 
-WINNERS = Table("stream_winners", schemas.CUSTOMER)
-RECENT_WINNERS = Table("stream_winners_recent", schemas.CUSTOMER)
-INSERTED = Table("stream_inserted", schema_of(customer_id=LONG))
+WINNERS = Table("stream_winners", schema_of(schemas.CUSTOMER, load_date=TIME, is_established=BOOLEAN), key="id")
 STREAM_REJECTS = Table("stream_rejects", schema_of(schemas.ENRICHED_CUSTOMER, reason=TEXT))
 
 # Monitoring streams. Their days and hours are counted from 1970.
 
 COUNTED_LINES = Table(
     "counted_lines",
-    schema_of(host=TEXT, log_file=TEXT, line_no=LONG, text_hash=LONG, logged_at=TIME, log_level=TEXT, day=LONG),
+    schema_of(host=TEXT, log_file=TEXT, line_no=LONG, raw=TEXT, logged_at=TIME, log_level=TEXT, day=LONG),
     "day",
     gather=True,
 )
@@ -89,6 +111,11 @@ LAST_IDLE_POINTS = Table(
 )
 CPU_USAGE = Table("cpu_usage", schema_of(instance=TEXT, step_time=TIME, cpu_percent=DOUBLE, hour=LONG), "hour")
 
+ALERT_MEMBERS = Table(
+    "alert_members",
+    schema_of(member=TEXT, alertname=TEXT, severity=TEXT, instance=TEXT, received_at=TIME, status=TEXT),
+    key="member",
+)
 ALERT_GROUPS = Table(
     "alert_groups",
     schema_of(

@@ -5,28 +5,40 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from daybook.operators.alerts import group_members, member_states, parse_alerts, rollback_days
+from daybook.operators.alerts import IDENTITY, member_states, parse_alerts, regroup_members, rollback_days
 from daybook.plans.recovery import new_requests
+from daybook.session import checkpointed
 from daybook.storage.store import Change, TableStore, replace
-from daybook.storage.tables import ALERT_GROUPS, ROLLBACK_REQUESTS
+from daybook.storage.tables import ALERT_GROUPS, ALERT_MEMBERS, ROLLBACK_REQUESTS
+from daybook.storage.upserts import look_up, upsert
 from daybook.streaming.batches import run_into_store
 
 
 def stream_alert_groups(alerts: DataFrame, store_dir: str, every: timedelta | None = None) -> DataFrame:
-    """Keep a table of which alert groups fire now. A late alert never overrides a newer one."""
+    """Keep a table of which alert groups fire now. A late alert never overrides a newer one.
 
-    def handle(_: TableStore, members: DataFrame, __: int) -> list[Change]:
-        return [replace(ALERT_GROUPS, group_members(members))]
+    A batch looks up only the members that it names, and moves their groups' counts by the difference.
+    """
 
-    members = member_states(parse_alerts(alerts))
-    return run_into_store(members, store_dir, ALERT_GROUPS.name, handle, every, "complete").read(ALERT_GROUPS)
+    def handle(store: TableStore, batch: DataFrame) -> list[Change]:
+        member = F.to_json(F.array(*IDENTITY)).alias("member")
+        arrived = checkpointed(member_states(batch))
+        before = look_up(store, ALERT_MEMBERS, arrived.select(member)).drop("member")
+        after = member_states(before.unionByName(arrived))
+        return [
+            upsert(store, ALERT_MEMBERS, after.select("*", member)),
+            replace(ALERT_GROUPS, regroup_members(store.read(ALERT_GROUPS), before, after)),
+        ]
+
+    return run_into_store(parse_alerts(alerts), store_dir, ALERT_GROUPS.name, handle, every).read(ALERT_GROUPS)
 
 
 def stream_rollback_days(alerts: DataFrame, store_dir: str, every: timedelta | None = None) -> DataFrame:
     """Append a rollback request when a day's first critical alert fires, and never a second one."""
 
-    def handle(store: TableStore, batch: DataFrame, _: int) -> list[Change]:
+    def handle(store: TableStore, batch: DataFrame) -> list[Change]:
         return [new_requests(store, rollback_days(batch))]
 
     store = run_into_store(parse_alerts(alerts), store_dir, ROLLBACK_REQUESTS.name, handle, every)

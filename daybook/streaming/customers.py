@@ -1,158 +1,107 @@
 """Keeping cleaned customers, their metrics and the warehouse current from a stream of raw changes.
 
-Any batch changes customers all over a table, and rewriting a large table for each would never keep
-up. A batch therefore only appends its own versions to a small table of *recent* ones. Every
-``fold_every`` batches, and when the stream has caught up, these are folded into the large table.
-The ``current_...`` readers combine both, so they are exact after every batch.
+A batch looks up the customers that it names and upserts those whose arriving version wins, so its
+cost follows its own size, and every reader of the tables sees it as soon as it is committed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.times import utc_day
 from daybook.operators.aggregation import daily_metrics
-from daybook.operators.cleaning import Contest, clean_customers, clean_rows, latest_versions
+from daybook.operators.cleaning import clean_customers, clean_rows, latest_versions, winning_arrivals
 from daybook.operators.constraints import split_by_limits
 from daybook.operators.enrichment import enrich_customers
-from daybook.operators.keyed import split_by_ids
+from daybook.operators.keyed import replace_by_key
 from daybook.operators.warehouse import CUSTOMER_LIMITS, conform_customers, keep_creation_times
 from daybook.schemas import CUSTOMER
 from daybook.session import checkpointed
-from daybook.storage.store import Change, Table, TableStore, append, clear, replace
-from daybook.storage.tables import (
-    CLEANED,
-    CUSTOMERS,
-    DAILY_METRICS,
-    INSERTED,
-    RECENT_WINNERS,
-    RECENTLY_CLEANED,
-    STREAM_REJECTS,
-    WINNERS,
-)
-from daybook.streaming.batches import run_into_store
-
-FOLD_EVERY = 10
-
-# Gives a batch's cleaned versions, and any changes that must be stored with them.
-_Intake = Callable[[TableStore, DataFrame], tuple[DataFrame, list[Change]]]
-# Gives the changes that bring the large tables up to date with some versions.
-_Fold = Callable[[TableStore, DataFrame], list[Change]]
-
-
-def stream_clean_customers(
-    raw_customers: DataFrame, store_dir: str, fold_every: int = FOLD_EVERY, every: timedelta | None = None
-) -> DataFrame:
+from daybook.storage.store import Change, Table, TableStore, append, replace
+from daybook.storage.tables import CLEANED, CUSTOMERS, DAILY_METRICS, METRIC_TERMS, STREAM_REJECTS, WINNERS
+from daybook.storage.upserts import look_up, upsert
+from daybook.streaming.batches import BatchHandler, run_into_store
+
+
+def stream_clean_customers(raw_customers: DataFrame, store_dir: str, every: timedelta | None = None) -> DataFrame:
     """Keep one cleaned row per customer. An old version that arrives late overwrites nothing."""
 
-    def intake(_: TableStore, batch: DataFrame) -> tuple[DataFrame, list[Change]]:
-        return checkpointed(clean_customers(batch)), []
+    def handle(store: TableStore, batch: DataFrame) -> list[Change]:
+        winners, _ = _contest(store, CLEANED, checkpointed(clean_customers(batch)))
+        return [upsert(store, CLEANED, winners)]
 
-    store = _follow(raw_customers, store_dir, RECENTLY_CLEANED, intake, _fold_cleaned, fold_every, every)
-    return store.read(CLEANED)
+    return _follow(raw_customers, store_dir, CLEANED, handle, every)
 
 
-def stream_daily_metrics(
-    raw_customers: DataFrame, store_dir: str, fold_every: int = FOLD_EVERY, every: timedelta | None = None
-) -> DataFrame:
-    """Keep the cleaned customers and, with each batch, their metrics by day, segment and tier.
+def stream_daily_metrics(raw_customers: DataFrame, store_dir: str, every: timedelta | None = None) -> DataFrame:
+    """Keep the customers' metrics by creation day, segment and tier.
 
-    Subtracting a replaced version could not take back a NaN or a huge value, so each batch scans
-    the stored customers and makes the sums anew.
+    Subtracting a replaced version could not take back a NaN or a huge value, so the days that a
+    batch touches are summed anew, from terms that are stored in the order of their days.
     """
 
-    def intake(store: TableStore, batch: DataFrame) -> tuple[DataFrame, list[Change]]:
-        versions = checkpointed(clean_customers(batch))
-        contest = _contest(store, CLEANED, store.read(RECENTLY_CLEANED).unionByName(versions))
-        return versions, [replace(DAILY_METRICS, daily_metrics(enrich_customers(contest.outcome())))]
+    def handle(store: TableStore, batch: DataFrame) -> list[Change]:
+        winners, challenged = _contest(store, CLEANED, checkpointed(clean_customers(batch)))
+        day = utc_day("created_at").cast("string").alias("metric_date")
+        days = winners.select(day).union(challenged.select(day)).distinct()
+        terms = enrich_customers(winners).select("*", day).select(*METRIC_TERMS.schema.names)
+        summed = daily_metrics(replace_by_key(look_up(store, METRIC_TERMS, days), terms, ["id"]))
+        stored = store.read(DAILY_METRICS)
+        untouched = stored.join(days, stored["metric_date"].eqNullSafe(days["metric_date"]), "left_anti")
+        return [
+            upsert(store, CLEANED, winners),
+            upsert(store, METRIC_TERMS, terms, sort_by="metric_date"),
+            replace(DAILY_METRICS, untouched.unionByName(summed)),
+        ]
 
-    store = _follow(raw_customers, store_dir, RECENTLY_CLEANED, intake, _fold_cleaned, fold_every, every)
-    return store.read(DAILY_METRICS)
+    return _follow(raw_customers, store_dir, DAILY_METRICS, handle, every)
 
 
 def stream_upsert_customers(
-    raw_customers: DataFrame,
-    warehouse_dir: str,
-    load_time: datetime | None = None,
-    fold_every: int = FOLD_EVERY,
-    every: timedelta | None = None,
+    raw_customers: DataFrame, warehouse_dir: str, load_time: datetime | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """Clean, enrich, validate and upsert changes into the warehouse as they arrive.
 
     Each row is validated on its own, so a rejected version hides no earlier good one. Rows are
-    stamped with ``load_time``, by default the time at which they are folded into the table.
+    stamped with ``load_time``, by default the time of their batch.
     """
 
-    def intake(_: TableStore, batch: DataFrame) -> tuple[DataFrame, list[Change]]:
+    def handle(warehouse: TableStore, batch: DataFrame) -> list[Change]:
         # One pass keeps each id's best fitting version, and each unfit version as a group of its own.
         unfit = F.when(~CUSTOMER_LIMITS.fits(), F.struct(*CUSTOMER.names))
         marked = enrich_customers(clean_rows(batch)).withColumn("unfit", unfit)
         kept = checkpointed(latest_versions(marked, per=["unfit"]).drop("unfit"))
         fitting, rejects = split_by_limits(enrich_customers(kept), CUSTOMER_LIMITS)
-        return fitting.select(*CUSTOMER.names), [append(STREAM_REJECTS, rejects)]
-
-    def fold(warehouse: TableStore, versions: DataFrame) -> list[Change]:
-        contest = _contest(warehouse, WINNERS, versions)
-        customers, new_ids = _upserted(warehouse, versions, contest.winners, load_time or datetime.now(timezone.utc))
-        return [replace(CUSTOMERS, customers), replace(WINNERS, contest.outcome()), append(INSERTED, new_ids)]
-
-    return _follow(raw_customers, warehouse_dir, RECENT_WINNERS, intake, fold, fold_every, every).read(CUSTOMERS)
-
-
-def current_cleaned(store: TableStore) -> DataFrame:
-    """The cleaned customers as of the last batch of a stream that is still running."""
-    return _contest(store, CLEANED, store.read(RECENTLY_CLEANED)).outcome()
-
-
-def current_customers(warehouse: TableStore, load_time: datetime) -> DataFrame:
-    """The customer table as of the last batch, with ``load_time`` on rows not yet folded into it."""
-    versions = warehouse.read(RECENT_WINNERS)
-    winners = _contest(warehouse, WINNERS, versions).winners
-    return _upserted(warehouse, versions, winners, load_time)[0]
-
-
-def _follow(
-    stream: DataFrame,
-    store_dir: str,
-    recent: Table,
-    intake: _Intake,
-    fold: _Fold,
-    fold_every: int,
-    every: timedelta | None,
-) -> TableStore:
-    def handle(store: TableStore, batch: DataFrame, batch_id: int) -> list[Change]:
-        versions, changes = intake(store, batch)
-        if batch_id % fold_every:
-            return [*changes, append(recent, versions)]
-        return [*changes, *fold(store, store.read(recent).unionByName(versions)), clear(recent)]
-
-    store = run_into_store(stream.select(*CUSTOMER.names), store_dir, recent.name, handle, every)
-    if store.has(recent):
-        store.commit(*fold(store, store.read(recent)), clear(recent))
-    return store
-
-
-def _contest(store: TableStore, settled: Table, versions: DataFrame) -> Contest:
-    """The first batch, often a large backlog, has one version per id already and wins unopposed."""
-    stored = store.read(settled)
-    return Contest.between(stored, versions) if store.has(settled) else Contest(stored, stored, winners=versions)
-
-
-def _fold_cleaned(store: TableStore, versions: DataFrame) -> list[Change]:
-    return [replace(CLEANED, _contest(store, CLEANED, versions).outcome())]
-
-
-def _upserted(
-    warehouse: TableStore, versions: DataFrame, winners: DataFrame, load_time: datetime
-) -> tuple[DataFrame, DataFrame]:
-    """The customer table with the winners among ``versions`` put in, and the ids that are new to it."""
-    ids = versions.select(F.col("id").alias("customer_id"))
-    matched, untouched = split_by_ids(warehouse.read(CUSTOMERS), ids)
-    # A customer that the stream inserted is inserted again, so that its creation time follows the winner.
-    established = matched.join(warehouse.read(INSERTED), "customer_id", "left_anti")
-    loaded = conform_customers(enrich_customers(winners)).withColumn("load_date", F.lit(load_time))
-    new_ids = ids.distinct().join(matched, "customer_id", "left_anti")
-    return untouched.unionByName(keep_creation_times(loaded, established)), new_ids
+        winners, challenged = _contest(warehouse, WINNERS, fitting.select(*CUSTOMER.names))
+        winners = winners.withColumn("load_date", F.lit(load_time or datetime.now(timezone.utc)))
+
+        # A customer that the stream inserted is inserted again, so that its creation time follows the winner.
+        customer_id = F.col("id").alias("customer_id")
+        inserted = challenged.where("NOT is_established").select(customer_id)
+        stored = look_up(warehouse, CUSTOMERS, winners.select(customer_id)).select("customer_id", "created_at")
+        established = checkpointed(stored.join(inserted, "customer_id", "left_anti"))
+        flags = established.select(F.col("customer_id").alias("id"), F.lit(True).alias("is_established"))
+        loaded = conform_customers(enrich_customers(winners), keep=["load_date"])
+        return [
+            upsert(warehouse, CUSTOMERS, keep_creation_times(loaded, established)),
+            upsert(warehouse, WINNERS, winners.join(flags, "id", "left").fillna({"is_established": False})),
+            append(STREAM_REJECTS, rejects),
+        ]
+
+    return _follow(raw_customers, warehouse_dir, CUSTOMERS, handle, every)
+
+
+def _follow(raw: DataFrame, store_dir: str, result: Table, handle: BatchHandler, every: timedelta | None) -> DataFrame:
+    return run_into_store(raw.select(*CUSTOMER.names), store_dir, result.name, handle, every).read(result)
+
+
+def _contest(store: TableStore, table: Table, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Those of a batch's ``versions``, one per id, that win, and the stored rows that they were up against."""
+    challenged = look_up(store, table, versions.select("id"))
+    if not store.has(table):
+        return versions, challenged
+    challenged = checkpointed(challenged)
+    return checkpointed(winning_arrivals(challenged, versions)), challenged

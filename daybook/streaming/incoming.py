@@ -2,65 +2,57 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.routing import RouteRule
-from daybook.plans.landing import SHARDS_PER_FEED, land_raw
+from daybook.plans.landing import land_raw, unlanded_files
 from daybook.schemas import CUSTOMER
-from daybook.sources.files import ACCEPTED_NAMES, Pickup, pick_up_deliveries, read_incoming
-from daybook.sources.inputs import file_stream
-from daybook.storage.store import Change, TableStore
-from daybook.storage.tables import RAW_ZONE
-from daybook.streaming.batches import run_into_store
-
-_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
-
-
-def _land(
-    stream: DataFrame,
-    name: str,
-    pick_up: Callable[[DataFrame], Pickup | None],
-    lake_dir: str,
-    rules: Sequence[RouteRule],
-    shards: int,
-    every: timedelta | None,
-) -> DataFrame:
-    def handle(lake: TableStore, batch: DataFrame, _: int) -> list[Change]:
-        pickup = pick_up(batch)
-        return land_raw(lake, [pickup.feed()], rules, shards) if pickup else []
-
-    landed = run_into_store(stream, lake_dir, name, handle, every).read(RAW_ZONE)
-    return landed.select("source_name", "delivery_id", "route", *CUSTOMER.names)
+from daybook.session import new_run_folder
+from daybook.sources.files import pick_up_deliveries
+from daybook.sources.incoming_folder import read_incoming
+from daybook.sources.inputs import FILES_PER_BATCH
+from daybook.storage.store import Change, TableStore, append
+from daybook.storage.tables import FILE_QUARANTINE, RAW_ZONE
+from daybook.streaming.batches import run, run_into_store
 
 
 def stream_deliveries(
-    incoming_files: DataFrame,
-    lake_dir: str,
-    rules: Sequence[RouteRule] = (),
-    shards: int = SHARDS_PER_FEED,
-    every: timedelta | None = None,
+    incoming_files: DataFrame, lake_dir: str, rules: Sequence[RouteRule] = (), every: timedelta | None = None
 ) -> DataFrame:
     """Land a stream of deliveries. Of those under one name the last to arrive stays, in any reading order."""
-    return _land(incoming_files, "deliveries", pick_up_deliveries, lake_dir, rules, shards, every)
+
+    def handle(lake: TableStore, batch: DataFrame) -> list[Change]:
+        return land_raw(lake, [pick_up_deliveries(batch).feed()], rules)
+
+    return _landed(run_into_store(incoming_files, lake_dir, "deliveries", handle, every))
 
 
 def stream_folder(
-    spark: SparkSession, incoming_dir: str, lake_dir: str, shards: int = SHARDS_PER_FEED, every: timedelta | None = None
+    spark: SparkSession, incoming_dir: str, lake_dir: str, every: timedelta | None = None
 ) -> DataFrame:
-    """Land the files that appear anywhere under a folder, and leave them in place.
+    """Land the files that appear, or are written again, anywhere under a folder, and leave them in place.
 
-    Spark takes each path once, so a name is sent again by putting it in another subfolder. The
-    stream carries only paths, a bounded number per batch; the files are read by splittable readers.
+    Spark's file source takes each path only once, so each trigger compares the folder's listing with
+    what the lake has landed. What is unreadable goes to the lake's file quarantine.
     """
-    reader = file_stream(spark).format("binaryFile").schema(_FILE_LISTING)
-    files = reader.load(incoming_dir, pathGlobFilter=ACCEPTED_NAMES, recursiveFileLookup=True)
 
-    def pick_up(batch: DataFrame) -> Pickup | None:
-        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in batch.collect()]
-        return read_incoming(batch.sparkSession, literal_paths) if literal_paths else None
+    def land_new_files(*_: object) -> None:
+        lake = TableStore(spark, lake_dir)
+        files = unlanded_files(lake, incoming_dir)
+        for start in range(0, len(files), FILES_PER_BATCH):
+            pickup = read_incoming(spark, files[start : start + FILES_PER_BATCH])
+            lake.commit(*land_raw(lake, [pickup.feed()]), append(FILE_QUARANTINE, pickup.unreadable()))
+
+    if every:
+        ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+        run(ticks.writeStream.foreachBatch(land_new_files), new_run_folder(spark, "ticks"), every)
+    else:
+        land_new_files()
+    return _landed(TableStore(spark, lake_dir))
+
 
-    return _land(files.select("path"), "folder", pick_up, lake_dir, (), shards, every)
+def _landed(lake: TableStore) -> DataFrame:
+    return lake.read(RAW_ZONE).select("source_name", "delivery_id", "route", *CUSTOMER.names)

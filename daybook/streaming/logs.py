@@ -12,7 +12,7 @@ from daybook.operators.keyed import unseen_rows
 from daybook.operators.logs import index_entries, log_events, sliding_line_counts, total_line_counts
 from daybook.schemas import LONG
 from daybook.session import checkpointed
-from daybook.sources.files import own_file_name
+from daybook.sources.files import percent_decoded
 from daybook.sources.inputs import file_stream
 from daybook.storage.store import Change, TableStore, append, replace
 from daybook.storage.tables import COUNTED_LINES, ERROR_RATES
@@ -36,7 +36,7 @@ def stream_log_folder(
     texts = file_stream(spark).text(log_dir, pathGlobFilter=f"*{LOG_ENDING}")
     lines = texts.select(
         F.lit(host).alias("host"),
-        own_file_name().alias("log_file"),
+        percent_decoded("_metadata.file_name").alias("log_file"),
         F.lit(None).cast(LONG).alias("line_no"),
         F.col("_metadata.file_modification_time").alias("ingested_at"),
         F.col("value").alias("raw"),
@@ -47,11 +47,11 @@ def stream_log_folder(
 def stream_error_rates(log_lines: DataFrame, store_dir: str, every: timedelta | None = None) -> DataFrame:
     """Keep line and error counts per host in sliding ten-minute periods of the lines' own time.
 
-    A line that is sent again counts once. Fingerprints of the counted lines are stored by day, so
-    a batch reads and rewrites only the days that it touches, and no state grows in memory.
+    A line that is sent again counts once. The counted lines are stored by day, so a batch
+    reads and rewrites only the days that it touches, and no state grows in memory.
     """
 
-    def handle(store: TableStore, batch: DataFrame, _: int) -> list[Change]:
+    def handle(store: TableStore, batch: DataFrame) -> list[Change]:
         arrived = checkpointed(batch)
         line_days = touched(arrived, "day")
         unseen = checkpointed(unseen_rows(arrived, line_days.total(), store.read(COUNTED_LINES, line_days)))
@@ -65,6 +65,5 @@ def stream_error_rates(log_lines: DataFrame, store_dir: str, every: timedelta |
         ]
 
     timed = log_events(log_lines).dropna(subset=["logged_at"])
-    derived = {"text_hash": F.xxhash64("raw"), "day": period_number("logged_at", DAY)}
-    fingerprints = timed.withColumns(derived).select(*COUNTED_LINES.schema.names)
-    return run_into_store(fingerprints, store_dir, ERROR_RATES.name, handle, every).read(ERROR_RATES).drop("day")
+    lines = timed.withColumn("day", period_number("logged_at", DAY)).select(*COUNTED_LINES.schema.names)
+    return run_into_store(lines, store_dir, ERROR_RATES.name, handle, every).read(ERROR_RATES).drop("day")

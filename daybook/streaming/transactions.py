@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 
 from daybook.operators.keyed import unseen_rows
 from daybook.operators.transactions import assign_partition, last_partition_day
-from daybook.plans.transactions import partition_days, partition_days_mark
+from daybook.plans.transactions import partition_days, partition_days_mark, stored_alongside
 from daybook.schemas import TRANSACTION
+from daybook.session import checkpointed
 from daybook.storage.store import Change, TableStore, append
 from daybook.storage.tables import TRANSACTIONS
-from daybook.streaming.batches import run_into_store, touched
+from daybook.streaming.batches import run_into_store
 
 
 def stream_transactions(
@@ -20,15 +21,13 @@ def stream_transactions(
 ) -> DataFrame:
     """Store each distinct transaction once, however much later it is sent again.
 
-    The table itself is the memory: a batch is compared with just the partitions that it touches.
+    The table itself is the memory: a batch is compared with just the days and times that it touches.
     ``first_day`` and ``run_day`` lay out a new table; an existing one keeps its partitions.
     """
 
-    def handle(warehouse: TableStore, batch: DataFrame, _: int) -> list[Change]:
-        arrived = assign_partition(batch, *partition_days(warehouse))
-        partitions = touched(arrived, "partition_name")
-        stored = warehouse.read(TRANSACTIONS, partitions)
-        return [append(TRANSACTIONS, unseen_rows(arrived, partitions.total(), stored))]
+    def handle(warehouse: TableStore, batch: DataFrame) -> list[Change]:
+        arrived = checkpointed(assign_partition(batch, *partition_days(warehouse)))
+        return [append(TRANSACTIONS, unseen_rows(arrived, arrived.count(), stored_alongside(warehouse, arrived)))]
 
     warehouse = TableStore(customer_transactions.sparkSession, warehouse_dir)
     if not partition_days(warehouse):

@@ -37,8 +37,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def samples_root() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the sample tables")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples_root: str) -> str:
+    return os.path.join(samples_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import io
+import json
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from itertools import count
@@ -72,6 +74,29 @@ def stopping_at_commit(number: int, published: bool = False) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def logged_tasks(spark: SparkSession, log_dir: Path) -> Iterator[dict[int, list[dict]]]:
+    """The metrics of each stage's tasks in this block, filled in from an event log when it ends."""
+    jvm, context, stages = spark._jvm, spark._jsc.sc(), defaultdict(list)
+    log_dir.mkdir()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(log_dir.as_uri()), settings, context.hadoopConfiguration()
+    )
+    context.listenerBus().waitUntilEmpty()
+    logger.start()
+    context.addSparkListener(logger)
+    try:
+        yield stages
+    finally:
+        context.listenerBus().waitUntilEmpty(120_000)
+        context.removeSparkListener(logger)
+        logger.stop()
+    for event in map(json.loads, (log_dir / "events").read_text().splitlines()):
+        if event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
+            stages[event["Stage ID"]].append(event["Task Metrics"])
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")

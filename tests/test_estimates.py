@@ -27,8 +27,8 @@ from tests.helpers import frame, rows_of
 
 
 @pytest.fixture(scope="module")
-def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def large_dir(samples_root):
+    return os.path.join(samples_root, "sf0.1")
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])

@@ -5,15 +5,17 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import groupby
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators import keyed
 from daybook.operators.components import connected_components
-from daybook.operators.ordered import as_of_join, fold_runs, number_rows, with_previous
-from daybook.schemas import LONG, schema_of
-from tests.helpers import assert_rows, frame, plan_of
+from daybook.operators.ordered import as_of_join, fold_runs, number_rows, state_runs, with_previous
+from daybook.operators.raw_reports import customer_history
+from daybook.schemas import CUSTOMER, LONG, schema_of
+from tests.helpers import MANY_TASKS, assert_rows, frame, logged_tasks, plan_of
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -67,6 +69,30 @@ def test_fold_runs_joins_runs_across_slices(spark, width):
     assert_rows(runs, expected)
 
 
+def test_state_runs_joins_runs_across_ranges(spark):
+    long_run = points_frame(spark, [(5, at, int(at == 2_000)) for at in range(2_002)])
+    rows = timelines_frame(spark).union(long_run)
+    in_one_slice = fold_runs(rows, ["key"], F.col("at"), F.lit(0), F.col("value"))
+    assert_rows(state_runs(rows, ["key"], F.col("at"), F.col("value")), in_one_slice)
+
+
+@pytest.mark.parametrize("partitions", [200, pytest.param(2_000, marks=pytest.mark.slow)])
+def test_no_task_of_a_customer_history_gathers_the_hot_account(spark, tmp_path, partitions):
+    cluster = spark.newSession()
+    for setting in {**MANY_TASKS, "spark.sql.shuffle.partitions": partitions}.items():
+        cluster.conf.set(*setting)
+    versions = cluster.range(60_000, numPartitions=4).selectExpr(
+        "if(id % 3 = 0, 7, id div 6) AS id", "timestamp_seconds(id * 20) AS updated_at", "hash(id) % 2000D AS value"
+    )
+    with logged_tasks(cluster, tmp_path / "log") as stages:
+        customer_history(versions.to(CUSTOMER)).write.format("noop").save(mode="append")
+    shuffled = [[task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks] for tasks in stages.values()]
+    assert max(map(sum, shuffled)) == 60_000
+    for rows in shuffled:
+        # A stage of one task has a summary row per range.
+        assert max(rows) <= (partitions if len(rows) == 1 else 4 * max(median(rows), 3))
+
+
 def test_as_of_join_takes_the_latest_version_not_after_the_event(spark):
     chance = random.Random(2)
 

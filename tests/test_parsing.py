@@ -98,3 +98,9 @@ def test_an_unfit_field_is_null_and_spoils_no_other(spark):
         (2, None, "", 1000.0),
         (3, -4, None, None),
     ]
+
+
+def test_a_json_value_of_any_type_fits_a_text_field_but_no_other(spark):
+    body = '[{"id": [1], "name": {"a": 1}, "phone": 5550100, "value": {}}]'
+    records = api_records(frame(spark, "api_responses", [{"http_status": 200, "body": body}]))
+    assert rows_of(records, "id", "name", "phone", "value") == [(None, '{"a":1}', "5550100", None)]

@@ -7,17 +7,19 @@ from datetime import date
 
 import pytest
 
+from daybook.functions.times import utc
+from daybook.operators import keyed
 from daybook.operators.cleaning import clean_customers
 from daybook.operators.enrichment import enrich_customers
 from daybook.operators.logs import index_entries
 from daybook.operators.quality import quality_checks
 from daybook.operators.routing import extract_window
 from daybook.operators.series_reports import idle_points, last_two_points
-from daybook.operators.warehouse import upsert_customers
+from daybook.operators.warehouse import upsert_customers, upserted_rows
 from daybook.queries import alerts, logs, metrics, transactions
 from daybook.sources.api import api_records
 from daybook.sources.inputs import read_input
-from tests.helpers import frame, plan_of
+from tests.helpers import assert_rows, frame, plan_of
 
 DAY = date(2024, 3, 2)
 
@@ -38,6 +40,17 @@ def test_a_modest_upsert_leaves_the_stored_rows_where_they_are(spark, many_tasks
     assert re.findall(r"(\w+) LeftAnti", plan_of(upserted)) == ["BroadcastHashJoin"]
 
 
+def test_a_large_upsert_scans_and_joins_the_stored_table_once(spark, many_tasks, sample_dir, monkeypatch):
+    stored = read_input(spark, sample_dir, "dwh_customers")
+    loaded = frame(spark, "dwh_customers", [{"customer_id": n, "created_at": utc(2024, 3, 2)} for n in range(-9, 900)])
+    broadcast = upsert_customers(stored, loaded)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 1)
+    for upserted in (upsert_customers(stored, loaded), upserted_rows(stored, loaded)):
+        steps = operators(upserted)
+        assert (steps.count("Scan"), sum(step.endswith("Join") for step in steps)) == (1, 1)
+    assert_rows(upsert_customers(stored, loaded), broadcast)
+
+
 def test_day_filters_reach_the_scan(spark, sample_dir):
     window = plan_of(extract_window(read_input(spark, sample_dir, "raw_customers"), DAY, DAY))
     assert "GreaterThan(updated_at" in window and "LessThanOrEqual(updated_at" in window

@@ -8,9 +8,12 @@ from datetime import date
 import pytest
 
 from daybook.functions.times import utc
+from daybook.operators.enrichment import enrich_customers
 from daybook.operators.recovery import delete_days
 from daybook.plans import recovery
+from daybook.plans.loading import load_customers
 from daybook.queries.warehouse import new_warehouse
+from daybook.schemas import CUSTOMER
 from daybook.storage.store import TableStore
 from daybook.storage.tables import CUSTOMERS, ENRICHED_ZONE, METRICS, ROLLBACK_NOTICES, ROLLBACK_REQUESTS
 from tests.helpers import frame, rows_of, stopping_at_commit, write_inputs
@@ -88,6 +91,22 @@ def test_alerts_roll_a_day_back_once_and_report_the_same_after_retries(spark, wa
     assert rows_of(requests) == [(BAD_DAY, '{"conf":{"date":"2024-03-03"}}')]
 
 
+def test_a_new_alert_rolls_a_reloaded_day_back_again(spark, warehouse_dir, lake_dir):
+    # The alerts are made up for the test.
+    payload = json.dumps({"status": "firing", "labels": {"severity": "critical"}})
+
+    def alerted_at(*hours):
+        alerts = frame(spark, "alerts", [{"received_at": utc(2024, 3, 3, hour), "payload": payload} for hour in hours])
+        return rows_of(recovery.rollback_on_alerts(alerts, warehouse_dir, lake_dir))
+
+    assert alerted_at(5) == [(BAD_DAY, 1, 2, 1, 2)]
+    reloaded = enrich_customers(frame(spark, CUSTOMER, [{"id": number} for number in range(10, 15)]))
+    load_customers(reloaded, warehouse_dir, utc(2024, 3, 3, 8))
+    assert alerted_at(5) == [(BAD_DAY, 1, 2, 1, 2)] and sizes(spark, warehouse_dir, lake_dir)[0] == 7
+    assert alerted_at(5, 9) == alerted_at(5, 9) == [(BAD_DAY, 2, 5, 0, 0)]
+    assert sizes(spark, warehouse_dir, lake_dir) == (2, 1, 4, 2)
+
+
 def test_a_mistyped_folder_is_an_error_and_changes_nothing(spark, warehouse_dir, lake_dir):
     with pytest.raises(FileNotFoundError):
         recovery.rollback_day(spark, warehouse_dir, f"{lake_dir}-typo", BAD_DAY)

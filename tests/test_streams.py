@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 import os
+import time
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -10,6 +15,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from daybook.functions.times import utc
+from daybook.plans.loading import append_checks, load_metrics
+from daybook.plans.recovery import backup_customers, restore_warehouse, rollback_day
 from daybook.queries import (
     alerts_sql,
     customers_sql,
@@ -23,15 +30,16 @@ from daybook.queries.calendar import CURRENT_LOAD_TIME, CURRENT_RUN_DAY, FIRST_P
 from daybook.queries.warehouse import new_warehouse
 from daybook.schemas import CUSTOMER, INPUT_TABLES
 from daybook.sources.inputs import stream_parquet
+from daybook.storage import upserts
 from daybook.storage.store import TableStore
-from daybook.storage.tables import CUSTOMERS, STREAM_REJECTS
+from daybook.storage.tables import CUSTOMERS, FILE_QUARANTINE, RAW_ZONE, STREAM_REJECTS
 from daybook.streaming import batches, customers
 from daybook.streaming.alerts import stream_alert_groups, stream_rollback_days
 from daybook.streaming.incoming import stream_deliveries, stream_folder
 from daybook.streaming.logs import stream_error_rates, stream_log_folder, stream_logs
 from daybook.streaming.metrics import stream_cpu_usage
 from daybook.streaming.transactions import stream_transactions
-from tests.helpers import arrow_table, assert_matches_sql, rows_of, stopping_at_commit
+from tests.helpers import arrow_table, assert_matches_sql, logged_tasks, rows_of, stopping_at_commit
 
 upsert = partial(customers.stream_upsert_customers, load_time=CURRENT_LOAD_TIME)
 
@@ -39,7 +47,7 @@ STREAMS = {
     "incoming": (stream_deliveries, "incoming_files", extraction_sql.STREAM_INCOMING),
     "clean": (customers.stream_clean_customers, "raw_customers", customers_sql.STREAM_CLEAN_CUSTOMERS),
     "metrics": (customers.stream_daily_metrics, "raw_customers", customers_sql.STREAM_DAILY_METRICS),
-    "upsert": (partial(upsert, fold_every=2), "raw_customers", warehouse_sql.STREAM_UPSERT_CUSTOMERS),
+    "upsert": (upsert, "raw_customers", warehouse_sql.STREAM_UPSERT_CUSTOMERS),
     "transactions": (
         partial(stream_transactions, first_day=FIRST_PARTITION_DAY, run_day=CURRENT_RUN_DAY),
         "customer_transactions",
@@ -94,32 +102,95 @@ def test_a_stream_with_a_new_checkpoint_replays_and_skips_nothing(spark, awkward
     assert_matches_sql(cleaned, awkward_dir, customers_sql.STREAM_CLEAN_CUSTOMERS)
 
 
-def test_customers_are_current_between_folds_without_a_rewrite(spark, tmp_path_factory):
-    changes_dir, warehouse_dir = tmp_path_factory.mktemp("changes"), str(tmp_path_factory.mktemp("warehouse"))
+def version_arrives(changes_dir, number, day, **fields):
+    version = {"id": number, "created_at": utc(2024, 1, day), "updated_at": utc(2024, 3, day), **fields}
+    name = f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(arrow_table(CUSTOMER, [version]), changes_dir / f".{name}")
+    (changes_dir / f".{name}").rename(changes_dir / name)
 
-    def arrive(day, **fields):
-        version = {"id": 1, "created_at": utc(2024, 1, day), "updated_at": utc(2024, 3, day), **fields}
-        pq.write_table(arrow_table(CUSTOMER, [version]), changes_dir / f"{day}.parquet")
-        return upsert(stream_parquet(spark, str(changes_dir), CUSTOMER), warehouse_dir)
 
-    files = arrive(1).inputFiles()
-    with stopping_at_commit(1, published=True):
-        arrive(2)
-    warehouse = TableStore(spark, warehouse_dir)
-    assert warehouse.read(CUSTOMERS).inputFiles() == files
-    assert rows_of(customers.current_customers(warehouse, CURRENT_LOAD_TIME), "created_at") == [(utc(2024, 1, 2),)]
+@contextmanager
+def left_running(spark, job):
+    """Run a stream beside the test, and give a function that waits until a condition holds."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, every=timedelta(seconds=1))
+
+        def wait_until(holds):
+            deadline = time.monotonic() + 180
+            while not holds():
+                assert not running.done() or running.result() is None
+                assert time.monotonic() < deadline
+                time.sleep(0.2)
+
+        try:
+            yield wait_until
+        finally:
+            for query in spark.streams.active:
+                query.stop()
 
-    assert rows_of(arrive(3, value=1e9), "created_at") == [(utc(2024, 1, 2),)]
+
+def test_every_job_sees_every_batch_of_a_stream_that_keeps_running(spark, tmp_path_factory, monkeypatch):
+    monkeypatch.setattr(upserts, "REWRITE_SHARE", 100)
+    changes_dir, warehouse_dir = tmp_path_factory.mktemp("changes"), str(tmp_path_factory.mktemp("warehouse"))
+    with left_running(spark, partial(upsert, stream_parquet(spark, str(changes_dir), CUSTOMER), warehouse_dir)) as wait:
+        for number in (1, 2, 3):
+            version_arrives(changes_dir, number, 15)
+            wait(lambda: TableStore(spark, warehouse_dir).version == number)
+        assert rows_of(TableStore(spark, warehouse_dir).read(CUSTOMERS), "customer_id") == [(1,), (2,), (3,)]
+        assert backup_customers(spark, warehouse_dir, CURRENT_RUN_DAY).count() == 3
+        assert rows_of(load_metrics(spark, warehouse_dir, CURRENT_RUN_DAY), "customer_count") == [(1,)] * 3
+        assert rows_of(append_checks(spark, warehouse_dir, CURRENT_RUN_DAY), "records_checked") == [(3,)] * 2
+
+
+@pytest.mark.parametrize(
+    "undo", [lambda spark, store, day: rollback_day(spark, store, f"{store}/lake", day), restore_warehouse]
+)
+def test_a_rolled_back_version_does_not_return(spark, tmp_path_factory, undo):
+    changes_dir, warehouse_dir = tmp_path_factory.mktemp("changes"), str(tmp_path_factory.mktemp("warehouse"))
+    TableStore(spark, f"{warehouse_dir}/lake").commit()
+
+    def arrive(day, load_day, **fields):
+        version_arrives(changes_dir, 1, day, **fields)
+        changes = stream_parquet(spark, str(changes_dir), CUSTOMER)
+        return rows_of(upsert(changes, warehouse_dir, load_time=utc(2024, 3, load_day)), "created_at", "updated_at")
+
+    arrive(1, load_day=1)
+    assert arrive(2, load_day=2) == arrive(3, load_day=2, value=1e9) == [(utc(2024, 1, 2), utc(2024, 3, 2))]
     assert rows_of(TableStore(spark, warehouse_dir).read(STREAM_REJECTS), "value") == [(1e9,)]
+    undo(spark, warehouse_dir, date(2024, 3, 2))
+    assert arrive(1, load_day=3) == [(utc(2024, 1, 1), utc(2024, 3, 1))]
+
+
+# For each stream, the columns of made-up input row number ``id``.
+_VERSION = "id", "timestamp_seconds(id * 500) AS created_at", "timestamp_seconds(id) AS updated_at", "1D * id AS value"
+_ALERT = "to_json(named_struct('status', 'firing', 'labels', map('instance', string(id)))) AS payload"
+GENERATED = {
+    "metrics": _VERSION,
+    "upsert": _VERSION,
+    "transactions": ("id AS transaction_id", "timestamp_seconds(id) AS transaction_date"),
+    "alert groups": ("timestamp_seconds(id) AS received_at", _ALERT),
+}
 
 
-def test_cleaned_customers_are_current_between_folds(spark, awkward_dir, tmp_path_factory):
-    changes_dir, store_dir = tmp_path_factory.mktemp("changes"), str(tmp_path_factory.mktemp("store"))
-    deliver(awkward_dir, "raw_customers", changes_dir, 0, 1, 2, 3)
-    with stopping_at_commit(4, published=True):
-        customers.stream_clean_customers(stream_parquet(spark, str(changes_dir), CUSTOMER, 1), store_dir)
-    current = customers.current_cleaned(TableStore(spark, store_dir))
-    assert_matches_sql(current, awkward_dir, customers_sql.STREAM_CLEAN_CUSTOMERS)
+@pytest.mark.parametrize("stream", GENERATED)
+def test_a_small_batch_after_a_large_one_reads_and_writes_little(spark, tmp_path, stream):
+    (job, name, _), large = STREAMS[stream], 40_000
+    small_files = spark.newSession()
+    small_files.conf.set("spark.sql.files.maxRecordsPerFile", 2_000)
+
+    def arrive(first, last):
+        rows = spark.range(first, last, numPartitions=1).selectExpr(*GENERATED[stream])
+        rows.write.parquet(f"{tmp_path}/in", mode="append")
+        return partial(job, stream_parquet(small_files, f"{tmp_path}/in", INPUT_TABLES[name]), f"{tmp_path}/store")
+
+    arrive(0, large)()
+    run = arrive(large // 2, large // 2 + 1)
+    with logged_tasks(spark, tmp_path / "log") as stages:
+        run()
+    tasks = [task for stage in stages.values() for task in stage]
+    assert 0 < sum(task["Input Metrics"]["Records Read"] for task in tasks) < large / 4
+    # The table of metrics has a row per day and cohort, however many customers there are.
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) < (1_000 if stream == "metrics" else 5)
 
 
 def test_folder_stream_lands_new_files_and_a_name_sent_again_replaces_the_earlier(spark, tmp_path):
@@ -140,6 +211,18 @@ def test_folder_stream_lands_new_files_and_a_name_sent_again_replaces_the_earlie
     assert landed() == [("a [1].json", 4), ("b.csv", 2)]
     arrive("tuesday/copied with its old date.json", '{"id":5}\n', -90 * 86_400)
     assert landed()[-1] == ("copied with its old date.json", 5)
+    arrive("tuesday/a [1].json", '{"id":6}\nbroken', 5)
+    arrive("wednesday/b.csv", "", 6)
+    assert landed() == landed() == [("a [1].json", 6), ("copied with its old date.json", 5)]
+    assert rows_of(TableStore(spark, f"{tmp_path}/lake").read(FILE_QUARANTINE), "line_no", "content") == [(2, "broken")]
+
+
+def test_a_folder_is_watched_until_the_stream_is_stopped(spark, tmp_path_factory):
+    incoming, lake_dir = tmp_path_factory.mktemp("incoming"), str(tmp_path_factory.mktemp("lake"))
+    (incoming / "a.json").write_text('{"id":1}')
+    with left_running(spark, partial(stream_folder, spark, str(incoming), lake_dir)) as wait:
+        wait(lambda: TableStore(spark, lake_dir).version)
+    assert rows_of(TableStore(spark, lake_dir).read(RAW_ZONE), "id") == [(1,)]
 
 
 def test_text_logs_are_indexed_from_a_folder(spark, tmp_path):
