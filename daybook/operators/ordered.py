@@ -144,7 +144,8 @@ def state_runs(rows: DataFrame, keys: Sequence[str], position: Column, state: Co
     )
     own = F.struct("key", "state")
     across, within = Window.orderBy("_range"), Window.partitionBy("_range").orderBy("key", "position")
-    ends = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.max_by(own, F.struct("key", "position")).alias("end"))
+    last_row = F.max_by(own, F.struct("key", "position"))
+    ends = ranged.groupBy("_range").agg(F.count("*").alias("size"), last_row.alias("end"))
     before = ends.select(
         "_range",
         F.lag("end").over(across).alias("row_before"),
@@ -160,7 +161,8 @@ def state_runs(rows: DataFrame, keys: Sequence[str], position: Column, state: Co
     starts, start = numbered.where(~own.eqNullSafe(F.col("previous"))), F.struct("number", "key", "position")
     firsts = starts.groupBy("_range").agg(F.min(start).alias("first"))
     after = firsts.select("_range", F.lead("first").over(across).alias("run_after"))
-    runs = starts.join(F.broadcast(after), "_range").withColumn("next", F.coalesce(F.lead(start).over(within), "run_after"))
+    next_start = F.coalesce(F.lead(start).over(within), "run_after")
+    runs = starts.join(F.broadcast(after), "_range").withColumn("next", next_start)
     return runs.select(
         "key.*",
         "state",

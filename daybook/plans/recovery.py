@@ -146,7 +146,9 @@ def rehearse_rollback(
     return compare_customers(before, restore_warehouse(spark, warehouse_dir, run_day))
 
 
-def _roll_back(warehouse: TableStore, lake: TableStore, days: Sequence[date], cause: str, *on_completion: Change) -> None:
+def _roll_back(
+    warehouse: TableStore, lake: TableStore, days: Sequence[date], cause: str, *on_completion: Change
+) -> None:
     """Three commits: warehouse, lake, notice. Repeating one that already happened deletes nothing.
 
     Rollbacks are counted as they complete, so all attempts at one have the same number.

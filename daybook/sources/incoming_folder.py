@@ -27,7 +27,9 @@ from daybook.sources.feed import CUSTOMER_AS_TEXT
 from daybook.sources.files import CSV, JSON, PARQUET, Pickup, data_lines, parse_lines, percent_decoded
 from daybook.storage.folders import Folder, ListedFile
 
-_DELIVERY = schema_of(delivery_id=LONG, file_name=TEXT, arrived_at=TIME, data_type=TEXT, size=LONG, path=TEXT, fault=TEXT)
+_DELIVERY = schema_of(
+    delivery_id=LONG, file_name=TEXT, arrived_at=TIME, data_type=TEXT, size=LONG, path=TEXT, fault=TEXT
+)
 _SPLIT_LINE = schema_of(path=TEXT, split_start=LONG, row=LONG, line=TEXT, record=CUSTOMER_AS_TEXT)
 
 # Spark's names for the errors that a file is to blame for. Any other error stops the job.
@@ -63,8 +65,8 @@ def read_incoming(spark: SparkSession, files: Sequence[ListedFile]) -> Pickup:
     filled = [file for file in readable if file.size]
     texts, text_faults = _read_each(spark, _text_lines, [file for file in filled if not file.name.endswith(PARQUET)])
     tables, table_faults = _read_each(spark, _parquet_rows, [file for file in filled if file.name.endswith(PARQUET)])
-    faults = text_faults | table_faults
-    deliveries = delivery_rows(spark, files, path=[file.path for file in readable], fault=list(map(faults.get, readable)))
+    faults = list(map((text_faults | table_faults).get, readable))
+    deliveries = delivery_rows(spark, files, path=[file.path for file in readable], fault=faults)
 
     lines = union_sources(no_rows(spark, _SPLIT_LINE), *texts)
     splits = lines.groupBy("path", "split_start").agg(F.max("row").alias("last_row"), F.count("*").alias("lines"))
@@ -97,8 +99,8 @@ def _read_each(
             raise
     if len(files) == 1:
         return [], {files[0]: fault[0]}
-    middle = len(files) // 2
-    (rows, faults), (more_rows, more_faults) = (_read_each(spark, read, half) for half in (files[:middle], files[middle:]))
+    rows, faults = _read_each(spark, read, files[: len(files) // 2])
+    more_rows, more_faults = _read_each(spark, read, files[len(files) // 2 :])
     return rows + more_rows, faults | more_faults
 
 

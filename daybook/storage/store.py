@@ -192,7 +192,8 @@ class TableStore:
         if table.gather:
             # Unlike repartitioning, rebalancing splits a large partition over many tasks.
             rows = rows.hint("rebalance", table.partition_by)
-        rows.sortWithinPartitions(table.partition_by, *table.sort_by).write.partitionBy(table.partition_by).parquet(path)
+        rows = rows.sortWithinPartitions(table.partition_by, *table.sort_by)
+        rows.write.partitionBy(table.partition_by).parquet(path)
         return [f"{folder}/{name}" for name in Folder(self.spark, path).names(f"{table.partition_by}=*")]
 
     def _publish(self, folders: dict[str, list[str]], marks: Mapping[str, Any]) -> None:

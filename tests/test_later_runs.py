@@ -37,7 +37,8 @@ def test_a_second_feed_keeps_the_first_and_numbers_on(spark, tmp_path):
 
 
 def test_two_loads_hold_all_that_one_holds_with_no_key_twice(spark, awkward_dir):
-    twice, once = (load(spark, awkward_dir) for load in (transactions.append_transactions, transactions.load_transactions))
+    twice = transactions.append_transactions(spark, awkward_dir)
+    once = transactions.load_transactions(spark, awkward_dir)
     keys = rows_of(twice, "transaction_id", "transaction_date")
     assert len(keys) == len(set(keys))
     assert set(rows_of(once.drop("transaction_id"))) <= set(rows_of(twice.drop("transaction_id")))
@@ -48,7 +49,8 @@ def test_the_daily_run_advances_the_transaction_partitions(spark, tmp_path):
     append_transactions(feed(spark, (1, 9, "soon"), (2, 10, "later")), warehouse_dir, FIRST_DAY, FIRST_DAY)
     sources = frame(spark, "raw_customers", []), frame(spark, "api_responses", [])
     daily_load(*sources, f"{tmp_path}/exports", f"{tmp_path}/lake", warehouse_dir, date(2024, 3, 2))
-    assert rows_of(TableStore(spark, warehouse_dir).read(TRANSACTIONS), "partition_name") == [("2024-03-09",), ("default",)]
+    stored = TableStore(spark, warehouse_dir).read(TRANSACTIONS)
+    assert rows_of(stored, "partition_name") == [("2024-03-09",), ("default",)]
 
 
 def test_the_log_index_grows_by_new_and_late_lines(spark, tmp_path):
@@ -63,7 +65,8 @@ def test_the_log_index_grows_by_new_and_late_lines(spark, tmp_path):
 
 
 def test_summaries_of_a_further_day_leave_the_earlier_ones(spark, tmp_path):
-    samples = frame(spark, "metric_samples", [{"metric": "up", "ts": utc(2024, 3, day), "value": day} for day in (1, 2, 3)])
+    rows = [{"metric": "up", "ts": utc(2024, 3, day), "value": day} for day in (1, 2, 3)]
+    samples = frame(spark, "metric_samples", rows)
     downsample_metrics(samples.where("value = 1"), str(tmp_path))
     for _ in range(2):
         extend_summaries(samples, str(tmp_path), date(2024, 3, 2))
@@ -103,7 +106,8 @@ def test_empty_appends_leave_no_trace(spark, tmp_path):
 
 
 def test_tiers_can_come_from_a_table(spark, tmp_path):
-    pq.write_table(pa.table({"tier_id": [2, 1], "tier_name": ["odd", "even"], "discount": [0.5, 0]}), tmp_path / "tiers")
+    tiers = pa.table({"tier_id": [2, 1], "tier_name": ["odd", "even"], "discount": [0.5, 0]})
+    pq.write_table(tiers, tmp_path / "tiers")
     frame(spark, CUSTOMER, [{"id": 4, "value": 8}, {"id": 5, "value": 8}]).write.parquet(f"{tmp_path}/cleaned")
     enriched = enrich_zone(spark, f"{tmp_path}/cleaned", f"{tmp_path}/enriched", f"{tmp_path}/tiers")
     assert rows_of(enriched, "tier_name", "discounted_value") == [("even", 8), ("odd", 4)]

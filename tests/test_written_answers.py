@@ -183,7 +183,8 @@ def test_rollback_impact(run):
 
 def test_reconcile_zone_warehouse(run):
     day = MAR_1.date()
-    zone = table("zone_copy run_date id value", *(("live", day, *row) for row in ((1, 1.005), (2, math.nan), (3,), (4,))))
+    values = (1, 1.005), (2, math.nan), (3,), (4,)
+    zone = table("zone_copy run_date id value", *(("live", day, *row) for row in values))
     loads = (1, MAR_1, Decimal("1.01")), (2, MAR_1), (3, MAR_2), (4, None), (5, MAR_1), (6, FEB_29)
     stored = table("customer_id load_date original_value", *loads)
     assert_rows(
@@ -317,7 +318,8 @@ def test_panels_take_the_latest_finite_sample_of_the_last_five_minutes(run):
 
 
 def test_label_values(run):
-    samples = [row for value in ("prod", "prod", "Prod", "", None) for row in series("up", {"environment": value}, (9, 0))]
+    values = "prod", "prod", "Prod", "", None
+    samples = [row for value in values for row in series("up", {"environment": value}, (9, 0))]
     found = run(metrics.label_values, metric_samples=samples + series("up", {"instance": "a"}, (0, 1)))
     assert_rows(found, [("up", "environment", "Prod"), ("up", "environment", "prod")])
 
@@ -333,7 +335,8 @@ def test_scrape_gaps(run):
 def test_throughput_and_summaries_of_a_counter(run):
     points = (-1, 10), (0, 14), (0, 15), (100, math.inf), (299, 3), (7_200, 3)
     samples = series("spark_metrics_records_processed_total", {}, *points)
-    assert_rows(run(metrics.records_throughput, metric_samples=samples), [(None, at(0), 8.0, 1), (None, at(7_200), 0.0, 0)])
+    throughput = run(metrics.records_throughput, metric_samples=samples)
+    assert_rows(throughput, [(None, at(0), 8.0, 1), (None, at(7_200), 0.0, 0)])
     assert_rows(
         run(metrics.downsample_metrics, metric_samples=samples).drop("metric", "label_set"),
         [(at(-300), 1, 10.0, 10.0, 10.0, 10.0), (at(0), 2, 3.0, 15.0, 9.0, 3.0), (at(7_200), 1, 3.0, 3.0, 3.0, 3.0)],
