@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import codecs
+import re
+import string
+import struct
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +22,12 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_CHUNKS = 400_000
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+_BEFORE, _BETWEEN = 1, 2
+# Latin, Greek and Cyrillic letters, after at most one space.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΣ-ϵЀ-ҁ]+")
+# A byte-level vocabulary writes printable bytes as themselves, and the others as the characters from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -51,7 +61,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
 class ChunkEncoder:
     """Gives a tokenizer's own ids, but tokenizes a word that recurs only once.
 
-    A byte-level tokenizer never merges across the end of a word or across the space that opens one,
+    A byte-level tokenizer never merges across the end of a word or across the white space before one,
     so texts are cut there and the chunks' ids are remembered. Other tokenizers get whole texts.
     """
 
@@ -66,10 +76,10 @@ class ChunkEncoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
-            and not any(token.lstrip or token.rstrip or any(map(str.isspace, token.content)) for token in added)
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+            and all(re.fullmatch(r"[<\[]\S*", token.content) for token in added)
         )
-        self._opens_word = np.arange(256) > 0x20
-        self._opens_word[[*_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
+        self._cuts_between = _sure_boundaries([token.content.encode() for token in added])
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds between the texts."""
@@ -86,18 +96,41 @@ class ChunkEncoder:
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._splits_at_words:
-            is_cut[:-2] = (data[:-1] == 0x20) & self._opens_word[data[1:]]
-            is_cut[1:-1] |= (data[1:] == 0x0A) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+            pairs = self._cuts_between[data[:-1].astype(np.uint16) << 8 | data[1:]]
+            is_cut[:-2] = pairs & _BEFORE
+            # A space that ends a text doesn't open the next text's word.
+            is_cut[bounds - 1] = False
+            is_cut[1:-1] |= pairs & _BETWEEN > 0
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
     def _tokenize(self, chunk: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(chunk, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        if self._splits_at_words and _PLAIN_WORD.fullmatch(chunk):
+            # A single pre-token needs only the merges, which cost a third of the whole pipeline.
+            symbols, _ = codecs.charmap_decode(chunk.encode(), "strict", _BYTE_SYMBOLS)
+            numbers = [token.id for token in self._tokenizer.model.tokenize(symbols)]
+        else:
+            numbers = self._tokenizer.encode(chunk, add_special_tokens=False).ids
+        ids = struct.pack(f"<{len(numbers)}I", *numbers)
         if len(chunk) <= 32:
             self._known[chunk] = ids
         return ids
 
 
+def _sure_boundaries(special_tokens: Sequence[bytes]) -> np.ndarray:
+    """For each pair of bytes, whether a pre-token surely starts at the first, at the second, or at both."""
+    printable = range(0x21, 0x7F)
+    word_openers = set(range(0x21, 0x100)) - {*_SPACE_LEADS, *(token[0] for token in special_tokens)}
+    table = np.zeros((256, 256), np.uint8)
+    table[ord(" "), list(word_openers)] = _BEFORE
+    table[ord("\n"), list(word_openers)] = _BEFORE | _BETWEEN
+    table[printable, ord("\n")] = _BETWEEN
+    table[np.ix_(list((string.ascii_letters + string.digits).encode()), list(string.punctuation.encode()))] = _BETWEEN
+    for token in special_tokens:
+        table[list(token[:-1]), list(token[1:])] = 0
+    return table.ravel()
+
+
 def _cut_pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int, end_id: int) -> pa.RecordBatch:
     sizes = np.diff(bounds) + 1
     piece_bounds = arrays.bounds_of(-(-sizes // capacity))
