@@ -26,6 +26,7 @@ from daybook.session import checkpointed
 HASH_BITS = 32
 # Long vectors make for smaller shards, so that one never holds more components than this.
 _SHARD_COMPONENTS = 8 << 20
+_ROWS_IN_CACHE = 512
 
 
 def nearest_neighbours(
@@ -104,6 +105,7 @@ class PrefixForest:
         self.planes = np.random.default_rng(seed).standard_normal((trees, vectors.shape[1], HASH_BITS))
         norms = np.linalg.norm(vectors, axis=1)
         self.shortest, self.longest = norms.min(), norms.max()
+        self.scaled = (vectors / self.longest).astype(np.float32)
         self.repeated_ids = len(ids) - len(arrays.sorted_set(ids))
         keys = self._keys(vectors)
         order = np.argsort(keys, axis=1)
@@ -112,7 +114,9 @@ class PrefixForest:
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, recall: float) -> list[tuple[np.ndarray, np.ndarray]]:
         """The ids and scores that each query finds, best first."""
         keys = self._keys(queries).T.copy()
-        return [self._ascend(*query, k, recall) for query in zip(ids, queries, keys, self._descend(keys))]
+        # The levels at which most trees hold fewer than k vectors are climbed in a single step.
+        first_stops = np.median(self._descend(keys, reach=k), axis=1).astype(int)
+        return [self._ascend(*query, k, recall) for query in zip(ids, queries, keys, self._descend(keys), first_stops)]
 
     def _keys(self, vectors: np.ndarray) -> np.ndarray:
         keys = np.empty((len(self.planes), len(vectors)), np.int64)
@@ -121,37 +125,42 @@ class PrefixForest:
             keys[tree] |= tree << HASH_BITS
         return keys
 
-    def _descend(self, keys: np.ndarray) -> np.ndarray:
-        """The length of each key's longest prefix in its tree, which an adjacent entry shares."""
+    def _descend(self, keys: np.ndarray, reach: int = 1) -> np.ndarray:
+        """The length of the longest prefix that each key shares with ``reach`` entries on one side of it."""
         place = np.searchsorted(self.keys, keys)
-        nearest = np.minimum(self.keys.take(place - 1, mode="clip") ^ keys, self.keys.take(place, mode="clip") ^ keys)
-        return HASH_BITS - np.frexp(nearest)[1]
+        before, after = (self.keys.take(entry, mode="clip") for entry in (place - reach, place + reach - 1))
+        return np.maximum(HASH_BITS - np.frexp(np.minimum(before ^ keys, after ^ keys))[1], 0)
 
     def _ascend(
-        self, own_id: int, query: np.ndarray, keys: np.ndarray, depths: np.ndarray, k: int, recall: float
+        self, own_id: int, query: np.ndarray, keys: np.ndarray, depths: np.ndarray, first: int, k: int, recall: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        seen, norm = self.ids == own_id, np.linalg.norm(query)
-        ids, scores = self.ids[:0], np.empty(0)
-        for depth in range(depths.max(), -1, -1):
+        unseen, norm = self.ids != own_id, np.linalg.norm(query)
+        ids, scores, direction = self.ids[:0], np.empty(0), (query / norm).astype(np.float32)
+        for depth in range(first, -1, -1):
             span = 1 << (HASH_BITS - depth)
             prefixes = keys[depths >= depth] & -span
             starts, ends = self.keys.searchsorted(prefixes), self.keys.searchsorted(prefixes + span)
-            met = self.members[arrays.ranges(starts, ends - starts)]
-            fresh = arrays.sorted_set(met[~seen[met]])
-            if len(fresh):
-                seen[fresh] = True
-                # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
-                products = np.einsum("ij,j->i", self.vectors.take(fresh, axis=0), query)
-                ids, scores = self._best(np.append(ids, self.ids[fresh]), np.append(scores, products), k)
-            if seen.all() or (len(ids) == k and self._miss_chance(scores[-1] / norm, depth) < 1 - recall):
+            met = np.zeros_like(unseen)
+            met[self.members.take(arrays.ranges(starts, ends - starts))] = True
+            fresh = self._contenders(np.flatnonzero(met & unseen), direction, k)
+            unseen &= ~met
+            # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
+            products = np.einsum("ij,j->i", self.vectors[fresh], query)
+            ids, scores = self._best(np.append(ids, self.ids[fresh]), np.append(scores, products), k)
+            if not unseen.any() or (len(ids) == k and self._miss_chance(scores[-1] / norm, depth) < 1 - recall):
                 break
         return ids, scores
 
-    def _best(self, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def _contenders(self, members: np.ndarray, direction: np.ndarray, k: int) -> np.ndarray:
+        """The members that may be among the best ``k``, allowing for all rounding in single precision."""
         enough = k + self.repeated_ids
-        if len(scores) > enough:
-            leading = scores >= np.partition(scores, -enough)[-enough]
-            ids, scores = ids[leading], scores[leading]
+        if len(members) <= enough:
+            return members
+        parts = (members[start : start + _ROWS_IN_CACHE] for start in range(0, len(members), _ROWS_IN_CACHE))
+        rough = np.concatenate([self.scaled.take(part, axis=0) @ direction for part in parts])
+        return members[rough >= np.partition(rough, -enough)[-enough] - (len(direction) + 2) * 2**-22]
+
+    def _best(self, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         order = np.lexsort((ids, -scores))
         if self.repeated_ids:
             order = order[np.sort(np.unique(ids[order], return_index=True)[1])]
