@@ -35,7 +35,7 @@ _SPLIT_LINE = schema_of(path=TEXT, split_start=LONG, row=LONG, line=TEXT, record
 # Spark's names for the errors that a file is to blame for. Any other error stops the job.
 _FILE_FAULT = re.compile(
     r"FAILED_READ_FILE[.\w]*|CANNOT_READ_FILE_FOOTER|CANNOT_MERGE_\w+|PARQUET_TYPE_\w+|COLUMN_ALREADY_EXISTS"
-    r"|UNABLE_TO_INFER_SCHEMA|PATH_NOT_FOUND|URISyntaxException"
+    r"|UNABLE_TO_INFER_SCHEMA|PATH_NOT_FOUND|URISyntaxException|FileNotFoundException"
 )
 
 
@@ -61,11 +61,12 @@ def delivery_rows(spark: SparkSession, files: Sequence[ListedFile], **details: S
 
 def read_incoming(spark: SparkSession, files: Sequence[ListedFile]) -> Pickup:
     """Read listed files by the rules of ``pick_up_deliveries``. A large one is split over many tasks."""
-    readable = [_made_visible(spark, file) for file in files]
-    filled = [file for file in readable if file.size]
+    copies, copy_faults = _visible_copies(spark, files)
+    readable = [copies.get(file, file) for file in files]
+    filled = [file for file in readable if file.size and file not in copy_faults]
     texts, text_faults = _read_each(spark, _text_lines, [file for file in filled if not file.name.endswith(PARQUET)])
     tables, table_faults = _read_each(spark, _parquet_rows, [file for file in filled if file.name.endswith(PARQUET)])
-    faults = list(map((text_faults | table_faults).get, readable))
+    faults = list(map((copy_faults | text_faults | table_faults).get, readable))
     deliveries = delivery_rows(spark, files, path=[file.path for file in readable], fault=faults)
 
     lines = union_sources(no_rows(spark, _SPLIT_LINE), *texts)
@@ -79,11 +80,23 @@ def read_incoming(spark: SparkSession, files: Sequence[ListedFile]) -> Pickup:
     return Pickup(deliveries, data_lines(numbered), parquet_rows.join(broadcast_if_few(deliveries, len(files)), "path"))
 
 
-def _made_visible(spark: SparkSession, file: ListedFile) -> ListedFile:
-    """Spark opens no file whose name starts with "_" or ".", so such a file is read from a copy."""
-    if not file.name.startswith(("_", ".")):
-        return file
-    return Folder(spark, new_run_folder(spark, "visible")).copy_in(file, f"copy{file.name}")
+def _visible_copies(
+    spark: SparkSession, files: Sequence[ListedFile]
+) -> tuple[dict[ListedFile, ListedFile], dict[ListedFile, str]]:
+    """Spark opens no file whose name starts with "_" or ".", so these are copied; and why any could not be."""
+    folder, copies, faults = new_run_folder(spark, "visible"), {}, {}
+    for number, file in enumerate(file for file in files if file.name.startswith(("_", "."))):
+        try:
+            copies[file] = Folder(spark, folder).copy_in(file, f"{number}{file.name}")
+        except (PySparkException, Py4JJavaError) as error:
+            faults[file] = _file_fault(error)
+    return copies, faults
+
+
+def _file_fault(error: Exception) -> str:
+    if fault := _FILE_FAULT.search(str(error)):
+        return fault[0]
+    raise error
 
 
 def _read_each(
@@ -95,10 +108,8 @@ def _read_each(
     try:
         return [checkpointed(read(spark, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.uri) for file in files]))], {}
     except (PySparkException, Py4JJavaError) as error:
-        if not (fault := _FILE_FAULT.search(str(error))):
-            raise
-    if len(files) == 1:
-        return [], {files[0]: fault[0]}
+        if len(files) == 1:
+            return [], {files[0]: _file_fault(error)}
     rows, faults = _read_each(spark, read, files[: len(files) // 2])
     more_rows, more_faults = _read_each(spark, read, files[len(files) // 2 :])
     return rows + more_rows, faults | more_faults
