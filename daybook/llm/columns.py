@@ -13,6 +13,8 @@ from daybook.operators.frames import one_row
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -66,6 +68,17 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.select(*columns_except(rows, *rows.select(fields).columns), fields)
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Have the session hand Python a few megabytes at a time, unless its user has chosen a size.
+
+    Spark's default is 10,000 rows, and a batch is copied several times outside the JVM's heap.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return texts
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import arrays
-from daybook.llm.columns import columns_except
+from daybook.llm.columns import columns_except, in_small_batches
 from daybook.llm.training import Parameters, fit_on_sample, readable_text, with_predictions
 
 UNDETERMINED = "und"
@@ -95,7 +95,7 @@ def fit_languages(docs: DataFrame, max_features: int = 50_000, sample_bytes: int
     on about ``sample_bytes`` of their distinct texts, shared equally among the languages.
     """
     examples = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string").alias("label"), readable_text())
-    counted = examples.select("text").mapInArrow(_count_documents, "gram long, documents long")
+    counted = in_small_batches(examples.select("text")).mapInArrow(_count_documents, "gram long, documents long")
     totals = counted.groupBy("gram").agg(F.sum("documents").alias("documents"))
     vocabulary = totals.orderBy(F.desc("documents"), "gram").limit(max_features).toArrow()
     tf_idf = TfIdf(vocabulary["gram"].to_numpy(), vocabulary["documents"].to_numpy())

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import arrays
-from daybook.llm.columns import columns_except, shuffle_partitions
+from daybook.llm.columns import columns_except, in_small_batches, shuffle_partitions
 from daybook.operators.components import connected_components
 from daybook.operators.keyed import broadcast_if_few, with_group_measures
 from daybook.session import checkpointed
@@ -64,7 +64,7 @@ def near_duplicate_groups(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
     sketch = _sketch(F.col("text"), shingle_words, band_count(threshold, miss_rate))
     sketches = checkpointed(texts.select("node", F.inline(F.array(sketch))))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from daybook.llm import arrays
-from daybook.llm.columns import text_or_empty
+from daybook.llm.columns import in_small_batches, text_or_empty
 
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_CHUNKS = 400_000
@@ -55,7 +55,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
                 done += len(texts)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
-    return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
+    return in_small_batches(texts).mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
 
 
 class ChunkEncoder:

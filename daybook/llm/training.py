@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import arrays
-from daybook.llm.columns import text_or_empty, with_fields
+from daybook.llm.columns import in_small_batches, text_or_empty, with_fields
 
 MAX_CLASSES = 500
 
@@ -60,7 +60,7 @@ def fit_on_sample(
         yield pa.record_batch({"saved": [saved.getvalue()]})
 
     in_order = sample.repartition(1).sortWithinPartitions("draw", "label")
-    fitted = in_order.mapInArrow(train, "saved binary").collect()
+    fitted = in_small_batches(in_order).mapInArrow(train, "saved binary").collect()
     # Spark starts no task for a sample that it knows to be empty.
     return dict(np.load(io.BytesIO(fitted[0].saved))) if fitted else fit(pa.array([], pa.large_string()), [])
 
@@ -74,4 +74,4 @@ def with_predictions(
         parts = (pa.record_batch(predict(part)) for part in arrays.text_slices(texts))
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
-    return with_fields(docs, F.arrow_udf(predict_batch, schema)(readable_text()))
+    return with_fields(in_small_batches(docs), F.arrow_udf(predict_batch, schema)(readable_text()))
