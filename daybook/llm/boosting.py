@@ -91,8 +91,8 @@ def _grow(features: np.ndarray, pulls: np.ndarray, curvatures: np.ndarray, depth
     if best is None:
         return float(learning_rate * pull / (curvature + _L2_PENALTY))
     is_low = features[:, best[0]] <= best[1]
-    sides = (_grow(features[side], pulls[side], curvatures[side], depth - 1, learning_rate) for side in (is_low, ~is_low))
-    return Split(*best, *sides)
+    sides = ((features[side], pulls[side], curvatures[side]) for side in (is_low, ~is_low))
+    return Split(*best, *(_grow(*side, depth - 1, learning_rate) for side in sides))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -38,7 +38,10 @@ def prefix_scan(values: Column, combine: Callable[[Column, Column], Column]) ->
             scanned, lambda own, place: combine(own, F.coalesce(F.get(scanned, place - reach), F.lit(0)))
         )
 
-    return let(values, lambda bound: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1))), bound, widen))
+    def scan(bound: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1))), bound, widen)
+
+    return let(values, scan)
 
 
 def quoted(name: str) -> Column:

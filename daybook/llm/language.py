@@ -122,7 +122,8 @@ def filter_languages(
     """
     wanted = [name for name in model.languages if name != UNDETERMINED] if wanted is None else list(wanted)
     wrapped = docs.select("text", F.struct(*columns_except(docs, "text")).alias("others"))
-    kept = identify_languages(wrapped, model).where(F.col("lang_pred").isin(wanted) & (F.col("lang_score") >= min_score))
+    is_wanted = F.col("lang_pred").isin(wanted) & (F.col("lang_score") >= min_score)
+    kept = identify_languages(wrapped, model).where(is_wanted)
     changed = {"text": F.col("text"), "lang": F.coalesce(F.col("others")["lang"], "lang_pred")}
     return kept.select(*(changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns))
 

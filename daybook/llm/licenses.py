@@ -79,7 +79,8 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
 
     text = F.col("text")
     parts = F.array_distinct(F.concat(F.array(text), F.split(text, r"\n[ \t\r#*/]*+\n"), F.split(text, "\n")))
-    digests = F.when(may_match(text), F.transform(F.filter(parts, may_match), lambda part: _digest(canonical_form(part))))
+    promising = F.when(may_match(text), F.filter(parts, may_match))
+    digests = F.transform(promising, lambda part: _digest(canonical_form(part)))
     lowered = docs.select("doc_id", F.lower(text_or_empty()).alias("text"))
     looked_up = lowered.select("doc_id", F.posexplode_outer(digests).alias("part", "digest")).join(
         broadcast_if_few(known, known_count), "digest", "left"

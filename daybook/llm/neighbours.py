@@ -78,7 +78,9 @@ def nearest_neighbours(
     cell = ["width", "shard", "block"]
     in_shards = indexed.select("*", own(shards).alias("shard"), every(blocks).alias("block")).groupBy(*cell)
     in_blocks = asked.select("*", every(shards).alias("shard"), own(blocks).alias("block")).groupBy(*cell)
-    answers = in_shards.cogroup(in_blocks).applyInArrow(search, "query_id long, vec_id array<long>, score array<double>")
+    answers = in_shards.cogroup(in_blocks).applyInArrow(
+        search, "query_id long, vec_id array<long>, score array<double>"
+    )
     pairs = answers.select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
     best = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -111,7 +113,9 @@ class PrefixForest:
         order = np.argsort(keys, axis=1)
         self.keys, self.members = np.take_along_axis(keys, order, axis=1).ravel(), order.astype(np.int32).ravel()
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, recall: float) -> list[tuple[np.ndarray, np.ndarray]]:
+    def search(
+        self, ids: np.ndarray, queries: np.ndarray, k: int, recall: float
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
         """The ids and scores that each query finds, best first."""
         keys = self._keys(queries).T.copy()
         # The levels at which most trees hold fewer than k vectors are climbed in a single step.

@@ -142,10 +142,10 @@ def _spans(text: Column, model: SpanModel) -> Column:
         )
 
     def outermost(spans: Column) -> Column:
-        def sticks_out(span: Column, place: Column, reaches: Column) -> Column:
-            return ~span["is_chosen"] | (span["end"] > F.coalesce(F.get(reaches, place - 1), F.lit(0)))
+        def sticks_out(span: Column, place: Column, ends: Column) -> Column:
+            return ~span["is_chosen"] | (span["end"] > F.coalesce(F.get(ends, place - 1), F.lit(0)))
 
-        return let(_reaches(spans), lambda reaches: F.filter(spans, lambda span, place: sticks_out(span, place, reaches)))
+        return let(_reaches(spans), lambda ends: F.filter(spans, lambda span, place: sticks_out(span, place, ends)))
 
     def keyed(span: Column) -> Column:
         found = F.struct(
@@ -157,6 +157,6 @@ def _spans(text: Column, model: SpanModel) -> Column:
         )
         return F.struct(span["start"].alias("start"), span["kind"].alias("kind"), found.alias("found"))
 
-    thresholds = F.lit(list(model.thresholds))
-    likely = F.filter(F.transform(candidates(text), scored), lambda span: span["probability"] >= thresholds[span["kind"]])
+    thresholds, proposed = F.lit(list(model.thresholds)), F.transform(candidates(text), scored)
+    likely = F.filter(proposed, lambda span: span["probability"] >= thresholds[span["kind"]])
     return F.sort_array(F.transform(let(F.sort_array(likely), outermost), keyed))["found"]

@@ -28,7 +28,9 @@ KIND_CUES = {
 }
 KINDS = tuple(KIND_CUES)
 # Words that announce a number or code which identifies no person.
-_HARMLESS_CUES = r"\b(?:order|invoice|serial|part|ticket|isbn|version|build|commit|checksum|sha\w*|md5|total|timestamp)\b"
+_HARMLESS_CUES = (
+    r"\b(?:order|invoice|serial|part|ticket|isbn|version|build|commit|checksum|sha\w*|md5|total|timestamp)\b"
+)
 
 
 @dataclass(frozen=True)

@@ -42,7 +42,7 @@ _CASES = (
     (None, ("", "on ", "from "), ("20##-0^-1#", "1#:^#:0#", "19##", "##", "19##-20##", "### ###", "0.^#########")),
     (None, ("", "version ", "ISBN "), ("#.#.^###.###", "##.#.#", "978-#-###-#####-#", "%%:%%:%%:%%:%%:%%")),
     (None, ("", "commit ", "sha256: ", "checksum="), ("%" * 40, "%" * 32, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%")),
-    (None, ("", "file: ", "name=", "see: ", "mode = "), ("????????", "???????-20##-?????", "????_?????_v#_???", "???###")),
+    (None, ("", "file: ", "name=", "see: ", "mode = "), ("?" * 8, "???????-20##-?????", "????_?????_v#_???", "???###")),
     (None, ("password: ", "the key: ", "token = "), ("????????", "??????", "???????????")),
 )
 _ENDINGS = ("", ".", ", ", " ", " ", " ", "\n")

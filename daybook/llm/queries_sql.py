@@ -4,7 +4,9 @@ _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
 SUBSTRING_DEDUP = f"""
 WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
-words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM (SELECT DISTINCT * FROM texts)),
+words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM (SELECT DISTINCT * FROM texts)
+),
 windows AS (
     SELECT doc_id, place, string_agg(word, ' ') OVER next_words AS passage FROM words
     WINDOW next_words AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)

@@ -139,12 +139,13 @@ def _cut_pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity
     ends = ((sizes - 1) % capacity + 1)[owners] + piece * capacity
     lengths = np.minimum(ends, capacity)
     closed = np.insert(ids, bounds[1:], end_id).view(np.uint8)
+    piece_ids = arrays.cut_at(closed, arrays.bounds_of(lengths * ID_TYPE.itemsize), pa.large_binary())
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),
             "piece": piece.astype(np.int32),
             "start": ends - lengths,
             "length": lengths,
-            "ids": arrays.cut_at(closed, arrays.bounds_of(lengths * ID_TYPE.itemsize), pa.large_binary()).cast("binary"),
+            "ids": piece_ids.cast(pa.binary()),
         }
     )

@@ -111,7 +111,7 @@ class _Sentences:
 
     def spans(self, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         trailing_bytes = np.flatnonzero(self._data & 0xC0 == 0x80)
-        offsets = np.array([self._starts[sentences], self._ends[sentences], self._text_bounds[self.documents[sentences]]])
+        offsets = np.array([self._starts, self._ends, self._text_bounds[self.documents]])[:, sentences]
         starts, ends, text_starts = offsets - np.searchsorted(trailing_bytes, offsets)
         return starts - text_starts, ends - text_starts
 

@@ -34,8 +34,12 @@ def test_whole_texts_paragraphs_and_lines(spark):
         ),
         mit.replace("free of charge", "for a fee"): unknown,
         "Intro.\n\nLicenced under the\nApache Licence, v2.0\n\nMore.": (["Apache-2.0"], "permissive", False),
-        "Text\n// SPDX-License-Identifier: MIT\nLicensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0", "MIT"], "restricted", False),
-        "Text\nThis work is licensed under the GNU General Public License, version 3.": (["GPL-3.0"], "copyleft", False),
+        "Text\n// SPDX-License-Identifier: MIT\nLicensed under CC BY-NC 4.0.": (
+            ["CC-BY-NC-4.0", "MIT"],
+            "restricted",
+            False,
+        ),
+        "A\nThis work is licensed under the GNU General Public License, version 3.": (["GPL-3.0"], "copyleft", False),
         "It was never released under the MIT License.": unknown,
     }
     found = scanned(spark, [*enumerate(cases), *ODD_ROWS])

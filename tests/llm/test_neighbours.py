@@ -38,8 +38,9 @@ def test_recall_is_at_least_nine_tenths(spark, shape):
 
 def test_ties_repeats_and_unusable_vectors(spark):
     usable = [(0, [1, 0]), (0, [1, 0]), (3, [2, 5]), (2, [2, 5]), (2, [2, 5]), (2, [1, 1]), (1, [-1, 0]), (4, [0, 1])]
-    unusable = [(5, None), (6, []), (7, [0, 0]), (8, [None, 1]), (9, [math.nan, 1]), (10, [math.inf, 1]), (None, [9, 9])]
-    table = with_clashing_columns(embeddings(spark, [*usable, *unusable, (11, [9, 9, 9])]), "score", "rank", "width")
+    unusable = [(5, None), (6, []), (7, [0, 0]), (8, [None, 1]), (9, [math.nan, 1]), (10, [math.inf, 1])]
+    unusable += [(None, [9, 9]), (11, [9, 9, 9])]
+    table = with_clashing_columns(embeddings(spark, usable + unusable), "score", "rank", "width")
     found = records(nearest_neighbours(table.where("vec_id = 0 OR vec_id > 4"), table))
     assert sorted(tuple(row.values()) for row in found) == [(0, 1, 2, 2), (0, 2, 3, 2), (0, 3, 4, 0), (0, 4, 1, -1)]
 
