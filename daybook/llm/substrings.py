@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import arrays
-from daybook.llm.columns import columns_except, shuffle_partitions
+from daybook.llm.columns import columns_except, shuffle_partitions, spare_name
+from daybook.session import checkpointed
 
 SHARD_BYTES = 3 << 20
+MAX_COPIES_IN_SHARD = 100
 # A bucket holds only keys, so it can take those of several shards.
 _SHARDS_PER_BUCKET = 6
 
@@ -55,7 +57,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, shard_bytes: int
     """
     if window < 1:
         raise ValueError("A window has at least one word")
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    equal_rows = docs.groupBy(F.xxhash64("doc_id", "text")).agg(
+        F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("bytes")
+    )
+    most_copies, text_bytes = equal_rows.agg(F.max("copies"), F.sum(F.col("copies") * F.col("bytes"))).first()
+    if (most_copies or 0) <= MAX_COPIES_IN_SHARD:
+        return _cut_in_shards(docs, window, text_bytes or 0, shard_bytes)
+
+    # Rows equal in id and text share a shard, so a mass of them is cut once and joined back.
+    name, row = spare_name(docs, "row"), F.struct(F.col("doc_id"), F.sha2("text", 256).alias("digest"))
+    distinct = docs.select("doc_id", "text").distinct().withColumn(name, row)
+    once = checkpointed(_cut_in_shards(distinct, window, text_bytes or 0, shard_bytes))
+    others = columns_except(docs, "doc_id", "text", "n_words", "n_removed")
+    rejoined = docs.select(row.alias(name), *others).join(once, name)
+    return rejoined.select("doc_id", "text", *others, "n_words", "n_removed")
+
+
+def _cut_in_shards(docs: DataFrame, window: int, text_bytes: int, shard_bytes: int) -> DataFrame:
     shards = max(shuffle_partitions(docs), math.ceil(text_bytes / shard_bytes))
     search = _Search(window, buckets=max(shuffle_partitions(docs), shards // _SHARDS_PER_BUCKET))
 

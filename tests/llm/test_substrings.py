@@ -40,8 +40,8 @@ def test_every_difference_occurs_in_the_cover(period):
     assert len(cover) <= 2 * period**0.5
 
 
-@pytest.mark.parametrize("width", [13, 4])
-def test_matches_brute_force_at_every_alignment(spark, width):
+@pytest.mark.parametrize(("width", "equal_rows"), [(13, 2), (4, 2), (13, 300)])
+def test_matches_brute_force_at_every_alignment(spark, width, equal_rows):
     random, texts = Random(1), []
     for length in (width - 1, width, 60):
         for leads in ((one, other) for one in range(7) for other in range(7)):
@@ -50,6 +50,7 @@ def test_matches_brute_force_at_every_alignment(spark, width):
     texts += [random.choices("ab", k=80) for _ in range(30)] + [texts[-1]] * 150
     rows = [(doc_id, " ".join(text)) for doc_id, text in zip(random.sample(range(10**6), len(texts)), texts)]
     rows += [*ODD_ROWS, (None, rows[-1][1]), (rows[0][0], rows[200][1]), (10**7, ODD_ROWS[-2][1])]
+    rows += [rows[201], (None, None)] * equal_rows
 
     docs = with_clashing_columns(documents(spark, rows), "n_words")
     found = records(remove_repeated_passages(docs, width, shard_bytes=60_000))
