@@ -66,11 +66,30 @@ def opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def stands_alone(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from both its neighbours."""
+    opens = opens_run(values)
+    return opens & np.roll(opens, -1)
+
+
 def sorted_set(values: np.ndarray) -> np.ndarray:
     in_order = np.sort(values)
     return in_order[opens_run(in_order)]
 
 
+def lists_by(name: str, groups: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row per group, with its values as lists, which shuffle far more cheaply than a row each."""
+    order = np.argsort(groups)
+    firsts = np.flatnonzero(opens_run(groups[order]))
+    bounds = pa.array(np.append(firsts, len(groups)), pa.int32())
+    lists = {column: pa.ListArray.from_arrays(bounds, values[order]) for column, values in columns.items()}
+    return pa.table({name: groups[order[firsts]], **lists})
+
+
+def flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
 class Words(NamedTuple):
     """The words of several texts, one text after another."""
 

@@ -7,7 +7,9 @@ bucket. The buckets led by one document, their least id, form its *neighbourhood
 Neighbourhoods are checked on full shingle sets in *tiles* of bounded size, and a tile returns only
 the links that join its groups, never all its pairs. A neighbourhood too large for one tile is cut
 into several that each hold the leader, which connects a mass of near copies in linear work. Members
-left outside its largest group then meet all others, tile by tile, so that no link is lost.
+with too many shingles of their own, like pages that share only a template, provably have no further
+link. The others that are left outside the largest group meet all the rest, tile by tile, so that no
+link is lost.
 """
 
 from __future__ import annotations
@@ -15,18 +17,18 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import arrays
 from daybook.llm.columns import columns_except, in_small_batches, shuffle_partitions
+from daybook.llm.shingles import count_private_shingles, shingle_sets
 from daybook.operators.components import connected_components
 from daybook.operators.keyed import broadcast_if_few, with_group_measures
 from daybook.session import checkpointed
@@ -64,6 +66,7 @@ def near_duplicate_groups(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
+    least_similarity = Fraction(threshold).limit_denominator(10**6)
     texts = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
     sketch = _sketch(F.col("text"), shingle_words, band_count(threshold, miss_rate))
     sketches = checkpointed(texts.select("node", F.inline(F.array(sketch))))
@@ -78,11 +81,12 @@ def near_duplicate_groups(
     members = members.join(broadcast_if_few(crowded, crowded_count), "leader", "left")
 
     def confirmed(tiles: DataFrame) -> DataFrame:
-        return _confirmed_links(tiles, texts, shingle_words, Fraction(threshold).limit_denominator(10**6))
+        return _confirmed_links(tiles, texts, shingle_words, least_similarity)
 
     groups = _components(equal_sets.unionByName(confirmed(_tiles_around_leaders(members))))
     if crowded_count:
-        outsiders = _tiles_for_outsiders(members.where("blocks > 1"), groups, block_docs)
+        hopeful = _still_linkable(members.where("blocks > 1"), sketches, texts, shingle_words, least_similarity)
+        outsiders = _tiles_for_outsiders(hopeful, groups, block_docs)
         groups = _components(groups.unionByName(confirmed(outsiders)))
     return sketches.join(groups, "node", "left").select(
         F.col("node").alias("doc_id"),
@@ -108,18 +112,6 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     return docs_by(affected, "left_anti").union(once.select("row.*"))
 
 
-def shingle_sets(texts: pa.LargeStringArray, width: int) -> list[np.ndarray]:
-    """The sorted, distinct shingle hashes of each text."""
-    words = arrays.split_words(pc.ascii_lower(texts))
-    sizes = np.diff(words.bounds)
-    counts = np.maximum(sizes - width + 1, sizes > 0)
-    # Zeros after each text fill up the one shingle of a short text.
-    padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], width - 1), 0)
-    firsts = words.bounds[:-1] + (width - 1) * np.arange(len(texts))
-    hashes = arrays.window_hashes(padded, arrays.ranges(firsts, counts), width)
-    return [arrays.sorted_set(hashes[start:end]) for start, end in pairwise(arrays.bounds_of(counts))]
-
-
 def min_max_signatures(sets: Sequence[np.ndarray], permutations: int) -> np.ndarray:
     """Per set, its minimum under each permutation and then its maximum under each; zeros if it is empty."""
     bounds = arrays.bounds_of([len(shingles) for shingles in sets])
@@ -168,6 +160,25 @@ def _tiles_around_leaders(members: DataFrame) -> DataFrame:
     return seated.withColumn("component", F.col("node"))
 
 
+def _still_linkable(
+    members: DataFrame, sketches: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction
+) -> DataFrame:
+    """Leave out the members whose private shingles, which no intersection holds, rule out every link."""
+    sizes = sketches.groupBy("node").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("n_shingles"))
+    nodes = checkpointed(sizes.join(members, "node", "left_semi"))
+    node_count, shingle_count = nodes.agg(F.count("*"), F.sum("n_shingles")).first()
+    crowd = texts.join(broadcast_if_few(nodes, node_count), "node", "left_semi")
+    tallied = nodes.join(count_private_shingles(crowd, shingle_words, shingle_count), "node", "left")
+    # The count of an id with several texts says nothing about any one of them.
+    n_private = F.coalesce(F.when(F.col("rows") == 1, F.col("n_private")), F.lit(0))
+    counts = checkpointed(tallied.select("node", "n_shingles", n_private.alias("n_private")))
+    counted = members.join(broadcast_if_few(counts, node_count), "node")
+    fewest = checkpointed(counted.groupBy("leader").agg(F.min("n_private").alias("fewest_private")))
+    most_shared, least_union = F.col("n_shingles") - F.col("n_private"), F.col("n_shingles") + F.col("fewest_private")
+    may_link = threshold.denominator * most_shared >= threshold.numerator * least_union
+    return counted.join(broadcast_if_few(fewest, fewest.count()), "leader").where(may_link)
+
+
 def _tiles_for_outsiders(members: DataFrame, groups: DataFrame, block_docs: int) -> DataFrame:
     """Each block of members outside their neighbourhood's largest group, with each other block."""
     placed = checkpointed(
@@ -212,7 +223,7 @@ def _confirmed_links(tiles: DataFrame, texts: DataFrame, shingle_words: int, thr
         yield pa.record_batch({"node": ends[:, 0], "parent": ends[:, 1]})
 
     tiles = checkpointed(tiles)
-    with_texts = texts.join(broadcast_if_few(tiles, tiles.count()), "node").drop("node")
+    with_texts = texts.join(broadcast_if_few(tiles, tiles.count()), "node").drop("node").distinct()
     by_tile = with_texts.repartition(shuffle_partitions(tiles), "tile").sortWithinPartitions("tile")
     return by_tile.mapInArrow(confirm, "node long, parent long")
 

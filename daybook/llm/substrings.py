@@ -169,7 +169,7 @@ class _Search:
         anchors, hashes = self._anchors(shard)
         keys = hashes.astype(np.int32)
         in_order = np.sort(keys)
-        twice = np.concatenate([in_order[~arrays.opens_run(in_order)], _flat(replies["anchors"])])
+        twice = np.concatenate([in_order[~arrays.opens_run(in_order)], arrays.flat(replies["anchors"])])
         shared = anchors[pc.is_in(keys, pa.array(twice)).to_numpy(zero_copy_only=False)]
         reaches_anchor = np.zeros(len(shard.hashes), bool)
         for lead in range(self.period):
@@ -181,24 +181,23 @@ class _Search:
         return starts[order], windows[order], shard.doc_ids(starts)[order]
 
     def _report(self, docs: pa.Table, spread: np.ndarray, **columns: np.ndarray) -> pa.Table:
-        report = _lists_by("bucket", (spread % np.uint64(self.buckets)).astype(np.int64), **columns)
+        report = arrays.lists_by("bucket", (spread % np.uint64(self.buckets)).astype(np.int64), **columns)
         return report.append_column("shard", pa.repeat(docs["shard"][0], len(report)))
 
 
 def _in_several_shards(reports: pa.Table) -> pa.Table:
-    keys, shards = _flat(reports["anchors"]), _senders(reports, "anchors")
+    keys, shards = arrays.flat(reports["anchors"]), _senders(reports, "anchors")
     order = np.argsort(keys)
-    opens = arrays.opens_run(keys[order])
-    shared = order[~(opens & np.append(opens[1:], True))]
-    return _lists_by("shard", shards[shared], anchors=keys[shared])
+    shared = order[~arrays.stands_alone(keys[order])]
+    return arrays.lists_by("shard", shards[shared], anchors=keys[shared])
 
 
 def _preceded_elsewhere(reports: pa.Table) -> pa.Table:
-    keys, shards = _flat(reports["windows"]), _senders(reports, "windows")
+    keys, shards = arrays.flat(reports["windows"]), _senders(reports, "windows")
     order = np.argsort(keys)
-    first_docs = _flat(reports["first_docs"])[order]
+    first_docs = arrays.flat(reports["first_docs"])[order]
     preceded = order[first_docs > _least_of_run(keys[order], first_docs)]
-    return _lists_by("shard", shards[preceded], windows=keys[preceded])
+    return arrays.lists_by("shard", shards[preceded], windows=keys[preceded])
 
 
 def _without_words(shard: _Shard, removed: np.ndarray) -> pa.Array:
@@ -217,19 +216,6 @@ def _least_of_run(sorted_keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.minimum.reduceat(values, np.flatnonzero(opens))[np.cumsum(opens) - 1]
 
 
-def _lists_by(name: str, groups: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row per group, with its values as lists, which shuffle far more cheaply than a row each."""
-    order = np.argsort(groups)
-    firsts = np.flatnonzero(arrays.opens_run(groups[order]))
-    bounds = pa.array(np.append(firsts, len(groups)), pa.int32())
-    lists = {column: pa.ListArray.from_arrays(bounds, values[order]) for column, values in columns.items()}
-    return pa.table({name: groups[order[firsts]], **lists})
-
-
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
-
-
 def _among(keys: np.ndarray, lists: pa.ChunkedArray) -> np.ndarray:
     return pc.is_in(keys, pc.list_flatten(lists)).to_numpy(zero_copy_only=False)
 

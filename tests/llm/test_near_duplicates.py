@@ -9,6 +9,7 @@ from random import Random
 import numpy as np
 
 from daybook.llm.near_duplicates import drop_near_duplicates, min_max_signatures, near_duplicate_groups
+from tests.helpers import logged_tasks
 from tests.llm.corpora import (
     ODD_ROWS,
     assert_passed_through,
@@ -65,6 +66,18 @@ def test_matches_brute_force_when_neighbourhoods_overflow_their_tiles(spark):
     assert Counter(tuple(row.values()) for row in found) == by_brute_force(rows, 85)
 
 
+def test_pages_that_share_only_a_template_are_not_compared_pair_by_pair(spark, tmp_path):
+    random = Random(20)
+    template = random_words(random, 90)
+    texts = [template + random_words(random, 10) for _ in range(1_500)]
+    rows = list(enumerate(map(" ".join, [*texts, [*texts[700], "more"]])))
+    with logged_tasks(spark, tmp_path / "log") as stages:
+        found = records(near_duplicate_groups(documents(spark, rows), threshold=0.92, block_docs=2))
+    assert [(row["doc_id"], row["component_id"]) for row in found if not row["kept"]] == [(1_500, 700)]
+    for tasks in stages.values():
+        assert sum(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 20 * len(rows)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = " ".join(random_words(Random(3), 60))
     rows = [(3, text), (2, text + " more"), (2, text + " more"), (4, "other"), (5, None), (6, None), (None, text)]
