@@ -1,4 +1,4 @@
-"""The built-in licences: the standard wording of short licences, and the usual one-line notices."""
+"""The built-in licences: the wording of short ones, the digests of long ones, and the usual one-line notices."""
 
 from __future__ import annotations
 
@@ -77,6 +77,18 @@ _SOFTWARE_LICENSES = (
     ("CC0-1.0", "public_domain", ["CC0", "CC0 1.0 Universal"], []),
 )
 
+# The SHA-256 of the canonical form of each long licence's published text.
+_LONG_TEXT_DIGESTS = (
+    ("Apache-2.0", "permissive", "b412aeeb86fe38c81346febf64a650d75e54bd7cce7f2a9f5b260e6b14977d10"),
+    ("CC0-1.0", "public_domain", "ba52b84208ce1ecdbe30cb62c4a01c4e95df4658d8cdce41480576287004550c"),
+    ("GFDL-1.3", "copyleft", "91acf7f9d561f8acb9ab31f25bf3650fec7d203d4bf7fd8316a878ed3deb7127"),
+    ("GPL-2.0", "copyleft", "7db972e5ece03c0b30212f607313e8a3a2a73211bba54196b5708bba230e404c"),
+    ("GPL-3.0", "copyleft", "92a5856344a0ff00752d4573a3c993670af27a4812e0906dcb6306b48dd777f5"),
+    ("LGPL-2.1", "copyleft", "3d012f06339ff7d51fc614cd2a1a0376db39b54668f48aeaf0d14f409dad16eb"),
+    ("LGPL-3.0", "copyleft", "00dfb93ff308afc9eebea79b77c3135b53c235b175e286d9277db7ebb51d1d9b"),
+    ("MPL-2.0", "copyleft", "6124fdacb069a6f44ba8e3687238b0fbccd98be002b241f7dbd3f18d875457dc"),
+)
+
 # The terms that Creative Commons licences add to attribution.
 _CREATIVE_COMMONS_TERMS = {"NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
 
@@ -85,7 +97,8 @@ _NOTICE_VERBS = ("licensed", "released", "distributed")
 
 
 def known_texts() -> Iterator[dict[str, str]]:
-    """Every built-in text, with its ``license`` and ``category``."""
+    """Every built-in ``text`` or ``digest``, with its ``license`` and ``category``."""
+    yield from (dict(zip(("license", "category", "digest"), entry)) for entry in _LONG_TEXT_DIGESTS)
     yield {"license": "LicenseRef-All-Rights-Reserved", "category": "proprietary", "text": "All rights reserved."}
     for identifier, category, names, texts in (*_SOFTWARE_LICENSES, *_creative_commons()):
         wordings = product(_NOTICE_SUBJECTS, _NOTICE_VERBS, ("under", "under the", "under a"), (identifier, *names))

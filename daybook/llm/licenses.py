@@ -17,6 +17,8 @@ from daybook.operators.frames import any_of
 from daybook.operators.keyed import broadcast_if_few
 from daybook.session import checkpointed
 
+CATALOG_SCHEMA = "license: string, category: string, text: string, digest: string"
+
 _MARGIN = r"(?m)^[ \t#*/;!<>-]*+"
 _COPYRIGHT_LINE = _MARGIN + (
     r"(?:copyright[ :]*+(?:\(c\)|©|[0-9]{4}|[<\[{])|\(c\) *+[0-9]{4}|©).*+(?:\W{1,8}all rights reserved)?"
@@ -51,8 +53,11 @@ def canonical_form(text: Column) -> Column:
 
 
 def builtin_catalog(spark: SparkSession) -> DataFrame:
-    """The built-in ``license``, ``category`` and ``text`` rows. Add your own with ``unionByName``."""
-    return literal_table(spark, list(known_texts()), "license: string, category: string, text: string")
+    """The built-in rows of a ``license``, its ``category`` and a ``text``. Add your own with ``unionByName``.
+
+    In place of a text that has the word "license", a row may give the hex ``digest`` of its canonical form.
+    """
+    return literal_table(spark, list(known_texts()), CATALOG_SCHEMA)
 
 
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
@@ -66,12 +71,9 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     empty table gives an empty result.
     """
     catalog = builtin_catalog(docs.sparkSession) if catalog is None else catalog
-    forms = catalog.select("license", "category", canonical_form(F.col("text")).alias("form")).where("form != ''")
-    known = checkpointed(
-        forms.select(
-            "license", "category", _digest(F.col("form")).alias("digest"), _has_cue(F.col("form")).alias("has_cue")
-        ).distinct()
-    )
+    forms, form = catalog.withColumn("form", canonical_form(F.col("text"))), F.col("form")
+    digest = F.when(form != "", _digest(form)).otherwise(F.unhex("digest")).alias("digest")
+    known = checkpointed(forms.select("license", "category", digest, _has_cue(form).alias("has_cue")).distinct())
     known_count, all_have_cues = known.agg(F.count("*"), F.every("has_cue")).first()
 
     def may_match(part: Column) -> Column:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from daybook.llm.columns import literal_table
 from daybook.llm.license_catalog import known_texts
-from daybook.llm.licenses import scan_licenses
+from daybook.llm.licenses import CATALOG_SCHEMA, scan_licenses
 from tests.llm.corpora import ODD_ROWS, documents, records, with_clashing_columns
 
 
@@ -46,9 +49,21 @@ def test_whole_texts_paragraphs_and_lines(spark):
     assert found == {**dict(enumerate(cases.values())), **{doc_id: unknown for doc_id, _ in ODD_ROWS}}
 
 
+def test_long_licences_match_their_digests(spark):
+    shipped = Path("/usr/share/common-licenses")
+    if not shipped.is_dir():
+        pytest.skip("this system ships no licence texts")
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "MPL-2.0": "MPL-2.0"}
+    texts = ((shipped / name).read_text().upper().replace("LICENSE", "LICENCE") for name in files)
+    found = scanned(spark, enumerate(texts))
+    for doc_id, identifier in enumerate(files.values()):
+        licenses, _, is_license_text = found[doc_id]
+        assert licenses == [identifier] and is_license_text
+
+
 def test_a_catalog_of_ones_own(spark):
     entry = {"license": "House", "category": "in_house", "text": "Staff & friends only."}
-    catalog = literal_table(spark, [entry], "license: string, category: string, text: string")
+    catalog = literal_table(spark, [entry], CATALOG_SCHEMA)
     rows = [(1, "STAFF AND FRIENDS ONLY\nHello"), (1, "a second text of this id")]
     assert scanned(spark, rows, catalog) == {1: (["House"], "in_house", False)}
     assert scanned(spark, [], catalog) == {}
