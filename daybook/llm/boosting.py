@@ -33,11 +33,11 @@ class Patterns(NamedTuple):
     totals: np.ndarray
 
 
-def fit_trees(patterns: Patterns, rounds: int = 24, depth: int = 4, learning_rate: float = 0.5) -> list[Tree]:
+def fit_trees(patterns: Patterns, count: int = 24, depth: int = 4, learning_rate: float = 0.5) -> list[Tree]:
     """Newton boosting of the logistic loss. The leaves that a row reaches sum to its log odds."""
     features, positives, totals = patterns
     trees, margins = [], np.zeros(len(totals))
-    for _ in range(rounds):
+    for _ in range(count):
         chances = _sigmoid(margins)
         pulls, curvatures = positives - totals * chances, totals * chances * (1 - chances)
         trees.append(_grow(features, pulls, curvatures, depth, learning_rate))

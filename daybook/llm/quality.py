@@ -24,7 +24,7 @@ REPEAT_WINDOW = 8
 MAX_RULES = 12
 # Before any data, a rule is taken to have been right on this share of so many documents of each class.
 _PRIOR_ACCURACY, _PRIOR_DOCUMENTS = 0.8, 5
-_MAX_ROUNDS = 200
+_MAX_STEPS = 200
 
 # The rest of a word from its first character that is no small letter. Characters are counted in
 # these tails alone, which hold all that is counted in a fraction of the text.
@@ -125,12 +125,12 @@ def assess_quality(
 def fit_label_model(patterns: Mapping[tuple[int, ...], int], rule_count: int) -> LabelModel:
     """Expectation-maximisation over the number of documents with each pattern of votes.
 
-    It starts from the old verdict, that a document is good if no rule objects, and assumes that no
+    It starts from the belief that a document is good if no rule objects, and assumes that no
     rule is worse than chance, which keeps the two classes from changing places.
     """
     counted = sorted(patterns.items())
     beliefs = [float(BAD not in votes) for votes, _ in counted]
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_STEPS):
         good = [(votes, count * belief) for (votes, count), belief in zip(counted, beliefs)]
         bad = [(votes, count * (1 - belief)) for (votes, count), belief in zip(counted, beliefs)]
         on_good = [_accuracy(good, rule, GOOD) for rule in range(rule_count)]
