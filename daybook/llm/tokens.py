@@ -19,7 +19,7 @@ from daybook.llm import arrays
 from daybook.llm.columns import in_small_batches, text_or_empty
 
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_CHUNKS = 400_000
+_REMEMBERED_CHUNKS = 170_000
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _BEFORE, _BETWEEN = 1, 2
@@ -86,8 +86,6 @@ class ChunkEncoder:
         data, bounds = arrays.bytes_of(texts)
         cuts = self._cuts(data, bounds)
         chunks = arrays.cut_at(data, cuts).dictionary_encode()
-        if len(self._known) > _REMEMBERED_CHUNKS:
-            self._known.clear()
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
         encoded = pa.array([self._known.get(chunk) or self._tokenize(chunk) for chunk in distinct], pa.large_binary())
         ids, chunk_bounds = arrays.bytes_of(encoded.take(chunks.indices))
@@ -112,7 +110,8 @@ class ChunkEncoder:
         else:
             numbers = self._tokenizer.encode(chunk, add_special_tokens=False).ids
         ids = struct.pack(f"<{len(numbers)}I", *numbers)
-        if len(chunk) <= 32:
+        # Frequent words come early, so a full memory is simply kept.
+        if len(chunk) <= 32 and len(self._known) < _REMEMBERED_CHUNKS:
             self._known[chunk] = ids
         return ids
 
