@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -27,6 +29,14 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTE
     slice_of = bounds_of(pc.binary_length(texts).to_numpy())[:-1] // slice_bytes
     for start, end in pairwise([*np.flatnonzero(opens_run(slice_of)), len(texts)]):
         yield texts[start:end]
+    _return_freed_memory()
+
+
+def _return_freed_memory() -> None:
+    """A worker outlives its tasks, and its allocators would each keep the most that they ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def bytes_of(values: pa.LargeStringArray | pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
