@@ -12,7 +12,7 @@ from typing import Any, get_args, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.routing import RouteRule
-from daybook.plans import extraction, loading, monitoring, recovery, transactions, upkeep, zones
+from daybook.plans import extraction, loading, monitoring, nightly, recovery, reprocessing, transactions, upkeep, zones
 from daybook.queries.catalog import all_queries
 from daybook.schemas import INPUT_TABLES
 from daybook.session import build_session
@@ -38,6 +38,7 @@ BATCH_JOBS = (
     extraction.quarantine_feeds,
     extraction.extract_and_land,
     extraction.land_sources,
+    extraction.land_new_arrivals,
     extraction.sources_to_metrics,
     zones.clean_zone,
     zones.enrich_zone,
@@ -48,6 +49,9 @@ BATCH_JOBS = (
     loading.daily_load,
     loading.daily_load_from_database,
     loading.backfill,
+    nightly.nightly_run,
+    reprocessing.reprocess_day,
+    loading.reprice_customers,
     loading.fill_staging_table,
     loading.load_customers,
     loading.load_metrics,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,11 +78,24 @@ def log_events(lines: DataFrame) -> DataFrame:
     return log_event_time(tag_errors(parse_logs(lines)))
 
 
-def index_entries(lines: DataFrame) -> DataFrame:
+def index_entries(lines: DataFrame, *keep: str) -> DataFrame:
     """Every line as the log index holds it, under the ``index_name`` of its own day."""
     day = F.replace(utc_day("event_time").cast("string"), F.lit("-"), F.lit("."))
     index_name = F.concat(F.lit(INDEX_PREFIX), day).alias("index_name")
-    return log_events(lines).select(*LINE_KEY, "raw", "event_time", "log_level", "message", "tags", index_name)
+    return log_events(lines).select(*LINE_KEY, "raw", "event_time", "log_level", "message", "tags", *keep, index_name)
+
+
+def index_growth(entries: DataFrame, since: datetime) -> DataFrame:
+    """Each index's lines ingested before and from ``since``, its errors, unparsed lines and span of time."""
+    is_earlier = F.coalesce(F.col("ingested_at") < F.lit(since), F.lit(False))
+    return entries.groupBy("index_name").agg(
+        F.count_if(is_earlier).alias("lines_before"),
+        F.count_if(~is_earlier).alias("lines_added"),
+        F.count_if(F.array_contains("tags", ERROR_TAG)).alias("error_lines"),
+        F.count_if(F.array_contains("tags", UNPARSED_TAG)).alias("unparsed_lines"),
+        F.min("event_time").alias("first_event_time"),
+        F.max("event_time").alias("last_event_time"),
+    )
 
 
 def first_reads(lines: DataFrame) -> DataFrame:

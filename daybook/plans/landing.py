@@ -33,13 +33,18 @@ def unlanded_files(lake: TableStore, incoming_dir: str) -> list[ListedFile]:
 
 
 def land_raw(
-    lake: TableStore, feeds: Sequence[Feed], rules: Sequence[RouteRule] = (), shard_bytes: int = SHARD_BYTES
+    lake: TableStore,
+    feeds: Sequence[Feed],
+    rules: Sequence[RouteRule] = (),
+    shard_bytes: int = SHARD_BYTES,
+    run_no: int | None = None,
 ) -> list[Change]:
     """The changes that land ``feeds``; none if everything in them is already landed or outdated.
 
     A folder per name would mean millions of tiny files, so each landing hashes a feed's names into
     new partitions of about ``shard_bytes`` of deliveries. Replacing a name later rewrites only the
-    shard that holds it, however large its landing was and the zone has grown.
+    shard that holds it, however large its landing was and the zone has grown. A recurring extraction
+    stamps the new records with its ``run_no``.
     """
     landed = lake.read(LANDED_DELIVERIES)
     deliveries = union_sources(*(feed.deliveries.withColumn("feed", F.lit(feed.name)) for feed in feeds))
@@ -53,7 +58,7 @@ def land_raw(
     records = union_sources(*(feed.records.withColumn("feed", F.lit(feed.name)) for feed in feeds))
     wanted = broadcast_if_few(news.select(*_DELIVERY_KEY), new_count)
     rows = route_content(records.join(wanted, _DELIVERY_KEY, "left_semi"), rules).drop("data_type")
-    rows = rows.withColumn("shard", shard)
+    rows = rows.withColumns({"run_no": F.lit(run_no).cast("int"), "shard": shard})
     if shards > 1:
         rows = rows.hint("rebalance", "shard")
     if stale_shards:

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from daybook.functions.times import DAY, HOUR, day_start, days_from, midnight, shifted, utc_day
 from daybook.operators.cleaning import clean_customers
-from daybook.operators.enrichment import enrich_customers
+from daybook.operators.enrichment import enrich_customers, read_tiers
 from daybook.operators.frames import union_sources
 from daybook.operators.quality import quality_checks
 from daybook.operators.routing import extract_window
 from daybook.operators.warehouse import (
     replay_loads,
     replayed_metrics,
+    repriced,
     stage_customers,
     upsert_customers,
     upsert_metrics,
@@ -52,6 +53,8 @@ LOAD_DELAY = 2 * HOUR
 
 # The mark under which a warehouse lists the run days that are completely loaded.
 FINISHED_DAYS = "finished_days"
+# The mark that has, for each loaded day, the warehouse version that it was loaded onto and the lake's version.
+LOAD_VERSIONS = "load_versions"
 
 
 def adopt_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
@@ -78,6 +81,19 @@ def load_customers(enriched: DataFrame, warehouse_dir: str, load_time: datetime)
     return warehouse.read(CUSTOMERS)
 
 
+def reprice_customers(tiers: DataFrame, warehouse_dir: str) -> DataFrame:
+    """Bring every customer's tier and discounted value into line with a table of tiers.
+
+    A table that repeats a ``tier_id`` is refused before anything is written. Returns the stored
+    customers, each with its ``previous_discounted_value``.
+    """
+    warehouse = TableStore.existing(tiers.sparkSession, warehouse_dir)
+    before = warehouse.read(CUSTOMERS)
+    warehouse.commit(replace(CUSTOMERS, repriced(before, read_tiers(tiers))))
+    previous = before.select("customer_id", F.col("discounted_value").alias("previous_discounted_value"))
+    return warehouse.read(CUSTOMERS).join(previous, "customer_id", "left")
+
+
 def load_metrics(spark: SparkSession, warehouse_dir: str, run_day: date) -> DataFrame:
     """Upsert the run day's metrics of recently updated customers, and store the groups that don't fit."""
     warehouse = TableStore(spark, warehouse_dir)
@@ -109,20 +125,40 @@ def daily_load(
     """
     spark = raw_customers.sparkSession
     lake, warehouse = TableStore(spark, lake_dir), TableStore(spark, warehouse_dir)
-    extract = checkpointed(extract_window(raw_customers.select(*CUSTOMER.names), run_day, run_day))
-    export = partial(export_csv, extract, export_dir, run_day)
-    run_together(spark, [export, partial(_build_day_zones, extract, api_responses, lake, [run_day])])
-
-    enriched = lake.read(ENRICHED_ZONE, [run_day])
-    warehouse.commit(*_customer_changes(warehouse, enriched, run_day, _load_time(F.lit(run_day), load_delay)))
+    build_day(raw_customers, api_responses, export_dir, lake, run_day)
+    load_day(lake, warehouse, run_day, load_delay)
     advance_partitions(warehouse, run_day)
-    customers = warehouse.read(CUSTOMERS)
+    finish_day(warehouse, run_day, quality_checks(warehouse.read(CUSTOMERS), run_day, run_day))
+    return warehouse.read(CUSTOMERS)
+
+
+def build_day(
+    raw_customers: DataFrame, api_responses: DataFrame, export_dir: str, lake: TableStore, run_day: date
+) -> DataFrame:
+    """Replace a day's CSV export and its cleaned and enriched zones. Returns both feeds' extracted records."""
+    extracted = checkpointed(_extracted(raw_customers, api_responses, [run_day]))
+    export = partial(export_csv, extracted.where("from_database").select(*CUSTOMER.names), export_dir, run_day)
+    run_together(lake.spark, [export, partial(_build_day_zones, extracted, lake, [run_day])])
+    return extracted
+
+
+def load_day(lake: TableStore, warehouse: TableStore, run_day: date, load_delay: timedelta, **marks: object) -> None:
+    """Upsert a day of the enriched zone and store its rejects, in one commit with the caller's ``marks``."""
+    enriched, loaded_at = lake.read(ENRICHED_ZONE, [run_day]), load_time_of(F.lit(run_day), load_delay)
+    warehouse.commit(
+        *_customer_changes(warehouse, enriched, run_day, loaded_at),
+        marks=with_load_versions(lake, warehouse, [run_day]) | marks,
+    )
+
+
+def finish_day(warehouse: TableStore, run_day: date, checks: DataFrame, *changes: Change, **marks: object) -> None:
+    """Store a loaded day's metrics and ``checks``, in one commit with the caller's ``changes`` and ``marks``."""
     warehouse.commit(
-        *_metric_changes(warehouse, warehouse_metrics(customers, run_day), [run_day]),
-        append(QUALITY_CHECKS, quality_checks(customers, run_day, run_day)),
-        marks=_with_finished(warehouse, [run_day]),
+        *_metric_changes(warehouse, warehouse_metrics(warehouse.read(CUSTOMERS), run_day), [run_day]),
+        append(QUALITY_CHECKS, checks),
+        *changes,
+        marks=_with_finished(warehouse, [run_day]) | marks,
     )
-    return customers
 
 
 def daily_load_from_database(
@@ -153,7 +189,7 @@ def backfill(
     lake, warehouse = TableStore(spark, lake_dir), TableStore(spark, warehouse_dir)
     finished = warehouse.marks.get(FINISHED_DAYS, [])
     if days := list(dropwhile(lambda day: str(day) in finished, days_from(first_day, last_day))):
-        _build_day_zones(extract_window(raw_customers, days[0], last_day), api_responses, lake, days)
+        _build_day_zones(_extracted(raw_customers, api_responses, days), lake, days)
     for start in range(0, len(days), days_per_commit):
         _load_together(lake, warehouse, days[start : start + days_per_commit], load_delay)
     return warehouse.read(METRICS)
@@ -162,7 +198,7 @@ def backfill(
 def _load_together(lake: TableStore, warehouse: TableStore, days: Sequence[date], load_delay: timedelta) -> None:
     first_day, last_day = days[0], days[-1]
     staged, rejects = stage_customers(lake.read(ENRICHED_ZONE, days), keep=["run_date"])
-    loaded = staged.withColumn("load_date", _load_time(F.col("run_date"), load_delay))
+    loaded = staged.withColumn("load_date", load_time_of(F.col("run_date"), load_delay))
     held = checkpointed(replay_loads(warehouse.read(CUSTOMERS), loaded, first_day, last_day))
     held_on_load_day = held.where(utc_day("load_date").between(F.col("held_from"), F.col("held_until")))
     warehouse.commit(
@@ -170,20 +206,23 @@ def _load_together(lake: TableStore, warehouse: TableStore, days: Sequence[date]
         replace(CUSTOMER_REJECTS, rejects, days),
         *_metric_changes(warehouse, replayed_metrics(held), days),
         append(QUALITY_CHECKS, quality_checks(held_on_load_day, first_day, last_day)),
-        marks=_with_finished(warehouse, days),
+        marks=_with_finished(warehouse, days) | with_load_versions(lake, warehouse, days),
     )
 
 
-def _load_time(run_date: Column, load_delay: timedelta) -> Column:
+def load_time_of(run_date: Column, load_delay: timedelta) -> Column:
     return shifted(day_start(run_date), load_delay)
 
 
-def _build_day_zones(
-    database_rows: DataFrame, api_responses: DataFrame, lake: TableStore, days: Sequence[date]
-) -> None:
-    """Replace consecutive ``days`` in the cleaned and enriched zones."""
+def _extracted(raw_customers: DataFrame, api_responses: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The records that the runs of consecutive ``days`` take from the database and from the API."""
+    changed = extract_window(raw_customers.select(*CUSTOMER.names), days[0], days[-1])
     fetched = extract_window(api_responses, days[0], days[-1], by="fetched_at")
-    extracted = union_sources(database_rows, api_records(fetched, "run_date"))
+    return union_sources(changed.withColumn("from_database", F.lit(True)), api_records(fetched, "run_date"))
+
+
+def _build_day_zones(extracted: DataFrame, lake: TableStore, days: Sequence[date]) -> None:
+    """Replace ``days`` in the cleaned and enriched zones."""
     lake.commit(replace(CLEANED_ZONE, clean_customers(extracted, per=["run_date"]), days))
     lake.commit(replace(ENRICHED_ZONE, enrich_customers(lake.read(CLEANED_ZONE, days)), days))
 
@@ -205,3 +244,11 @@ def _metric_changes(warehouse: TableStore, computed: DataFrame, days: Sequence[d
 
 def _with_finished(warehouse: TableStore, days: Sequence[date]) -> dict[str, list[str]]:
     return {FINISHED_DAYS: sorted({*warehouse.marks.get(FINISHED_DAYS, []), *map(str, days)})}
+
+
+def with_load_versions(lake: TableStore, warehouse: TableStore, days: Sequence[date]) -> dict[str, dict]:
+    """The mark for a commit that loads ``days``. A repeated load keeps the warehouse version of the first."""
+    versions = dict(warehouse.marks.get(LOAD_VERSIONS, {}))
+    for day in map(str, days):
+        versions[day] = {"warehouse": warehouse.version, **versions.get(day, {}), "lake": lake.version}
+    return {LOAD_VERSIONS: versions}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.times import on_day, utc_day
@@ -20,26 +20,39 @@ from daybook.storage.zones import write_zone
 
 def write_log_index(log_lines: DataFrame, index_dir: str) -> DataFrame:
     """Replace the log index by all lines, parsed or not, with one partition per day of event time."""
-    return write_zone(index_entries(log_lines), index_dir, partition_by="index_name")
+    entries = index_entries(log_lines, "ingested_at")
+    return write_zone(entries, index_dir, partition_by="index_name").drop("ingested_at")
 
 
 def append_log_index(log_lines: DataFrame, index_dir: str) -> DataFrame:
     """Add lines to the log index, each under its own day, and leave all that it holds.
 
-    An entry is not added as often as its day already has it, so a retry adds nothing.
+    Entries keep their ``ingested_at``. So a line that was shipped again is added again, while a
+    retry adds only what an earlier attempt had not. Of the index, only this run's days and
+    ingestion times are looked at.
     """
-    spark, entries = log_lines.sparkSession, checkpointed(index_entries(log_lines))
+    spark, entries = log_lines.sparkSession, checkpointed(index_entries(log_lines, "ingested_at"))
 
     def index() -> DataFrame:
         return spark.read.schema(entries.schema).parquet(index_dir)
 
     if Folder(spark, index_dir).names():
-        days = entries.agg(F.collect_set("index_name")).first()[0]
-        entries = checkpointed(entries.exceptAll(index().where(F.col("index_name").isin(days))))
+        attempted = index().where(_alongside(entries))
+        if not attempted.isEmpty():
+            entries = checkpointed(entries.exceptAll(attempted))
     entries.hint("rebalance", "index_name").write.partitionBy("index_name").parquet(index_dir, mode="append")
     return index()
 
 
+def _alongside(entries: DataFrame) -> Column:
+    """Whether a stored entry lies in the days and ingestion times of ``entries``, as a filter for the scan."""
+    moment = F.col("ingested_at")
+    ends = (F.unix_micros(end(moment)) for end in (F.min, F.max))
+    days, untimed, *span = entries.agg(F.collect_set("index_name"), F.count_if(moment.isNull()), *ends).first()
+    in_span = moment.between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in span))
+    return F.col("index_name").isin(days) & (in_span | moment.isNull() if untimed else in_span)
+
+
 def refresh_dashboard(
     metric_samples: DataFrame, panels_dir: str, until: datetime, length: timedelta = DASHBOARD_RANGE
 ) -> DataFrame:

@@ -16,7 +16,8 @@ from daybook.operators.alerts import parse_alerts, rollback_days, rollback_trigg
 from daybook.operators.comparison import compare_customers
 from daybook.operators.frames import day_rows, union_sources
 from daybook.operators.recovery import delete_days, loaded_on, restore_customers, restore_zone_rows, without_loads
-from daybook.plans.loading import FINISHED_DAYS, daily_load
+from daybook.plans.loading import FINISHED_DAYS, LOAD_VERSIONS, daily_load
+from daybook.plans.nightly import OPEN_NIGHTS
 from daybook.session import checkpointed
 from daybook.storage.store import Change, Table, TableStore, append, clear, replace
 from daybook.storage.tables import (
@@ -190,6 +191,11 @@ def _dated_rows(store: TableStore, table: Table) -> DataFrame:
     return store.read(table).withColumns({"target": F.lit(table.name), "data_day": days[table.name]})
 
 
-def _without_finished(warehouse: TableStore, days: Sequence[date]) -> dict[str, list[str]]:
-    """A day that was rolled back is unfinished again, so the next backfill loads it."""
-    return {FINISHED_DAYS: sorted(set(warehouse.marks.get(FINISHED_DAYS, [])) - set(map(str, days)))}
+def _without_finished(warehouse: TableStore, days: Sequence[date]) -> dict[str, object]:
+    """A day that was rolled back has no progress any more, so the next run loads it from the start."""
+    undone = set(map(str, days))
+    by_day = {
+        mark: {day: noted for day, noted in warehouse.marks.get(mark, {}).items() if day not in undone}
+        for mark in (LOAD_VERSIONS, OPEN_NIGHTS)
+    }
+    return {FINISHED_DAYS: sorted(set(warehouse.marks.get(FINISHED_DAYS, [])) - undone), **by_day}

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.times import days_from
+from daybook.functions.times import days_from, within_days
 from daybook.operators.frames import any_of, day_rows, one_row, union_sources
 from daybook.operators.keyed import unseen_rows
 from daybook.operators.transactions import (
@@ -22,7 +23,7 @@ from daybook.operators.transactions import (
 )
 from daybook.schemas import TRANSACTION
 from daybook.session import checkpointed
-from daybook.storage.store import TableStore, append, replace
+from daybook.storage.store import Change, TableStore, append, replace
 from daybook.storage.tables import TRANSACTION_REJECTS, TRANSACTIONS
 
 # The mark under which a warehouse keeps the first and last day that have a partition.
@@ -44,10 +45,9 @@ def partition_transactions(
     """Replace the table by the feed as it is, with daily partitions up to a week after the run day."""
     warehouse = TableStore(customer_transactions.sparkSession, warehouse_dir)
     days = first_day, last_partition_day(run_day)
-    warehouse.commit(
-        replace(TRANSACTIONS, assign_partition(customer_transactions, *days)), marks=partition_days_mark(*days)
-    )
-    return warehouse.read(TRANSACTIONS)
+    placed = assign_partition(customer_transactions, *days).withColumn("loaded_on", F.lit(run_day))
+    warehouse.commit(replace(TRANSACTIONS, placed), marks=partition_days_mark(*days))
+    return warehouse.read(TRANSACTIONS).drop("loaded_on")
 
 
 def load_transactions(
@@ -56,7 +56,7 @@ def load_transactions(
     """Replace the table by the feed's valid, distinct and numbered rows, and store the rejects."""
     warehouse = TableStore(customer_transactions.sparkSession, warehouse_dir)
     days = first_day, last_partition_day(run_day)
-    validated = checkpointed(validate_transactions(customer_transactions))
+    validated = checkpointed(validate_transactions(customer_transactions)).withColumn("loaded_on", F.lit(run_day))
     is_valid = F.col("reason").isNull()
     numbered = assign_transaction_ids(validated.where(is_valid), after=greatest_id(customer_transactions))
     warehouse.commit(
@@ -64,30 +64,32 @@ def load_transactions(
         replace(TRANSACTION_REJECTS, validated.where(~is_valid)),
         marks=partition_days_mark(*days),
     )
-    return warehouse.read(TRANSACTIONS)
+    return warehouse.read(TRANSACTIONS).drop("loaded_on")
 
 
 def append_transactions(
     customer_transactions: DataFrame, warehouse_dir: str, first_day: date, run_day: date
 ) -> DataFrame:
-    """Add a further feed to the table, numbering on from the greatest id that it has ever seen.
+    """Add a further feed to the table, numbering on from the greatest id in the table or the feed.
 
-    A row that is stored already, or that has no id and otherwise equals a stored one, is passed
-    over, so a retry adds nothing. Any other row under a stored key is rejected. Rows are compared
-    with the feed's own days only. ``first_day`` lays out a new table.
+    Rows and rejects are stored with the run day as ``loaded_on``. What that same day has loaded
+    already is passed over, so a retry adds nothing. Any other row under a stored key is rejected.
+    Rows are compared with the feed's own days only. ``first_day`` lays out a new table.
     """
     warehouse = TableStore(customer_transactions.sparkSession, warehouse_dir)
     advance_partitions(warehouse, run_day)
     days = partition_days(warehouse) or (first_day, last_partition_day(run_day))
     feed = checkpointed(assign_partition(customer_transactions.select(*TRANSACTION.names).distinct(), *days))
-    stored = stored_alongside(warehouse, feed)
-    validated = checkpointed(reject_stored_keys(validate_transactions(unloaded_transactions(feed, stored)), stored))
+    stored, of_this_day = stored_alongside(warehouse, feed), F.col("loaded_on") == run_day
+    unloaded = unloaded_transactions(feed, stored.where(of_this_day)).withColumn("loaded_on", F.lit(run_day))
+    validated = checkpointed(reject_stored_keys(validate_transactions(unloaded), stored))
 
-    after = greatest_id(union_sources(feed, warehouse.read(TRANSACTIONS), warehouse.read(TRANSACTION_REJECTS)))
+    after = greatest_id(union_sources(feed, warehouse.read(TRANSACTIONS)))
     valid, rejects = validated.where("reason IS NULL"), validated.where("reason IS NOT NULL").drop("partition_name")
+    known_rejects = warehouse.read(TRANSACTION_REJECTS).where(of_this_day)
     warehouse.commit(
         append(TRANSACTIONS, assign_transaction_ids(valid, after)),
-        append(TRANSACTION_REJECTS, unseen_rows(rejects, rejects.count(), warehouse.read(TRANSACTION_REJECTS))),
+        append(TRANSACTION_REJECTS, unseen_rows(rejects, rejects.count(), known_rejects)),
         marks=partition_days_mark(*days),
     )
     return warehouse.read(TRANSACTIONS)
@@ -115,12 +117,31 @@ def stored_alongside(warehouse: TableStore, arrived: DataFrame) -> DataFrame:
     return warehouse.read(TRANSACTIONS, names).where(any_of(conditions))
 
 
+class Advance(NamedTuple):
+    """What to commit so that the daily partitions cover a run day, and how many rows that moves."""
+
+    changes: list[Change]
+    marks: dict[str, list[str]]
+    rows_moved: int
+
+
+def plan_advance(warehouse: TableStore, run_day: date) -> Advance:
+    """The default partition is rewritten only if a row leaves it. Without partitions there is nothing to do."""
+    days = partition_days(warehouse)
+    if not days or days[1] >= last_partition_day(run_day):
+        return Advance([], {}, 0)
+    days = days[0], last_partition_day(run_day)
+    waiting = warehouse.read(TRANSACTIONS, [DEFAULT_PARTITION])
+    moving = waiting.where(within_days(F.col("transaction_date"), *days)).count()
+    changes = [replace(TRANSACTIONS, assign_partition(waiting, *days), [DEFAULT_PARTITION])] if moving else []
+    return Advance(changes, partition_days_mark(*days), moving)
+
+
 def advance_partitions(warehouse: TableStore, run_day: date) -> None:
     """Extend the daily partitions, if there are any, and move their rows out of the default one."""
-    if (days := partition_days(warehouse)) and days[1] < last_partition_day(run_day):
-        days = days[0], last_partition_day(run_day)
-        waiting = assign_partition(warehouse.read(TRANSACTIONS, [DEFAULT_PARTITION]), *days)
-        warehouse.commit(replace(TRANSACTIONS, waiting, [DEFAULT_PARTITION]), marks=partition_days_mark(*days))
+    advance = plan_advance(warehouse, run_day)
+    if advance.marks:
+        warehouse.commit(*advance.changes, marks=advance.marks)
 
 
 def drain_default_partition(spark: SparkSession, warehouse_dir: str, run_day: date) -> DataFrame:

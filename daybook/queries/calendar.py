@@ -14,6 +14,10 @@ NEXT_RUN_DAY = LAST_LOADED_DAY + DAY
 CURRENT_RUN_DAY = date(2024, 3, 15)
 CURRENT_LOAD_TIME = midnight(CURRENT_RUN_DAY) + LOAD_DELAY
 
+# Jobs that are shown running twice have their first run here.
+MIDWAY_RUN_DAY = date(2024, 3, 8)
+FIRST_INDEXING = utc(2024, 2, 28)
+
 FIRST_CHECKED_DAY = date(2024, 1, 1)
 FIRST_PARTITION_DAY = date(2024, 2, 1)
 DASHBOARD_TIME = utc(2024, 3, 1, 8)

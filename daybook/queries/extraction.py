@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from daybook.functions.times import midnight
 from daybook.operators import routing
 from daybook.plans import extraction
-from daybook.queries.calendar import CURRENT_RUN_DAY, LAST_EXTRACTION, NEXT_RUN_DAY
+from daybook.queries.calendar import CURRENT_LOAD_TIME, CURRENT_RUN_DAY, LAST_EXTRACTION, MIDWAY_RUN_DAY, NEXT_RUN_DAY
 from daybook.session import new_run_folder
 from daybook.sources.inputs import read_input, stream_input
 from daybook.streaming.incoming import stream_deliveries
@@ -54,6 +56,15 @@ def extract_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.extract_and_land(*_feeds(spark, data_dir), new_run_folder(spark, "lake"), LAST_EXTRACTION)
 
 
+def land_new_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw zone after one run over what had arrived by the end of the first week, and another over everything."""
+    feeds, lake_dir, midway = _feeds(spark, data_dir), new_run_folder(spark, "lake"), midnight(MIDWAY_RUN_DAY)
+    arrival_times = ("fetched_at", "arrived_at", "landed_at")
+    so_far = (feed.where(F.col(arrival) <= F.lit(midway)) for feed, arrival in zip(feeds, arrival_times))
+    extraction.land_new_arrivals(*so_far, lake_dir, LAST_EXTRACTION, midway)
+    return extraction.land_new_arrivals(*feeds, lake_dir, LAST_EXTRACTION, CURRENT_LOAD_TIME)
+
+
 def sources_to_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aggregated zone, built from the three feeds by way of every other zone."""
     folder = new_run_folder(spark, "chain")

@@ -105,4 +105,17 @@ SELECT 'database', 'source_data', 'unmatched', {CUSTOMER_COLUMNS} FROM raw_custo
 WHERE updated_at > '2024-03-01'
 """
 
+LAND_NEW_ARRIVALS = f"""
+SELECT 'file' AS feed, source_name, 1 + (arrived_at > '2024-03-08')::INT AS run_no, {CUSTOMER_COLUMNS}
+FROM ({STREAM_INCOMING}) JOIN incoming_files USING (delivery_id)
+UNION ALL
+SELECT 'api', file_name, 1 + (fetched_at > '2024-03-08')::INT, {CUSTOMER_COLUMNS} FROM ({API_RECORDS})
+WHERE request_id IN ({_LAST_RESPONSES})
+UNION ALL
+SELECT 'database', 'source_data_1', 1, {CUSTOMER_COLUMNS} FROM raw_customers
+WHERE updated_at > '2024-03-01' AND landed_at <= '2024-03-08'
+UNION ALL
+SELECT 'database', 'source_data_2', 2, {CUSTOMER_COLUMNS} FROM raw_customers WHERE updated_at > '2024-03-08'
+"""
+
 SOURCES_TO_ROLLING_METRICS = rolling_metrics(EXTRACT_AND_LAND)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators import log_templates, logs
 from daybook.plans import monitoring
-from daybook.queries.calendar import LAST_EXTRACTION
+from daybook.queries.calendar import FIRST_INDEXING
 from daybook.session import new_run_folder
 from daybook.sources.inputs import read_input, stream_input
 from daybook.streaming import logs as streams
@@ -19,10 +19,11 @@ def index_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_log_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily indexes after one run at the last extraction and another over all that was shipped."""
+    """What each daily index held after a first run, and what the lines shipped since then added."""
     lines, index_dir = read_input(spark, data_dir, "log_lines"), new_run_folder(spark, "log-index")
-    monitoring.append_log_index(lines.where(F.col("ingested_at") < F.lit(LAST_EXTRACTION)), index_dir)
-    return monitoring.append_log_index(lines, index_dir)
+    is_earlier = F.col("ingested_at") < F.lit(FIRST_INDEXING)
+    monitoring.append_log_index(lines.where(is_earlier), index_dir)
+    return logs.index_growth(monitoring.append_log_index(lines.where(~is_earlier), index_dir), FIRST_INDEXING)
 
 
 def stream_logs(spark: SparkSession, data_dir: str) -> DataFrame:

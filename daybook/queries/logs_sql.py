@@ -32,7 +32,14 @@ SELECT host, log_file, line_no, raw, event_time, log_level, message,
 FROM ({_ALL_EVENTS})
 """
 
-APPEND_LOG_INDEX = INDEX_LOGS
+APPEND_LOG_INDEX = f"""
+SELECT 'etl-logs-' || strftime(event_time, '%Y.%m.%d') AS index_name,
+       count(*) FILTER (ingested_at < '2024-02-28') AS lines_before,
+       count(*) FILTER (ingested_at >= '2024-02-28') AS lines_added,
+       count(*) FILTER (log_level = 'ERROR') AS error_lines, count(*) FILTER (log_level IS NULL) AS unparsed_lines,
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM ({_ALL_EVENTS}) GROUP BY ALL
+"""
 
 STREAM_LOGS = f"FROM ({INDEX_LOGS}) WHERE ends_with(log_file, '.log')"
 

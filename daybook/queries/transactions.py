@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.times import DAY
+from daybook.functions.times import DAY, on_day, within_days
 from daybook.operators import forecast
 from daybook.operators import transactions as operators
 from daybook.plans import transactions as jobs
-from daybook.queries.calendar import CURRENT_RUN_DAY, FIRST_PARTITION_DAY, LAST_EXTRACTION, LAST_LOADED_DAY
+from daybook.queries.calendar import CURRENT_RUN_DAY, FIRST_PARTITION_DAY, MIDWAY_RUN_DAY
 from daybook.session import new_run_folder
 from daybook.sources.inputs import read_input, stream_input
 from daybook.streaming import transactions as streams
@@ -32,11 +32,13 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table after loading the transactions dated before the last extraction, and then the whole feed."""
-    feed, warehouse_dir = _feed(spark, data_dir), new_run_folder(spark, "warehouse")
-    earlier = feed.where(F.col("transaction_date") < F.lit(LAST_EXTRACTION))
-    jobs.append_transactions(earlier, warehouse_dir, FIRST_PARTITION_DAY, LAST_LOADED_DAY)
-    return jobs.append_transactions(feed, warehouse_dir, FIRST_PARTITION_DAY, CURRENT_RUN_DAY)
+    """The table after two weekly loads. The second brings its week, and the numbered rows of the day before again."""
+    feed, warehouse_dir, moment = _feed(spark, data_dir), new_run_folder(spark, "warehouse"), F.col("transaction_date")
+    in_last_week = within_days(moment, MIDWAY_RUN_DAY, CURRENT_RUN_DAY - DAY)
+    sent_again = on_day(moment, MIDWAY_RUN_DAY - DAY) & F.col("transaction_id").isNotNull()
+    first, second = feed.where(~in_last_week | moment.isNull()), feed.where(in_last_week | sent_again)
+    jobs.append_transactions(first, warehouse_dir, FIRST_PARTITION_DAY, MIDWAY_RUN_DAY)
+    return jobs.append_transactions(second, warehouse_dir, FIRST_PARTITION_DAY, CURRENT_RUN_DAY)
 
 
 def drain_default_partition(spark: SparkSession, data_dir: str) -> DataFrame:

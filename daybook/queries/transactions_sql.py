@@ -10,24 +10,46 @@ CASE WHEN transaction_date::DATE BETWEEN '2024-02-01' AND '{last_day}' THEN tran
 """
 
 
-_NUMBER = """
-coalesce(transaction_id, (SELECT coalesce(max(transaction_id), 0) FROM customer_transactions)
+def _number(ids_in_use: str = "customer_transactions") -> str:
+    return f"""
+coalesce(transaction_id, (SELECT coalesce(max(transaction_id), 0) FROM {ids_in_use})
     + row_number() OVER (PARTITION BY transaction_id IS NULL
                          ORDER BY transaction_date NULLS LAST, customer_id NULLS LAST,
                                   amount NULLS LAST, category NULLS LAST))
 """
 
+
+def _valid(feed: str) -> str:
+    return f"""
+FROM (SELECT DISTINCT * FROM {feed}) WHERE transaction_date IS NOT NULL AND coalesce(length(category), 0) <= 100
+QUALIFY transaction_id IS NULL OR count(*) OVER (PARTITION BY transaction_id, transaction_date) = 1
+"""
+
+
 PARTITION_TRANSACTIONS = f"SELECT *, {_partition()} AS partition_name FROM customer_transactions"
 STREAM_TRANSACTIONS = f"SELECT DISTINCT * FROM ({PARTITION_TRANSACTIONS})"
 
 ASSIGN_TRANSACTION_IDS = f"""
-SELECT * REPLACE ({_NUMBER} AS transaction_id), transaction_id IS NULL AS is_new FROM customer_transactions
+SELECT * REPLACE ({_number()} AS transaction_id), transaction_id IS NULL AS is_new FROM customer_transactions
 """
 
 LOAD_TRANSACTIONS = f"""
-SELECT * REPLACE ({_NUMBER} AS transaction_id)
-FROM (FROM ({STREAM_TRANSACTIONS}) WHERE transaction_date IS NOT NULL AND coalesce(length(category), 0) <= 100
-      QUALIFY transaction_id IS NULL OR count(*) OVER (PARTITION BY transaction_id, transaction_date) = 1)
+SELECT * REPLACE ({_number()} AS transaction_id), {_partition()} AS partition_name
+FROM ({_valid("customer_transactions")})
+"""
+
+APPEND_TRANSACTIONS = f"""
+WITH first_feed AS (
+    FROM customer_transactions WHERE (transaction_date::DATE BETWEEN '2024-03-08' AND '2024-03-14') IS NOT TRUE),
+second_feed AS (
+    FROM customer_transactions WHERE transaction_date::DATE BETWEEN '2024-03-08' AND '2024-03-14'
+        OR (transaction_date::DATE = '2024-03-07' AND transaction_id IS NOT NULL)),
+first_load AS (SELECT * REPLACE ({_number("first_feed")} AS transaction_id) FROM ({_valid("first_feed")})),
+second_load AS (
+    SELECT * REPLACE ({_number("(FROM first_load UNION ALL FROM second_feed)")} AS transaction_id)
+    FROM ({_valid("second_feed")}) ANTI JOIN first_load USING (transaction_id, transaction_date))
+SELECT *, {_partition()} AS partition_name, DATE '2024-03-08' AS loaded_on FROM first_load
+UNION ALL SELECT *, {_partition()}, DATE '2024-03-15' FROM second_load
 """
 
 TRANSACTION_CONSTRAINT_VIOLATIONS = """

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from daybook.functions.times import DAY, days_from, midnight
 from daybook.operators import aggregation, comparison, linking, quality, warehouse
 from daybook.operators.cleaning import clean_customers
 from daybook.operators.constraints import constraint_violations
 from daybook.operators.enrichment import enrich_customers
-from daybook.plans import loading
+from daybook.plans import loading, nightly, reprocessing, transactions
 from daybook.queries.calendar import (
     CURRENT_LOAD_TIME,
     CURRENT_RUN_DAY,
     FIRST_CHECKED_DAY,
+    FIRST_PARTITION_DAY,
     LAST_LOADED_DAY,
     NEXT_RUN_DAY,
 )
@@ -78,6 +81,27 @@ def backfill_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.backfill(*daily_sources(spark, data_dir), lake_dir, warehouse_dir, NEXT_RUN_DAY, CURRENT_RUN_DAY)
 
 
+def nightly_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run history after three whole nights: backup, load, partition upkeep and checks."""
+    sources, warehouse_dir = daily_sources(spark, data_dir), new_warehouse(spark, data_dir)
+    folders = new_run_folder(spark, "exports"), new_run_folder(spark, "lake"), warehouse_dir
+    feed = read_input(spark, data_dir, "customer_transactions")
+    transactions.partition_transactions(feed, warehouse_dir, FIRST_PARTITION_DAY, LAST_LOADED_DAY)
+    for run_day in days_from(NEXT_RUN_DAY, NEXT_RUN_DAY + 2 * DAY):
+        history = nightly.nightly_run(*sources, *folders, run_day)
+    return history
+
+
+def reprocess_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table after two daily runs on what had landed in time, and a correction of the first."""
+    raw, responses = daily_sources(spark, data_dir)
+    folders = new_run_folder(spark, "exports"), new_run_folder(spark, "lake"), new_warehouse(spark, data_dir)
+    for run_day in (NEXT_RUN_DAY, NEXT_RUN_DAY + DAY):
+        in_time = raw.where(F.col("landed_at") <= F.lit(midnight(run_day) + loading.LOAD_DELAY))
+        loading.daily_load(in_time, responses, *folders, run_day)
+    return reprocessing.reprocess_day(raw, responses, *folders, NEXT_RUN_DAY)
+
+
 def stream_upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table after upserting the raw rows as a stream."""
     changes = stream_input(spark, data_dir, "raw_customers")

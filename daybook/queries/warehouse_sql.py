@@ -39,13 +39,36 @@ FROM {table} WHERE customer_id NOT IN (SELECT customer_id FROM staged)
 """
 
 
-def _loaded_day(table: str, api_records: str, day: str) -> str:
-    extracted = f"""
-SELECT {CUSTOMER_COLUMNS} FROM raw_customers WHERE updated_at > DATE '{day}' - 1 AND updated_at <= DATE '{day}'
+def _extracted(api_records: str, day: str, source: str = "raw_customers") -> str:
+    return f"""
+SELECT {CUSTOMER_COLUMNS} FROM {source} WHERE updated_at > DATE '{day}' - 1 AND updated_at <= DATE '{day}'
 UNION ALL
 SELECT {CUSTOMER_COLUMNS} FROM {api_records} WHERE fetched_at > DATE '{day}' - 1 AND fetched_at <= DATE '{day}'
 """
-    return _upserted(table, _staged(enriched(survivors(cleaned_rows(extracted)))), day)
+
+
+def _loaded_day(table: str, api_records: str, day: str, source: str = "raw_customers") -> str:
+    return _upserted(table, _staged(enriched(survivors(cleaned_rows(_extracted(api_records, day, source))))), day)
+
+
+def _loaded_in_time(table: str, day: str) -> str:
+    return _loaded_day(table, "api_records", day, f"(FROM raw_customers WHERE landed_at <= '{day} 02:00:00')")
+
+
+def _night(before: str, after: str, day: str) -> str:
+    extracted = _extracted("api_records", day)
+    return f"""
+SELECT DATE '{day}' AS run_date, (SELECT count(*) FROM {before} WHERE load_date::DATE = DATE '{day}' - 1) AS backed_up,
+       (SELECT count(*) FROM ({extracted})) AS extracted,
+       (SELECT count(DISTINCT id) FROM ({extracted})) - count(*) AS rejected,
+       count(*) - count(t.customer_id) AS inserted, count(t.customer_id) AS updated,
+       DATE '{day}' + 7 AS last_partition_day,
+       (SELECT count(*) FROM customer_transactions WHERE transaction_date::DATE = DATE '{day}' + 7) AS rows_moved,
+       (SELECT count(*) FROM customer_transactions
+        WHERE (transaction_date::DATE BETWEEN '2024-02-01' AND DATE '{day}' + 7) IS NOT TRUE) AS default_rows,
+       (SELECT count(*) FROM {after} WHERE load_date::DATE = '{day}' AND email IS NULL) AS null_emails
+FROM ({_staged(enriched(survivors(cleaned_rows(extracted))))}) s LEFT JOIN {before} t ON s.customer_id = t.customer_id
+"""
 
 
 def _day_metrics(table: str, day: str) -> str:
@@ -116,6 +139,21 @@ WITH api_records AS MATERIALIZED ({API_RECORDS}), after_1 AS (FROM dwh_customers
 {_upserted_metrics(_DAILY_METRICS)}
 """
 
+NIGHTLY_WAREHOUSE_RUN = f"""
+WITH api_records AS MATERIALIZED ({API_RECORDS}), after_1 AS (FROM dwh_customers), {_DAILY_TABLES}
+{" UNION ALL ".join(_night(f"after_{number - 1}", f"after_{number}", _RUNS[number]) for number in (2, 3, 4))}
+"""
+
+REPROCESS_DAY = f"""
+WITH api_records AS MATERIALIZED ({API_RECORDS}),
+first_run AS MATERIALIZED ({_loaded_in_time("dwh_customers", "2024-03-02")}),
+whole_run AS MATERIALIZED ({_loaded_day("dwh_customers", "api_records", "2024-03-02")}),
+was AS MATERIALIZED ({_loaded_in_time("first_run", "2024-03-03")}),
+should_be AS MATERIALIZED ({_loaded_in_time("whole_run", "2024-03-03")})
+SELECT *, true AS corrected FROM (FROM should_be EXCEPT FROM was)
+UNION ALL SELECT *, false FROM (FROM should_be INTERSECT FROM was)
+"""
+
 _CHANGED = ", ".join(f"CASE WHEN s.{name} IS DISTINCT FROM t.{name} THEN '{name}' END" for name in _DETAILS)
 _LOST = " + ".join(f"(s.{name} IS NULL AND t.{name} IS NOT NULL)::INT" for name in _DETAILS)
 

@@ -23,8 +23,11 @@ def _with_records(responses: DataFrame) -> DataFrame:
 
 
 def parsed_once(responses: DataFrame) -> DataFrame:
-    """Responses with their parsed records stored, for several readers. Only unreadable bodies are kept."""
-    return checkpointed(_with_records(responses).withColumn("body", F.when(F.col("records").isNull(), F.col("body"))))
+    """Responses with ``size`` and parsed records stored, for several readers. Only unreadable bodies are kept."""
+    if "records" in responses.columns:
+        return responses
+    parsed = _with_records(responses.withColumn("size", F.octet_length("body")))
+    return checkpointed(parsed.withColumn("body", F.when(F.col("records").isNull(), F.col("body"))))
 
 
 def api_records(responses: DataFrame, *keep: str) -> DataFrame:
@@ -52,7 +55,7 @@ def unusable_responses(responses: DataFrame) -> DataFrame:
 
 def api_feed(responses: DataFrame) -> Feed:
     """Each accepted response as a delivery under its file name. A failed one replaces nothing."""
-    named = parsed_once(responses.withColumn("size", F.octet_length("body"))).withColumnsRenamed(
+    named = parsed_once(responses).withColumnsRenamed(
         {"file_name": "source_name", "fetched_at": "arrived_at", "request_id": "delivery_id"}
     )
     accepted = named.dropna(subset=["records"]).select("source_name", "arrived_at", "delivery_id", "size")

@@ -16,7 +16,7 @@ METRICS = Table("customer_metrics", schemas.WAREHOUSE_METRIC)
 QUALITY_CHECKS = Table("dq_checks", schemas.QUALITY_CHECK)
 TRANSACTIONS = Table(
     "transactions",
-    schema_of(schemas.TRANSACTION, partition_name=TEXT),
+    schema_of(schemas.TRANSACTION, partition_name=TEXT, loaded_on=DATE),
     "partition_name",
     gather=True,
     sort_by=("transaction_date",),
@@ -38,7 +38,23 @@ METRIC_REJECTS = Table(
     ),
     "metric_date",
 )
-TRANSACTION_REJECTS = Table("transaction_rejects", schema_of(schemas.TRANSACTION, reason=TEXT))
+TRANSACTION_REJECTS = Table("transaction_rejects", schema_of(schemas.TRANSACTION, reason=TEXT, loaded_on=DATE))
+
+RUN_HISTORY = Table(
+    "run_history",
+    schema_of(
+        run_date=DATE,
+        backed_up=LONG,
+        extracted=LONG,
+        rejected=LONG,
+        inserted=LONG,
+        updated=LONG,
+        last_partition_day=DATE,
+        rows_moved=LONG,
+        default_rows=LONG,
+        null_emails=LONG,
+    ),
+)
 
 ROLLBACK_REQUESTS = Table("rollback_requests", schema_of(rollback_date=DATE, request_body=TEXT))
 ROLLBACK_NOTICES = Table(
@@ -50,7 +66,7 @@ HANDLED_TRIGGERS = Table("handled_triggers", schema_of(received_at=TIME, alertna
 
 RAW_ZONE = Table(
     "raw_zone",
-    schema_of(schemas.CUSTOMER, feed=TEXT, source_name=TEXT, delivery_id=LONG, route=TEXT, shard=TEXT),
+    schema_of(schemas.CUSTOMER, feed=TEXT, source_name=TEXT, delivery_id=LONG, route=TEXT, run_no=INT, shard=TEXT),
     "shard",
 )
 LANDED_DELIVERIES = Table(
@@ -59,6 +75,12 @@ LANDED_DELIVERIES = Table(
 FILE_QUARANTINE = Table(
     "file_quarantine", schema_of(source_id=LONG, file_name=TEXT, reason=TEXT, content=TEXT, line_no=INT)
 )
+RESPONSE_QUARANTINE = Table(
+    "response_quarantine",
+    schema_of(source_id=LONG, file_name=TEXT, reason=TEXT, content=TEXT, url=TEXT, http_status=INT),
+)
+TAKEN_RESPONSES = Table("taken_responses", schema_of(request_id=LONG, fetched_at=TIME))
+TAKEN_DELIVERIES = Table("taken_deliveries", schema_of(delivery_id=LONG, arrived_at=TIME))
 DATABASE_EXTRACTS = Table("database_extracts", schema_of(schema_of(run_no=INT), schemas.CUSTOMER), "run_no")
 CLEANED_ZONE = Table("cleaned_zone", schema_of(schemas.CUSTOMER, run_date=DATE), "run_date")
 ENRICHED_ZONE = Table("enriched_zone", schema_of(schemas.ENRICHED_CUSTOMER, run_date=DATE), "run_date")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybook.operators.keyed import unseen_rows
 from daybook.operators.transactions import assign_partition, last_partition_day
@@ -27,10 +28,11 @@ def stream_transactions(
 
     def handle(warehouse: TableStore, batch: DataFrame) -> list[Change]:
         arrived = checkpointed(assign_partition(batch, *partition_days(warehouse)))
-        return [append(TRANSACTIONS, unseen_rows(arrived, arrived.count(), stored_alongside(warehouse, arrived)))]
+        unseen = unseen_rows(arrived, arrived.count(), stored_alongside(warehouse, arrived).drop("loaded_on"))
+        return [append(TRANSACTIONS, unseen.withColumn("loaded_on", F.lit(run_day)))]
 
     warehouse = TableStore(customer_transactions.sparkSession, warehouse_dir)
     if not partition_days(warehouse):
         warehouse.commit(marks=partition_days_mark(first_day, last_partition_day(run_day)))
     stream = customer_transactions.select(*TRANSACTION.names)
-    return run_into_store(stream, warehouse_dir, TRANSACTIONS.name, handle, every).read(TRANSACTIONS)
+    return run_into_store(stream, warehouse_dir, TRANSACTIONS.name, handle, every).read(TRANSACTIONS).drop("loaded_on")

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from daybook.functions.times import utc
 from daybook.operators.enrichment import enrich_customers
+from daybook.plans.extraction import land_new_arrivals
 from daybook.plans.loading import daily_load, load_customers
 from daybook.plans.monitoring import append_log_index, downsample_metrics, extend_summaries
 from daybook.plans.transactions import append_transactions
@@ -17,8 +18,16 @@ from daybook.queries import transactions
 from daybook.schemas import CUSTOMER
 from daybook.storage import upserts
 from daybook.storage.store import TableStore, append
-from daybook.storage.tables import CLEANED, CUSTOMERS, ROLLBACK_REQUESTS, TRANSACTION_REJECTS, TRANSACTIONS
-from tests.helpers import frame, rows_of
+from daybook.storage.tables import (
+    CLEANED,
+    CUSTOMERS,
+    FILE_QUARANTINE,
+    RESPONSE_QUARANTINE,
+    ROLLBACK_REQUESTS,
+    TRANSACTION_REJECTS,
+    TRANSACTIONS,
+)
+from tests.helpers import frame, rows_of, stopping_at_commit
 from tests.test_transactions import FIRST_DAY, feed
 
 
@@ -36,6 +45,17 @@ def test_a_second_feed_keeps_the_first_and_numbers_on(spark, tmp_path):
     ]
 
 
+def test_a_later_day_loads_an_equal_purchase_and_rejects_a_stored_key(spark, tmp_path):
+    rows = feed(spark, (1, 1, "a"), (None, 1, "b"), (2, 30, "ahead"))
+    files = append_transactions(rows, str(tmp_path), FIRST_DAY, FIRST_DAY).inputFiles()
+    next_day = date(2024, 3, 2)
+    table = append_transactions(rows, str(tmp_path), FIRST_DAY, next_day)
+    assert rows_of(table.where("category = 'b'"), "transaction_id", "loaded_on") == [(3, FIRST_DAY), (4, next_day)]
+    assert set(files) < set(table.inputFiles())
+    rejects = TableStore(spark, str(tmp_path)).read(TRANSACTION_REJECTS)
+    assert rows_of(rejects, "transaction_id", "loaded_on") == [(1, next_day), (2, next_day)]
+
+
 def test_two_loads_hold_all_that_one_holds_with_no_key_twice(spark, awkward_dir):
     twice = transactions.append_transactions(spark, awkward_dir)
     once = transactions.load_transactions(spark, awkward_dir)
@@ -64,6 +84,44 @@ def test_the_log_index_grows_by_new_and_late_lines(spark, tmp_path):
     assert index((2, 2), (3, 1)) == index((2, 2), (3, 1)) == [(1, first), (1, first), (2, second), (3, first)]
 
 
+def test_a_line_that_is_shipped_again_is_indexed_again(spark, tmp_path):
+    def index(day):
+        # The log line is made up for the test.
+        line = {"line_no": 1, "raw": "2024-03-01 10:00:00 INFO - ok", "ingested_at": utc(2024, 3, day)}
+        return append_log_index(frame(spark, "log_lines", [line]), str(tmp_path)).count()
+
+    assert [index(2), index(3), index(3), index(2)] == [1, 2, 2, 2]
+
+
+def test_each_arrival_is_taken_by_one_run(spark, tmp_path):
+    pages = [(1, "kept", 200, '[{"id":1}]'), (2, "resent", 200, '[{"id":2}]'), (3, "kept", 500, None)]
+    files = [(1, "a.json", '{"id":10}\nunreadable')]
+
+    def land(day):
+        responses = [dict(zip(("request_id", "file_name", "http_status", "body"), page)) for page in pages]
+        deliveries = [dict(zip(("delivery_id", "file_name", "body"), file)) for file in files]
+        zone = land_new_arrivals(
+            frame(spark, "api_responses", ({**row, "fetched_at": utc(2024, 3, 2)} for row in responses)),
+            frame(spark, "incoming_files", ({**row, "arrived_at": utc(2024, 3, 2)} for row in deliveries)),
+            frame(spark, "raw_customers", [{"id": 20, "updated_at": utc(2024, 3, 9)}]),
+            str(tmp_path),
+            utc(2024, 3, 1),
+            utc(2024, 3, day),
+        )
+        return set(rows_of(zone, "source_name", "run_no", "id"))
+
+    staying = {("kept", 1, 1), ("a.json", 1, 10), ("source_data_1", 1, 20)}
+    assert land(3) == staying | {("resent", 1, 2)}
+    pages.append((4, "resent", 200, "[]"))
+    files.append((2, "b.json", '{"id":11}'))
+    with stopping_at_commit(1):
+        land(4)
+    assert land(4) == land(4) == staying | {("b.json", 2, 11), ("source_data_2", 2, 20)}
+    lake = TableStore(spark, str(tmp_path))
+    assert rows_of(lake.read(RESPONSE_QUARANTINE), "source_id", "reason") == [(3, "http_error")]
+    assert rows_of(lake.read(FILE_QUARANTINE), "content") == [("unreadable",)]
+
+
 def test_summaries_of_a_further_day_leave_the_earlier_ones(spark, tmp_path):
     rows = [{"metric": "up", "ts": utc(2024, 3, day), "value": day} for day in (1, 2, 3)]
     samples = frame(spark, "metric_samples", rows)
