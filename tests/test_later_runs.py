@@ -61,7 +61,7 @@ def test_two_loads_hold_all_that_one_holds_with_no_key_twice(spark, awkward_dir)
     once = transactions.load_transactions(spark, awkward_dir)
     keys = rows_of(twice, "transaction_id", "transaction_date")
     assert len(keys) == len(set(keys))
-    assert set(rows_of(once.drop("transaction_id"))) <= set(rows_of(twice.drop("transaction_id")))
+    assert set(rows_of(once.drop("transaction_id"))) <= set(rows_of(twice.drop("transaction_id", "loaded_on")))
 
 
 def test_the_daily_run_advances_the_transaction_partitions(spark, tmp_path):
