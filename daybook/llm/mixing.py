@@ -4,47 +4,61 @@ Every document of a source is expected ``target / source size`` times. These exp
 along the source, one random offset is added, and a document is taken once for each integer that the
 sum crosses at it. Documents stand in the order of their size, so the words taken from a source
 differ from its target by less than its longest document.
+
+The sources are planned in a table too, so a corpus may have as many as a crawl has hosts.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Mapping, Sequence
-from fractions import Fraction
-from itertools import accumulate, cycle
+from collections.abc import Callable, Mapping
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.columns import columns_except, spare_name, text_or_empty, words_of
+from daybook.llm.columns import columns_except, literal_table, spare_name, text_or_empty, words_of
 from daybook.llm.ranking import rank_rows
+from daybook.operators.keyed import are_few
+from daybook.operators.ordered import running
+from daybook.session import checkpointed
 
-# One row per source is planned in memory and broadcast; a corpus with more is refused.
-MAX_SOURCES = 200_000
+# Where plans are too many to broadcast, this many consecutive documents share a copy of their source's.
+_ROWS_PER_PLAN = 1 << 14
+# A broadcast plan counts once more for every so many bytes of its source's name.
+_NAME_BYTES_PER_ROW = 32
+# Sums of decimals don't depend on the order of the rows.
+_WEIGHT_TYPE = "decimal(38, 18)"
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
+# A weight for each source, or an expression of a source and its place, from 0, among all sorted sources.
+Weights = Mapping[str | None, float] | Callable[[Column, Column], Column]
 
 
 def repeating_weights(*pattern: float) -> Weights:
     """Weigh the sources by this repeating pattern, in the order of their code points with null last."""
-    return lambda sources: dict(zip(sources, cycle(pattern)))
+    return lambda source, place: F.lit(list(map(float, pattern)))[place % len(pattern)]
+
 
+def with_targets(sources: DataFrame, budget: float, max_repeats: float) -> DataFrame:
+    """Add ``target``: the row's share, by ``weight``, of ``budget`` times the sum of ``source_size``.
 
-def capped_targets(sizes: Sequence[int], weights: Sequence[float], budget: float, max_repeats: float) -> list[float]:
-    """Share ``budget`` times all sizes by weight, and share again what a source cannot give."""
-    if min([*weights, budget, max_repeats]) < 0:
+    No target exceeds ``max_repeats`` times its own size. What a source cannot give is shared again,
+    by one aggregate of ``sources`` per pass, until a pass exhausts no further source.
+    """
+    size, weight = F.col("source_size"), F.col("weight")
+    words, least_weight = sources.agg(F.sum(size), F.min(weight)).first()
+    if min(least_weight or 0, budget, max_repeats) < 0:
         raise ValueError("Weights, budget and repeats cannot be negative")
-    shares = [Fraction(weight) for weight in weights]
-    words_left, shares_left = Fraction(budget) * sum(sizes), sum(shares)
-    targets = [0.0] * len(sizes)
-    weighted = (index for index, share in enumerate(shares) if share)
-    for index in sorted(weighted, key=lambda index: sizes[index] / shares[index]):
-        target = min(words_left * shares[index] / shares_left, Fraction(max_repeats) * sizes[index])
-        words_left, shares_left = words_left - target, shares_left - shares[index]
-        targets[index] = float(target)
-    return targets
+    most, share, exhausted_count = size * float(max_repeats), F.lit(0.0), -1
+    while True:
+        is_exhausted = share > most
+        count, exhausted_words, weight_left = sources.agg(
+            F.count_if(is_exhausted),
+            F.sum(F.when(is_exhausted, size)),
+            F.sum(F.when(~is_exhausted, weight.cast(_WEIGHT_TYPE))),
+        ).first()
+        if count <= exhausted_count or not weight_left:
+            return sources.withColumn("target", F.least(share, most))
+        words_left = budget * words - max_repeats * (exhausted_words or 0)
+        share, exhausted_count = weight * float(words_left) / float(weight_left), count
 
 
 def plan_mix(
@@ -52,8 +66,8 @@ def plan_mix(
 ) -> DataFrame:
     """Add ``size`` (words), the ``source_size`` and ``target`` of the row's ``source``, and its ``copies``.
 
-    The sources share ``budget`` times the corpus's words by ``weights``, a mapping or a function that
-    makes one from the sorted sources. None gives more than ``max_repeats`` times its own words. The
+    The sources share ``budget`` times the corpus's words by ``weights``, a mapping or an expression
+    such as ``repeating_weights``. None gives more than ``max_repeats`` times its own words. The
     plan depends only on the rows and the seed, not on their order or partitioning.
 
     Null is a source like any other. A source without a weight or without words gets no copies. Null
@@ -69,34 +83,22 @@ def plan_mix(
         }
     )
     ranked, counts = rank_rows(keyed, [unnamed, name, "size"], F.xxhash64(F.lit(seed), "doc_id", "text"), rank)
-    totals = counts.groupBy(unnamed, name).agg(F.sum("row_count"), F.sum(F.col("row_count") * F.col("size")))
-    found = sorted(totals.limit(MAX_SOURCES + 1).collect())
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"Cannot weigh more than {MAX_SOURCES} sources; group them first")
-
-    is_null, names, documents, sizes = ([row[place] for row in found] for place in range(4))
-    sources = [None if null else text for null, text in zip(is_null, names)]
-    weight_of = weights(sources) if callable(weights) else weights
-    targets = capped_targets(sizes, [weight_of.get(source, 0) for source in sources], budget, max_repeats)
-    fields = {
-        "source_size": pa.array(sizes, pa.int64()),
-        "target": pa.array(targets, pa.float64()),
-        "first_rank": pa.array([0, *accumulate(documents)][:-1], pa.int64()),
-        "offset": pa.array([_random_offset(source, seed) for source in sources], pa.float64()),
-    }
-    plans = pa.table(
-        {
-            unnamed: pa.array(is_null, pa.bool_()),
-            name: pa.array(names, pa.string()),
-            plan: pa.StructArray.from_arrays(fields.values(), fields.keys()),
-        }
+    totals = counts.groupBy(F.col(unnamed).alias("unnamed"), F.col(name).alias("name")).agg(
+        F.sum("row_count").alias("rows"), F.sum(F.col("row_count") * F.col("size")).alias("source_size")
+    )
+    sources = with_targets(checkpointed(_weighed(totals, weights)), budget, max_repeats)
+    offset = F.pmod(F.xxhash64(F.lit(seed), "unnamed", "name"), F.lit(2**32)) / 2**32
+    plans = sources.select(
+        F.col("unnamed").alias(unnamed),
+        F.col("name").alias(name),
+        F.struct("source_size", "target", "first_rank", "rows", offset.alias("offset")).alias(plan),
     )
 
     source = F.col(plan)
     expected = F.coalesce(F.try_divide(source["target"], source["source_size"]), F.lit(0.0))
     earlier = F.col(rank) - source["first_rank"]
     crossed = F.floor(source["offset"] + (earlier + 1) * expected) - F.floor(source["offset"] + earlier * expected)
-    return ranked.join(F.broadcast(docs.sparkSession.createDataFrame(plans)), [unnamed, name]).select(
+    return _join_plans(ranked, plans, F.col(rank)).select(
         *columns_except(docs, "size", "source_size", "target", "copies"),
         "size",
         source["source_size"].alias("source_size"),
@@ -115,5 +117,31 @@ def mix_sources(
     return repeated.select("text", "others.*").select(*columns_except(docs))
 
 
-def _random_offset(source: Source, seed: int) -> float:
-    return int.from_bytes(hashlib.sha256(ascii((seed, source)).encode()).digest()[:4]) / 2**32
+def _weighed(totals: DataFrame, weights: Weights) -> DataFrame:
+    """Add each source's ``weight``, and the ``first_rank`` that its documents have among all."""
+    counted = totals.withColumns({"place": F.lit(1), "first_rank": F.col("rows")})
+    sources = running(counted, ["unnamed", "name"], totals=["place", "first_rank"]).withColumns(
+        {"source": F.when(~F.col("unnamed"), F.col("name")), "first_rank": F.col("first_rank") - F.col("rows")}
+    )
+    if callable(weights):
+        sources = sources.withColumn("weight", weights(F.col("source"), F.col("place") - 1))
+    else:
+        given = [{"listed": source, "weight": weight} for source, weight in weights.items()]
+        listed = literal_table(totals.sparkSession, given, "listed: string, weight: double")
+        sources = sources.join(listed, F.col("source").eqNullSafe(F.col("listed")), "left")
+    return sources.withColumn("weight", F.coalesce(F.col("weight").cast("double"), F.lit(0.0)))
+
+
+def _join_plans(ranked: DataFrame, plans: DataFrame, rank: Column) -> DataFrame:
+    """Give each row its source's plan: by broadcast if the plans are few, else in blocks that split a hot source."""
+    unnamed, name, plan = plans.columns
+    (load,) = plans.agg(F.sum(1 + F.octet_length(name) / _NAME_BYTES_PER_ROW)).first()
+    if are_few(load or 0):
+        return ranked.join(F.broadcast(plans), [unnamed, name])
+
+    def block_of(place: Column) -> Column:
+        return F.call_function("div", place, F.lit(_ROWS_PER_PLAN))
+
+    block, first = spare_name(ranked, "block"), F.col(plan)["first_rank"]
+    copies = plans.withColumn(block, F.explode(F.sequence(block_of(first), block_of(first + F.col(plan)["rows"] - 1))))
+    return ranked.withColumn(block, block_of(rank)).join(copies.hint("merge"), [unnamed, name, block])

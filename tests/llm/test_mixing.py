@@ -3,18 +3,62 @@
 from __future__ import annotations
 
 from collections import Counter
+from fractions import Fraction
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from daybook.llm.mixing import capped_targets, mix_sources, plan_mix, repeating_weights
+from daybook.llm import mixing
+from daybook.llm.columns import literal_table
+from daybook.llm.mixing import mix_sources, plan_mix, repeating_weights, with_targets
+from daybook.operators import keyed
 from tests.llm.corpora import ODD_ROWS, assert_passed_through, documents, records, with_clashing_columns, words
 
 
-def test_what_a_source_cannot_give_is_shared_again():
-    assert capped_targets([10, 100, 890], [3, 1, 2], budget=1.5, max_repeats=2) == [20, 200, 1280]
-    assert capped_targets([0, 300, 300], [3, 1, 2], budget=1, max_repeats=2) == [0, 200, 400]
-    assert capped_targets([10, 10], [1, 0], budget=5, max_repeats=2) == [20, 0]
+def capped_targets(sizes, weights, budget, max_repeats):
+    """Serve the sources one by one in exact fractions, the scarcest first."""
+    words_left, weight_left, targets = Fraction(budget) * sum(sizes), sum(weights), {}
+    for index in sorted(range(len(sizes)), key=lambda index: sizes[index] / weights[index]):
+        targets[index] = min(words_left * weights[index] / weight_left, max_repeats * sizes[index])
+        words_left, weight_left = words_left - targets[index], weight_left - weights[index]
+    return [float(targets[index]) for index in range(len(sizes))]
+
+
+def targets_of(spark, sizes, weights, **limits):
+    rows = [{"place": place, "source_size": size, "weight": weights[place]} for place, size in enumerate(sizes)]
+    sources = literal_table(spark, rows, "place: int, source_size: long, weight: double")
+    return [row.target for row in sorted(with_targets(sources, **limits).collect())]
+
+
+def test_what_a_source_cannot_give_is_shared_again(spark):
+    assert targets_of(spark, [10, 100, 890], [3, 1, 2], budget=1.5, max_repeats=2) == [20, 200, 1280]
+    assert targets_of(spark, [0, 300, 300], [3, 1, 2], budget=1, max_repeats=2) == [0, 200, 400]
+    assert targets_of(spark, [10, 10], [1, 0], budget=5, max_repeats=2) == [20, 0]
+
+
+def test_a_negative_weight_is_refused(spark):
+    with pytest.raises(ValueError, match="negative"):
+        targets_of(spark, [10, 10], [2, -1], budget=1, max_repeats=2)
+
+
+def test_sources_too_many_to_broadcast_get_the_same_plan_with_the_hot_one_split(spark, many_tasks, monkeypatch):
+    docs = spark.range(9_000, numPartitions=4).selectExpr(
+        "id AS doc_id", "repeat('w ', int(id % 41)) AS text", "if(id % 3 = 0, NULL, string(id div 4)) AS source"
+    )
+    broadcast = records(plan_mix(docs, repeating_weights(3, 1, 2), 1.5).orderBy("doc_id"))
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 100)
+    monkeypatch.setattr(mixing, "_ROWS_PER_PLAN", 20)
+    shuffled = records(plan_mix(docs, repeating_weights(3, 1, 2), 1.5).withColumn("task", F.spark_partition_id()))
+
+    hot_tasks = Counter(row["task"] for row in shuffled if row["source"] is None)
+    assert max(hot_tasks.values()) < hot_tasks.total() / 3
+    assert [row | {"task": 0} for row in sorted(shuffled, key=lambda row: row["doc_id"])] == [
+        row | {"task": 0} for row in broadcast
+    ]
+    sources = sorted({(row["source"] is None, row["source"], row["source_size"], row["target"]) for row in shuffled})
+    _, _, sizes, targets = zip(*sources)
+    assert list(targets) == capped_targets(sizes, ([3, 1, 2] * len(sizes))[: len(sizes)], 1.5, 2)
 
 
 def test_each_source_comes_within_one_document_of_its_target_however_partitioned(spark):
