@@ -26,7 +26,8 @@ GRAM_WIDTHS = (5, 6, 7)
 MAX_FEATURES = 5_000
 # The log-likelihood ratio by which a feature must lean to toxic documents to be offered to the fit.
 _LEAST_EVIDENCE = 5.0
-_L1_PENALTY = 0.3
+_L1_PENALTY, _L2_PENALTY = 0.1, 0.02
+_SENTENCE_DROPOUT = 0.3
 _STEPS = 600
 # The logit of a sentence without any known feature.
 _HARMLESS = -14.0
@@ -184,7 +185,8 @@ def _fit_noisy_or(
     """Weights and leak, by projected Adam. Sentence ``rows[i]`` has the feature ``columns[i]``.
 
     No gradient would reach a weight from the harmless logit, so sentences start at the usual rate of
-    toxicity and are lowered to it over the first half of the steps.
+    toxicity and are lowered to it over the first half of the steps. Each step hides some
+    sentences, or else a document's plainest insult would explain its label and the others go unlearned.
     """
     featured, rows = np.unique(rows, return_inverse=True)
     bags = documents[featured]
@@ -193,13 +195,15 @@ def _fit_noisy_or(
 
     least, values = np.append(np.zeros(feature_count), _HARMLESS), np.append(np.zeros(feature_count), usual)
     momentum, scale = np.zeros_like(values), np.zeros_like(values)
+    random = np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
         bias, leak = np.interp(step, [0, _STEPS / 2], [usual, _HARMLESS]), values[-1]
-        logits = bias + np.bincount(rows, values[columns])
+        is_hidden = random.random(len(featured)) < _SENTENCE_DROPOUT
+        logits = np.where(is_hidden, -np.inf, bias + np.bincount(rows, values[columns]))
         hazards = np.bincount(bags, np.logaddexp(0, logits), len(toxic)) + plain * np.logaddexp(0, bias)
         by_hazard = np.where(toxic, -1 / np.expm1(np.minimum(hazards + np.logaddexp(0, leak), 50)), 1.0)
         by_weight = np.bincount(columns, (by_hazard[bags] * _sigmoid(logits))[rows], feature_count)
-        gradient = np.append(by_weight + _L1_PENALTY, by_hazard.sum() * _sigmoid(leak))
+        gradient = np.append(by_weight + _L1_PENALTY + _L2_PENALTY * values[:-1], by_hazard.sum() * _sigmoid(leak))
         momentum += (gradient - momentum) / min(step, 5)
         scale += (gradient**2 - scale) / min(step, 20)
         values = np.maximum(values - 0.5 * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-9), least)
