@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from daybook.operators import keyed
 from daybook.operators.components import connected_components
+from daybook.operators.constraints import flag_duplicate_keys
 from daybook.operators.ordered import as_of_join, fold_runs, number_rows, state_runs, with_previous
 from daybook.operators.raw_reports import customer_history
 from daybook.schemas import CUSTOMER, LONG, schema_of
+from daybook.session import checkpointed
 from tests.helpers import MANY_TASKS, assert_rows, frame, logged_tasks, plan_of
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -129,6 +131,17 @@ def test_group_measures_are_the_same_for_hot_and_other_groups(spark, monkeypatch
     assert largest_task_share(measured.where("size > 0")) < 0.3
 
 
+def test_duplicate_keys_are_flagged_with_one_shuffle_that_spares_hot_and_null_keys(spark, tmp_path):
+    points = [(7, 0, 0)] * 3000 + [(None, 0, 0)] * 1000 + [(1, 1, 1), (1, 1, 2), (1, None, 0), (1, None, 0)]
+    points += [(key, 2, 0) for key in range(4000)]
+    rows = checkpointed(points_frame(spark, points))
+    with logged_tasks(spark, tmp_path / "log") as stages:
+        flagged = checkpointed(flag_duplicate_keys(rows, ["key", "at"]))
+    assert_rows(flagged, [(*point, point[:2] in ((7, 0), (1, 1))) for point in points])
+    moved = sum(task["Shuffle Read Metrics"]["Total Records Read"] for tasks in stages.values() for task in tasks)
+    assert 4000 <= moved < 4200
+
+
 @pytest.mark.parametrize("limit", [2, 100])
 def test_keys_are_broadcast_only_up_to_the_limit(spark, monkeypatch, limit):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", limit)
