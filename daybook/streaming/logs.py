@@ -24,7 +24,9 @@ LOG_ENDING = ".log"
 def stream_logs(log_lines: DataFrame, index_dir: str, every: timedelta | None = None) -> DataFrame:
     """Append the lines of ``.log`` files to the index of their own day, however late they come."""
     entries = index_entries(log_lines.where(F.col("log_file").endswith(LOG_ENDING)))
-    writer = entries.writeStream.format("parquet").partitionBy("index_name").option("path", index_dir)
+    # Rebalancing gives a quiet day one file per batch, and still splits a busy day over tasks.
+    by_day = entries.hint("rebalance", "index_name")
+    writer = by_day.writeStream.format("parquet").partitionBy("index_name").option("path", index_dir)
     run(writer, f"{index_dir}/_checkpoint", every)
     return log_lines.sparkSession.read.schema(entries.schema).parquet(index_dir)
 

@@ -92,6 +92,13 @@ def test_log_stream_goes_on_with_the_lines_not_yet_indexed(spark, awkward_dir, t
     assert_matches_sql(index, awkward_dir, logs_sql.STREAM_LOGS)
 
 
+def test_a_batch_of_several_log_files_writes_one_file_per_day(spark, awkward_dir, tmp_path_factory):
+    lines_dir, index_dir = tmp_path_factory.mktemp("lines"), tmp_path_factory.mktemp("index")
+    deliver(awkward_dir, "log_lines", lines_dir, 0, 1, 2, 3)
+    stream_logs(stream_parquet(spark, str(lines_dir), INPUT_TABLES["log_lines"]), str(index_dir))
+    assert {len(list(day.glob("*.parquet"))) for day in index_dir.glob("index_name=*")} == {1}
+
+
 def test_a_stream_with_a_new_checkpoint_replays_and_skips_nothing(spark, awkward_dir, tmp_path_factory, monkeypatch):
     changes_dir, store_dir = tmp_path_factory.mktemp("changes"), str(tmp_path_factory.mktemp("store"))
     deliver(awkward_dir, "raw_customers", changes_dir, 0)
