@@ -7,7 +7,8 @@ k-th would have been met with probability ``recall`` (the rule of Aumüller et a
 effort follows the data and no candidate budget needs tuning.
 
 The vectors are dealt into shards of bounded size with a forest each. Blocks of queries visit every
-shard, and the shards' answers are merged.
+shard, and the shards' answers are merged. A shard is shuffled and indexed once per block, so blocks
+are as large as shards unless that would leave cores idle.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from daybook.llm import arrays
 from daybook.session import checkpointed
 
 HASH_BITS = 32
-# Long vectors make for smaller shards, so that one never holds more components than this.
-_SHARD_COMPONENTS = 8 << 20
+# Long vectors make for smaller shards and blocks, so that none holds more components than this.
+_PART_COMPONENTS = 8 << 20
+_QUERIES_AT_ONCE = 1_024
 _ROWS_IN_CACHE = 512
 
 
@@ -36,7 +38,7 @@ def nearest_neighbours(
     recall: float = 0.95,
     trees: int = 128,
     shard_rows: int = 16_384,
-    block_rows: int = 1_024,
+    block_rows: int = 16_384,
     seed: int = 0,
 ) -> DataFrame:
     """The ``k`` nearest ``vectors`` found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -52,9 +54,10 @@ def nearest_neighbours(
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall above 0 and at most 1")
     indexed, asked = checkpointed(_usable(vectors)), checkpointed(_usable(queries))
-    rows, components = indexed.agg(F.count("*"), F.sum("width")).first()
-    shards = max(1, math.ceil(rows / shard_rows), math.ceil((components or 0) / _SHARD_COMPONENTS))
-    blocks = max(1, math.ceil(asked.count() / block_rows))
+    _, shards = _rows_and_parts(indexed, shard_rows)
+    query_count, blocks = _rows_and_parts(asked, block_rows)
+    cores_per_shard = vectors.sparkSession.sparkContext.defaultParallelism // shards
+    blocks = max(blocks, min(cores_per_shard, math.ceil(query_count / _QUERIES_AT_ONCE)))
 
     def own(parts: int) -> Column:
         return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).cast("int")
@@ -66,7 +69,9 @@ def nearest_neighbours(
         found = []
         if len(shard) and len(block):
             forest = PrefixForest(shard["vec_id"].to_numpy(), _matrix(shard), trees, seed)
-            found = forest.search(block["vec_id"].to_numpy(), _matrix(block), k, recall)
+            for start in range(0, len(block), _QUERIES_AT_ONCE):
+                some = block.slice(start, _QUERIES_AT_ONCE)
+                found += forest.search(some["vec_id"].to_numpy(), _matrix(some), k, recall)
         return pa.table(
             {
                 "query_id": block["vec_id"][: len(found)],
@@ -95,6 +100,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return distinct.withColumn("width", F.size("embedding"))
 
 
+def _rows_and_parts(vectors: DataFrame, part_rows: int) -> tuple[int, int]:
+    rows, components = vectors.agg(F.count("*"), F.sum("width")).first()
+    return rows, max(1, math.ceil(rows / part_rows), math.ceil((components or 0) / _PART_COMPONENTS))
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     return pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
 

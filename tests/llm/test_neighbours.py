@@ -36,6 +36,16 @@ def test_recall_is_at_least_nine_tenths(spark, shape):
     assert all(math.isclose(row["score"], exact[row["query_id"], row["vec_id"]], rel_tol=1e-12) for row in found)
 
 
+def test_the_size_of_the_query_blocks_changes_no_answer(spark):
+    table = embeddings(spark, enumerate(np.random.default_rng(6).standard_normal((1_200, 8)).astype(np.float32)))
+    one_block, several = (
+        sorted(nearest_neighbours(table, table, k=3, trees=8, shard_rows=200, block_rows=rows).collect())
+        for rows in (2_000, 300)
+    )
+    assert len(one_block) == 3 * 1_200
+    assert one_block == several
+
+
 def test_ties_repeats_and_unusable_vectors(spark):
     usable = [(0, [1, 0]), (0, [1, 0]), (3, [2, 5]), (2, [2, 5]), (2, [2, 5]), (2, [1, 1]), (1, [-1, 0]), (4, [0, 1])]
     unusable = [(5, None), (6, []), (7, [0, 0]), (8, [None, 1]), (9, [math.nan, 1]), (10, [math.inf, 1])]
