@@ -9,6 +9,7 @@ so a corpus is redacted in a single scan, without a shuffle.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -105,17 +106,28 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """
     text = F.col("text").cast("string")
 
-    def redacted(spans: Column, reaches: Column) -> Column:
+    def marked_text(spans: Column, reaches: Column, points: Column) -> Column:
         def marked(span: Column, place: Column) -> Column:
             done = F.coalesce(F.get(reaches, place - 1), F.lit(0))
             mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= done, F.concat(text.substr(done + 1, span["start"] - done), mark))
+            return F.when(span["start"] >= done, F.concat(_excerpt(points, done, span["start"]), mark))
 
         rest = F.substr(text, F.array_max(reaches) + 1)
-        return F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(spans, marked), ""), rest)).otherwise(text)
+        return F.concat(F.array_join(F.transform(spans, marked), ""), rest)
 
-    spans = _spans(text_or_empty(), model)
-    return docs.withColumn("text", let(spans, lambda found: let(_reaches(found), lambda ends: redacted(found, ends))))
+    def redacted(spans: Column) -> Column:
+        def cut(points: Column) -> Column:
+            return let(_reaches(spans), lambda reaches: marked_text(spans, reaches, points))
+
+        return F.when(F.size(spans) > 0, let(F.encode(text, "UTF-32"), cut)).otherwise(text)
+
+    return docs.withColumn("text", let(_spans(text_or_empty(), model), redacted))
+
+
+def _excerpt(points: Column, start: Column, end: Column) -> Column:
+    """Part of a text given in UTF-32, where it needn't be counted off from the beginning as in UTF-8."""
+    # The decoder consumes one leading byte order mark, which must not be the text's own.
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), points.substr(4 * start + 1, 4 * (end - start))), "UTF-32")
 
 
 def _patterns(rows: Sequence[Row]) -> boosting.Patterns:
