@@ -68,6 +68,9 @@ class ChunkEncoder:
     def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # The library's own word cache outlives its tokenizer, so a worker would grow with every task.
+        if resize_cache := getattr(tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
         self._tokenizer = tokenizer
         self._known: dict[str, bytes] = {}
         splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
