@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators import keyed
+from daybook.operators.alerts import alert_episodes
 from daybook.operators.components import connected_components
 from daybook.operators.constraints import flag_duplicate_keys
 from daybook.operators.ordered import as_of_join, fold_runs, number_rows, state_runs, with_previous
@@ -78,16 +79,38 @@ def test_state_runs_joins_runs_across_ranges(spark):
     assert_rows(state_runs(rows, ["key"], F.col("at"), F.col("value")), in_one_slice)
 
 
-@pytest.mark.parametrize("partitions", [200, pytest.param(2_000, marks=pytest.mark.slow)])
-def test_no_task_of_a_customer_history_gathers_the_hot_account(spark, tmp_path, partitions):
+def history_with_a_hot_account(numbers):
+    versions = numbers.selectExpr(
+        "if(id % 3 = 0, 7, id div 6) AS id", "timestamp_seconds(id * 20) AS updated_at", "hash(id) % 2000D AS value"
+    )
+    return customer_history(versions.to(CUSTOMER))
+
+
+def episodes_with_a_hot_host(numbers):
+    alerts = numbers.selectExpr(
+        "'Down' AS alertname",
+        "'warning' AS severity",
+        "string(if(id % 3 = 0, 7, id div 6)) AS instance",
+        "if(hash(id) > 0, 'firing', 'resolved') AS status",
+        "timestamp_seconds(id * 20) AS received_at",
+    )
+    return alert_episodes(alerts)
+
+
+@pytest.mark.parametrize(
+    ("report", "partitions"),
+    [
+        (history_with_a_hot_account, 200),
+        (episodes_with_a_hot_host, 200),
+        pytest.param(history_with_a_hot_account, 2_000, marks=pytest.mark.slow),
+    ],
+)
+def test_no_task_gathers_the_hot_key_of_a_timeline(spark, tmp_path, report, partitions):
     cluster = spark.newSession()
     for setting in {**MANY_TASKS, "spark.sql.shuffle.partitions": partitions}.items():
         cluster.conf.set(*setting)
-    versions = cluster.range(60_000, numPartitions=4).selectExpr(
-        "if(id % 3 = 0, 7, id div 6) AS id", "timestamp_seconds(id * 20) AS updated_at", "hash(id) % 2000D AS value"
-    )
     with logged_tasks(cluster, tmp_path / "log") as stages:
-        customer_history(versions.to(CUSTOMER)).write.format("noop").save(mode="append")
+        report(cluster.range(60_000, numPartitions=4)).write.format("noop").save(mode="append")
     shuffled = [[task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks] for tasks in stages.values()]
     assert max(map(sum, shuffled)) == 60_000
     for rows in shuffled:
