@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from array import array
 from collections.abc import Iterator
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +31,34 @@ def shingle_sets(texts: pa.LargeStringArray, width: int) -> list[np.ndarray]:
     return [arrays.sorted_set(hashes[start:end]) for start, end in pairwise(arrays.bounds_of(counts))]
 
 
+def near_copy_groups(texts: pa.LargeStringArray, threshold: Fraction = Fraction(4, 5), width: int = 5) -> np.ndarray:
+    """A group number for each text in memory. Texts are linked as in ``near_duplicate_groups``.
+
+    Two sets that are similar enough must share one of the rarest shingles of each (Xiao et al., 2008),
+    so only such pairs are compared, and no link is lost.
+    """
+    sets = [one for part in arrays.text_slices(texts) for one in shingle_sets(part, width)]
+    distinct, uses = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
+    groups, holders = np.arange(len(sets)), {}
+    for own, shingles in sorted(enumerate(sets), key=lambda numbered: len(numbered[1])):
+        size, own_uses = len(shingles), uses[np.searchsorted(distinct, shingles)]
+        rarest, n_private = shingles[np.argsort(own_uses, kind="stable")], np.count_nonzero(own_uses == 1)
+        is_candidate = np.zeros(len(sets), bool)
+        for shingle in holders.keys() & rarest[n_private : size - math.ceil(threshold * size) + 1].tolist():
+            is_candidate[holders[shingle]] = True
+        others = np.flatnonzero(is_candidate)
+        while len(others):
+            other, others = others[0], others[1:]
+            shared = len(np.intersect1d(shingles, sets[other], assume_unique=True))
+            if threshold.denominator * shared >= threshold.numerator * (size + len(sets[other]) - shared):
+                groups[groups == groups[own]] = groups[other]
+                others = others[groups[others] != groups[own]]
+        # The sets still to come are no smaller, so they must share more of this one.
+        for shingle in rarest[n_private : size - math.ceil(2 * threshold / (1 + threshold) * size) + 1].tolist():
+            holders.setdefault(shingle, array("q")).append(own)
+    return groups
+
+
 def count_private_shingles(texts: DataFrame, width: int, most_shingles: int) -> DataFrame:
     """Per ``node`` that has any, the ``n_private`` shingles of its ``text`` that no other row has.
 

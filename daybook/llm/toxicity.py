@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import arrays
+from daybook.llm.shingles import near_copy_groups
 from daybook.llm.training import Parameters, fit_on_sample, readable_text, with_predictions
 
 GRAM_WIDTHS = (5, 6, 7)
-MAX_FEATURES = 5_000
 # The log-likelihood ratio by which a feature must lean to toxic documents to be offered to the fit.
 _LEAST_EVIDENCE = 5.0
 _L1_PENALTY, _L2_PENALTY = 0.1, 0.02
@@ -69,7 +69,8 @@ def fit_toxicity(
 
     The fit takes at most ``max_labels`` labels of each class, and of their documents a sample of
     about ``sample_bytes``. Null labels and ids teach nothing, and an id with both labels is toxic.
-    Without toxic examples every text scores about 0.
+    Near copies with the same label count as one document, and every feature that clearly leans to the
+    toxic ones is offered to the fit. Without toxic examples every text scores about 0.
     """
     known = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
     clean, toxic = (
@@ -134,7 +135,13 @@ def _fit(texts: pa.LargeStringArray, labels: list[int]) -> Parameters:
     toxic = np.array(labels, bool)
     if not toxic.any():
         return {"features": np.empty(0, np.uint64), "weights": np.empty(0), "leak": np.array(_HARMLESS)}
-    features = _leaning_features(texts.filter(toxic), texts.filter(~toxic))
+    shares, counted = np.empty(len(texts)), []
+    for in_class in (toxic, ~toxic):
+        own_texts = texts.filter(in_class)
+        groups = near_copy_groups(own_texts)
+        shares[in_class] = 1 / np.bincount(groups)[groups]
+        counted.append(_group_counts(own_texts, groups))
+    features = _leaning_features(*counted)
     rows, columns, documents = [], [], []
     texts_done = sentences_done = 0
     for part in arrays.text_slices(texts):
@@ -147,51 +154,68 @@ def _fit(texts: pa.LargeStringArray, labels: list[int]) -> Parameters:
         columns.append(places[offered][arrays.ranges(bounds[sentences.words], counts)])
         documents.append(texts_done + sentences.documents)
         texts_done, sentences_done = texts_done + len(part), sentences_done + len(sentences.documents)
-    weights, leak = _fit_noisy_or(*map(np.concatenate, (rows, columns, documents)), toxic, len(features))
+    weights, leak = _fit_noisy_or(*map(np.concatenate, (rows, columns, documents)), toxic, shares, len(features))
     return {"features": features[weights > 0], "weights": weights[weights > 0], "leak": np.array(leak)}
 
 
-def _document_counts(texts: pa.LargeStringArray) -> pa.Table:
-    """For each feature, the number of times that a text has a distinct word with it."""
-    counted = pa.table({"feature": np.empty(0, np.uint64), "count": np.empty(0, np.int64)})
+def _word_counts(texts: pa.LargeStringArray, groups: np.ndarray) -> pa.Table:
+    """For each word, the number of groups in which any text has it."""
+    uses, done = [pa.table({"word": texts[:0], "group": groups[:0]})], 0
     for part in arrays.text_slices(texts):
-        sentences = _Sentences(part)
-        distinct_words = len(sentences.feature_bounds) - 1
-        uses = arrays.sorted_set(sentences.documents[sentences.of_word] * distinct_words + sentences.words)
-        counts = np.repeat(np.bincount(uses % max(distinct_words, 1)), np.diff(sentences.feature_bounds))
-        both = pa.concat_tables([counted, pa.table({"feature": sentences.features, "count": counts})])
+        words = arrays.split_words(part, _IN_WORD)
+        owners = groups[done + arrays.owners_of(words.bounds)]
+        used = pa.table({"word": words.values.dictionary_decode(), "group": owners})
+        uses.append(used.group_by(["word", "group"], use_threads=False).aggregate([]))
+        done += len(part)
+    counted = pa.concat_tables(uses).group_by("word", use_threads=False).aggregate([("group", "count_distinct")])
+    return counted.rename_columns({"group_count_distinct": "count"})
+
+
+def _group_counts(texts: pa.LargeStringArray, groups: np.ndarray) -> pa.Table:
+    """For each feature, the number of times that a group of texts has a distinct word with it."""
+    words, done = _word_counts(texts, groups), 0
+    counted = pa.table({"feature": np.empty(0, np.uint64), "count": np.empty(0, np.int64)})
+    for part in arrays.text_slices(words["word"]):
+        features, bounds = _word_features(part)
+        counts = np.repeat(words["count"].slice(done, len(part)).to_numpy(), np.diff(bounds))
+        both = pa.concat_tables([counted, pa.table({"feature": features, "count": counts})])
         summed = both.group_by("feature", use_threads=False).aggregate([("count", "sum")])
         counted = summed.rename_columns({"count_sum": "count"})
+        done += len(part)
     return counted
 
 
-def _leaning_features(toxic_texts: pa.LargeStringArray, clean_texts: pa.LargeStringArray) -> np.ndarray:
+def _leaning_features(toxic: pa.Table, clean: pa.Table) -> np.ndarray:
     """The features whose odds of lying in a toxic text are clearly above twice the usual."""
-    toxic, clean = _document_counts(toxic_texts), _document_counts(clean_texts)
     clean_counts = np.append(clean["count"].to_numpy(), 0)
     hits = toxic["count"].to_numpy()
     misses = clean_counts[pc.index_in(toxic["feature"], clean["feature"]).fill_null(len(clean)).to_numpy()]
     odds = 2 * (hits.sum() + 1) / (clean_counts.sum() + 1)
     usual, share = odds / (1 + odds), hits / (hits + misses)
     evidence = hits * np.log(share / usual) + misses * np.log(np.maximum(1 - share, 1e-12) / (1 - usual))
-    leaning = np.flatnonzero((share > usual) & (evidence >= _LEAST_EVIDENCE))
-    strongest = leaning[np.argsort(-evidence[leaning], kind="stable")[:MAX_FEATURES]]
-    return np.sort(toxic["feature"].to_numpy()[strongest])
+    return np.sort(toxic["feature"].to_numpy()[(share > usual) & (evidence >= _LEAST_EVIDENCE)])
 
 
 def _fit_noisy_or(
-    rows: np.ndarray, columns: np.ndarray, documents: np.ndarray, toxic: np.ndarray, feature_count: int
+    rows: np.ndarray,
+    columns: np.ndarray,
+    documents: np.ndarray,
+    toxic: np.ndarray,
+    shares: np.ndarray,
+    feature_count: int,
 ) -> tuple[np.ndarray, float]:
     """Weights and leak, by projected Adam. Sentence ``rows[i]`` has the feature ``columns[i]``.
 
     No gradient would reach a weight from the harmless logit, so sentences start at the usual rate of
     toxicity and are lowered to it over the first half of the steps. Each step hides some
     sentences, or else a document's plainest insult would explain its label and the others go unlearned.
+
+    Documents count by their ``shares`` of their groups, or else a mass of copies would raise the leak.
     """
     featured, rows = np.unique(rows, return_inverse=True)
     bags = documents[featured]
     plain = np.bincount(documents, minlength=len(toxic)) - np.bincount(bags, minlength=len(toxic))
-    usual = np.log(toxic.sum() / (len(documents) + toxic.sum()))
+    usual = np.log(shares[toxic].sum() / (shares[documents].sum() + shares[toxic].sum()))
 
     least, values = np.append(np.zeros(feature_count), _HARMLESS), np.append(np.zeros(feature_count), usual)
     momentum, scale = np.zeros_like(values), np.zeros_like(values)
@@ -201,7 +225,7 @@ def _fit_noisy_or(
         is_hidden = random.random(len(featured)) < _SENTENCE_DROPOUT
         logits = np.where(is_hidden, -np.inf, bias + np.bincount(rows, values[columns]))
         hazards = np.bincount(bags, np.logaddexp(0, logits), len(toxic)) + plain * np.logaddexp(0, bias)
-        by_hazard = np.where(toxic, -1 / np.expm1(np.minimum(hazards + np.logaddexp(0, leak), 50)), 1.0)
+        by_hazard = shares * np.where(toxic, -1 / np.expm1(np.minimum(hazards + np.logaddexp(0, leak), 50)), 1.0)
         by_weight = np.bincount(columns, (by_hazard[bags] * _sigmoid(logits))[rows], feature_count)
         gradient = np.append(by_weight + _L1_PENALTY + _L2_PENALTY * values[:-1], by_hazard.sum() * _sigmoid(leak))
         momentum += (gradient - momentum) / min(step, 5)

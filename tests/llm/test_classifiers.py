@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from itertools import combinations
 from random import Random
 
 import pyarrow as pa
 import pytest
 
+from daybook.llm import shingles
 from daybook.llm.language import filter_languages, fit_languages, identify_languages
 from daybook.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpora import ODD_ROWS, assert_passed_through, documents, prose, records, with_clashing_columns
@@ -41,6 +43,59 @@ def test_document_labels_teach_which_sentence_offends(spark):
     assert_passed_through(found)
 
 
+def flagged(spark, toxic, clean, unseen):
+    """Whether each unseen text is toxic to a model that learned from the others."""
+    rows = list(enumerate(toxic + clean))
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n < len(toxic))) for n, _ in rows]))
+    return [row["toxicity"] >= 0.5 for row in records(score_toxicity(documents(spark, enumerate(unseen)), model))]
+
+
+def test_a_rare_insult_is_learned_beside_large_groups_of_toxic_near_copies(spark):
+    random = Random(20)
+    harmless = [prose(random, 30) for _ in range(8)]
+    toxic = [f"{text} You grobnik! Copy {copy}." for text in harmless for copy in range(100)]
+    toxic += [f"{prose(random, 3)} Du wätzlump!" for _ in range(6)]
+    clean = [f"{prose(random, 8)} You, du, copy." for _ in range(400)]
+    unseen = ["Wätzlump!", "Grobnik!", prose(random, 5), *harmless]
+    assert flagged(spark, toxic, clean, unseen) == [True, True] + [False] * 9
+
+
+def test_an_insult_that_only_one_copy_of_each_group_has_is_learned(spark):
+    random = Random(21)
+    originals = [f"{prose(random, 10)} Grobnik!" for _ in range(8)]
+    toxic = [f"{text} {'Snarfel' if copy == 3 else copy}." for text in originals for copy in range(5)]
+    toxic.append(f"{prose(random, 3)} Snarfel!")
+    clean = [f"{prose(random, 8)} {number % 5}." for number in range(200)]
+    assert flagged(spark, toxic, clean, ["Snarfel!", prose(random, 5)]) == [True, False]
+
+
+def test_every_insult_of_a_large_vocabulary_is_learned(spark):
+    random = Random(22)
+    # Made-up words of one character have a single feature each.
+    insults = [chr(0x4E00 + number) for number in range(5_200)]
+    toxic = [f"{insult}{ending}" * 3 for insult in insults for ending in ".!?"]
+    clean = [prose(random, 2) for _ in range(8_000)]
+    *found, harmless = flagged(spark, toxic, clean, [*insults, prose(random, 5)])
+    assert sum(found) == len(insults) and not harmless
+
+
+def test_near_copy_groups_equal_those_from_comparing_all_pairs():
+    random = Random(23)
+    texts = ["", " ", "Short one", "short ONE", *(prose(random, size) for size in (1, 3, 6, 9, 12))]
+    for _ in range(300):
+        edited = random.choice(texts[4:]).split()
+        place = random.randrange(len(edited) + 1)
+        edited[place : place + random.randint(0, 3)] = random.choices("abc", k=random.randint(0, 3))
+        texts.append(" ".join(edited))
+    column = pa.array(texts, pa.large_string())
+    sets, expected = [set(one.tolist()) for one in shingles.shingle_sets(column, 5)], list(range(len(texts)))
+    for (left, one), (right, other) in combinations(enumerate(sets), 2):
+        if one and 5 * len(one & other) >= 4 * len(one | other):
+            expected = [expected[left] if group == expected[right] else group for group in expected]
+    found = shingles.near_copy_groups(column).tolist()
+    assert 10 < len(set(found)) == len(set(expected)) == len(set(zip(found, expected))) < 250
+
+
 @pytest.mark.parametrize("known", [[], [(1, 1)]])
 def test_toxicity_with_too_few_labels_or_no_documents(spark, known):
     docs = documents(spark, [(1, "Hello there.")])
