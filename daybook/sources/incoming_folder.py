@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import AtomicType, StructField
@@ -22,10 +23,10 @@ from daybook.functions.parsing import read_as
 from daybook.operators.frames import no_rows, union_sources
 from daybook.operators.keyed import broadcast_if_few
 from daybook.schemas import CUSTOMER, LONG, TEXT, TIME, schema_of
-from daybook.session import checkpointed, new_run_folder
+from daybook.session import checkpointed
 from daybook.sources.feed import CUSTOMER_AS_TEXT
 from daybook.sources.files import CSV, JSON, PARQUET, Pickup, data_lines, parse_lines, percent_decoded
-from daybook.storage.folders import Folder, ListedFile
+from daybook.storage.folders import Folder, ListedFile, mounted
 
 _DELIVERY = schema_of(
     delivery_id=LONG, file_name=TEXT, arrived_at=TIME, data_type=TEXT, size=LONG, path=TEXT, fault=TEXT
@@ -61,12 +62,12 @@ def delivery_rows(spark: SparkSession, files: Sequence[ListedFile], **details: S
 
 def read_incoming(spark: SparkSession, files: Sequence[ListedFile]) -> Pickup:
     """Read listed files by the rules of ``pick_up_deliveries``. A large one is split over many tasks."""
-    copies, copy_faults = _visible_copies(spark, files)
-    readable = [copies.get(file, file) for file in files]
-    filled = [file for file in readable if file.size and file not in copy_faults]
-    texts, text_faults = _read_each(spark, _text_lines, [file for file in filled if not file.name.endswith(PARQUET)])
-    tables, table_faults = _read_each(spark, _parquet_rows, [file for file in filled if file.name.endswith(PARQUET)])
-    faults = list(map((copy_faults | text_faults | table_faults).get, readable))
+    readable, options = _visible(files)
+    filled = [file for file in readable if file.size]
+    read_each = partial(_read_each, spark, options)
+    texts, text_faults = read_each(_text_lines, [file for file in filled if not file.name.endswith(PARQUET)])
+    tables, table_faults = read_each(_parquet_rows, [file for file in filled if file.name.endswith(PARQUET)])
+    faults = list(map((text_faults | table_faults).get, readable))
     deliveries = delivery_rows(spark, files, path=[file.path for file in readable], fault=faults)
 
     lines = union_sources(no_rows(spark, _SPLIT_LINE), *texts)
@@ -80,17 +81,13 @@ def read_incoming(spark: SparkSession, files: Sequence[ListedFile]) -> Pickup:
     return Pickup(deliveries, data_lines(numbered), parquet_rows.join(broadcast_if_few(deliveries, len(files)), "path"))
 
 
-def _visible_copies(
-    spark: SparkSession, files: Sequence[ListedFile]
-) -> tuple[dict[ListedFile, ListedFile], dict[ListedFile, str]]:
-    """Spark opens no file whose name starts with "_" or ".", so these are copied; and why any could not be."""
-    folder, copies, faults = new_run_folder(spark, "visible"), {}, {}
-    for number, file in enumerate(file for file in files if file.name.startswith(("_", "."))):
-        try:
-            copies[file] = Folder(spark, folder).copy_in(file, f"{number}{file.name}")
-        except (PySparkException, Py4JJavaError) as error:
-            faults[file] = _file_fault(error)
-    return copies, faults
+def _visible(files: Sequence[ListedFile]) -> tuple[list[ListedFile], dict[ListedFile, dict[str, str]]]:
+    """Spark opens no file whose name starts with "_" or ".", so these get another; and each file's read options."""
+    readable = [
+        mounted(file, f"delivery.{file.name.rpartition('.')[2]}") if file.name.startswith(("_", ".")) else (file, {})
+        for file in files
+    ]
+    return [file for file, _ in readable], dict(readable)
 
 
 def _file_fault(error: Exception) -> str:
@@ -100,18 +97,22 @@ def _file_fault(error: Exception) -> str:
 
 
 def _read_each(
-    spark: SparkSession, read: Callable[[SparkSession, list[str]], DataFrame], files: Sequence[ListedFile]
+    spark: SparkSession,
+    options: Mapping[ListedFile, Mapping[str, str]],
+    read: Callable[[DataFrameReader, list[str]], DataFrame],
+    files: Sequence[ListedFile],
 ) -> tuple[list[DataFrame], dict[ListedFile, str]]:
     """The files' stored rows, and why each unreadable file failed. Files that fail together are halved."""
     if not files:
         return [], {}
+    reader = spark.read.options(**{name: value for file in files for name, value in options[file].items()})
     try:
-        return [checkpointed(read(spark, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.uri) for file in files]))], {}
+        return [checkpointed(read(reader, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.uri) for file in files]))], {}
     except (PySparkException, Py4JJavaError) as error:
         if len(files) == 1:
             return [], {files[0]: _file_fault(error)}
-    rows, faults = _read_each(spark, read, files[: len(files) // 2])
-    more_rows, more_faults = _read_each(spark, read, files[len(files) // 2 :])
+    rows, faults = _read_each(spark, options, read, files[: len(files) // 2])
+    more_rows, more_faults = _read_each(spark, options, read, files[len(files) // 2 :])
     return rows + more_rows, faults | more_faults
 
 
@@ -119,9 +120,9 @@ def _own_path() -> Column:
     return F.regexp_replace(percent_decoded("_metadata.file_path"), r"^[^/]*:(//[^/]*)?", "").alias("path")
 
 
-def _text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _text_lines(reader: DataFrameReader, paths: list[str]) -> DataFrame:
     """The rows of one split have consecutive numbers, from which the lines' own numbers follow."""
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+    lines = reader.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         _own_path(),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row"),
@@ -130,9 +131,9 @@ def _text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return parse_lines(lines, F.col("path"))
 
 
-def _parquet_rows(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _parquet_rows(reader: DataFrameReader, paths: list[str]) -> DataFrame:
     """Files are read in their own types. A column of another type is taken as text would be."""
-    rows = spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True)
+    rows = reader.parquet(*paths, mergeSchema=True, recursiveFileLookup=True)
     own_types = {field.name: field.dataType for field in rows.schema}
 
     def converted(field: StructField) -> Column:

@@ -6,7 +6,7 @@ import uuid
 from datetime import datetime, timedelta, timezone
 from functools import cached_property
 from typing import Any, NamedTuple
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +27,22 @@ def _listed(status: Any) -> ListedFile:
     return ListedFile(place.toString(), place.toUri().getPath(), place.getName(), modified_at, status.getLen())
 
 
+def mounted(file: ListedFile, name: str) -> tuple[ListedFile, dict[str, str]]:
+    """A file under another, plain name, and the options with which Spark's readers find it there.
+
+    The name is a link in Hadoop's ViewFs that exists only in those options. Nothing is written.
+    """
+    table = uuid.uuid4().hex
+    path = f"/{table}/{name}"
+    options = {
+        f"fs.viewfs.mounttable.{table}.link.{path}": file.uri.removesuffix(file.path) + quote(file.path),
+        # Or else Hadoop would keep a file system for every link, and another for its target.
+        "fs.viewfs.impl.disable.cache": "true",
+        "fs.viewfs.enable.inner.cache": "false",
+    }
+    return file._replace(uri=f"viewfs://{table}{path}", path=path, name=name), options
+
+
 class Folder:
     """One folder, which need not exist yet."""
 
@@ -69,12 +85,6 @@ class Folder:
     def size(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
-    def copy_in(self, file: ListedFile, name: str) -> ListedFile:
-        source, target = self._path_type(file.uri), self._path_type(f"{self.uri}/{name}")
-        source_files = source.getFileSystem(self._settings)
-        self._hadoop.FileUtil.copy(source_files, source, self._files, target, False, self._settings)
-        return _listed(self._files.getFileStatus(target))
-
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_type(self._path, name))
 
